@@ -38,10 +38,10 @@ def scorecards(totals: DataFrame, *more: Column | str) -> DataFrame:
         *KEY,
         "reviews_found",
         F.try_divide("rating_sum", "rated").alias("avg_rating"),
-        rounded(F.col("valence_sum") / F.col("reviews_found")).alias("valence_avg"),
+        rounded(F.try_divide("valence_sum", "reviews_found")).alias("valence_avg"),
         "valence_pos",
         "valence_neg",
-        rounded(F.col("polarity_sum") / F.col("reviews_found")).alias("polarity_avg"),
+        rounded(F.try_divide("polarity_sum", "reviews_found")).alias("polarity_avg"),
         "polarity_pos",
         "polarity_neg",
         *more,
