@@ -12,16 +12,15 @@ WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _JOINER = r"[-'/.]"
 # The English clitics that are split off the end of a word.
 _CLITIC = rf"(?:n't|'s|'m|'d|'ll|'re|'ve)(?!{_JOINER}?{WORD_CHARACTER})"
-_TOKEN = "|".join(
-    [
-        # Shortcuts for the commonest tokens; the general rules below would find the same ones.
-        r"[a-z]++(?=[ ,!?]|\. )|[.,!?]",
-        rf"{WORD_CHARACTER}(?:(?!{_CLITIC})(?:{WORD_CHARACTER}|{_JOINER}(?={WORD_CHARACTER})))*+",
-        # Java looks behind by UTF-16 unit, so {1,2} is needed to see letters outside the basic plane.
-        rf"(?<={WORD_CHARACTER}{{1,2}})'{WORD_CHARACTER}++",
-        _VISIBLE,
-    ]
-)
+_WORD = rf"{WORD_CHARACTER}(?:(?!{_CLITIC})(?:{WORD_CHARACTER}|{_JOINER}(?={WORD_CHARACTER})))*+"
+# Java looks behind by UTF-16 unit, so {1,2} is needed to see letters outside the basic plane.
+_ENDING = rf"(?<={WORD_CHARACTER}{{1,2}})'{WORD_CHARACTER}++"
+_ANY_TOKEN = f"{_WORD}|{_ENDING}|{_VISIBLE}"
+_LETTERS = rf"\p{{L}}(?:(?!{_CLITIC})\p{{L}})*+(?:(?={_CLITIC})|(?!{_JOINER}?{WORD_CHARACTER}))"
+# The commonest tokens are tried first, as a shortcut; the general rules would find the same ones.
+_PLAIN_WORD = r"[a-z]++(?=[ ,!?]|\. )"
+_TOKEN = f"({_PLAIN_WORD}|[.,!?]|{_ANY_TOKEN}) ?"
+_ALPHABETIC_TOKEN = f"(?:({_PLAIN_WORD}|{_LETTERS})|{_ANY_TOKEN})[ .,!?]*+"
 
 _MARK = r"\p{Punct}"
 _CORE = rf"[^{_MARK}{_SPACE}]"
@@ -43,11 +42,6 @@ def is_blank(text: Column) -> Column:
     return ~or_empty(text).rlike(_VISIBLE)
 
 
-def is_alphabetic(token: Column) -> Column:
-    """Whether a token consists only of letters."""
-    return ~token.rlike(r"\P{L}")
-
-
 def is_upper_case(token: Column) -> Column:
     """Whether a token has a capital and no small letter."""
     return ~token.rlike(r"\p{Ll}") & token.rlike(r"\p{Lu}")
@@ -64,7 +58,12 @@ def tokenize(text: Column) -> Column:
     Hyphens, apostrophes, slashes and full stops stay inside a word ("top-notch", "and/or", "4.5"), and one
     closing clitic is split off ("Won't" gives "wo" and "n't").
     """
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"({_TOKEN}) ?"), 1)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_TOKEN), 1)
+
+
+def alphabetic_tokens(text: Column) -> Column:
+    """The tokens of `tokenize` that consist only of letters."""
+    return F.array_remove(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_ALPHABETIC_TOKEN), 1), "")
 
 
 def pieces(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.text import is_alphabetic, tokenize
+from platewise.functions.text import alphabetic_tokens
 from platewise.operators.lookup import WordLookup
 
 
@@ -20,7 +20,7 @@ class TextCleaner:
         def kept_words(tokens: Column, entries: Column) -> Column:
             return F.array_compact(F.zip_with(tokens, entries, _base_form))
 
-        return self._lookup.apply(reviews, "words", tokenize(F.col(text)), kept_words)
+        return self._lookup.apply(reviews, "words", alphabetic_tokens(F.col(text)), kept_words)
 
     def clean(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `clean_review`: the words joined by spaces, or the empty string if there are none."""
@@ -28,4 +28,4 @@ class TextCleaner:
 
 
 def _base_form(token: Column, entry: Column) -> Column:
-    return F.when(entry["is_stop"].isNull() & is_alphabetic(token), F.coalesce(entry["lemma"], token))
+    return F.when(entry.isNull(), token).when(entry["is_stop"].isNull(), entry["lemma"])

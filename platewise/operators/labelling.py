@@ -54,7 +54,7 @@ def fold_column(reviews: DataFrame, folds: int = FOLDS) -> Column:
         return {label: list(accumulate(quotas)) for label, quotas in deal(sizes, folds).items()}
 
     last_ids = _of_label(keys_at_ranks(labelled(reviews), "true_label", F.col("review_id"), last_ranks))
-    return F.array_position(F.transform(last_ids, lambda last: F.col("review_id") <= last), True).cast("int")
+    return F.coalesce(*(F.when(F.col("review_id") <= last_ids[index], index + 1) for index in range(folds)))
 
 
 def sample_per_label(reviews: DataFrame, size: int, seed: int = SEED) -> DataFrame:

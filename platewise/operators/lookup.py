@@ -12,6 +12,7 @@ from platewise.functions.arrays import bind, constant, once
 from platewise.placement import BROADCAST_SETTING, fetch_if_small, materialize
 
 ROW = "_row"
+WORDS_PER_MAP = 3
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
@@ -67,10 +68,10 @@ class WordLookup:
 
 def _hash_table(rows: pa.Table, entry_type: str) -> Callable[[Column], Column]:
     """Spark searches a map key by key, so the words are dealt into an array of tiny maps by their checksum."""
-    size = 1 << rows.num_rows.bit_length()
-    buckets: list[dict] = [{} for _ in range(size)]
+    bits = (rows.num_rows // WORDS_PER_MAP).bit_length()
+    buckets: list[dict] = [{} for _ in range(2**bits)]
     for word, entry in zip(rows["word"].to_pylist(), rows["entry"].to_pylist()):
         filled = {name: value for name, value in entry.items() if value is not None}
-        buckets[zlib.crc32(word.encode()) % size][word] = filled
+        buckets[zlib.crc32(word.encode()) >> (32 - bits)][word] = filled
     table = constant(buckets, f"array<map<string,{entry_type}>>")
-    return lambda word: F.get(table, F.crc32(word).bitwiseAND(size - 1).cast("int"))[word]
+    return lambda word: table[F.shiftright(F.crc32(word), 32 - bits)][word]

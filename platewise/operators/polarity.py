@@ -4,6 +4,8 @@ A phrase is a run of lexicon words in which all but the last are modifiers ("rea
 last word's polarity and subjectivity, scaled by the word before; a text takes the mean of its phrases.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,20 @@ class PolarityModel:
 
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per phrase of each text: `position`, `phrase`, `negated`, `polarity` and `subjectivity`."""
-        return (
-            self._lookup.apply(reviews, "_phrases", tokenize(F.col(text)), _phrases)
-            .select(*reviews.columns, F.inline_outer("_phrases"))
-            .where(F.col("position").isNotNull())
-            .withColumns({name: rounded(F.col(name)) for name in MEASURES})
-        )
+
+        def rule(tokens: Column, entries: Column) -> Column:
+            def described(phrase: Column) -> Column:
+                return F.struct(
+                    (phrase["start"] + 1).alias("position"),
+                    F.array_join(between(tokens, phrase["start"], phrase["last"] + 1), " ").alias("phrase"),
+                    phrase["negated"].alias("negated"),
+                    *(rounded(phrase[name]).alias(name) for name in MEASURES),
+                )
+
+            return F.transform(_phrases(tokens, entries), described)
+
+        explained = self._lookup.apply(reviews, "_phrases", tokenize(F.col(text)), rule)
+        return explained.select(*reviews.columns, F.inline("_phrases"))
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `polarity`, `subjectivity` and `polarity_label`. A text without phrases scores 0 on both."""
@@ -55,69 +65,81 @@ class PolarityModel:
 
 
 def _phrases(tokens: Column, entries: Column) -> Column:
-    """An array of (position, phrase, negated, polarity, subjectivity)."""
+    """An array of (start, last, negated, polarity, subjectivity); the first two are indices of tokens."""
 
     def starts_phrase(entry: Column, index: Column) -> Column:
-        follows_modifier = F.coalesce(F.get(entries, index - 1)["is_modifier"], F.lit(False))
-        return entry["polarity"].isNotNull() & ~follows_modifier
+        return entry["polarity"].isNotNull() & ~F.get(entries, index - 1)["is_modifier"].eqNullSafe(True)
 
     def from_starts(starts: Column) -> Column:
-        def phrase(start: Column, number: Column) -> Column:
-            stop = F.coalesce(F.get(starts, number + 1), F.size(tokens))
-            previous = F.coalesce(F.get(starts, number - 1), F.lit(0))
-            outline = F.struct(
+        def outline(long_token: Column, number: Column) -> Column:
+            start, stop = F.get(starts, number), F.coalesce(F.get(starts, number + 1), F.size(tokens))
+            return F.struct(
+                start.alias("start"),
                 _last_word(entries, start, stop).alias("last"),
-                stop.alias("stop"),
-                _is_negated(tokens, entries, start, previous).alias("negated"),
+                F.get(entries, long_token)["is_negator"].isNotNull().alias("negated"),
+                _count(start + 1, stop, lambda index: F.get(tokens, index) == "!").alias("marks"),
             )
-            return bind(outline, lambda o: _phrase(tokens, entries, start, o["last"], o["stop"], o["negated"]))
 
-        return F.transform(starts, phrase)
+        outlines = F.transform(_long_tokens_before(tokens, starts), outline)
+        return F.transform(outlines, lambda phrase: _valued(entries, phrase))
 
     return bind(indices_where(entries, starts_phrase), from_starts)
 
 
 def _last_word(entries: Column, start: Column, stop: Column) -> Column:
     """The index where a phrase ends. Every lexicon word before the next phrase belongs to this one."""
-    words = F.filter(between(entries, start, stop), lambda entry: entry["polarity"].isNotNull())
-    return F.when(F.get(entries, start)["is_modifier"], start + F.size(words) - 1).otherwise(start)
+    followers = _count(start + 1, stop, lambda index: F.get(entries, index)["polarity"].isNotNull())
+    return F.when(F.get(entries, start)["is_modifier"], start + followers).otherwise(start)
+
 
+def _long_tokens_before(tokens: Column, starts: Column) -> Column:
+    """For each start, the index of the nearest earlier token of several characters; negative if there is none."""
 
-def _is_negated(tokens: Column, entries: Column, start: Column, previous: Column) -> Column:
-    """Whether the nearest earlier token longer than one character is a negator.
+    def is_short(index: Column) -> Column:
+        return F.length(F.get(tokens, index)).eqNullSafe(1)
 
-    The search widens in steps, so that long texts are not read from their beginning for every phrase.
-    """
+    def nearby(start: Column) -> Column:
+        return F.coalesce(*(F.when(~is_short(start - back), start - back) for back in (1, 2, 3)))
 
-    def is_long(index: Column) -> Column:
-        return F.length(F.get(tokens, index)) > 1
+    def for_every_index(long: Column) -> Column:
+        def until_next(index: Column, number: Column) -> Column:
+            return F.array_repeat(index, F.coalesce(F.get(long, number + 1), F.size(tokens)) - index)
 
-    def nearest_since(first: Column) -> Column:
-        return F.array_max(F.filter(F.sequence(first, start), lambda index: (index < start) & is_long(index)))
+        return F.flatten(F.transform(long, until_next))
 
-    nearest = F.coalesce(F.when(is_long(start - 1), start - 1), nearest_since(previous), nearest_since(F.lit(0)))
-    return F.get(entries, nearest)["is_negator"].isNotNull()
+    # A glance back nearly always finds it. Failing that, one pass gives the answer for all positions at once.
+    long_tokens = F.array_prepend(indices_where(tokens, lambda token, _: F.length(token) > 1), -1)
+    anywhere = bind(bind(long_tokens, for_every_index), lambda table: F.transform(starts, lambda start: table[start]))
+    return bind(
+        F.transform(starts, nearby),
+        lambda found: F.when(F.exists(found, lambda index: index.isNull()), anywhere).otherwise(found),
+    )
 
 
-def _phrase(tokens: Column, entries: Column, start: Column, last: Column, stop: Column, negated: Column) -> Column:
-    """The phrase from `start` to `last`, stressed by the exclamation marks before `stop`."""
+def _valued(entries: Column, phrase: Column) -> Column:
+    start, last, negated = phrase["start"], phrase["last"], phrase["negated"]
     word, intensity = F.get(entries, last), F.get(entries, last - 1)["intensity"]
 
     def modified(value: Column) -> Column:
         # "Not very good" is milder than "not good", so negation turns the modifier around.
-        scaled = F.when(last == start, value).when(negated & (last == start + 1), value / intensity)
-        return _clamped(scaled.otherwise(value * intensity))
+        scaled = F.when(negated & (last == start + 1), value / intensity).otherwise(value * intensity)
+        return F.when(last == start, value).otherwise(_clamped(scaled))
 
-    marks = F.filter(between(tokens, last + 1, stop), lambda token: token == "!")
-    stressed = F.aggregate(marks, modified(word["polarity"]), lambda value, _: _clamped(value * EXCLAMATION))
+    marks = F.array_repeat(F.lit(EXCLAMATION), phrase["marks"])
+    stressed = F.aggregate(marks, modified(word["polarity"]), lambda value, factor: _clamped(value * factor))
     return F.struct(
-        (start + 1).alias("position"),
-        F.array_join(between(tokens, start, last + 1), " ").alias("phrase"),
+        start.alias("start"),
+        last.alias("last"),
         negated.alias("negated"),
         (stressed * F.when(negated, NEGATION).otherwise(1.0)).alias("polarity"),
         modified(word["subjectivity"]).alias("subjectivity"),
     )
 
 
+def _count(start: Column, stop: Column, condition: Callable[[Column], Column]) -> Column:
+    """How many indices from `start` up to but excluding `stop` satisfy the condition."""
+    return F.when(start < stop, F.size(F.filter(F.sequence(start, stop - 1, F.lit(1)), condition))).otherwise(0)
+
+
 def _clamped(value: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))

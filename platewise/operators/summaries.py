@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.display import MAX_STARS, short_name
 from platewise.functions.labels import label_counts, label_id
 from platewise.functions.scores import exact_polarity, rounded
-from platewise.functions.text import is_alphabetic, is_blank, tokenize
+from platewise.functions.text import alphabetic_tokens, is_blank
 from platewise.functions.times import utc_month
 from platewise.operators.labelling import labelled
 from platewise.operators.ordering import with_position
@@ -112,14 +112,11 @@ def unlisted_words(reviews: DataFrame, listed: DataFrame) -> DataFrame:
     `lean` runs from -1, if only negative reviews use a word, to 1. Words are counted before they are compared
     with the list, so the join sees each of them once.
     """
-    words = reviews.select("true_label", F.explode(F.array_distinct(tokenize(F.col("review")))).alias("word"))
+    words = reviews.withColumn("word", F.explode(F.array_distinct(alphabetic_tokens(F.col("review")))))
     counts = words.groupBy("word").agg(F.count("*").alias("n"), *label_counts(F.col("true_label")))
     negative, neutral, positive = F.col("negative"), F.col("neutral"), F.col("positive")
-    return (
-        counts.where(is_alphabetic(F.col("word")))
-        .join(listed, "word", "left_anti")
-        .withColumn("lean", F.try_divide(positive - negative, negative + neutral + positive))
-    )
+    lean = F.try_divide(positive - negative, negative + neutral + positive)
+    return counts.join(listed, "word", "left_anti").withColumn("lean", lean)
 
 
 def _with_short_name(restaurants: DataFrame, rules: NameRules) -> DataFrame:

@@ -63,7 +63,7 @@ class ValenceModel:
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per lexicon word of each text, with its `position`, `word` and `contribution`."""
         explained = self._apply(reviews, "_words", text, self._contributions)
-        return explained.select(*reviews.columns, F.inline_outer("_words")).where(F.col("position").isNotNull())
+        return explained.select(*reviews.columns, F.inline("_words"))
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `valence_score`, with four decimals, and `valence_label`. A null text scores 0."""
@@ -104,20 +104,20 @@ class ValenceModel:
             def shout(at: Column) -> Column:
                 return F.when(text["has_calm_token"] & is_upper_case(F.get(tokens, at)), SHOUT).otherwise(0.0)
 
-            def look_back(value: Column, gap: Column) -> Column:
-                at = index - 1 - gap
-                entry = F.get(entries, at)
+            def look_back(value: Column, at: Column) -> Column:
+                entry, gap = F.get(entries, at), index - 1 - at
+                unlisted = F.when(F.lower(F.get(tokens, at)).contains("n't"), value * NEGATION).otherwise(value)
                 boost = (entry["boost"] + shout(at)) * F.get(F.lit(BOOST_BY_DISTANCE), gap)
                 return (
-                    F.when(entry["valence"].isNotNull(), value)
+                    F.when(entry.isNull(), unlisted)
+                    .when(entry["valence"].isNotNull(), value)
                     .when(entry["boost"].isNotNull(), _raised(value, boost))
                     .when(entry["factors"].isNotNull(), value * F.get(entry["factors"], gap))
-                    .when(F.lower(F.get(tokens, at)).contains("n't"), value * NEGATION)
-                    .otherwise(value)
+                    .otherwise(unlisted)
                 )
 
             own = _raised(F.get(entries, index)["valence"], shout(index))
-            in_context = F.aggregate(F.lit(list(range(len(BOOST_BY_DISTANCE)))), own, look_back)
+            in_context = F.aggregate(F.array(index - 1, index - 2, index - 3), own, look_back)
             position, contrast = index + 1, text["contrast"]
             side = F.when(position < contrast, BEFORE_CONTRAST).when(contrast.between(1, index), AFTER_CONTRAST)
             return F.struct(

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 FORMATS = ("parquet", "csv", "json")
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV | _TIMESTAMPS, "json": _TIMESTAMPS | {"ignoreNullFields": False}}
 _READ_OPTIONS = {
     "parquet": {},

@@ -74,3 +74,9 @@ def sample(spark, sample_dir):
 @pytest.fixture(scope="session")
 def small(spark, small_dir):
     return Corpus(spark, small_dir)
+
+
+@pytest.fixture(params=["sample_dir", "small_dir"])
+def data_dir(request):
+    """Runs a test on the hand-made odd rows and on the generated tables."""
+    return request.getfixturevalue(request.param)

@@ -1,27 +1,23 @@
 """Helpers for building input tables and comparing results."""
 
-import inspect
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from platewise.plans import dishes, evaluation, features, learning, loading, rankings, reports, sentiment, sql, streams
+from platewise.plans import sql
+from platewise.sources.folders import Folder
 from platewise.sources.schemas import SCHEMAS
 
-QUERIES = {
-    name: function
-    for module in (dishes, evaluation, features, learning, loading, rankings, reports, sentiment, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -87,3 +83,23 @@ def _sortable(value) -> str:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_before_publishing():
+    """Make the job inside fail at the worst moment: all its files are written, but none is published."""
+    with patch.object(Folder, "create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
+@contextmanager
+def stop_after_publishing():
+    """Make the stream inside fail after it has published a batch, but before Spark has noted that."""
+    create_text = Folder.create_text
+
+    def publish_then_stop(*arguments) -> None:
+        create_text(*arguments)
+        raise OSError("stopped")
+
+    with patch.object(Folder, "create_text", publish_then_stop), pytest.raises(Exception, match="stopped"):
+        yield

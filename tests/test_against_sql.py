@@ -3,7 +3,8 @@
 import pytest
 
 from platewise.plans import sql
-from tests.support import QUERIES, assert_same_rows, run_sql
+from platewise.plans.catalog import QUERIES
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "small_dir", "empty_dir"])
