@@ -40,6 +40,11 @@ def between(items: Column, start: Column, stop: Column) -> Column:
     return F.slice(items, start + 1, stop - start)
 
 
+def adjacent(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """`combine` applied to each element and the one after it."""
+    return F.transform(F.slice(items, 2, F.size(items)), lambda item, index: combine(F.get(items, index), item))
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of doubles; 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

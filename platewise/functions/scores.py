@@ -18,6 +18,11 @@ class BlendWeights(NamedTuple):
     polarity: float = 0.3
     classifier: float = 0.3
 
+    def without(self, model: str) -> "BlendWeights":
+        """The weights after one model's share is passed to the others, in proportion to theirs."""
+        rest = self._replace(**{model: 0.0})
+        return BlendWeights(*(weight / sum(rest) for weight in rest))
+
 
 def exact_valence(score: Column) -> Column:
     """A valence score as the four-place decimal that it is."""

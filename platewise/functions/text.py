@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import bind
+from platewise.functions.arrays import adjacent, bind
 
 _SPACE = r"\p{IsWhite_Space}"
 _VISIBLE = r"\P{IsWhite_Space}"
@@ -79,11 +79,15 @@ def sentences(text: Column) -> Column:
     return F.split(text, rf"\n|(?<=[.!?])(?={_SPACE})")
 
 
+def long_words(clean_text: Column) -> Column:
+    """The words of a cleaned text that are longer than one character."""
+    return F.filter(F.split(or_empty(clean_text), " "), lambda word: F.length(word) > 1)
+
+
 def words_and_pairs(clean_text: Column) -> Column:
-    """The words of a cleaned text that are longer than one character, then every two adjacent ones."""
+    """The `long_words`, followed by every two adjacent ones joined by a space."""
 
     def add_pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.transform(followers, lambda word, i: F.concat(F.get(words, i), F.lit(" "), word)))
+        return F.concat(words, adjacent(words, lambda first, second: F.concat(first, F.lit(" "), second)))
 
-    return bind(F.filter(F.split(or_empty(clean_text), " "), lambda word: F.length(word) > 1), add_pairs)
+    return bind(long_words(clean_text), add_pairs)

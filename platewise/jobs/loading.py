@@ -51,7 +51,8 @@ def load_dictionary(corpus: Corpus) -> DataFrame:
             log.warning("%r: rejected the blank terms %r", food, rejected_terms)
         if not has_terms:
             log.warning("%r has no usable term, so no review can mention it", food)
-    return dictionary.search_terms(keywords).withColumn("foods_with_term", F.count("*").over(Window.partitionBy("term")))
+    sharing = F.count("*").over(Window.partitionBy("term"))
+    return dictionary.search_terms(keywords).withColumn("foods_with_term", sharing)
 
 
 def load_word_lists(corpus: Corpus) -> DataFrame:

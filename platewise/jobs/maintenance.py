@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from platewise.corpus import Corpus
 from platewise.operators import edits
 from platewise.operators.mentions import per_food
-from platewise.placement import materialize, spread
 from platewise.operators.scorecards import KEY, named, scorecard_totals, scorecards
+from platewise.placement import materialize, spread
 from platewise.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,7 @@ RUNNING_SUMS = ("rated", "rating_sum", "valence_sum", "polarity_sum")
 
 
 def merge_edits(corpus: Corpus, output_dir: str) -> Output:
-    """Merge the edits into `merged_reviews`, which starts as a copy of the reviews. `merge_counts` says what changed."""
+    """Merge the edits into `merged_reviews`, at first a copy of the reviews. `merge_counts` says what changed."""
     output = Output(corpus.spark, output_dir)
     if MERGED not in output:
         output.publish({MERGED: edits.unedited(corpus.table("reviews"))})

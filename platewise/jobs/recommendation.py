@@ -12,14 +12,14 @@ from platewise.jobs.annotation import ANNOTATED, annotate, judge
 from platewise.jobs.training import fit_on_split
 from platewise.operators import searches
 from platewise.operators.mentions import FoodTagger, per_food, searchable_foods
-from platewise.placement import fetch_small, local_table, materialize
 from platewise.operators.ranking import blended_ranking, leaders, with_badges
-from platewise.operators.scorecards import full_scorecards, named
+from platewise.operators.scorecards import KEY, full_scorecards, named
+from platewise.placement import fetch_small, local_table, materialize
 from platewise.sources.outputs import Output
 
 log = logging.getLogger(__name__)
 
-_MODEL_FIGURES = ["valence_avg", "polarity_avg", "classifier_ratio", "combined_score"]
+_FIGURES = ["valence_avg", "polarity_avg", "classifier_ratio", "combined_score"]
 
 
 class Recommendation(NamedTuple):
@@ -45,14 +45,15 @@ def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: Ble
     asked_for = keywords.join(resolved.select("food").distinct(), "food", "left_semi")
     rankings = rank_all(corpus, FoodTagger(asked_for), weights)
     answers = searches.answer(resolved, leaders(rankings, places)).select(
-        *("query_id", "rank", "status", "food", "restaurants_found", "restaurant", "reviews_found"),
-        *(*_MODEL_FIGURES, "snippet"),
+        "query_id", "rank", "status", "food", "restaurants_found", "restaurant", "reviews_found", *_FIGURES, "snippet"
     )
     tables = {"answers": answers, "rankings": rankings, "searchable_foods": searchable_foods(keywords)}
     return Output(corpus.spark, output_dir).publish(tables)
 
 
-def recommend_one(corpus: Corpus, output_dir: str, query: str, weights: BlendWeights = BlendWeights()) -> Recommendation:
+def recommend_one(
+    corpus: Corpus, output_dir: str, query: str, weights: BlendWeights = BlendWeights()
+) -> Recommendation:
     """Answer one query from the annotated table in `output_dir`, which is made first if it is not there yet."""
     output = Output(corpus.spark, output_dir)
     if ANNOTATED not in output:
@@ -63,8 +64,7 @@ def recommend_one(corpus: Corpus, output_dir: str, query: str, weights: BlendWei
     food = next((row.food for row in corpus.resolver.resolve(typed).collect()), None)
     mentioning = FoodTagger(keywords.where(F.col("food") == food)).mentioning(named(output.read(ANNOTATED)))
     ranking = with_badges(blended_ranking(full_scorecards(per_food(mentioning)), weights), "combined_score").select(
-        *("food", "restaurant", "rank", "rank_tag", "reviews_found", "avg_rating", "star_bar"),
-        *(*_MODEL_FIGURES, "score_band", "snippet"),
+        *KEY, "rank", "rank_tag", "reviews_found", "avg_rating", "star_bar", *_FIGURES, "score_band", "snippet"
     )
     if not ranking.isEmpty():
         return Recommendation(searches.OK, food, ranking, [])

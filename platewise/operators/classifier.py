@@ -76,6 +76,26 @@ class Classifier:
         best = F.array_position("_margins", F.array_max("_margins")) - 1
         return chances.withColumn("classifier_label", label_name(best.cast("int"))).drop("_margins")
 
+    def explain(self, vectors: DataFrame, terms: int = 3) -> DataFrame:
+        """For each row, the few terms that speak most for its `classifier_label`, by `position`.
+
+        A term's `contribution` is its TF-IDF value times its weight for that label; only positive ones count.
+        """
+        weights = constant(self.weights, "map<string,array<double>>")[F.col("classifier_label")]
+        entries = F.zip_with(
+            *sparse_parts(F.col("features")),
+            lambda index, value: F.struct((-value * weights[index]).alias("against"), index.alias("index")),
+        )
+        strongest = F.slice(F.sort_array(F.filter(entries, lambda entry: entry["against"] < 0)), 1, terms)
+        reasons = self.predict(vectors).select("*", F.posexplode(strongest).alias("_place", "_entry"))
+        return reasons.select(
+            *vectors.drop("features").columns,
+            "classifier_label",
+            (F.col("_place") + 1).alias("position"),
+            constant(self.vocabulary.terms, "array<string>")[F.col("_entry.index")].alias("term"),
+            (-F.col("_entry.against")).alias("contribution"),
+        )
+
     def _margin(self, label: str) -> Column:
         if label not in self.weights:
             return F.lit(float("-inf") if self.weights else 0.0)

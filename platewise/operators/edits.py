@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.placement import broadcast_if_small, materialize
+from platewise.placement import matching, materialize
 
 
 def unedited(reviews: DataFrame) -> DataFrame:
@@ -74,10 +74,5 @@ def adjusted_totals(
     return before.unionByName(differences).groupBy(*key).agg(*totals)
 
 
-def matching(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `changes`."""
-    return stored.join(broadcast_if_small(changes.select(*key)), list(key), "left_semi")
-
-
 def _version() -> Column:
     return F.struct("edited_at", "last_edit_id")

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import constant
+from platewise.functions.arrays import bind, constant, indices_where
 from platewise.functions.scores import rounded
 from platewise.functions.text import words_and_pairs
 from platewise.operators.ordering import top_per_group
@@ -99,17 +99,16 @@ def term_counts(cleaned: DataFrame) -> DataFrame:
     Equal terms are neighbours once a review's terms are sorted, so they are counted within the row and the
     corpus is not shuffled.
     """
-    terms = F.col("_terms")
-    run_ends = F.transform(terms, lambda term, i: F.when(~term.eqNullSafe(F.get(terms, i + 1)), i))
-    runs = (
-        cleaned.withColumn("_terms", F.sort_array(words_and_pairs(F.col("clean_review"))))
-        .withColumn("_ends", F.array_compact(run_ends))
-        .select("*", F.posexplode_outer("_ends").alias("_run", "_end"))
-        .where(F.col("_end").isNotNull())
-    )
-    previous_end = F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(-1))
-    length = (F.col("_end") - previous_end).cast("long")
-    return runs.select(*cleaned.columns, F.get(terms, "_end").alias("term"), length.alias("n"))
+
+    def runs(terms: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, run: F.coalesce(end - F.get(ends, run - 1), end + 1).cast("long"))
+            return F.arrays_zip(F.transform(ends, lambda end: terms[end]), lengths)
+
+        return bind(indices_where(terms, lambda term, index: ~term.eqNullSafe(F.get(terms, index + 1))), counted)
+
+    counts = bind(F.sort_array(words_and_pairs(F.col("clean_review"))), runs)
+    return cleaned.select("*", F.inline(counts).alias("term", "n"))
 
 
 def term_totals(cleaned: DataFrame, *by: str) -> DataFrame:

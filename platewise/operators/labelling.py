@@ -89,10 +89,9 @@ def apportion(places: int, sizes: dict[str, int]) -> dict[str, int]:
 
 def deal(sizes: dict[str, int], hands: int) -> dict[str, list[int]]:
     """How many of each kind every hand gets when all are dealt in turn, kind after kind."""
-    ends = dict(zip(sizes, accumulate(sizes.values())))
+    turns = {name: range(end - sizes[name], end) for name, end in zip(sizes, accumulate(sizes.values()))}
     return {
-        name: [len(range(hand, ends[name], hands)) - len(range(hand, ends[name] - size, hands)) for hand in range(hands)]
-        for name, size in sizes.items()
+        name: [len(own[(hand - own.start) % hands :: hands]) for hand in range(hands)] for name, own in turns.items()
     }
 
 

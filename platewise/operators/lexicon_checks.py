@@ -26,10 +26,22 @@ def contradictions(scored: DataFrame) -> DataFrame:
     return decided.where((F.col("valence_label") == opposite) & (F.col("polarity_label") == opposite))
 
 
+def word_reliability(explained: DataFrame) -> DataFrame:
+    """Per lexicon word of `ValenceModel.explain`, how often its contribution points the way the stars do.
+
+    Only positive and negative reviews count. Words with a low `agreement` have a doubtful lexicon entry.
+    """
+    pull = F.col("contribution") * F.when(F.col("true_label") == POSITIVE, 1).otherwise(-1)
+    words = explained.where(F.col("true_label").isin(NEGATIVE, POSITIVE)).groupBy("word")
+    counts = words.agg(F.count("*").alias("uses"), F.count_if(pull > 0).alias("with_stars"))
+    return counts.withColumn("agreement", F.col("with_stars") / F.col("uses"))
+
+
 def roc_areas(scored: DataFrame) -> DataFrame:
     """How well each model's score separates each label from the others. Scores near 0 speak for Neutral."""
     scores = labelled(scored).select("true_label", F.col("valence_score").alias("valence"), "polarity")
-    counts = scores.unpivot("true_label", LEXICON_MODELS, "model", "score").groupBy("true_label", "model", "score").count()
+    by_model = scores.unpivot("true_label", LEXICON_MODELS, "model", "score")
+    counts = by_model.groupBy("true_label", "model", "score").count()
     score = F.col("score")
     cases = metrics.one_against_rest(counts, [-score, -F.abs(score), score], F.col("count"))
     expected = local_table(scored.sparkSession, product(LEXICON_MODELS, LABELS), "model string, label string")

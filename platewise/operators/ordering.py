@@ -113,10 +113,11 @@ class _Search(NamedTuple):
 
 def _histograms(keyed: DataFrame, ranges: dict[str, set[KeyRange]]) -> dict[tuple[str, int], list[KeyRange]]:
     """The non-empty bars of each range, by group and the range's lowest key."""
-    bounds = {
-        name: [dict(low=low, high=high, shift=max((high - low).bit_length() - HISTOGRAM_BITS, 0)) for low, high, _ in of]
-        for name, of in ranges.items()
-    }
+
+    def with_bar_width(keys: KeyRange) -> dict:
+        return dict(low=keys.low, high=keys.high, shift=max((keys.high - keys.low).bit_length() - HISTOGRAM_BITS, 0))
+
+    bounds = {name: [with_bar_width(keys) for keys in own] for name, own in ranges.items()}
     of_group = constant(bounds, "map<string,array<struct<low:bigint,high:bigint,shift:int>>>")[F.col("group")]
     bars = (
         keyed.select("group", "key", F.inline(of_group))

@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.arrays import adjacent, bind
 from platewise.functions.scores import rounded
-from platewise.functions.text import words_and_pairs
+from platewise.functions.text import long_words
 from platewise.placement import materialize, max_broadcast_rows
 
 
 def word_links(cleaned: DataFrame) -> DataFrame:
     """`(word, neighbour, weight)`: how often two different words are adjacent. Each link comes in both directions."""
-    terms = cleaned.select(F.explode(words_and_pairs(F.col("clean_review"))).alias("term"))
-    pairs = terms.where(F.col("term").contains(" ")).groupBy("term").count()
-    words = F.split("term", " ")
-    directed = pairs.select(F.explode(F.array(words, F.reverse(words))).alias("link"), "count")
-    return (
-        directed.groupBy(F.col("link")[0].alias("word"), F.col("link")[1].alias("neighbour"))
-        .agg(F.sum("count").alias("weight"))
-        .where(F.col("word") != F.col("neighbour"))
+    pairs = bind(
+        long_words(F.col("clean_review")),
+        lambda words: adjacent(words, lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))),
     )
+    counts = cleaned.select(F.inline(pairs)).where("a != b").groupBy("a", "b").agg(F.count("*").alias("weight"))
+    return counts.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour"), "weight")
 
 
 def propagate_valence(links: DataFrame, valence_lexicon: DataFrame, steps: int = 10) -> DataFrame:
     """Let every unlisted word take the weighted mean of its neighbours' values `steps` times, starting from 0.
 
     Listed words never change, so all of a word's links to them are folded into one row with a fixed `pull`.
-    Each step is then one join and one aggregation over the remaining links.
+    Each step is then one join and one aggregation over the remaining links. These are stored in even slices
+    sorted by word, so that most of the summing happens before the shuffle.
     """
     listed = valence_lexicon.select(F.col("word").alias("neighbour"), "valence")
     source = F.when(F.col("valence").isNull(), F.col("neighbour")).otherwise(F.col("word"))
     inflows = materialize(
         links.join(valence_lexicon, "word", "left_anti")
         .join(listed, "neighbour", "left")
-        .groupBy("word", source.alias("source"))
+        .withColumn("source", source)
+        .repartitionByRange("word", "source")
+        .groupBy("word", "source")
         .agg(
             F.count("*").alias("links"),
             F.sum("weight").alias("weight"),

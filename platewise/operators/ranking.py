@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from platewise.functions.display import rank_tag, score_band, star_bar
 from platewise.functions.scores import BlendWeights, combined_score, out_of_ten, rounded
 from platewise.operators.ordering import top_per_group, with_mean_rank, with_position
-from platewise.placement import broadcast_if_small
 from platewise.operators.scorecards import KEY
+from platewise.placement import broadcast_if_small
 
 
 def ranked(cards: DataFrame, score: str) -> DataFrame:
@@ -23,9 +23,16 @@ def top_ranked(cards: DataFrame, score: str, places: int) -> DataFrame:
 
 def blended_ranking(cards: DataFrame, weights: BlendWeights = BlendWeights()) -> DataFrame:
     """Rank full scorecards by the blend of the three models. Stars are shown but not scored."""
-    score = combined_score(F.col("valence_avg"), F.col("polarity_avg"), F.col("classifier_ratio"), weights)
     figures = [name for name in cards.columns if name != "snippet"]
-    return ranked(cards.select(*figures, score.alias("combined_score"), "snippet"), "combined_score")
+    return ranked(cards.select(*figures, _blend(weights).alias("combined_score"), "snippet"), "combined_score")
+
+
+def winners_by_blend(ranking: DataFrame, blends: dict[str, BlendWeights]) -> DataFrame:
+    """Each dish's winner under each named `blend`. Ties go to the better `usual_rank` in this `blended_ranking`."""
+    scores = [_blend(weights).alias(name) for name, weights in blends.items()]
+    trials = ranking.select(*KEY, "rank", *scores).unpivot([*KEY, "rank"], list(blends), "blend", "score")
+    winners = top_per_group(trials, ["food", "blend"], [F.desc("score"), "rank"], 1, "place")
+    return winners.select("food", "blend", "restaurant", "score", F.col("rank").alias("usual_rank"))
 
 
 def valence_ranking(marks: DataFrame) -> DataFrame:
@@ -91,5 +98,9 @@ def agreement_with_stars(marks: DataFrame) -> DataFrame:
     )
 
 
+def _blend(weights: BlendWeights) -> Column:
+    return combined_score(F.col("valence_avg"), F.col("polarity_avg"), F.col("classifier_ratio"), weights)
+
+
 def _best_first(score: str) -> list[Column]:
     return [F.desc(score), F.asc("restaurant")]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.display import score_band
 from platewise.functions.text import strip
-from platewise.placement import broadcast_if_small
 from platewise.operators.term_search import TermSearch
+from platewise.placement import broadcast_if_small
 from platewise.sources.dictionary import search_terms
 
 # Texts that end a visit instead of asking for a dish.
@@ -102,6 +102,24 @@ def suggest(resolved: DataFrame, keywords: DataFrame, max_distance: int = 2) ->
     )
 
 
+def shadowed(resolved: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The texts that went to one dish by dictionary order although they contain a longer term of another.
+
+    "Kale please" goes to an earlier "ale", say. Moving `better_food` up in the dictionary would mend it.
+    """
+    by_order = resolved.where(F.col("tier") == OVERLAPS_TERM)
+    texts = by_order.groupBy("normalized", "food").agg(F.count("*").alias("queries"))
+    found = TermSearch(search_terms(keywords)).find(texts, "hits", F.col("normalized"))
+
+    def by_fit(hit: Column) -> Column:
+        is_other = hit["food"] != F.col("food")
+        return F.struct(-F.length(hit["term"]), is_other, hit["food_order"], hit.alias("hit"))
+
+    best = F.array_min(F.transform("hits", by_fit))["hit"]
+    better = found.select(*texts.columns, best["food"].alias("better_food"), best["term"].alias("better_term"))
+    return better.where(F.col("better_food") != F.col("food"))
+
+
 def demand_and_supply(resolved: DataFrame, marks: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per dish, how often it is asked for against how many restaurants in `marks` are in the high score band."""
     demand = resolved.groupBy("food").agg(*_demand())

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.times import seconds_between
-from platewise.operators.edits import matching
-from platewise.placement import materialize
+from platewise.placement import matching, materialize
 
 MAX_PAUSE_SECONDS = 30 * 60
 SESSION_KEY = ["user_id", "session_start"]

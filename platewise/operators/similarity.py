@@ -6,8 +6,11 @@ costs one matrix product and yields only each member's best matches. Since block
 common term nor a crowd of identical profiles makes one larger.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ BLOCK_SIZE = 1024
 # Everyone is also compared with this many of the most reviewed restaurants. Their broad profiles are often the
 # best match for a restaurant with no distinctive term, and they ensure that all get enough neighbours.
 ANCHORS = 256
+_MATCH_COLUMNS = "restaurant string, neighbour string, similarity double"
 
 
 def profiles(vectors: DataFrame) -> DataFrame:
@@ -41,36 +45,13 @@ def nearest_restaurants(
 ) -> DataFrame:
     """For each restaurant with a non-zero profile, `k` others by `position`, with their exact `similarity`."""
     described = materialize(profiles(vectors))
-    anchor_rows = described.orderBy(F.desc("length"), "restaurant").limit(max(anchors, k + 1)).toArrow()
-    shared_anchors = vectors.sparkSession.sparkContext.broadcast(anchor_rows)
-
-    def best_in_block(members: pa.Table) -> pa.Table:
-        everyone = pa.concat_tables([members.select(shared_anchors.value.column_names).cast(schema), shared_anchors.value])
-        names, first_rows = np.unique(everyone["restaurant"].to_numpy(), return_index=True)
-        everyone = everyone.take(first_rows).combine_chunks()
-        indices, weights = (everyone[column].chunk(0) for column in ("indices", "weights"))
-        matrix = np.zeros((len(names), dimensions))
-        matrix[indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy()] = weights.flatten().to_numpy()
-        matrix /= everyone["length"].to_numpy()[:, None]
-
-        own = np.flatnonzero(first_rows < members.num_rows)
-        cosines = matrix[own] @ matrix.T
-        wanted = min(k + 1, len(names))
-        best = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]
-        return pa.table(
-            {
-                "restaurant": names[own].repeat(wanted),
-                "neighbour": names[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    schema = anchor_rows.schema
+    most_reviewed = described.orderBy(F.desc("length"), "restaurant").limit(max(anchors, k + 1))
+    shared_anchors = vectors.sparkSession.sparkContext.broadcast(most_reviewed.toArrow())
     candidates = (
         _blocks(described, block_size)
         .join(described, "restaurant")
         .groupBy("block")
-        .applyInArrow(best_in_block, "restaurant string, neighbour string, similarity double")
+        .applyInArrow(_block_search(shared_anchors, dimensions, k + 1), _MATCH_COLUMNS)
         .where(F.col("restaurant") != F.col("neighbour"))
         .groupBy("restaurant", "neighbour")
         .agg(rounded(F.max("similarity")).alias("similarity"))
@@ -80,7 +61,37 @@ def nearest_restaurants(
 
 
 def _blocks(described: DataFrame, block_size: int) -> DataFrame:
-    listings = described.select("restaurant", F.slice("indices", 1, KEY_TERMS).alias("heavy"))
-    listings = listings.withColumn("term", F.explode("heavy")).withColumn("heavy", F.array_remove("heavy", F.col("term")))
-    placed = with_position(listings, [], ["term", "heavy", "restaurant"], "place")
+    heavy = F.slice("indices", 1, KEY_TERMS)
+    listings = described.withColumn("term", F.explode(heavy))
+    keyed = listings.select("restaurant", "term", F.array_remove(heavy, F.col("term")).alias("other_terms"))
+    placed = with_position(keyed, [], ["term", "other_terms", "restaurant"], "place")
     return placed.select("restaurant", F.floor((F.col("place") - 1) / block_size).alias("block"))
+
+
+def _block_search(anchors: Broadcast, dimensions: int, matches: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives each member of a block its best `matches` among members and anchors, itself included."""
+
+    def unit_rows(described: pa.Table) -> np.ndarray:
+        indices, weights = (described[column].combine_chunks() for column in ("indices", "weights"))
+        matrix = np.zeros((described.num_rows, dimensions))
+        matrix[indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy()] = weights.flatten().to_numpy()
+        return matrix / described["length"].to_numpy()[:, None]
+
+    def search(members: pa.Table) -> pa.Table:
+        layout = anchors.value.schema
+        everyone = pa.concat_tables([members.select(layout.names).cast(layout), anchors.value])
+        names, first_rows = np.unique(everyone["restaurant"].to_numpy(), return_index=True)
+        matrix = unit_rows(everyone.take(first_rows))
+        is_member = first_rows < members.num_rows
+        cosines = matrix[is_member] @ matrix.T
+        wanted = min(matches, len(names))
+        best = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]
+        return pa.table(
+            {
+                "restaurant": names[is_member].repeat(wanted),
+                "neighbour": names[best.ravel()],
+                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+            }
+        )
+
+    return search

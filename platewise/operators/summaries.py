@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.display import MAX_STARS, short_name
 from platewise.functions.labels import label_counts, label_id
-from platewise.functions.scores import exact_polarity, rounded
+from platewise.functions.scores import exact_polarity, exact_valence, rounded
 from platewise.functions.text import alphabetic_tokens, is_blank
 from platewise.functions.times import utc_month
 from platewise.operators.labelling import labelled
-from platewise.operators.ordering import with_position
+from platewise.operators.ordering import top_per_group, with_position
 from platewise.operators.scorecards import mean_valence, named
 
 NameRules = Sequence[tuple[str, str]]
@@ -94,11 +94,8 @@ def scatter_grid(scored: DataFrame) -> DataFrame:
 
 def monthly_sentiment(scored: DataFrame) -> DataFrame:
     """Mean stars and valence per restaurant and UTC month, with the change from the calendar month before."""
-    months = (
-        named(scored)
-        .where(F.col("posted_at").isNotNull())
-        .groupBy("restaurant", utc_month(F.col("posted_at")).alias("month_start"))
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"), mean_valence().alias("mean"))
+    months = _by_restaurant_and_month(scored).agg(
+        F.count("*").alias("n"), F.avg("rating").alias("avg_rating"), mean_valence().alias("mean")
     )
     history = Window.partitionBy("restaurant").orderBy("month_start")
     follows_directly = F.add_months(F.lag("month_start").over(history), 1) == F.col("month_start")
@@ -106,6 +103,44 @@ def monthly_sentiment(scored: DataFrame) -> DataFrame:
     return months.withColumns({"valence_avg": rounded(F.col("mean")), "valence_change": rounded(change)}).drop("mean")
 
 
+def sentiment_shifts(scored: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """For each restaurant, the UTC month from which its mean valence differs most clearly from before.
+
+    Clearness is Welch's `t_statistic`, negative for a decline. Both sides need `min_reviews` dated reviews and
+    some spread between them. The window runs over monthly sums, not over reviews.
+    """
+    score = exact_valence(F.col("valence_score"))
+    months = _by_restaurant_and_month(scored).agg(
+        F.count("*").alias("n"), F.sum(score).alias("sum"), F.sum(score * score).alias("squares")
+    )
+    history = Window.partitionBy("restaurant").orderBy("month_start")
+
+    def side(first: int, last: int) -> Column:
+        n, total, squares = (F.sum(name).over(history.rowsBetween(first, last)) for name in ("n", "sum", "squares"))
+        deviations = F.round(squares.cast("double") - total.cast("double") ** 2 / n, 12)
+        error = F.try_divide(deviations, n.cast("double") * (n - 1))
+        return F.struct(n.alias("n"), (total.cast("double") / n).alias("mean"), error.alias("squared_error"))
+
+    before, after = F.col("before"), F.col("after")
+    t = F.try_divide(after["mean"] - before["mean"], F.sqrt(before["squared_error"] + after["squared_error"]))
+    candidates = (
+        months.withColumns({"before": side(Window.unboundedPreceding, -1), "after": side(0, Window.unboundedFollowing)})
+        .where(F.least(before["n"], after["n"]) >= min_reviews)
+        .where(before["squared_error"] + after["squared_error"] > 0)
+        .withColumn("t_statistic", F.round(t, 6))
+    )
+    clearest = top_per_group(candidates, ["restaurant"], [F.abs("t_statistic").desc(), "month_start"], 1, "place")
+    return clearest.select(
+        "restaurant",
+        "month_start",
+        before["n"].alias("n_before"),
+        after["n"].alias("n_after"),
+        rounded(before["mean"]).alias("valence_before"),
+        rounded(after["mean"]).alias("valence_after"),
+        "t_statistic",
+    )
+
+
 def unlisted_words(reviews: DataFrame, listed: DataFrame) -> DataFrame:
     """The alphabetic words that are not `listed`, with the star labels of the reviews that use them.
 
@@ -119,6 +154,11 @@ def unlisted_words(reviews: DataFrame, listed: DataFrame) -> DataFrame:
     return counts.join(listed, "word", "left_anti").withColumn("lean", lean)
 
 
+def _by_restaurant_and_month(reviews: DataFrame) -> GroupedData:
+    dated = named(reviews).where(F.col("posted_at").isNotNull())
+    return dated.groupBy("restaurant", utc_month(F.col("posted_at")).alias("month_start"))
+
+
 def _with_short_name(restaurants: DataFrame, rules: NameRules) -> DataFrame:
     shortened = short_name(F.col("restaurant"), rules).alias("short_name")
     return restaurants.select("restaurant", shortened, *restaurants.drop("restaurant").columns)

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from platewise.functions.arrays import bind
+from platewise.functions.arrays import bind, constant, once
 from platewise.functions.text import WORD_CHARACTER, or_empty
 from platewise.operators.lookup import ROW, number_rows
 from platewise.placement import fetch_if_small
 
+FEW_TERMS = 10
+
 
 class TermSearch:
     """A table of non-empty, lower-case `term`s, with any other columns that describe them.
 
-    Spark has no search for many patterns at once, and testing each term in turn costs text length times
-    dictionary size. So a dictionary small enough to broadcast becomes an Aho-Corasick automaton that reads
-    each text once. A larger one is joined to the substrings of the texts.
+    A few terms are simply tested in turn. That costs text length times dictionary size, and Spark has no search
+    for many patterns at once, so a real dictionary is broadcast as an Aho-Corasick automaton that reads each
+    text once. One too large to broadcast is joined to the substrings of the texts.
     """
 
     def __init__(self, terms: DataFrame):
@@ -34,10 +36,14 @@ class TermSearch:
         lowered = F.lower(or_empty(text))
         if self._rows is None:
             return self._find_by_join(rows, output, lowered, whole_words)
-        if self._rows.num_rows == 0:
-            return rows.withColumn(output, F.array().cast(ArrayType(self._terms.schema)))
+        if self._rows.num_rows <= (0 if whole_words else FEW_TERMS):
+            return rows.withColumn(output, once(bind(lowered, self._test_each)))
         return rows.withColumn(output, self._scanner(whole_words)(lowered))
 
+    def _test_each(self, text: Column) -> Column:
+        entries = constant(self._rows.to_pylist(), ArrayType(self._terms.schema).simpleString())
+        return F.filter(entries, lambda entry: text.contains(entry["term"]))
+
     def _scanner(self, whole_words: bool):
         automaton = ahocorasick.Automaton()
         for number, term in enumerate(self._rows["term"].to_pylist()):

@@ -30,7 +30,9 @@ def assign_themes(vectors: DataFrame, themes: int = 8, seed: int = SEED) -> Data
 
     clustered = _best_fit(for_iterating(points, distinct), min(themes, distinct), seed).transform(worded)
     clusters = clustered.groupBy("cluster").agg(
-        F.count("*").alias("size"), F.min("review_id").alias("first"), Summarizer.mean(F.col("features")).alias("centre")
+        F.count("*").alias("size"),
+        F.min("review_id").alias("first"),
+        Summarizer.mean(F.col("features")).alias("centre"),
     )
     in_order = sorted(clusters.collect(), key=lambda cluster: (-cluster.size, cluster.first))
 

@@ -89,6 +89,15 @@ def label_report(predictions: DataFrame) -> DataFrame:
     return _label_measures(chances).join(areas, "label", "left")
 
 
+def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Per label and equal `bin` of its predicted probability, the mean prediction beside the share that came true."""
+    cases = metrics.one_against_rest(predictions, [F.col(name) for name in PROBABILITIES], F.lit(1))
+    own_bin = F.least(F.floor(F.col("evidence") * bins).cast("int") + 1, F.lit(bins))
+    return cases.groupBy("label", own_bin.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("evidence").alias("mean_probability"), F.avg("n_label").alias("observed_share")
+    )
+
+
 def tune(
     cleaned: DataFrame, sizes: Sequence[int] = (500, 2000), strengths: Sequence[float] = (0.1, 1.0, 10.0)
 ) -> tuple[DataFrame, Classifier]:
@@ -104,7 +113,8 @@ def tune(
         return materialize(largest.top(size).vectorize(rated).select("features", "true_label", "fold"))
 
     vectors = dict(zip(sizes, concurrently(spark, vectors_of, sizes)))
-    log_loss = F.avg(-F.log(F.array(*PROBABILITIES)[label_id(F.col("true_label"))]))
+    true_chance = F.array(*PROBABILITIES)[label_id(F.col("true_label"))]
+    log_loss = F.avg(F.when(true_chance > 0, -F.log(true_chance)).otherwise(float("inf")))
 
     def try_out(setting: tuple[int, float]) -> tuple:
         size, c = setting
@@ -116,7 +126,9 @@ def tune(
     trials = dict(zip(settings, concurrently(spark, try_out, settings)))
     best = max(settings, key=lambda setting: trials[setting][1].accuracy or 0)
     rows = [(*setting, model.training_rows, *result, setting == best) for setting, (model, result) in trials.items()]
-    columns = "max_terms int, c double, n_train bigint, n_test bigint, accuracy double, log_loss double, is_best boolean"
+    columns = (
+        "max_terms int, c double, n_train bigint, n_test bigint, accuracy double, log_loss double, is_best boolean"
+    )
     return local_table(spark, rows, columns), trials[best][0]
 
 

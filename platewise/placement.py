@@ -1,6 +1,6 @@
 """Deciding where data lives: spread over tasks, written to shared storage, or copied to every executor."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 from typing import TypeVar
@@ -45,9 +45,14 @@ def fetch_small(table: DataFrame, what: str) -> pa.Table:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table marked for broadcasting if it has few enough rows; otherwise unchanged, for a shuffle join."""
-    rows = fetch_if_small(table)
-    return table if rows is None else F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+    """Compute and count the side of a join. It is broadcast if it has few enough rows, and shuffled if not."""
+    stored = materialize(table)
+    return F.broadcast(stored) if stored.count() <= max_broadcast_rows(table.sparkSession) else stored.hint("merge")
+
+
+def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in `wanted`. If few are wanted, the stored table is not shuffled."""
+    return stored.join(broadcast_if_small(wanted.select(*key)), list(key), "left_semi")
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

@@ -27,7 +27,9 @@ def tag_whole_word_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.tagger.tag(corpus.texts, whole_words=True).select(*_MENTION)
 
 
-def reviews_for_one_food(spark: SparkSession, data_dir: str, food: str = "pie", label: str | None = NEGATIVE) -> DataFrame:
+def reviews_for_one_food(
+    spark: SparkSession, data_dir: str, food: str = "pie", label: str | None = NEGATIVE
+) -> DataFrame:
     """The reviews that mention one dish and, unless `label` is None, carry one star label."""
     corpus = Corpus(spark, data_dir)
     reviews = corpus.reviews if label is None else corpus.reviews.where(F.col("true_label") == label)
@@ -76,6 +78,12 @@ def suggest_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.suggest(corpus.resolved_queries(), corpus.table("food_keywords"))
 
 
+def shadowed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches that the dictionary's order sends to one dish although they name another more fully."""
+    corpus = Corpus(spark, data_dir)
+    return searches.shadowed(corpus.resolved_queries(), corpus.table("food_keywords"))
+
+
 def food_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dish is asked for, against how many restaurants are praised for it."""
     corpus = Corpus(spark, data_dir).prepare("resolver", "tagger", "valence", "texts")

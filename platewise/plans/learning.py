@@ -36,6 +36,12 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("review_id", "true_label", "split", "classifier_label", *PROBABILITIES)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three terms of each review that speak most for the label the classifier gives it."""
+    corpus = Corpus(spark, data_dir)
+    return training.fit_on_split(corpus).explain(corpus.vectors.select("review_id", "features"))
+
+
 def annotate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every review with its star label, cleaned text and all three models' verdicts, and show them."""
     output = annotation.annotate(Corpus(spark, data_dir), scratch_folder(spark, "annotation"))
@@ -65,6 +71,11 @@ def classifier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.label_report(training.predict_out_of_fold(Corpus(spark, data_dir)))
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the classifier's probabilities can be taken at face value, judged on reviews it did not train on."""
+    return validation.calibration(training.predict_out_of_fold(Corpus(spark, data_dir)))
+
+
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and log-loss for six settings of vocabulary size and regularisation; saves the best."""
     return training.tune(Corpus(spark, data_dir), scratch_folder(spark, "tuning")).read("trials")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.corpus import Corpus
+from platewise.functions.scores import BlendWeights
 from platewise.jobs import maintenance, recommendation
 from platewise.operators import ranking, scorecards
 from platewise.operators.effects import fit_effects
@@ -26,6 +27,13 @@ def rank_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.rank_all(corpus, corpus.tagger)
 
 
+def blend_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who would win each dish if one of the three models were left out, to show how firm a recommendation is."""
+    usual = BlendWeights()
+    blends = {f"without_{model}": usual.without(model) for model in usual._fields}
+    return ranking.winners_by_blend(rank_restaurants(spark, data_dir), blends)
+
+
 def restaurant_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dish and restaurant, the stars and both lexicon models' verdicts in the reviews that mention the dish."""
     corpus = Corpus(spark, data_dir).prepare("texts", "tagger", "valence", "polarity")

@@ -63,6 +63,12 @@ def monthly_restaurant_sentiment(spark: SparkSession, data_dir: str) -> DataFram
     return summaries.monthly_sentiment(corpus.valence.score(corpus.texts))
 
 
+def restaurant_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each restaurant's reviews most clearly turned better or worse, which an all-time ranking hides."""
+    corpus = Corpus(spark, data_dir)
+    return summaries.sentiment_shifts(corpus.valence.score(corpus.texts))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's low, middle and high valence scores, which show how divided its guests are."""
     corpus = Corpus(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus
 from platewise.functions.labels import label_id
 from platewise.functions.text import tokenize
-from platewise.operators.lexicon_checks import contradictions
+from platewise.operators.lexicon_checks import contradictions, word_reliability
 from platewise.operators.propagation import propagate_valence, word_links
 from platewise.operators.summaries import unlisted_words
 from platewise.operators.valence import PhraseValenceModel
@@ -83,6 +83,12 @@ def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted_words(corpus.texts, reduce(DataFrame.union, lists))
 
 
+def lexicon_word_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each valence word agrees with the stars, to find entries that mislead in restaurant reviews."""
+    corpus = Corpus(spark, data_dir)
+    return word_reliability(corpus.valence.explain(corpus.texts))
+
+
 def propagate_word_valence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valences proposed for unlisted words by spreading the known ones between adjacent words."""
     corpus = Corpus(spark, data_dir)

@@ -33,7 +33,7 @@ def stream_daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_food_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best restaurants for every dish, by valence."""
-    return _caught_up(reviews.leaderboard, spark, data_dir).read("leaderboard")
+    return _caught_up(reviews.leaderboard, spark, data_dir).read(reviews.LEADERBOARD)
 
 
 def stream_edited_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

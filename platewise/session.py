@@ -1,27 +1,29 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line. The library itself works with any classic session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+START_SETTINGS = {
     "spark.app.name": "platewise",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation triples the time to build the scoring rules.
+    # Recording the Python call site of every column operation slows down building the scoring rules.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULTS = {
     # Streams remember every id they have seen, which does not belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Split a hot join key even where that costs the following aggregation another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` win over the cluster's configuration, which wins over `DEFAULTS`."""
-    conf = SparkConf()
+    """Start or join a session. `DEFAULTS` apply only where neither `settings` nor the cluster says otherwise."""
+    spark = SparkSession.builder.config(map=START_SETTINGS | (settings or {})).getOrCreate()
     for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -9,10 +9,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+    """A folder on a Hadoop-compatible file system. Names are relative to it.
+
+    It can remove only what it has `created` itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self.created: set[str] = set()
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._files = self._hadoop.Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,21 +50,25 @@ class Folder:
             stream.close()
         if self._files.exists(self._child(name)) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self / name)
+        self.created.add(name)
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing else has, for a folder that is about to be written."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self.created.add(name)
+        return name
 
-class OwnFolder(Folder):
-    """A folder with a fresh, unique name. It is the only kind that the library ever removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
-        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
-
-    def remove(self) -> None:
-        self._files.delete(self._hadoop.Path(self.path), True)
+    def new_scratch(self, prefix: str) -> str:
+        """The path of a new folder that is removed when the application ends."""
+        name = self.new_name(prefix)
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return self / name
 
-    def remove_on_exit(self) -> None:
-        self._files.mkdirs(self._hadoop.Path(self.path))
-        self._files.deleteOnExit(self._hadoop.Path(self.path))
+    def remove_created(self, except_for: set[str]) -> None:
+        for name in self.created - except_for:
+            self._files.delete(self._child(name), True)
+            self.created.remove(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +89,4 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
-    folder.remove_on_exit()
-    return folder.path
+    return Folder(spark, shared_folder(spark)).new_scratch(purpose)

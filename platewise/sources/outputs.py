@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from platewise.placement import concurrently
 from platewise.sources import formats
-from platewise.sources.folders import Folder, OwnFolder
+from platewise.sources.folders import Folder
 
 MAX_CHANGE_SETS = 8
 
@@ -27,13 +27,13 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._manifest = self._latest_manifest()
+
+    def _latest_manifest(self) -> dict:
         versions = self.folder.names("_versions/*.json")
-        self._manifest = (
-            json.loads(self.folder.read_text(f"_versions/{versions[-1]}"))
-            if versions
-            else {"version": 0, "batches": {}, "tables": {}}
-        )
-        self._written: dict[str, OwnFolder] = {}
+        if not versions:
+            return {"version": 0, "batches": {}, "tables": {}}
+        return json.loads(self.folder.read_text(f"_versions/{versions[-1]}"))
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -53,7 +53,7 @@ class Output:
     def superseded(self) -> list[str]:
         """Folders of earlier or failed runs. They are never removed here; expire them as you see fit."""
         stored = [f"{name}/{part}" for name in self.names for part in self.folder.names(f"{name}/[0-9]*-*")]
-        return [self.folder / part for part in stored if part not in _parts(self._manifest)]
+        return [self.folder / part for part in stored if part not in _in_use(self._manifest)]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -78,15 +78,14 @@ class Output:
         previous = self._manifest
         update = Update(self, previous["version"] + 1, dict(previous["tables"]))
         yield update
+        if self._latest_manifest()["version"] != previous["version"]:
+            raise FileExistsError(f"another job has published in {self.folder.path} meanwhile")
         progress = previous["batches"] | (batches or {})
         manifest = {"version": update.version, "batches": progress, "tables": update.tables}
-        self.folder.create_text(f"_versions/{update.version:010d}.json", json.dumps(manifest))
+        self.folder.create_text(_manifest_name(manifest), json.dumps(manifest))
         self._manifest = manifest
-
         # A long-running stream clears up after itself, but keeps one version back for readers in mid-query.
-        self._written |= update.written
-        for part in self._written.keys() - _parts(manifest) - _parts(previous):
-            self._written.pop(part).remove()
+        self.folder.remove_created(except_for=_in_use(manifest) | _in_use(previous))
 
 
 class Update:
@@ -96,7 +95,6 @@ class Update:
         self.output = output
         self.version = version
         self.tables = tables
-        self.written: dict[str, OwnFolder] = {}
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table."""
@@ -121,17 +119,19 @@ class Update:
         return self.tables[name]["parts"] if name in self.tables else []
 
     def _write(self, name: str, rows: DataFrame, file_format: str, kept: list[str]) -> DataFrame:
-        spark = self.output.spark
-        folder = OwnFolder(spark, self.output.folder / name, f"{self.version:06d}")
-        formats.writer(rows, file_format).save(folder.path)
-        part = f"{name}/{folder.name}"
-        self.written[part] = folder
+        folder = self.output.folder
+        part = folder.new_name(f"{name}/{self.version:06d}")
+        formats.writer(rows, file_format).save(folder / part)
         self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept, part]}
-        return formats.reader(spark, file_format).schema(rows.schema).load(folder.path)
+        return formats.reader(self.output.spark, file_format).schema(rows.schema).load(folder / part)
+
+
+def _manifest_name(manifest: dict) -> str:
+    return f"_versions/{manifest['version']:010d}.json"
 
 
-def _parts(manifest: dict) -> set[str]:
-    return {part for table in manifest["tables"].values() for part in table["parts"]}
+def _in_use(manifest: dict) -> set[str]:
+    return {_manifest_name(manifest), *(part for table in manifest["tables"].values() for part in table["parts"])}
 
 
 def _overlay(base: DataFrame, change_sets: list[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -10,30 +10,27 @@ from platewise.operators import edits
 from platewise.operators.labelling import labelled, with_true_label
 from platewise.operators.lexicon_checks import LEXICON_MODELS
 from platewise.operators.mentions import per_food
-from platewise.placement import spread
 from platewise.operators.ranking import top_ranked
-from platewise.operators.scorecards import named, valence_marks
+from platewise.operators.scorecards import KEY, named, valence_marks
+from platewise.placement import matching, materialize
 from platewise.sources.outputs import Output, Update
 from platewise.streaming import runner
 from platewise.streaming.runner import Pace, arriving
 
 RATINGS, FIGURES = "review_ratings", "restaurant_ratings"
+LEADERBOARD, MARKS = "leaderboard", "valence_marks"
 
 
 def annotate(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     """Append each review to `scored_reviews` with its star label, cleaned text and lexicon scores."""
     corpus.prepare("cleaner", "valence", "polarity")
-
-    def write(update: Update, batch: DataFrame) -> None:
-        reviews = with_true_label(spread(batch, "review_id"))
-        update.append("scored_reviews", corpus.score(corpus.cleaner.clean(reviews)))
-
-    return runner.run("annotate", arriving(corpus, "reviews", pace), write, Output(corpus.spark, output_dir), pace)
+    scored = corpus.score(corpus.cleaner.clean(_arriving_texts(corpus, pace)))
+    return runner.append("scored_reviews", scored, Output(corpus.spark, output_dir), pace)
 
 
 def daily_accuracy(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     """Keep `daily_accuracy` current: each lexicon model against the stars, by the UTC day of posting."""
-    dated = labelled(with_true_label(arriving(corpus, "reviews", pace))).where(F.col("posted_at").isNotNull())
+    dated = labelled(_arriving_texts(corpus, pace)).where(F.col("posted_at").isNotNull())
     verdicts = corpus.score(dated).select(
         utc_day(F.col("posted_at")).alias("posted_day"),
         *((F.col(f"{model}_label") == F.col("true_label")).alias(model) for model in LEXICON_MODELS),
@@ -53,16 +50,27 @@ def daily_accuracy(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
 def leaderboard(corpus: Corpus, output_dir: str, pace: Pace = Pace(), places: int = 3) -> Output:
     """Keep `leaderboard` current: the best restaurants for each dish by valence.
 
-    The totals of all restaurants stay in the stream's state, so one that drops out can come back.
+    The marks of all restaurants are kept in `valence_marks`, so one that drops out can come back. They are read
+    only for dishes where a leader has lost ground; elsewhere only a restaurant with new reviews can move up.
     """
+    output = Output(corpus.spark, output_dir)
     corpus.prepare("tagger", "valence")
-    mentioning = corpus.tagger.mentioning(named(arriving(corpus, "reviews", pace)))
-    marks = valence_marks(per_food(corpus.valence.score(mentioning)))
+    mentioning = corpus.tagger.mentioning(named(_arriving_texts(corpus, pace)))
+    marks = valence_marks(per_food(corpus.valence.score(mentioning))).select(*KEY, "reviews_found", "score")
 
-    def best(all_marks: DataFrame) -> DataFrame:
-        return top_ranked(all_marks, "score", places).select("food", "rank", "restaurant", "reviews_found", "score")
+    def write(update: Update, batch: DataFrame) -> None:
+        contenders = changed = materialize(batch)
+        if LEADERBOARD in output:
+            board = output.read(LEADERBOARD).select(*changed.columns)
+            fallen = board.join(changed.withColumnRenamed("score", "now"), KEY).where("now < score").select("food")
+            reopened = matching(output.read(MARKS), fallen, ["food"])
+            earlier = board.join(fallen, "food", "left_anti").unionByName(reopened)
+            contenders = changed.unionByName(earlier.join(changed, KEY, "left_anti"))
+        best = top_ranked(contenders, "score", places)
+        update.replace(LEADERBOARD, best.select("food", "rank", "restaurant", "reviews_found", "score"))
+        update.upsert(MARKS, changed, KEY)
 
-    return runner.keep_current("leaderboard", marks, best, Output(corpus.spark, output_dir), pace)
+    return runner.run(LEADERBOARD, marks, write, output, pace, mode="update")
 
 
 def edited_ratings(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
@@ -86,6 +94,12 @@ def edited_ratings(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
     return runner.run(FIGURES, arriving(corpus, "review_edits", pace).drop("review", "posted_at"), write, output, pace)
 
 
+def _arriving_texts(corpus: Corpus, pace: Pace) -> DataFrame:
+    """A micro-batch is often a file or two, and sharing it out costs far less than scoring it."""
+    cores = corpus.spark.sparkContext.defaultParallelism
+    return with_true_label(arriving(corpus, "reviews", pace)).repartition(cores, "review_id")
+
+
 def _rating_totals(stored: DataFrame) -> DataFrame:
     by_restaurant = with_true_label(named(edits.surviving(stored))).groupBy("restaurant")
     rating_sum = F.sum(F.coalesce("rating", F.lit(0))).alias("rating_sum")

@@ -33,7 +33,8 @@ def food_demand(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
 
     def by_demand(windows: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.partitionBy("window").orderBy(F.desc("queries"), "food"))
-        return windows.select(F.col("window.start").alias("window_start"), "food", "queries", position.alias("position"))
+        start = F.col("window.start").alias("window_start")
+        return windows.select(start, "food", "queries", position.alias("position"))
 
     return runner.keep_current("food_demand", counts, by_demand, Output(corpus.spark, output_dir), pace)
 

@@ -4,7 +4,7 @@ from tests.support import utc
 
 WORD_LISTS = {
     "stop_words": [(word,) for word in "the the a and was were is not very but of it".split()],
-    "lemmas": [("dishes", "dish"), ("pies", "pie"), ("its", "it"), ("as", "a"), ("geeses", "geese"), ("geese", "goose")],
+    "lemmas": [*{"dishes": "dish", "pies": "pie", "its": "it", "as": "a", "geeses": "geese", "geese": "goose"}.items()],
     "valence_lexicon": [
         ("good", 2.0),
         ("bad", -2.0),

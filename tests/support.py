@@ -66,7 +66,7 @@ def assert_same_rows(actual, expected, tolerance: float = 2e-9) -> None:
     """Compare regardless of order. The tolerance allows for a half that two engines round differently."""
 
     def in_order(rows) -> list[tuple]:
-        return sorted(rows_of(rows), key=lambda row: [_sortable(value) for value in row if not isinstance(value, float)])
+        return sorted(rows_of(rows), key=_exact_values)
 
     def same(a, b) -> bool:
         return math.isclose(a, b, abs_tol=tolerance) if isinstance(a, float) and b is not None else a == b
@@ -77,8 +77,9 @@ def assert_same_rows(actual, expected, tolerance: float = 2e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def _sortable(value) -> str:
-    return repr(value.timestamp() if isinstance(value, datetime) else value)
+def _exact_values(row: tuple) -> list[str]:
+    exact = [value for value in row if not isinstance(value, float)]
+    return [repr(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
 
 
 def physical_plan(result: DataFrame) -> str:

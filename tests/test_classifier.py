@@ -11,6 +11,7 @@ from platewise.jobs import training
 from platewise.operators import validation
 from platewise.operators.classifier import PROBABILITIES, Classifier
 from platewise.operators.features import Vocabulary
+from platewise.operators.labelling import labelled
 from platewise.placement import local_table
 from platewise.plans import features, learning
 from tests import brute_force, samples
@@ -95,6 +96,28 @@ def test_label_report(out_of_fold, exact_out_of_fold, data):
         assert row.auc == pytest.approx((np.sign(own[:, None] - other).mean() + 1) / 2, abs=0.002)
 
 
+def test_calibration(out_of_fold):
+    rows = out_of_fold.toPandas()
+    expected = [
+        (label, int(own_bin), len(group), group[name].mean(), (group.true_label == label).mean())
+        for label, name in zip(LABELS, PROBABILITIES)
+        for own_bin, group in rows.groupby(np.digitize(rows[name], np.arange(10) / 10))
+    ]
+    assert_same_rows(validation.calibration(out_of_fold), expected)
+
+
+def test_explanations_are_the_largest_products_for_the_predicted_label(small, data):
+    model = training.fit_on_split(small)
+    weights, expected = np.array([model.weights[label] for label in LABELS]), []
+    for review_id, x in zip(data.ids, data.x):
+        code = (weights @ np.append(x, 1)).argmax()
+        products = x * weights[code, :-1]
+        for position, index in enumerate(np.argsort(-products, kind="stable")[:3], start=1):
+            if products[index] > 0:
+                expected.append((review_id, LABELS[code], position, model.vocabulary.terms[index], products[index]))
+    assert_same_rows(model.explain(labelled(small.vectors).select("review_id", "features")), expected)
+
+
 def test_cross_validation_without_leak(spark, small_dir, data):
     overall = brute_force.fit_idf(data.everything)
     result = learning.cross_validate_without_leak(spark, small_dir).collect()

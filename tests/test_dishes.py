@@ -69,6 +69,8 @@ def test_queries_resolve_alike_with_a_dictionary_too_large_to_broadcast(spark, s
         assert_same_rows(dishes.resolve_food_queries(spark, sample_dir), run_sql(sample_dir, "resolve_food_queries"))
 
 
-@pytest.mark.parametrize(("food", "label", "ids"), [("ale", None, [2, 7, 12]), ("ale", "Neutral", [7]), ("x", None, [])])
+@pytest.mark.parametrize(
+    ("food", "label", "ids"), [("ale", None, [2, 7, 12]), ("ale", "Neutral", [7]), ("sushi", None, [])]
+)
 def test_reviews_for_a_chosen_dish(spark, sample_dir, food, label, ids):
     assert sorted(row.review_id for row in dishes.reviews_for_one_food(spark, sample_dir, food, label).collect()) == ids

@@ -8,7 +8,7 @@ from platewise.jobs import annotation, evaluation, maintenance, recommendation
 from platewise.operators import edits
 from platewise.operators.classifier import Classifier
 from platewise.operators.mentions import FoodTagger, per_food
-from platewise.operators.ranking import blended_ranking
+from platewise.operators.ranking import blended_ranking, winners_by_blend
 from platewise.operators.scorecards import full_scorecards
 from platewise.placement import local_table
 from platewise.sources import formats
@@ -79,6 +79,15 @@ def test_the_full_ranking_joins_up_its_parts(ranking, annotated, small_dir):
     assert list(rows["rank"]) == list(rows.groupby("food").combined_score.rank(method="first", ascending=False))
 
 
+def test_winners_when_a_model_is_left_out(ranking):
+    rows = ranking.toPandas().sort_values("rank")
+    rows["score"] = (10 * (0.4 * (rows.valence_avg + 1) / 2 + 0.3 * rows.classifier_ratio) / 0.7).round(9)
+    best = rows.loc[rows.groupby("food").score.idxmax(), ["food", "restaurant", "score", "rank"]]
+    winners = winners_by_blend(ranking, {"trial": BlendWeights().without("polarity")})
+    assert best["rank"].max() > 1
+    assert_same_rows(winners.drop("blend"), best.itertuples(index=False))
+
+
 def test_every_query_gets_its_dishs_top_three_or_a_reason(small, small_dir, ranking, tmp_path):
     output = recommendation.recommend_all(small, tmp_path)
     by_food = {food: list(rows.sort_values("rank").restaurant) for food, rows in ranking.toPandas().groupby("food")}
@@ -116,8 +125,8 @@ def test_evaluation(small, small_dir, annotated, tmp_path):
     assert_same_rows(summary.where("model != 'classifier'"), lexicon_rows)
 
     held_out = annotated.where("split = 'test'")
-    matrix = output.read("confusion_matrices").where("model = 'classifier' AND n > 0").select("actual", "predicted", "n")
-    assert_same_rows(matrix, held_out.groupBy("true_label", "classifier_label").count())
+    matrix = output.read("confusion_matrices").where("model = 'classifier' AND n > 0")
+    assert_same_rows(matrix.drop("model", "support"), held_out.groupBy("true_label", "classifier_label").count())
     classifier = summary.where("model = 'classifier'").first()
     assert classifier.accuracy == held_out.where("true_label = classifier_label").count() / held_out.count()
     assert classifier.accuracy == pytest.approx(classifier.weighted_recall)

@@ -53,7 +53,7 @@ def test_feed_statuses(spark, status):
 
 
 def test_good_lines_are_decoded_once_and_otherwise_untouched(spark):
-    payload = r'{"review": "null", "posted_at": "2025-01-31T18:05:00Z", "rating": "4", "restaurant": " \"Caf\u00e9\"\n"}'
+    payload = r'{"review":"null","posted_at":"2025-01-31T18:05:00Z","rating":"4","restaurant":" \"Caf\u00e9\"\n"}'
     lines = feed.accepted(parse(spark, [payload])).drop("line_id", "received_at")
     assert physical_plan(lines).count("parseJson") == 1
     assert rows_of(lines) == [(' "Café"\n', 4, "null", utc("2025-01-31T18:05:00"))]
@@ -92,7 +92,8 @@ def test_incomplete_or_wrong_mappings_are_refused(spark, tmp_path, file_format):
 def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
     wrong = table(spark, "reviews", samples.REVIEWS).selectExpr("review_id", "string(rating)", "review", "posted_at")
     wrong.write.parquet(str(tmp_path / "reviews.parquet"))
-    with pytest.raises(InvalidInput, match="restaurant must be string but is missing; rating must be int but is string"):
+    faults = "restaurant must be string but is missing; rating must be int but is string"
+    with pytest.raises(InvalidInput, match=faults):
         read_table(spark, tmp_path, "reviews")
 
 

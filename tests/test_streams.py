@@ -71,7 +71,8 @@ def test_ingest_stores_each_line_once(spark, tmp_path):
 
 def test_arriving_reviews_are_classified_by_the_stored_model(spark, sample, tmp_path):
     output = run_with_stops(spark, tmp_path, feed.classify, "review_feed", samples.WORD_LISTS | samples.ROWS)
-    texts = local_table(spark, [(1, "Good pie"), (2, "The pies were fine."), (3, None)], "line_id bigint, review string")
+    good_lines = [(1, "Good pie"), (2, "The pies were fine."), (3, None)]
+    texts = local_table(spark, good_lines, "line_id bigint, review string")
     expected = Classifier.fit(labelled(sample.vectors), sample.vocabulary).classify(sample.cleaner.clean(texts))
     assert_same_rows(output.read("predictions"), expected.select("line_id", "classifier_label", *PROBABILITIES), 1e-4)
 
@@ -85,3 +86,14 @@ def test_a_late_query_joins_two_sessions(spark, tmp_path):
     deliver(tmp_path, **samples.WORD_LISTS)
     assert sessions_after((1, "pie", "10:00"), (2, "sushi", "11:00")) == [(1, 0, "pie"), (1, 1, None)]
     assert sessions_after((3, "pie", "10:30")) == [(3, 1, None)]
+
+
+def test_a_restaurant_returns_to_the_leaderboard_when_the_leader_falls(spark, tmp_path):
+    def leader_after(*rows: tuple) -> tuple:
+        output = reviews.leaderboard(Corpus(spark, deliver(tmp_path, reviews=rows)), tmp_path / "out", places=1)
+        return tuple(output.read("leaderboard").select("restaurant", "reviews_found").first())
+
+    deliver(tmp_path, **samples.WORD_LISTS)
+    assert leader_after((1, "Alder", 4, "good pie"), (2, "Alder", 4, "good pie")) == ("Alder", 2)
+    assert leader_after((3, "Birch", 5, "great pie")) == ("Birch", 1)
+    assert leader_after((4, "Birch", 1, "bad pie")) == ("Alder", 2)
