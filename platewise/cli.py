@@ -16,6 +16,7 @@ from platewise.session import get_session
 from platewise.sources.formats import FORMATS
 from platewise.sources.outputs import Output
 from platewise.sources.schemas import InvalidInput
+from platewise.sources.word_files import READERS
 from platewise.streaming import feed, reviews, searches
 from platewise.streaming.runner import Pace
 
@@ -91,9 +92,11 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
-    files = command("import-files", _import_files, loading.import_files)
+    files = command("import-reviews", _import_reviews, loading.import_reviews)
     files.add_argument("--columns", type=_mapping, metavar="review_id=id,restaurant=place,...")
-    for added in (query, files):
+    words = command("import-words", _import_words, loading.import_word_list)
+    words.add_argument("name", choices=READERS)
+    for added in (query, files, words):
         added.add_argument("--input", required=True)
         added.add_argument("--output", required=True)
     for added in (query, files, commands.choices["export"]):
@@ -126,9 +129,12 @@ def _run_stream(options: argparse.Namespace) -> None:
     _print_tables(STREAMS[options.command](_corpus(options), options.output, pace))
 
 
-def _import_files(options: argparse.Namespace) -> None:
-    spark = get_session()
-    _print_tables(loading.import_files(spark, options.input, options.output, options.file_format, options.columns))
+def _import_reviews(options: argparse.Namespace) -> None:
+    loading.import_reviews(get_session(), options.input, options.output, options.file_format, options.columns)
+
+
+def _import_words(options: argparse.Namespace) -> None:
+    loading.import_word_list(get_session(), options.name, options.input, options.output)
 
 
 def _ask(options: argparse.Namespace) -> int:

@@ -13,18 +13,23 @@ from platewise.operators.scorecards import named
 from platewise.operators.searches import FoodResolver
 from platewise.operators.valence import ValenceModel
 from platewise.placement import concurrently, fetch_small, materialize, spread
-from platewise.sources.tables import read_table
+from platewise.sources.tables import conform, read_table
 
 
 class Corpus:
-    """Connects the operators to stored tables. Each part is built when first used, and then reused."""
+    """Connects the operators to stored tables. Each part is built when first used, and then reused.
 
-    def __init__(self, spark: SparkSession, folder: str, max_terms: int = MAX_TERMS, seed: int = SEED):
+    A DataFrame passed under a table's name, such as `reviews=...`, is used in place of the stored table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, max_terms: int = MAX_TERMS, seed: int = SEED, **tables: DataFrame
+    ):
         self.spark = spark
         self.folder = str(folder)
         self.max_terms = max_terms
         self.seed = seed
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = {name: conform(rows, name) for name, rows in tables.items()}
 
     def table(self, name: str) -> DataFrame:
         """An input table, checked against its declared schema."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from platewise.corpus import Corpus
 from platewise.jobs.training import fit_on_split, model_tables
 from platewise.operators.classifier import Classifier
+from platewise.placement import concurrently
 from platewise.sources.outputs import Output
 
 ANNOTATED = "annotated_reviews"
@@ -22,11 +23,18 @@ TEXT_COLUMNS = (
 
 def annotate(corpus: Corpus, output_dir: str) -> Output:
     """Publish `annotated_reviews`, one row per review with its raw text, and the classifier that labelled it."""
-    classifier = fit_on_split(corpus.prepare("vectors", "split", "valence", "polarity"))
-    annotated = judge(corpus, classifier, corpus.texts).withColumn("split", corpus.split)
+    judged, classifier = judge(corpus, corpus.texts)
+    annotated = judged.withColumn("split", corpus.split)
     return Output(corpus.spark, output_dir).publish({ANNOTATED: annotated} | model_tables(corpus, classifier))
 
 
-def judge(corpus: Corpus, classifier: Classifier, reviews: DataFrame) -> DataFrame:
-    """Add `clean_review` and all three models' columns, in one pass without a shuffle."""
-    return classifier.classify(corpus.score(corpus.cleaner.clean(reviews)))
+def judge(corpus: Corpus, reviews: DataFrame) -> tuple[DataFrame, Classifier]:
+    """Train on the corpus, and add `clean_review` and all three models' columns to `reviews`.
+
+    Training keeps no raw text, so the result is one pass over `reviews` without a shuffle. It cleans each text
+    a second time, in exchange for never copying or joining the texts.
+    """
+    corpus.prepare("cleaner", "valence", "polarity")
+    steps = [lambda: corpus.score(corpus.cleaner.clean(reviews)), lambda: fit_on_split(corpus)]
+    scored, classifier = concurrently(corpus.spark, lambda step: step(), steps)
+    return classifier.classify(scored), classifier

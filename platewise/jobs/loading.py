@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus
 from platewise.placement import materialize
-from platewise.sources import dictionary, feed, lexicons
+from platewise.sources import dictionary, feed, lexicons, word_files
 from platewise.sources.outputs import Output, Update
 from platewise.sources.review_files import read_review_files
+from platewise.sources.tables import create_table
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,16 @@ def store_lines(update: Update, lines: DataFrame) -> None:
     update.append(QUARANTINE, feed.quarantined(lines))
 
 
-def import_files(
-    spark: SparkSession, path: str, output_dir: str, file_format: str, columns: Mapping[str, str] | None = None
-) -> Output:
-    """Publish a delivery of review files as the Parquet table `reviews`, with the standard column names."""
-    return Output(spark, output_dir).publish({"reviews": read_review_files(spark, path, file_format, columns)})
+def import_reviews(
+    spark: SparkSession, path: str, data_dir: str, file_format: str, columns: Mapping[str, str] | None = None
+) -> None:
+    """Make a new input table `reviews` from Parquet, CSV or JSON-lines files."""
+    create_table(read_review_files(spark, path, file_format, columns), data_dir, "reviews")
+
+
+def import_word_list(spark: SparkSession, name: str, path: str, data_dir: str) -> None:
+    """Make a new input table from a word list, dish dictionary or set of name rules in its usual file format."""
+    create_table(word_files.READERS[name](spark, path), data_dir, name)
 
 
 def load_dictionary(corpus: Corpus) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus
 from platewise.functions.scores import BlendWeights
 from platewise.jobs.annotation import ANNOTATED, annotate, judge
-from platewise.jobs.training import fit_on_split
 from platewise.operators import searches
 from platewise.operators.mentions import FoodTagger, per_food, searchable_foods
 from platewise.operators.ranking import blended_ranking, leaders, with_badges
@@ -33,8 +32,7 @@ class Recommendation(NamedTuple):
 
 def rank_all(corpus: Corpus, tagger: FoodTagger, weights: BlendWeights = BlendWeights()) -> DataFrame:
     """Rank the restaurants for each of the tagger's dishes. Only reviews that mention one are scored."""
-    classifier = fit_on_split(corpus.prepare("vectors", "split", "valence", "polarity"))
-    judged = judge(corpus, classifier, tagger.mentioning(named(corpus.texts)))
+    judged, _ = judge(corpus, tagger.mentioning(named(corpus.texts)))
     return blended_ranking(full_scorecards(per_food(judged)), weights)
 
 

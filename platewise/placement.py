@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 BROADCAST_SETTING = "spark.platewise.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 8
-ROWS_PER_ITERATING_TASK = 100_000
+ROWS_PER_ITERATING_TASK = 25_000
 MIN_ITERATING_TASKS = 4
 
 

@@ -6,12 +6,20 @@ from platewise.sources.folders import Folder
 from platewise.sources.schemas import SCHEMAS, require_columns
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table, in order. Missing and mistyped ones are refused."""
+    require_columns(rows.schema, SCHEMAS[name], name)
+    return rows.select(*SCHEMAS[name].names)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, refusing missing and mistyped columns."""
-    path = f"{folder}/{name}.parquet"
-    stored = spark.read.parquet(path)
-    require_columns(stored.schema, SCHEMAS[name], path)
-    return stored.select(*SCHEMAS[name].names)
+    """Read a table and hold it to its declared schema."""
+    return conform(spark.read.parquet(f"{folder}/{name}.parquet"), name)
+
+
+def create_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a new table. One that exists already is refused, not replaced."""
+    conform(rows, name).write.parquet(f"{folder}/{name}.parquet", mode="errorifexists")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from platewise import cli
 from platewise.sources import formats
 from platewise.sources.outputs import Output
+from platewise.sources.tables import read_table
 from tests import samples
 from tests.support import assert_same_rows, table
 
@@ -40,7 +41,7 @@ def test_a_named_query_is_published_in_the_chosen_format(spark, run, tmp_path):
 
 def test_importing_files(spark, run, tmp_path):
     formats.writer(table(spark, "reviews", samples.REVIEWS), "json").save(str(tmp_path / "in"))
-    code, shown = run("import-files", "--format", "json", "--columns", "review_id=id", source=tmp_path / "in")
+    code, shown = run("import-reviews", "--format", "json", "--columns", "review_id=id", source=tmp_path / "in")
     assert code == 2 and "lacks restaurant" in shown
-    assert run("import-files", "--format", "json", source=tmp_path / "in")[0] == 0
-    assert_same_rows(Output(spark, tmp_path / "out").read("reviews"), samples.REVIEWS)
+    assert run("import-reviews", "--format", "json", source=tmp_path / "in")[0] == 0
+    assert_same_rows(read_table(spark, tmp_path / "out", "reviews"), samples.REVIEWS)
