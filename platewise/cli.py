@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", required=True, help="folder to publish the results in")
         added.add_argument("--max-terms", type=int, default=MAX_TERMS, help="size of the classifier's vocabulary")
         added.add_argument("--seed", type=int, default=SEED, help="seed of the train/test split")
+        added.add_argument("--whole-words", action="store_true", help="do not find dishes inside longer words")
         return added
 
     for name, job in JOBS.items():
@@ -116,7 +117,7 @@ def _mapping(text: str) -> dict[str, str]:
 
 
 def _corpus(options: argparse.Namespace) -> Corpus:
-    return Corpus(get_session(), options.input, options.max_terms, options.seed)
+    return Corpus(get_session(), options.input, options.max_terms, options.seed, options.whole_words)
 
 
 def _run_job(options: argparse.Namespace) -> None:

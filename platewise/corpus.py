@@ -3,10 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators.cleaning import TextCleaner
 from platewise.operators.features import MAX_TERMS, Vocabulary
-from platewise.operators.labelling import SEED, fold_column, split_column, with_true_label
+from platewise.operators.labelling import SEED, fold_column, labelled, split_column, with_true_label
 from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.polarity import PolarityModel
 from platewise.operators.scorecards import named
@@ -19,16 +20,25 @@ from platewise.sources.tables import conform, read_table
 class Corpus:
     """Connects the operators to stored tables. Each part is built when first used, and then reused.
 
-    A DataFrame passed under a table's name, such as `reviews=...`, is used in place of the stored table.
+    `max_terms` is the size of the vocabulary, `seed` draws the split, and `whole_words` stops dishes from being
+    found inside other words. A DataFrame passed under a table's name, such as `reviews=...`, is used in place of
+    the stored table; it is read several times, so `materialize` it if it is costly.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_terms: int = MAX_TERMS, seed: int = SEED, **tables: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_terms: int = MAX_TERMS,
+        seed: int = SEED,
+        whole_words: bool = False,
+        **tables: DataFrame,
     ):
         self.spark = spark
         self.folder = str(folder)
         self.max_terms = max_terms
         self.seed = seed
+        self.whole_words = whole_words
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
 
     def table(self, name: str) -> DataFrame:
@@ -66,7 +76,7 @@ class Corpus:
 
     @cached_property
     def tagger(self) -> FoodTagger:
-        return FoodTagger(self.table("food_keywords"))
+        return FoodTagger(self.table("food_keywords"), self.whole_words)
 
     @cached_property
     def resolver(self) -> FoodResolver:
@@ -106,13 +116,17 @@ class Corpus:
     def folded_vectors(self) -> DataFrame:
         """The vectors of the labelled reviews, with their `fold`."""
         self.prepare("vectors", "fold")
-        return self.vectors.withColumn("fold", self.fold).where("true_label IS NOT NULL")
+        return labelled(self.vectors).withColumn("fold", self.fold)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add the scores and labels of both lexicon models to any table or stream with a `review` column."""
         self.prepare("valence", "polarity")
         return self.polarity.score(self.valence.score(reviews))
 
+    def tagger_for(self, food: str | None) -> FoodTagger:
+        """A tagger that looks for one dish only."""
+        return FoodTagger(self.table("food_keywords").where(F.col("food") == food), self.whole_words)
+
     def mentioning(self) -> DataFrame:
         """The reviews that have a restaurant and mention a dish, with their `foods`."""
         self.prepare("tagger", "texts")

@@ -21,12 +21,12 @@ FEED_REVIEWS, QUARANTINE = "feed_reviews", "quarantine"
 def load_feed(corpus: Corpus, output_dir: str) -> Output:
     """Append the feed's good lines to `feed_reviews` and the rest to `quarantine`, skipping lines loaded before."""
     output = Output(corpus.spark, output_dir)
-    unseen = corpus.table("review_feed")
+    lines = feed.parse_feed(corpus.table("review_feed"))
     if FEED_REVIEWS in output:
         seen = output.read(FEED_REVIEWS).select("line_id").union(output.read(QUARANTINE).select("line_id"))
-        unseen = unseen.join(seen, "line_id", "left_anti")
+        lines = lines.join(seen, "line_id", "left_anti")
     with output.update() as update:
-        store_lines(update, materialize(feed.parse_feed(unseen)))
+        store_lines(update, materialize(lines))
     return output
 
 

@@ -4,7 +4,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus
 from platewise.functions.scores import BlendWeights
@@ -41,7 +40,7 @@ def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: Ble
     keywords = corpus.table("food_keywords")
     resolved = materialize(corpus.resolved_queries().select("query_id", "food"))
     asked_for = keywords.join(resolved.select("food").distinct(), "food", "left_semi")
-    rankings = rank_all(corpus, FoodTagger(asked_for), weights)
+    rankings = rank_all(corpus, FoodTagger(asked_for, corpus.whole_words), weights)
     answers = searches.answer(resolved, leaders(rankings, places)).select(
         "query_id", "rank", "status", "food", "restaurants_found", "restaurant", "reviews_found", *_FIGURES, "snippet"
     )
@@ -57,10 +56,9 @@ def recommend_one(
     if ANNOTATED not in output:
         output = annotate(corpus, output_dir)
 
-    keywords = corpus.table("food_keywords")
     typed = local_table(corpus.spark, [(0, query)], "query_id bigint, query_text string")
     food = next((row.food for row in corpus.resolver.resolve(typed).collect()), None)
-    mentioning = FoodTagger(keywords.where(F.col("food") == food)).mentioning(named(output.read(ANNOTATED)))
+    mentioning = corpus.tagger_for(food).mentioning(named(output.read(ANNOTATED)))
     ranking = with_badges(blended_ranking(full_scorecards(per_food(mentioning)), weights), "combined_score").select(
         *KEY, "rank", "rank_tag", "reviews_found", "avg_rating", "star_bar", *_FIGURES, "score_band", "snippet"
     )
@@ -68,6 +66,6 @@ def recommend_one(
         return Recommendation(searches.OK, food, ranking, [])
 
     status = searches.UNKNOWN_FOOD if food is None else searches.NO_REVIEWS
-    foods = sorted(fetch_small(keywords.select("food"), "dishes")["food"].to_pylist())
+    foods = sorted(fetch_small(corpus.table("food_keywords").select("food"), "dishes")["food"].to_pylist())
     log.warning("no recommendation for %r (%s); searchable foods: %s", query, status, ", ".join(foods))
     return Recommendation(status, food, ranking, foods)

@@ -11,26 +11,27 @@ from platewise.sources.dictionary import search_terms
 class FoodTagger:
     """Finds the terms of a dish dictionary in lower-cased raw text.
 
-    By default a term may lie inside a longer word, so "pie" is found in "piece".
+    Unless `whole_words` is set, a term may lie inside a longer word, so "pie" is found in "piece".
     """
 
-    def __init__(self, keywords: DataFrame):
+    def __init__(self, keywords: DataFrame, whole_words: bool = False):
         self.keywords = keywords
+        self.whole_words = whole_words
         self.terms = search_terms(keywords).select("food", "term")
         self._search = TermSearch(self.terms)
 
     def with_foods(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `foods`, an array of the dishes mentioned."""
-        found = self._search.find(reviews, "_hits", F.col(text))
+        found = self._search.find(reviews, "_hits", F.col(text), self.whole_words)
         return found.withColumn("foods", F.array_distinct("_hits.food")).drop("_hits")
 
     def mentioning(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """The rows that mention a dish, with their `foods`. Score them first, then apply `per_food`."""
         return self.with_foods(reviews, text).where(F.size("foods") > 0)
 
-    def tag(self, reviews: DataFrame, whole_words: bool = False) -> DataFrame:
+    def tag(self, reviews: DataFrame) -> DataFrame:
         """One row per review and `food` it mentions, with the number of that food's `terms_found`."""
-        found = self._search.find(reviews, "_hits", F.col("review"), whole_words)
+        found = self._search.find(reviews, "_hits", F.col("review"), self.whole_words)
         terms_found = F.size(F.filter("_hits.food", lambda food: food == F.col("food")))
         tagged = found.withColumn("food", F.explode(F.array_distinct("_hits.food")))
         return tagged.withColumn("terms_found", terms_found).drop("_hits")

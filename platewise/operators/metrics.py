@@ -15,7 +15,6 @@ from platewise.functions.scores import ratio_or_zero
 
 MEASURES = ("precision", "recall", "f1")
 SUMMARY_MEASURES = ("accuracy", *(f"weighted_{measure}" for measure in MEASURES))
-_BANDS_PER_UNIT = 10_000
 
 
 def count_matrix(actual: str, predicted: str, weight: str | None = None) -> Column:
@@ -117,8 +116,8 @@ def kappa(tallies: DataFrame) -> DataFrame:
 def roc_area(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the exact chance `auc` that a case with the label has more evidence than one without.
 
-    `cases` has `evidence` from -1 to 1 and the counts `n_label` and `n_other`; ties count half. Cases are
-    compared within narrow bands of evidence first and band against band after, so no task sorts a whole group.
+    `cases` has `evidence` and the counts `n_label` and `n_other`; ties count half. Cases are compared within
+    equally full bands of evidence first and band against band after, so no task sorts a whole group.
     """
 
     def others_below(window_by: Sequence[str], order: str) -> Column:
@@ -128,7 +127,8 @@ def roc_area(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     bands = (
         cases.groupBy(*by, "evidence")
         .agg(*counts)
-        .withColumn("band", F.floor(F.col("evidence") * _BANDS_PER_UNIT))
+        .repartitionByRange(*by, "evidence")
+        .withColumn("band", F.spark_partition_id())
         .withColumn("wins", F.col("n_label") * (others_below([*by, "band"], "evidence") + F.col("n_other") / 2))
         .groupBy(*by, "band")
         .agg(*counts, F.sum("wins").alias("wins"))

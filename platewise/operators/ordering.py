@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platewise.functions.arrays import constant
 from platewise.placement import broadcast_if_small, materialize
 
-HISTOGRAM_BITS = 12
+HISTOGRAM_BITS = 10
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, output: str) -> DataFrame:
@@ -71,7 +71,7 @@ def keys_at_ranks(
 
     `key` is a bigint. `ranks` is given each group's range and answers with the ranks wanted from it, counted
     from 1; rank 0 gives None. Each pass counts the keys of the ranges still open into a histogram and narrows
-    each to one bar, so six passes are enough for any number of rows.
+    each to one bar, a thousandth of its width. A trillion evenly spread keys take about five passes.
     """
     keyed = rows.select(F.col(group).alias("group"), key.alias("key"))
     extent = [F.min("key"), F.max("key"), F.count("*")]

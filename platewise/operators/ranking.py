@@ -85,14 +85,18 @@ def agreement_with_stars(marks: DataFrame) -> DataFrame:
     rated = marks.where(F.col("avg_rating").isNotNull()).select(*KEY, "score", "avg_rating")
     ranks = with_mean_rank(rated, ["food"], "score", "restaurant", "by_text")
     ranks = with_mean_rank(ranks, ["food"], "avg_rating", "restaurant", "by_stars")
-    spread = F.stddev_pop("by_text") * F.stddev_pop("by_stars")
+
+    def deviation(rank: str) -> Column:
+        # Rounding can leave a constant column with a tiny deviation, so constancy is tested directly.
+        return F.when(F.min(rank) < F.max(rank), F.stddev_pop(rank))
 
     def best_by(measure: str) -> Column:
         return F.min_by("restaurant", F.struct(-F.col(measure), "restaurant"))
 
+    correlation = F.covar_pop("by_text", "by_stars") / (deviation("by_text") * deviation("by_stars"))
     return ranks.groupBy("food").agg(
         F.count("*").alias("restaurants"),
-        rounded(F.try_divide(F.covar_pop("by_text", "by_stars"), spread)).alias("rank_correlation"),
+        rounded(correlation).alias("rank_correlation"),
         best_by("score").alias("best_by_text"),
         best_by("avg_rating").alias("best_by_stars"),
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.arrays import once
 from platewise.functions.display import score_band
 from platewise.functions.text import strip
 from platewise.operators.term_search import TermSearch
-from platewise.placement import broadcast_if_small
+from platewise.placement import broadcast_if_small, without_repeats
 from platewise.sources.dictionary import search_terms
 
 # Texts that end a visit instead of asking for a dish.
@@ -47,12 +48,8 @@ class FoodResolver:
 
         Each query comes out once, however often it was delivered. Blank texts and quit commands are left out.
         """
-        asked = (
-            queries.withColumn("normalized", F.lower(strip(F.col("query_text"))))
-            .where(~F.col("normalized").isin("", *QUIT_COMMANDS))
-            .drop("query_text")
-            .dropDuplicates(["query_id"])
-        )
+        typed = queries.withColumn("normalized", once(F.lower(strip(F.col("query_text"))))).drop("query_text")
+        asked = without_repeats(typed.where(~F.col("normalized").isin("", *QUIT_COMMANDS)), "query_id")
         matched = self._search.find(asked, "_within", F.col("normalized")).join(self._fragments, "normalized", "left")
         best = F.least(F.array_min("_within.match"), F.col("_as_fragment"))
         return matched.select(*asked.columns, best["food"].alias("food"), best["tier"].alias("tier"))
@@ -92,12 +89,13 @@ def suggest(resolved: DataFrame, keywords: DataFrame, max_distance: int = 2) ->
     reach = F.sequence(F.length("term") - max_distance, F.length("term") + max_distance)
     spellings = search_terms(keywords).union(names).distinct().withColumn("length", F.explode(reach))
 
-    candidate = F.struct("distance", "food_order", "food")
+    # With a threshold, the distance is -1 for texts that are further apart.
+    distance = F.levenshtein("normalized", "term", max_distance)
+    is_near = (F.length("normalized") == F.col("length")) & (distance >= 0)
     return (
-        unknown.join(broadcast_if_small(spellings), F.length("normalized") == F.col("length"), "left")
-        .withColumn("distance", F.levenshtein("normalized", "term", max_distance))
+        unknown.join(broadcast_if_small(spellings), is_near, "left")
         .groupBy("normalized", "queries")
-        .agg(F.min(F.when(F.col("distance") >= 0, candidate)).alias("best"))
+        .agg(F.min(F.struct(distance.alias("distance"), "food_order", "food")).alias("best"))
         .select("normalized", "queries", F.col("best.food").alias("suggestion"), "best.distance")
     )
 

@@ -14,7 +14,7 @@ from platewise.functions.labels import valence_label
 from platewise.functions.scores import rounded
 from platewise.functions.text import count_mark, is_upper_case, or_empty, pieces
 from platewise.operators.lookup import WordLookup
-from platewise.placement import local_table
+from platewise.placement import fetch_small, local_table
 from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, NEGATOR
 
 # The model's published constants.
@@ -133,12 +133,17 @@ class ValenceModel:
 
 
 class PhraseValenceModel(ValenceModel):
-    """The valence model with `IDIOMS`, `HEDGES` and `MULTIPLIERS`.
+    """The valence model with `IDIOMS`, `HEDGES`, `MULTIPLIERS` and the lexicon's own entries of several words.
 
     Each such phrase is read as one token with an entry of its own, and the usual rules do the rest. A text
     without any of them scores as it does in the plain model.
     """
 
+    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame):
+        super().__init__(valence_lexicon, rule_words)
+        listed = fetch_small(valence_lexicon.where(F.col("word").contains(" ")), "phrases")["word"].to_pylist()
+        self._phrases = sorted([*IDIOMS, *HEDGES, *MULTIPLIERS, *listed], key=len, reverse=True)
+
     def _word_lists(self, valence_lexicon: DataFrame, rule_words: DataFrame) -> list[DataFrame]:
         entries = [
             *((phrase, valence, None, None) for phrase, valence in IDIOMS.items()),
@@ -151,7 +156,7 @@ class PhraseValenceModel(ValenceModel):
         return [*ordinary, local_table(rule_words.sparkSession, entries, columns)]
 
     def _tokens(self, text: Column) -> Column:
-        phrases = "|".join(map(re.escape, [*IDIOMS, *HEDGES, *MULTIPLIERS]))
+        phrases = "|".join(map(re.escape, self._phrases))
         return F.regexp_extract_all(F.array_join(pieces(text), " "), F.lit(f"((?i:{phrases})(?![^ ])|[^ ]+) ?"), 1)
 
 

@@ -1,10 +1,11 @@
 """Deciding where data lives: spread over tasks, written to shared storage, or copied to every executor."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,22 @@ def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(broadcast_if_small(wanted.select(*key)), list(key), "left_semi")
 
 
+def without_repeats(deliveries: DataFrame, key: str) -> DataFrame:
+    """One row per `key` of a table or stream in which rows with the same key are copies.
+
+    In a table Spark merges copies before it shuffles, but not in a stream. There each Arrow batch is thinned
+    first, so that a flood of one row does not land on one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    if deliveries.isStreaming:
+        deliveries = deliveries.mapInArrow(thin, deliveries.schema)
+    return deliveries.dropDuplicates([key])
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A DataFrame of a few computed values, such as model weights."""
     schema = StructType.fromDDL(columns)

@@ -7,7 +7,7 @@ from platewise.corpus import Corpus
 from platewise.functions.labels import NEGATIVE
 from platewise.jobs import insights
 from platewise.operators import searches
-from platewise.operators.mentions import FoodTagger, mentioned_together, per_food
+from platewise.operators.mentions import mentioned_together, per_food
 from platewise.operators.scorecards import valence_marks
 from platewise.operators.sketches import reach_estimates
 from platewise.sources.folders import scratch_folder
@@ -23,8 +23,8 @@ def tag_food_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_whole_word_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with each dish it mentions by whole words."""
-    corpus = Corpus(spark, data_dir)
-    return corpus.tagger.tag(corpus.texts, whole_words=True).select(*_MENTION)
+    corpus = Corpus(spark, data_dir, whole_words=True)
+    return corpus.tagger.tag(corpus.texts).select(*_MENTION)
 
 
 def reviews_for_one_food(
@@ -33,8 +33,7 @@ def reviews_for_one_food(
     """The reviews that mention one dish and, unless `label` is None, carry one star label."""
     corpus = Corpus(spark, data_dir)
     reviews = corpus.reviews if label is None else corpus.reviews.where(F.col("true_label") == label)
-    tagger = FoodTagger(corpus.table("food_keywords").where(F.col("food") == food))
-    return tagger.mentioning(reviews).select("review_id", "restaurant", "rating", "review")
+    return corpus.tagger_for(food).mentioning(reviews).select("review_id", "restaurant", "rating", "review")
 
 
 def substring_false_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.arrays import once
 from platewise.functions.text import is_blank
 from platewise.functions.times import SECONDS_PER_DAY, seconds_between, utc_day
+from platewise.placement import without_repeats
 from platewise.sources.schemas import REVIEW_CONTENT
 
 OK = "ok"
@@ -22,7 +23,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     # a marker that it cannot contain itself: the marker is second only if the payload is exactly one value.
     marker = F.xxhash64("payload").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), marker, F.lit('"]')))
-    lines = feed.dropDuplicates(["line_id"]).withColumn("parsed", once(wrapped))
+    lines = without_repeats(feed, "line_id").withColumn("parsed", once(wrapped))
 
     def field(name: str, data_type: str = "string") -> Column:
         return F.try_variant_get("parsed", f"$[0].{name}", data_type)

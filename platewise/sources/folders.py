@@ -33,6 +33,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
+    def holds(self, full_path: str) -> bool:
+        """Whether a fully qualified path lies inside this folder."""
+        return full_path.startswith(self._files.makeQualified(self._hadoop.Path(self.path)).toString() + "/")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -77,14 +81,16 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster must name one that all machines see.
     """
     context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named:
+        if not (current and Folder(spark, named).holds(current)):
+            context.setCheckpointDir(named)
+        return named
+    if not current:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="platewise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return path
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

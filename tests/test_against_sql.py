@@ -1,17 +1,22 @@
 """Every query that has a SQL statement returns the same rows as DuckDB does."""
 
+import re
+
 import pytest
 
+from platewise.placement import concurrently
 from platewise.plans import sql
 from platewise.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in sql.available() if name in QUERIES])
-def test_query_agrees_with_its_statement(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    expected = run_sql(folder, name)
-    result = QUERIES[name](spark, folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def test_query_agrees_with_its_statement(spark, name, sample_dir, small_dir, empty_dir):
+    def check(folder: str) -> None:
+        expected = run_sql(folder, name)
+        result = QUERIES[name](spark, folder)
+        assert result.columns == expected.column_names
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert_same_rows(result, expected)
+
+    concurrently(spark, check, [sample_dir, small_dir, empty_dir])

@@ -28,7 +28,9 @@ def test_a_job_and_a_stream_print_where_their_tables_are(run, tmp_path):
 
 def test_asking_for_a_dish(run):
     code, shown = run("ask", "Pies", "--weights", "1,0,0")
-    assert code == 0 and "1st" in shown and "Alder Inn" in shown
+    assert code == 0 and "1st" in shown and "A stale piece" in shown
+    code, shown = run("ask", "Pies", "--whole-words")
+    assert code == 0 and "Alder Inn" in shown and "A stale piece" not in shown
     code, shown = run("ask", "sushi")
     assert code == 1 and "Try one of these: ale, crêpes, house platter" in shown
 

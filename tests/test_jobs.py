@@ -149,6 +149,12 @@ def test_merge_reports_what_changed(spark, sample, tmp_path):
     assert counts == [[(1, 2, 1)], [(0, 0, 0)]]
 
 
+def test_merged_reviews_can_stand_in_for_the_stored_ones(spark, sample, sample_dir, tmp_path):
+    merged = edits.surviving(maintenance.merge_edits(sample, tmp_path).read(maintenance.MERGED))
+    mentions = Corpus(spark, sample_dir, reviews=merged).valence_mentions()
+    assert rows_of(mentions.where("food = 'soup'").select("restaurant", "valence_label")) == [("Fir", "Positive")]
+
+
 @pytest.mark.parametrize("first", [0, 1])
 def test_edits_may_come_in_any_order_and_a_run_may_be_stopped(spark, sample_dir, tmp_path, first):
     merged = run_sql(sample_dir, "merge_review_edits")

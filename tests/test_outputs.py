@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from platewise.placement import local_table
+from platewise.placement import local_table, materialize
 from platewise.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from platewise.sources.outputs import MAX_CHANGE_SETS, Output
 from tests.support import assert_same_rows
@@ -48,11 +48,12 @@ def test_upserts_insert_replace_and_delete_before_and_after_compaction(spark, tm
     assert len(list((tmp_path / "counts").iterdir())) == len(output.locations("counts")) == 3
 
 
-def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, settings, tmp_path):
-    shared_folder(spark)
+def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, settings, tmp_path):
     with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings({SHARED_FOLDER_SETTING: tmp_path}):
             assert Path(scratch_folder(spark, "trial")).parent == tmp_path
+            materialize(spark.range(1))
+    assert list(tmp_path.glob("*/rdd-*"))
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus
 from platewise.functions import text
 from platewise.operators.features import term_counts
+from platewise.operators.mentions import FoodTagger
 from platewise.operators.valence import PhraseValenceModel
 from platewise.placement import BROADCAST_SETTING, local_table
 from tests import brute_force
@@ -109,6 +110,7 @@ def test_special_phrases(spark, sample, garbled):
         "doesn't cut the mustard": 2.0 * -0.74,
         "kind of good": 2.0 - 0.293,
         "kind offer": 1.7,
+        "so fed up": -1.5 - 0.293,
         "never so good": 2.0 * 1.5,
         "the least good": 2.0 * -0.74,
         "least salty good": 2.0,
@@ -147,7 +149,7 @@ def test_mentions_in_garbled_texts(spark, corpus, garbled, whole_words):
         for food, terms in brute_force.usable_terms(WORD_LISTS["food_keywords"]).items()
         for i, one in garbled
     ]
-    tagged = corpus.tagger.tag(reviews(spark, garbled), whole_words)
+    tagged = FoodTagger(corpus.table("food_keywords"), whole_words).tag(reviews(spark, garbled))
     assert_same_rows(tagged.drop("review"), [row for row in counts if row[2]])
 
 
