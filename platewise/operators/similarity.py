@@ -1,9 +1,11 @@
 """Restaurants whose reviews read alike: approximate nearest neighbours by cosine, in linear time.
 
-Similar profiles share heavy terms. Each restaurant is listed once under each of its heaviest terms; the list is
-sorted by that term and then by the restaurant's other heavy terms, and cut into blocks of equal size. A block
-costs one matrix product and yields only each member's best matches. Since blocks are cut by position, neither a
-common term nor a crowd of identical profiles makes one larger.
+Restaurants are written into a list in which likely neighbours stand close together, and the list is cut into
+blocks of equal size. A block costs one matrix product and yields only each member's best matches. Since blocks
+are cut by position, neither a common term nor a crowd of identical profiles makes one larger.
+
+This is done twice. The first list groups restaurants by their heaviest terms. The second puts each restaurant
+with its matches from the first, because a neighbour's neighbour is often nearer still.
 """
 
 from collections.abc import Callable
@@ -20,11 +22,11 @@ from platewise.operators.ordering import top_per_group, with_position
 from platewise.placement import materialize
 
 KEY_TERMS = 8
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 768
 # Everyone is also compared with this many of the most reviewed restaurants. Their broad profiles are often the
 # best match for a restaurant with no distinctive term, and they ensure that all get enough neighbours.
 ANCHORS = 256
-_MATCH_COLUMNS = "restaurant string, neighbour string, similarity double"
+_MATCH_COLUMNS = "restaurant string, restaurant_term long, neighbour string, neighbour_term long, similarity double"
 
 
 def profiles(vectors: DataFrame) -> DataFrame:
@@ -47,25 +49,40 @@ def nearest_restaurants(
     described = materialize(profiles(vectors))
     most_reviewed = described.orderBy(F.desc("length"), "restaurant").limit(max(anchors, k + 1))
     shared_anchors = vectors.sparkSession.sparkContext.broadcast(most_reviewed.toArrow())
-    candidates = (
-        _blocks(described, block_size)
-        .join(described, "restaurant")
-        .groupBy("block")
-        .applyInArrow(_block_search(shared_anchors, dimensions, k + 1), _MATCH_COLUMNS)
-        .where(F.col("restaurant") != F.col("neighbour"))
-        .groupBy("restaurant", "neighbour")
-        .agg(rounded(F.max("similarity")).alias("similarity"))
+    search = _block_search(shared_anchors, dimensions, k + 1)
+
+    def matches(listing: DataFrame) -> DataFrame:
+        placed = with_position(listing, [], listing.columns, "place")
+        blocks = placed.select("restaurant", F.floor((F.col("place") - 1) / block_size).alias("block"))
+        return blocks.join(described, "restaurant").groupBy("block").applyInArrow(search, _MATCH_COLUMNS)
+
+    first = materialize(_nearest(matches(_by_heavy_terms(described)), k).drop("position"))
+    refined = _nearest(first.unionByName(matches(_by_shared_neighbour(first))), k)
+    return refined.select("restaurant", "position", "neighbour", "similarity")
+
+
+def _by_heavy_terms(described: DataFrame) -> DataFrame:
+    """Each restaurant under each of its heaviest terms. The columns are in sorting order."""
+    heavy = F.slice(F.arrays_zip("indices", "weights"), 1, KEY_TERMS)
+    return described.select(F.inline(heavy).alias("term", "weight"), "length", "restaurant").select(
+        "term", (F.col("weight") / F.col("length")).alias("share"), "restaurant"
     )
-    nearest = top_per_group(candidates, ["restaurant"], [F.desc("similarity"), "neighbour"], k, "position")
-    return nearest.select("restaurant", "position", "neighbour", "similarity")
 
 
-def _blocks(described: DataFrame, block_size: int) -> DataFrame:
-    heavy = F.slice("indices", 1, KEY_TERMS)
-    listings = described.withColumn("term", F.explode(heavy))
-    keyed = listings.select("restaurant", "term", F.array_remove(heavy, F.col("term")).alias("other_terms"))
-    placed = with_position(keyed, [], ["term", "other_terms", "restaurant"], "place")
-    return placed.select("restaurant", F.floor((F.col("place") - 1) / block_size).alias("block"))
+def _by_shared_neighbour(found: DataFrame) -> DataFrame:
+    """Both ends of every match under each of the two. The columns are in sorting order."""
+    centres = F.stack(F.lit(2), "restaurant_term", "restaurant", "neighbour_term", "neighbour").alias("term", "centre")
+    ends = found.select(centres, F.array("restaurant", "neighbour").alias("ends"))
+    return ends.select("term", "centre", F.explode("ends").alias("restaurant")).distinct()
+
+
+def _nearest(matches: DataFrame, k: int) -> DataFrame:
+    pairs = (
+        matches.where(F.col("restaurant") != F.col("neighbour"))
+        .groupBy(*matches.drop("similarity").columns)
+        .agg(rounded(F.max("similarity")).alias("similarity"))
+    )
+    return top_per_group(pairs, ["restaurant"], [F.desc("similarity"), "neighbour"], k, "position")
 
 
 def _block_search(anchors: Broadcast, dimensions: int, matches: int) -> Callable[[pa.Table], pa.Table]:
@@ -86,10 +103,13 @@ def _block_search(anchors: Broadcast, dimensions: int, matches: int) -> Callable
         cosines = matrix[is_member] @ matrix.T
         wanted = min(matches, len(names))
         best = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]
+        heaviest_term = matrix.argmax(axis=1)
         return pa.table(
             {
                 "restaurant": names[is_member].repeat(wanted),
+                "restaurant_term": heaviest_term[is_member].repeat(wanted),
                 "neighbour": names[best.ravel()],
+                "neighbour_term": heaviest_term[best.ravel()],
                 "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
             }
         )
