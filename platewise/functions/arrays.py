@@ -42,7 +42,7 @@ def between(items: Column, start: Column, stop: Column) -> Column:
 
 def adjacent(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """`combine` applied to each element and the one after it."""
-    return F.transform(F.slice(items, 2, F.size(items)), lambda item, index: combine(F.get(items, index), item))
+    return F.array_compact(F.transform(items, lambda item, i: F.when(i > 0, combine(F.get(items, i - 1), item))))
 
 
 def total(numbers: Column) -> Column:

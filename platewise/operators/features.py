@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import bind, constant, indices_where
+from platewise.functions.arrays import bind, constant, indices_where, once
 from platewise.functions.scores import rounded
 from platewise.functions.text import words_and_pairs
 from platewise.operators.ordering import top_per_group
@@ -113,8 +113,12 @@ def term_counts(cleaned: DataFrame) -> DataFrame:
 
 def term_totals(cleaned: DataFrame, *by: str) -> DataFrame:
     """Each term's `total_count` of occurrences and the `review_count` of reviews that have it."""
-    counts = term_counts(cleaned.select("clean_review", *by))
-    return counts.groupBy("term", *by).agg(F.sum("n").alias("total_count"), F.count("*").alias("review_count"))
+    reviews = cleaned.select(*by, once(F.sort_array(words_and_pairs(F.col("clean_review")))).alias("terms"))
+    with_previous = F.inline(F.arrays_zip("terms", F.array_prepend("terms", ""))).alias("term", "previous")
+    occurrences = reviews.select(*by, with_previous).where(F.col("term").isNotNull())
+    return occurrences.groupBy("term", *by).agg(
+        F.count("*").alias("total_count"), F.count_if(F.col("term") != F.col("previous")).alias("review_count")
+    )
 
 
 def heaviest_terms(vectors: DataFrame, vocabulary: Vocabulary, group: str, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ read the table it is replacing, and a failed run leaves the previous result in p
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -51,9 +52,16 @@ class Output:
         return [self.folder / part for part in self._manifest["tables"][name]["parts"]]
 
     def superseded(self) -> list[str]:
-        """Folders of earlier or failed runs. They are never removed here; expire them as you see fit."""
-        stored = [f"{name}/{part}" for name in self.names for part in self.folder.names(f"{name}/[0-9]*-*")]
-        return [self.folder / part for part in stored if part not in _in_use(self._manifest)]
+        """Folders of earlier runs, not counting one that may still be writing. Expiring them is up to you."""
+        in_use = _in_use(self._manifest)
+        return [
+            self.folder / f"{name}/{part}"
+            for name in self.names
+            for part in self.folder.names(f"{name}/*")
+            if (written := re.fullmatch(r"(\d+)-[0-9a-f]{16}", part))
+            and int(written[1]) <= self._manifest["version"]
+            and f"{name}/{part}" not in in_use
+        ]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

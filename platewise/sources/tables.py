@@ -23,9 +23,12 @@ def create_table(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as they arrive, with its declared schema."""
-    path = f"{folder}/{name}.parquet"
-    if Folder(spark, folder).is_file(f"{name}.parquet"):
+    """Read a table's files as they arrive, with its declared schema. Files that are already there must fit it."""
+    path, files = f"{folder}/{name}.parquet", Folder(spark, folder)
+    is_single_file = files.is_file(f"{name}.parquet")
+    if is_single_file or files.names(f"{name}.parquet/*.parquet"):
+        read_table(spark, folder, name)
+    if is_single_file:
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{folder}/{{{name}.parquet}}"
     source = spark.readStream.schema(SCHEMAS[name])

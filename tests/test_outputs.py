@@ -27,6 +27,7 @@ def test_a_failed_run_leaves_the_previous_tables(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         output.publish({"a": spark.range(2), "b": spark.range(2).selectExpr("int(raise_error('stopped')) AS id")})
     assert [Output(spark, tmp_path).read(name).count() for name in "ab"] == [1, 1]
+    assert output.superseded() == []
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

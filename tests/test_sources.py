@@ -10,7 +10,7 @@ from platewise.jobs import loading
 from platewise.sources import feed, formats
 from platewise.sources.review_files import read_review_files
 from platewise.sources.schemas import InvalidInput
-from platewise.sources.tables import read_table
+from platewise.sources.tables import read_table, stream_table
 from tests import samples
 from tests.support import assert_same_rows, deliver, physical_plan, rows_of, table, utc
 
@@ -89,12 +89,13 @@ def test_incomplete_or_wrong_mappings_are_refused(spark, tmp_path, file_format):
         read_review_files(spark, path, file_format, COLUMNS)
 
 
-def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
     wrong = table(spark, "reviews", samples.REVIEWS).selectExpr("review_id", "string(rating)", "review", "posted_at")
     wrong.write.parquet(str(tmp_path / "reviews.parquet"))
     faults = "restaurant must be string but is missing; rating must be int but is string"
     with pytest.raises(InvalidInput, match=faults):
-        read_table(spark, tmp_path, "reviews")
+        read(spark, tmp_path, "reviews")
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from platewise.operators.valence import PhraseValenceModel
 from platewise.placement import BROADCAST_SETTING, local_table
 from tests import brute_force
 from tests.samples import WORD_LISTS
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, table
 
 LEXICON, ROLES = dict(WORD_LISTS["valence_lexicon"]), dict(WORD_LISTS["rule_words"])
 # Made-up scraps from which deliberately garbled texts are put together.
@@ -153,6 +153,12 @@ def test_mentions_in_garbled_texts(spark, corpus, garbled, whole_words):
     assert_same_rows(tagged.drop("review"), [row for row in counts if row[2]])
 
 
+def test_empty_word_lists_change_nothing(spark, sample_dir):
+    bare = Corpus(spark, sample_dir, **{name: table(spark, name, []) for name in WORD_LISTS})
+    row = bare.tagger.with_foods(bare.score(bare.cleaner.clean(reviews(spark, [(1, "The good pies!")])))).first()
+    assert (row.clean_review, row.valence_score, row.polarity, row.foods) == ("the good pies", 0, 0, [])
+
+
 @pytest.mark.parametrize("unit", ["Not very good pie! ", "GOOD ", "very ", "a-", "!", " ", "👍", "x"])
 def test_a_huge_text_is_read_whole_and_in_linear_time(spark, sample, unit):
     huge = reviews(spark, [(1, "x " + unit * 100_000 + " bad kale")]).repartition(1)
