@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NEGATIVE, NEUTRAL, POSITIVE = LABELS = ("Negative", "Neutral", "Positive")
+# Scores nearer to 0 than this express no opinion.
 NEUTRAL_MARGIN = 0.05
 
 

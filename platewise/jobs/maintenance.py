@@ -24,10 +24,9 @@ def merge_edits(corpus: Corpus, output_dir: str) -> Output:
     if MERGED not in output:
         output.publish({MERGED: edits.unedited(corpus.table("reviews"))})
 
-    stored = output.read(MERGED)
-    changes, replaced = edits.effective_edits(stored, corpus.table("review_edits"))
+    changes, replaced = edits.effective_edits(output.fetcher(MERGED), corpus.table("review_edits"))
     with output.update() as update:
-        update.upsert(MERGED, changes.select(*stored.columns), ["review_id"])
+        update.upsert(MERGED, changes.select(*replaced.columns), ["review_id"])
         counts = update.replace("merge_counts", edits.change_counts(changes, replaced)).first()
     log.info("inserted %d, replaced %d and deleted %d reviews", *counts)
     return output
@@ -45,10 +44,9 @@ def refresh_scorecards(corpus: Corpus, output_dir: str) -> Output:
             scores = update.replace(SCORES, _scored(corpus, edits.unedited(corpus.texts)))
             update.replace(SCORECARDS, scorecards(_totals(scores), *RUNNING_SUMS))
 
-    stored = output.read(SCORES)
-    changes, replaced = edits.effective_edits(stored, corpus.table("review_edits"))
-    rescored = materialize(_scored(corpus, spread(changes, "review_id")).select(*stored.columns))
-    totals = edits.adjusted_totals(output.read(SCORECARDS), KEY, _totals(rescored), _totals(replaced))
+    changes, replaced = edits.effective_edits(output.fetcher(SCORES), corpus.table("review_edits"))
+    rescored = materialize(_scored(corpus, spread(changes, "review_id")).select(*replaced.columns))
+    totals = edits.adjusted_totals(output.fetcher(SCORECARDS), KEY, _totals(rescored), _totals(replaced))
     with output.update() as update:
         update.upsert(SCORES, rescored, ["review_id"])
         update.upsert(SCORECARDS, scorecards(totals, *RUNNING_SUMS), KEY, keep="reviews_found > 0")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.placement import matching, materialize
+from platewise.placement import Fetch, materialize
 
 
 def unedited(reviews: DataFrame) -> DataFrame:
@@ -28,11 +28,10 @@ def surviving(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("is_deleted"))
 
 
-def effective_edits(stored: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def effective_edits(fetch_stored: Fetch, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edits that change something, in stored form, and the stored rows that they replace.
 
-    A review's latest `edited_at` wins, then its highest `edit_id`; any edit beats an unedited row. The stored
-    table is scanned once, and is not shuffled if few reviews are edited.
+    A review's latest `edited_at` wins, then its highest `edit_id`; any edit beats an unedited row.
     """
     as_stored = (
         edits.withColumnRenamed("edit_id", "last_edit_id")
@@ -41,7 +40,8 @@ def effective_edits(stored: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
     )
     latest = F.max_by(F.struct(*as_stored.columns), _version()).alias("winner")
     winners = materialize(as_stored.groupBy("review_id").agg(latest).select("winner.*"))
-    current = matching(stored, winners, ["review_id"]).select(
+    stored = fetch_stored(winners.select("review_id"))
+    current = stored.select(
         "review_id", _version().alias("stored_version"), F.struct(*stored.columns).alias("replaced")
     )
     is_newer = F.col("replaced.last_edit_id").isNull() | (_version() > F.col("stored_version"))
@@ -61,7 +61,7 @@ def change_counts(changes: DataFrame, replaced: DataFrame) -> DataFrame:
 
 
 def adjusted_totals(
-    stored: DataFrame, key: Sequence[str], added: DataFrame, removed: DataFrame | None = None
+    fetch_stored: Fetch, key: Sequence[str], added: DataFrame, removed: DataFrame | None = None
 ) -> DataFrame:
     """`stored + added - removed` for the keys that `added` or `removed` has. All their other columns are sums."""
     sums = [field for field in added.schema if field.name not in key]
@@ -69,7 +69,7 @@ def adjusted_totals(
     if removed is not None:
         differences = added.unionByName(removed.withColumns({field.name: -F.col(field.name) for field in sums}))
     differences = materialize(differences)
-    before = matching(stored, differences, key).select(*added.columns)
+    before = fetch_stored(differences.select(*key)).select(*added.columns)
     totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums]
     return before.unionByName(differences).groupBy(*key).agg(*totals)
 

@@ -8,20 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.times import seconds_between
-from platewise.placement import matching, materialize
+from platewise.placement import Fetch, materialize
 
 MAX_PAUSE_SECONDS = 30 * 60
 SESSION_KEY = ["user_id", "session_start"]
 
 
-def changed_sessions(stored: DataFrame | None, resolved: DataFrame) -> DataFrame:
+def changed_sessions(fetch_stored: Fetch | None, resolved: DataFrame) -> DataFrame:
     """The sessions that new queries start, extend or join.
 
     A stored session that is absorbed by one with an earlier start comes back with 0 `queries`.
     """
     spans = materialize(_half_hour_spans(resolved)).withColumn("is_new", F.lit(True))
-    if stored is not None:
-        spans = spans.unionByName(matching(stored, spans, ["user_id"]).withColumn("is_new", F.lit(False)))
+    if fetch_stored is not None:
+        spans = spans.unionByName(fetch_stored(spans.select("user_id")).withColumn("is_new", F.lit(False)))
 
     so_far = Window.partitionBy("user_id").orderBy("session_start", "is_new")
     earlier_end = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))

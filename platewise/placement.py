@@ -1,6 +1,6 @@
 """Deciding where data lives: spread over tasks, written to shared storage, or copied to every executor."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 from typing import TypeVar
@@ -17,6 +17,8 @@ from platewise.sources.folders import shared_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+# Given a table of keys, returns the stored rows that have them.
+Fetch = Callable[[DataFrame], DataFrame]
 
 BROADCAST_SETTING = "spark.platewise.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
@@ -51,11 +53,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_broadcast_rows(table.sparkSession) else stored.hint("merge")
 
 
-def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `wanted`. If few are wanted, the stored table is not shuffled."""
-    return stored.join(broadcast_if_small(wanted.select(*key)), list(key), "left_semi")
-
-
 def without_repeats(deliveries: DataFrame, key: str) -> DataFrame:
     """One row per `key` of a table or stream in which rows with the same key are copies.
 

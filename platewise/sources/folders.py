@@ -33,6 +33,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def holds(self, full_path: str) -> bool:
         """Whether a fully qualified path lies inside this folder."""
         return full_path.startswith(self._files.makeQualified(self._hadoop.Path(self.path)).toString() + "/")

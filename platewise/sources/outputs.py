@@ -9,17 +9,18 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.placement import concurrently
+from platewise.placement import Fetch, broadcast_if_small, concurrently
 from platewise.sources import formats
 from platewise.sources.folders import Folder
 
 MAX_CHANGE_SETS = 8
+REWRITE_SHARE = 0.25
 
 
 class Output:
@@ -63,16 +64,26 @@ class Output:
             and f"{name}/{part}" not in in_use
         ]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or only those that match a row of `keys`, which holds key columns.
+
+        If there are few keys, the table is filtered as it is scanned and nothing large is shuffled.
+        """
         if name not in self:
             raise FileNotFoundError(f"no table {name!r} has been published in {self.folder.path}")
         table = self._manifest["tables"][name]
-        reader = formats.reader(self.spark, table["format"]).schema(StructType.fromJson(table["schema"]))
-        first, *later = self.locations(name)
-        if "key" not in table:
-            return reader.load([first, *later])
-        return _overlay(reader.load(first), [reader.load(path) for path in later], table["key"]).where(table["keep"])
+        reader, paths = _reader(self.spark, table), self.locations(name)
+        parts = [reader.load(path) for path in paths] if "key" in table else [reader.load(paths)]
+        if keys is not None:
+            wanted = broadcast_if_small(keys)
+            parts = [part.join(wanted, keys.columns, "left_semi").select(*part.columns) for part in parts]
+        base, *change_sets = parts
+        current = _overlay(base, _latest(change_sets, table["key"]), table["key"]) if change_sets else base
+        return current.where(table.get("keep", "true"))
+
+    def fetcher(self, name: str) -> Fetch:
+        """`read` for one table, for operators that find out themselves which keys they need."""
+        return partial(self.read, name)
 
     def publish(self, tables: dict[str, DataFrame]) -> "Output":
         """Replace these tables, all at once."""
@@ -115,11 +126,16 @@ class Update:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Put `rows` in place of the stored rows with the same key. One that fails the condition `keep` deletes.
 
-        Only the changes are written. Once several sets of them have piled up, the table is written whole.
+        Only the changes are written. Sets of them that pile up are merged into one, and the table is written
+        whole again only once they amount to a fair share of it.
         """
-        kept = self._parts_of(name)
+        folder, kept = self.output.folder, self._parts_of(name)
         if len(kept) > MAX_CHANGE_SETS:
-            rows, kept = _overlay(self.output.read(name), [rows], key).where(keep), []
+            base, *change_sets = (_reader(self.output.spark, self.tables[name]).load(folder / part) for part in kept)
+            base_size, *change_sizes = map(folder.size, kept)
+            rows, kept = _latest([*change_sets, rows], key), kept[:1]
+            if sum(change_sizes) > REWRITE_SHARE * base_size:
+                rows, kept = _overlay(base, rows, key).where(keep), []
         self._write(name, rows, "parquet", kept)
         self.tables[name] |= {"key": list(key), "keep": keep}
 
@@ -131,7 +147,7 @@ class Update:
         part = folder.new_name(f"{name}/{self.version:06d}")
         formats.writer(rows, file_format).save(folder / part)
         self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept, part]}
-        return formats.reader(self.output.spark, file_format).schema(rows.schema).load(folder / part)
+        return _reader(self.output.spark, self.tables[name]).load(folder / part)
 
 
 def _manifest_name(manifest: dict) -> str:
@@ -142,13 +158,20 @@ def _in_use(manifest: dict) -> set[str]:
     return {_manifest_name(manifest), *(part for table in manifest["tables"].values() for part in table["parts"])}
 
 
-def _overlay(base: DataFrame, change_sets: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The base table with the last change to each key in place of the base row."""
-    if not change_sets:
-        return base
-    changes = change_sets[0]
-    if len(change_sets) > 1:
-        numbered = [rows.withColumn("change_set", F.lit(number)) for number, rows in enumerate(change_sets)]
-        latest = F.max_by(F.struct(*base.columns), "change_set").alias("latest")
-        changes = reduce(DataFrame.unionByName, numbered).groupBy(*key).agg(latest).select("latest.*")
-    return base.join(changes, list(key), "left_anti").unionByName(changes).select(*base.columns)
+def _reader(spark: SparkSession, table: dict) -> DataFrameReader:
+    return formats.reader(spark, table["format"]).schema(StructType.fromJson(table["schema"]))
+
+
+def _latest(change_sets: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The last change to each key."""
+    if len(change_sets) == 1:
+        return change_sets[0]
+    numbered = [rows.withColumn("change_set", F.lit(number)) for number, rows in enumerate(change_sets)]
+    latest = F.max_by(F.struct(*change_sets[0].drop(*key).columns), "change_set").alias("latest")
+    merged = reduce(DataFrame.unionByName, numbered).groupBy(*key).agg(latest)
+    return merged.select(*key, "latest.*").select(*change_sets[0].columns)
+
+
+def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The base with the changed rows in place of its own."""
+    return base.join(changes, list(key), "left_anti").select(*base.columns).unionByName(changes)

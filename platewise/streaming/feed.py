@@ -26,7 +26,9 @@ def ingest(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
         lines = materialize(batch)
         store_lines(update, lines)
         counts = feed.daily_intake(lines)
-        update.upsert(INTAKE, adjusted_totals(output.read(INTAKE), key, counts) if INTAKE in output else counts, key)
+        if INTAKE in output:
+            counts = adjusted_totals(output.fetcher(INTAKE), key, counts)
+        update.upsert(INTAKE, counts, key)
 
     return runner.run("ingest", feed.parse_feed(arriving(corpus, "review_feed", pace)), write, output, pace)
 

@@ -12,7 +12,7 @@ from platewise.operators.lexicon_checks import LEXICON_MODELS
 from platewise.operators.mentions import per_food
 from platewise.operators.ranking import top_ranked
 from platewise.operators.scorecards import KEY, named, valence_marks
-from platewise.placement import matching, materialize
+from platewise.placement import materialize
 from platewise.sources.outputs import Output, Update
 from platewise.streaming import runner
 from platewise.streaming.runner import Pace, arriving
@@ -63,8 +63,7 @@ def leaderboard(corpus: Corpus, output_dir: str, pace: Pace = Pace(), places: in
         if LEADERBOARD in output:
             board = output.read(LEADERBOARD).select(*changed.columns)
             fallen = board.join(changed.withColumnRenamed("score", "now"), KEY).where("now < score").select("food")
-            reopened = matching(output.read(MARKS), fallen, ["food"])
-            earlier = board.join(fallen, "food", "left_anti").unionByName(reopened)
+            earlier = board.join(fallen, "food", "left_anti").unionByName(output.read(MARKS, keys=fallen))
             contenders = changed.unionByName(earlier.join(changed, KEY, "left_anti"))
         best = top_ranked(contenders, "score", places)
         update.replace(LEADERBOARD, best.select("food", "rank", "restaurant", "reviews_found", "score"))
@@ -84,11 +83,10 @@ def edited_ratings(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
         output.publish({RATINGS: ratings, FIGURES: _with_mean(_rating_totals(ratings))})
 
     def write(update: Update, batch: DataFrame) -> None:
-        stored = output.read(RATINGS)
-        changes, replaced = edits.effective_edits(stored, batch)
+        changes, replaced = edits.effective_edits(output.fetcher(RATINGS), batch)
         added, removed = _rating_totals(changes), _rating_totals(replaced)
-        totals = edits.adjusted_totals(output.read(FIGURES), ["restaurant"], added, removed)
-        update.upsert(RATINGS, changes.select(*stored.columns), ["review_id"])
+        totals = edits.adjusted_totals(output.fetcher(FIGURES), ["restaurant"], added, removed)
+        update.upsert(RATINGS, changes.select(*replaced.columns), ["review_id"])
         update.upsert(FIGURES, _with_mean(totals), ["restaurant"], keep="n > 0")
 
     return runner.run(FIGURES, arriving(corpus, "review_edits", pace).drop("review", "posted_at"), write, output, pace)

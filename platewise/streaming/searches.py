@@ -45,7 +45,7 @@ def search_sessions(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Out
     resolved = corpus.resolver.resolve(arriving(corpus, "food_queries", pace).where(F.col("user_id").isNotNull()))
 
     def write(update: Update, batch: DataFrame) -> None:
-        stored = output.read(SESSIONS) if SESSIONS in output else None
+        stored = output.fetcher(SESSIONS) if SESSIONS in output else None
         update.upsert(SESSIONS, changed_sessions(stored, batch), SESSION_KEY, keep="queries > 0")
 
     return runner.run(SESSIONS, resolved, write, output, pace)

@@ -8,7 +8,7 @@ import pytest
 from platewise.placement import local_table, materialize
 from platewise.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from platewise.sources.outputs import MAX_CHANGE_SETS, Output
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_a_rerun_replaces_a_table_and_removes_nothing(spark, tmp_path):
@@ -49,6 +49,21 @@ def test_upserts_insert_replace_and_delete_before_and_after_compaction(spark, tm
     assert len(list((tmp_path / "counts").iterdir())) == len(output.locations("counts")) == 3
 
 
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_base(spark, settings, tmp_path):
+    output = Output(spark, tmp_path).publish({"counts": spark.range(200_000).selectExpr("1 AS n", "id AS key")})
+    (base,) = output.locations("counts")
+    for step in range(MAX_CHANGE_SETS + 2):
+        with output.update() as update:
+            update.upsert("counts", local_table(spark, [(step, step)], "n int, key bigint"), ["key"], keep="n > 0")
+    assert output.locations("counts")[0] == base and len(output.locations("counts")) == 3
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = output.read("counts", keys=spark.range(0, 15, 5).toDF("key"))
+        before_first_shuffle = physical_plan(found).split("FileScan")[0].split("Exchange")[-1]
+        assert "LeftSemi, BuildRight" in before_first_shuffle
+        assert_same_rows(found, [(5, 5), (1, 10)])
+
+
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, settings, tmp_path):
     with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings({SHARED_FOLDER_SETTING: tmp_path}):
