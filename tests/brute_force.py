@@ -1,9 +1,11 @@
 """Slow, plain restatements of the rules, one value at a time, to hold the Spark operators against."""
 
+import json
 import math
 import string
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 from statistics import fmean
 
 import numpy as np
@@ -132,6 +134,27 @@ def usable_terms(keyword_rows: list[tuple]) -> dict[str, set[str]]:
     return {food: {(term or "").strip(WHITE_SPACE) for term in listed} - {""} for food, _, listed in keyword_rows}
 
 
+def feed_line(payload: str | None) -> tuple:
+    """The status, restaurant, rating, review and time of posting of one payload."""
+    nothing = (None,) * 4
+    try:
+        record = json.loads(payload or "")
+    except ValueError:
+        record = None
+    if not isinstance(record, dict):
+        return "malformed", *nothing
+    restaurant, rating, review, written = map(record.get, ("restaurant", "rating", "review", "posted_at"))
+    if not (restaurant or "").strip(WHITE_SPACE):
+        return "bad_restaurant", *nothing
+    if rating is not None and str(rating) not in set("12345"):
+        return "bad_rating", *nothing
+    try:
+        posted_at = None if written is None else datetime.strptime(written, "%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return "bad_time", *nothing
+    return "ok", restaurant, rating and int(rating), review, posted_at and posted_at.replace(tzinfo=timezone.utc)
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):

@@ -11,10 +11,11 @@ from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.ranking import blended_ranking, winners_by_blend
 from platewise.operators.scorecards import full_scorecards
 from platewise.placement import local_table
+from platewise.plans.rankings import refresh_scorecards
 from platewise.sources import formats
 from platewise.sources.outputs import Output
 from tests import samples
-from tests.support import assert_same_rows, deliver, rows_of, run_sql, stop_before_publishing, table
+from tests.support import assert_same_rows, deliver, rows_of, run_sql, stop_before_publishing, stored_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +156,13 @@ def test_merged_reviews_can_stand_in_for_the_stored_ones(spark, sample, sample_d
     assert rows_of(mentions.where("food = 'soup'").select("restaurant", "valence_label")) == [("Fir", "Positive")]
 
 
+def test_refreshed_scorecards_equal_rebuilt_ones(spark, small_dir, tmp_path):
+    tables = {name: stored_rows(small_dir, name) for name in [*samples.WORD_LISTS, *samples.ROWS]}
+    tables["reviews"] = rows_of(run_sql(small_dir, "merge_review_edits"))
+    rebuilt = run_sql(deliver(tmp_path, **tables), "restaurant_scorecards")
+    assert_same_rows(refresh_scorecards(spark, small_dir), rebuilt)
+
+
 @pytest.mark.parametrize("first", [0, 1])
 def test_edits_may_come_in_any_order_and_a_run_may_be_stopped(spark, sample_dir, tmp_path, first):
     merged = run_sql(sample_dir, "merge_review_edits")

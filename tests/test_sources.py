@@ -7,12 +7,13 @@ import pytest
 
 from platewise.corpus import Corpus
 from platewise.jobs import loading
+from platewise.plans.loading import load_review_feed
 from platewise.sources import feed, formats
 from platewise.sources.review_files import read_review_files
 from platewise.sources.schemas import InvalidInput
 from platewise.sources.tables import read_table, stream_table
-from tests import samples
-from tests.support import assert_same_rows, deliver, physical_plan, rows_of, table, utc
+from tests import brute_force, samples
+from tests.support import assert_same_rows, deliver, physical_plan, rows_of, stored_rows, table, utc
 
 COLUMNS = {"review_id": "id", "restaurant": "place", "rating": "stars", "review": "the.body", "posted_at": "written"}
 
@@ -59,6 +60,11 @@ def test_good_lines_are_decoded_once_and_otherwise_untouched(spark):
     assert rows_of(lines) == [(' "Café"\n', 4, "null", utc("2025-01-31T18:05:00"))]
 
 
+def test_the_loaded_feed_matches_a_plain_json_parser(spark, data_dir):
+    lines = {(line_id, *brute_force.feed_line(payload)) for line_id, _, payload in stored_rows(data_dir, "review_feed")}
+    assert_same_rows(load_review_feed(spark, data_dir), lines)
+
+
 def test_loading_a_feed_again_adds_only_new_lines(spark, tmp_path):
     for lines in (samples.FEED[:5], samples.FEED, []):
         output = loading.load_feed(Corpus(spark, deliver(tmp_path / "in", review_feed=lines)), tmp_path / "out")
