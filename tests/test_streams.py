@@ -77,6 +77,13 @@ def test_arriving_reviews_are_classified_by_the_stored_model(spark, sample, tmp_
     assert_same_rows(output.read("predictions"), expected.select("line_id", "classifier_label", *PROBABILITIES), 1e-4)
 
 
+def test_a_stream_that_has_lost_its_progress_refuses_to_start(spark, sample, tmp_path):
+    with Output(spark, tmp_path).update(batches={"food_demand": 3}):
+        pass
+    with pytest.raises(RuntimeError, match="cannot tell what it has read"):
+        searches.food_demand(sample, tmp_path)
+
+
 def test_a_late_query_joins_two_sessions(spark, tmp_path):
     def sessions_after(*asked: tuple) -> list:
         rows = [(query_id, 1, text, utc(f"2025-01-01T{time}")) for query_id, text, time in asked]
