@@ -1,27 +1,129 @@
 """Named queries that apply the corpus operators to whole tables and report digests of what they produce."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm import bpe, chat
+from platewise.llm.inner_products import quantize, top_inner_products
 from platewise.llm.jaccard import JaccardJoin
+from platewise.llm.language import fit_language_model
+from platewise.llm.neighbours import nearest_neighbours
+from platewise.llm.packing import cut_into_pieces, pack
+from platewise.llm.secret_scan import PATTERNS, fit_secret_scanner, labelled_samples
+from platewise.llm.segments import TOKEN
+from platewise.llm.sharding import shuffle_into_shards
 from platewise.llm.substrings import remove_repeated_passages
+from platewise.placement import spread
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+SHARDS = 40
+ROW_OVERHEAD_BYTES = 16
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format plain-text conversations, and report what can be read back from the result."""
+    read = chat.read_back(chat.format_conversations(chat.as_text_parts(turns)))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss_text")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 4096 tokens."""
+    pieces = cut_into_pieces(_documents(spark, sf_dir), WORD_TOKENIZER, END_OF_DOCUMENT, by_word=True)
+    placed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw the quarter of the documents marked `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_language_model(_read(spark, sf_dir, "documents").where(~held_out))
+    return model.predict(_documents(spark, sf_dir)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the runs of 13 words that an earlier document has."""
-    cut = remove_repeated_passages(_read(spark, sf_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_passages(_documents(spark, sf_dir))
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
 
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by a Jaccard similarity of 0.8 on shingles of five words."""
-    return JaccardJoin().components(_read(spark, sf_dir, "documents"))
+    return JaccardJoin().components(_documents(spark, sf_dir))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's byte-level tokens, and the text that they decode to."""
+    return bpe.round_trip(_documents(spark, sf_dir), BYTE_TOKENIZER).select(
+        "doc_id",
+        (F.length("packed_ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def highest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantising."""
+    vectors = quantize(_read(spark, sf_dir, "embeddings"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in every document: counts and a digest of the fixed kinds, and all spans."""
+    scanner = fit_secret_scanner(labelled_samples(_read(spark, sf_dir, "documents")))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return scanner.scan(_documents(spark, sf_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        _sha256(listed(of_kind(*PATTERNS))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def approximate_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others that collision counting finds."""
+    vectors = _read(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place after a uniform shuffle into forty shards with equal numbers of rows."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffle_into_shards(_read(spark, sf_dir, "documents"), SHARDS).select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _sha256(text):
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(_read(spark, sf_dir, "documents").select("doc_id", "text"), "doc_id")
+
+
+def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

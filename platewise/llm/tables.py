@@ -1,5 +1,6 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import json
 import os
 import uuid
 from pathlib import Path
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.sources.folders import Folder, shared_folder
 
-MAX_OFFSET_ROWS = 1_000_000
+SLICES_PER_PARTITION = 8
 
 
 class Extras:
@@ -85,20 +86,32 @@ def share_package(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
-def number_by_hash(table: DataFrame, group: str, groups: int, order: Column, name: str) -> DataFrame:
+def hash_fraction(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but is always the same for the same values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def constant(value: list, data_type: str) -> Column:
+    """A list as one literal, which Spark parses once while it plans."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
+def number_by_hash(table: DataFrame, group: str, sizes: list[int], order: Column, name: str) -> DataFrame:
     """Number the rows of each group from 0 in the order of a 64-bit hash, however large a group is.
 
-    The hash's leading bits cut every group into slices. Each slice is numbered by itself and raised by the sizes of
-    those before it. There are at most `groups` groups, which bounds the broadcast table of slices.
+    Group `g` has `sizes[g]` rows. Large groups are cut into ranges of the hash, a few per shuffle partition. Each
+    slice is numbered by itself and raised by the rows before it. The table of these offsets is broadcast: it has at
+    most one row per group plus `SLICES_PER_PARTITION` per shuffle partition.
     """
-    wanted = min(4 * shuffle_partitions(table.sparkSession), MAX_OFFSET_ROWS // groups)
-    bits = max(1, wanted.bit_length() - 1)
-    sliced = table.withColumn("order", order).withColumn("slice", F.shiftright("order", 64 - bits))
+    slice_rows = sum(sizes) // (SLICES_PER_PARTITION * shuffle_partitions(table.sparkSession)) + 1
+    slices = constant([size // slice_rows + 1 for size in sizes], "array<long>")[F.col(group).cast("int")]
+    sliced = table.withColumn("order", F.shiftrightunsigned(order, 1))
+    sliced = sliced.withColumn("slice", F.shiftright(F.shiftright("order", 32) * slices, 31))
     earlier = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy(group, "slice").count().select(group, "slice", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy(group, "slice").orderBy("order"))
     return (
-        sliced.join(F.broadcast(offsets) if groups <= MAX_OFFSET_ROWS else offsets, [group, "slice"])
+        sliced.join(F.broadcast(offsets), [group, "slice"])
         .withColumn(name, F.col("earlier") + within - 1)
         .drop("order", "slice", "earlier")
     )

@@ -1,11 +1,13 @@
 """Array views of a batch of texts, for work inside a task: bytes, words and fingerprints."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
@@ -29,6 +31,17 @@ def in_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> It
             yield batch[rows]
 
 
+def from_text(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
+    """A column computed from `text`, a chunk at a time."""
+
+    @F.arrow_udf(data_type)
+    def by_chunk(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_ranges(texts)])
+
+    # Otherwise a filter on the result would be pushed below it and compute it a second time.
+    return by_chunk.asNondeterministic()(F.col("text").cast("string"))
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds of each text in them. Null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
