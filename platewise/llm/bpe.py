@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from platewise.llm.segments import CHUNK_BYTES, SegmentEncoder, read_tokenizer
+from platewise.llm.segments import CHUNK_BYTES, SegmentEncoder, is_one_segment, read_tokenizer
 from platewise.llm.tables import Extras, share_package
 from platewise.llm.texts import binaries, bounds_of, in_chunks, ranges
 
@@ -105,7 +105,7 @@ def _require_plain_byte_level(tokenizer: dict) -> None:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or re.search(r"\s", added["content"])
+            added["lstrip"] or added["rstrip"] or added["single_word"] or not is_one_segment(added["content"])
             for added in tokenizer["added_tokens"]
         )
     )

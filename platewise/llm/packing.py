@@ -22,6 +22,7 @@ from platewise.llm.tables import Extras, Workspace, id_and_text, number_by_hash,
 from platewise.llm.texts import binaries, bounds_of, in_chunks, ranges
 from platewise.placement import local_table
 
+TEXTS_PER_CALL = 32
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 
@@ -32,7 +33,7 @@ def cut_into_pieces(
     """Tokenise every whole text, append `end_id`, and cut what exceeds `capacity` into full pieces and a rest.
 
     A row per piece has `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian unsigned 32-bit
-    integers. `by_word` encodes each distinct word only once; set it if the tokenizer splits at white space.
+    integers. `by_word` encodes each distinct word only once; set it if the tokenizer suits `SegmentEncoder`.
 
     A null or empty text gives one piece with just the end id. Repeated rows and rows without an id give their pieces
     like any other. Columns other than `doc_id` and `text` are ignored. An empty table gives no rows.
@@ -162,9 +163,9 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.nd
     tokenizer.no_padding()
 
     def encode_each(texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), 1024):
-            for encoding in tokenizer.encode_batch_fast(texts[first : first + 1024], add_special_tokens=False):
-                yield encoding.ids
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            encodings = tokenizer.encode_batch_fast(texts[first : first + TEXTS_PER_CALL], add_special_tokens=False)
+            yield from (encoding.ids for encoding in encodings)
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = list(encode_each(texts.fill_null("").to_pylist()))

@@ -1,21 +1,25 @@
 """Tokenising a corpus at the cost of its distinct words."""
 
 import os
+import string
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from platewise.llm.texts import binaries, bounds_of, is_space, ranges, utf8
 
 TOKEN = np.dtype("<u4")
-CHUNK_BYTES = 2 << 20
-MAX_REMEMBERED = 600_000
-MAX_REMEMBERED_BYTES = 40
+CHUNK_BYTES = 8 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
 # The second to last UTF-8 bytes of all white space beyond ASCII.
 _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_ENCODED = pa.schema({"segment": pa.binary(), "ids": pa.list_(pa.uint32())})
 
 
 def read_tokenizer(path: str) -> str:
@@ -23,47 +27,53 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
+def is_one_segment(text: str) -> bool:
+    return len(_cuts(*utf8(pa.array([text])))) <= 2
+
+
 class SegmentEncoder:
-    """Cuts texts wherever white space begins, and encodes each distinct segment once.
+    """Cuts texts where a word ends, and encodes each distinct segment once.
 
-    That is exact for every tokenizer that never lets a token run from a word into the white space after it. The ids
-    of a bounded number of short segments are remembered from call to call.
+    That is exact for every tokenizer that never lets a token run from a word into the white space after it, or from
+    a letter into a punctuation mark. The ids of a few million segments are remembered from call to call; when there
+    is no more room, only those of the latest call stay.
     """
 
     def __init__(self, encode_each: Callable[[list[str]], Iterable[list[int]]]):
         self._encode_each = encode_each
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENCODED.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them. Null is empty."""
         data, bounds = utf8(texts)
         cuts = _cuts(data, bounds)
         segments = binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        places = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize)
-        which = segments.indices.to_numpy()
+        encoded = self._look_up(segments.dictionary)
+        places, which = encoded.offsets.to_numpy(), segments.indices.to_numpy()
         sizes = np.diff(places)[which]
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(places[which], sizes)]
+        ids = encoded.values.to_numpy().astype(TOKEN, copy=False)[ranges(places[which], sizes)]
         return ids, bounds_of(sizes)[np.searchsorted(cuts, bounds)]
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, segments))
-        if len(self._known) > MAX_REMEMBERED:
-            self._known = {segment: ids for segment, ids in zip(segments, encoded) if ids is not None}
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_each([segments[place].decode() for place in missing])):
-            encoded[place] = np.array(ids, TOKEN).tobytes()
-            if len(segments[place]) <= MAX_REMEMBERED_BYTES:
-                self._known[segments[place]] = encoded[place]
-        return encoded
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        remembered = self._known.filter(pc.is_in(self._known["segment"], distinct))
+        missing = distinct.filter(pc.invert(pc.is_in(distinct, remembered["segment"])))
+        ids = self._encode_each(missing.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        fresh = pa.table([missing, pa.array(ids, _ENCODED.field("ids").type)], schema=_ENCODED)
+        needed = pa.concat_tables([remembered, fresh]).combine_chunks()
+        if len(fresh):
+            is_full = self._known.nbytes > MAX_REMEMBERED_BYTES
+            self._known = needed if is_full else pa.concat_tables([self._known, fresh]).combine_chunks()
+        return needed["ids"].combine_chunks().take(pc.index_in(distinct, needed["segment"]))
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds, and every place where ASCII white space follows something that is surely not white space."""
+    """The bounds, and where a mark follows a letter or ASCII white space follows what is surely not white space."""
     space = is_space(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = space[1:] > space[:-1]
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide[_MAY_BE_WIDE_SPACE[data[after_wide - 2]]]] = False
+    marks = np.flatnonzero(_IS_MARK.take(data))
+    is_cut[marks] = _IS_LETTER[data[marks - 1]]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -15,7 +15,7 @@ from tests.support import rows_of
 CLASHING = ["row", "block", "order", "slice", "count", "rank", "part", "source", "extra_0", "found", "a.b"]
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï çödé \U0001f355 中文 no\xa0break here", "x" * 70_000, "nul\x00 nul"]
 # Texts full of the places where tokenizers are touchy: kinds of white space, clitics, accents and special tokens.
-_TOUCHY = [*" \n\t\r\x0b\x1c\x85\xa0   　'sééΣİ1.’", " the", "'ll", "<|endoftext|>", "<|"]
+_TOUCHY = [*" \n\t\r\x0b\x1c\x85\xa0   　'sééΣİ1.’", " the", "'ll", "a!", "<|endoftext|>", "<|"]
 TRICKY_TEXTS = st.lists(st.sampled_from(_TOUCHY) | st.text(max_size=3), max_size=12).map("".join)
 
 

@@ -68,7 +68,7 @@ def test_merges_that_compete_or_never_happen():
 
 
 def test_forgetting_segments_changes_nothing(codec, library, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_REMEMBERED", 2)
+    monkeypatch.setattr(segments, "MAX_REMEMBERED_BYTES", 2)
     for texts in (["one two three"], ["three two four"], ["one five two"]):
         assert_like_library(codec, library, texts)
 
