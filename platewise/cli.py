@@ -4,10 +4,21 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from platewise.corpus import Corpus
 from platewise.functions.scores import BlendWeights
-from platewise.jobs import annotation, evaluation, insights, loading, maintenance, recommendation, training
+from platewise.jobs import (
+    annotation,
+    backtest,
+    evaluation,
+    insights,
+    loading,
+    maintenance,
+    recommendation,
+    refreshing,
+    training,
+)
 from platewise.operators.features import MAX_TERMS
 from platewise.operators.labelling import SEED
 from platewise.operators.searches import OK
@@ -25,6 +36,9 @@ JOBS = {
     "evaluate": evaluation.evaluate,
     "export": evaluation.export_reports,
     "recommend": recommendation.recommend_all,
+    "recommend-unlisted": recommendation.recommend_unlisted,
+    "backtest": backtest.backtest,
+    "refresh-rankings": refreshing.refresh_rankings,
     "train": training.train,
     "tune": training.tune,
     "load-feed": loading.load_feed,
@@ -85,8 +99,11 @@ def _parser() -> argparse.ArgumentParser:
 
     ask = on_corpus(command("ask", _ask))
     ask.add_argument("text", help="what you want to eat")
-    ask.add_argument("--show", type=int, default=20, help="number of restaurants to print")
-    for name in ("ask", "recommend"):
+    ask.add_argument("--show", type=int, help="print only this many restaurants")
+    commands.choices["backtest"].add_argument(
+        "--cut-off", type=datetime.fromisoformat, default=backtest.CUT_OFF, help="such as 2024-07-01; in UTC by default"
+    )
+    for name in ("ask", "recommend", "recommend-unlisted"):
         commands.choices[name].add_argument(
             "--weights", type=_blend_weights, default=BlendWeights(), metavar="VALENCE,POLARITY,CLASSIFIER"
         )
@@ -95,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     files = command("import-reviews", _import_reviews, loading.import_reviews)
     files.add_argument("--columns", type=_mapping, metavar="review_id=id,restaurant=place,...")
+    files.add_argument("--single-line", action="store_true", help="no CSV value holds a line break, so files are split")
     words = command("import-words", _import_words, loading.import_word_list)
     words.add_argument("name", choices=READERS)
     for added in (query, files, words):
@@ -121,7 +139,7 @@ def _corpus(options: argparse.Namespace) -> Corpus:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    settings = {name: getattr(options, name) for name in ("file_format", "weights") if name in options}
+    settings = {name: getattr(options, name) for name in ("file_format", "weights", "cut_off") if name in options}
     _print_tables(JOBS[options.command](_corpus(options), options.output, **settings))
 
 
@@ -131,7 +149,8 @@ def _run_stream(options: argparse.Namespace) -> None:
 
 
 def _import_reviews(options: argparse.Namespace) -> None:
-    loading.import_reviews(get_session(), options.input, options.output, options.file_format, options.columns)
+    layout = (options.file_format, options.columns, options.single_line)
+    loading.import_reviews(get_session(), options.input, options.output, *layout)
 
 
 def _import_words(options: argparse.Namespace) -> None:
@@ -139,15 +158,27 @@ def _import_words(options: argparse.Namespace) -> None:
 
 
 def _ask(options: argparse.Namespace) -> int:
-    """Rank the restaurants for one typed query. The first call stores the annotated reviews for later ones."""
+    """Rank the restaurants for one typed query. The first call stores the annotated reviews for later ones.
+
+    The whole ranking is published as `last_answer` and printed with tabs between its columns.
+    """
     answer = recommendation.recommend_one(_corpus(options), options.output, options.text, options.weights)
     if answer.status != OK:
-        print(f"No recommendation ({answer.status}). Try one of these: {', '.join(answer.try_instead)}")
+        foods = (row.food for row in answer.try_instead.toLocalIterator())
+        print(f"No recommendation ({answer.status}). Try one of these: {', '.join(foods)}")
         return 1
-    answer.ranking.orderBy("rank").show(options.show, truncate=False)
+    ranking = Output(get_session(), options.output).publish({"last_answer": answer.ranking}).read("last_answer")
+    shown = ranking if options.show is None else ranking.where(ranking["rank"] <= options.show)
+    print(*shown.columns, sep="\t")
+    for row in shown.orderBy("rank").toLocalIterator():
+        print(*map(_on_one_line, row), sep="\t")
     return 0
 
 
+def _on_one_line(value: object) -> str:
+    return "" if value is None else f"{value:.3f}" if isinstance(value, float) else " ".join(str(value).split())
+
+
 def _run_query(options: argparse.Namespace) -> None:
     """Publish the result of a named query as a table of that name."""
     output = Output(get_session(), options.output)

@@ -1,6 +1,10 @@
 """A folder of input tables, with the models built from its word lists and the features fitted to its reviews."""
 
+import logging
+from collections.abc import Callable
+from copy import copy
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +17,16 @@ from platewise.operators.polarity import PolarityModel
 from platewise.operators.scorecards import named
 from platewise.operators.searches import FoodResolver
 from platewise.operators.valence import ValenceModel
-from platewise.placement import concurrently, fetch_small, materialize, spread
+from platewise.placement import Workspace, concurrently, fetch_word_list, spread
+from platewise.sources import starter_lists
+from platewise.sources.folders import Folder
 from platewise.sources.tables import conform, read_table
+from platewise.sources.word_checks import checked
+
+log = logging.getLogger(__name__)
+
+Describe = Callable[[DataFrame], DataFrame]
+_FEATURES = ("cleaned", "vocabulary", "vectors")
 
 
 class Corpus:
@@ -22,7 +34,8 @@ class Corpus:
 
     `max_terms` is the size of the vocabulary, `seed` draws the split, and `whole_words` stops dishes from being
     found inside other words. A DataFrame passed under a table's name, such as `reviews=...`, is used in place of
-    the stored table; it is read several times, so `materialize` it if it is costly.
+    the stored table; it is read several times, so `materialize` it if it is costly. A word list that is neither
+    passed nor stored is taken from the built-in starter lists.
     """
 
     def __init__(
@@ -39,14 +52,50 @@ class Corpus:
         self.max_terms = max_terms
         self.seed = seed
         self.whole_words = whole_words
-        self._tables = {name: conform(rows, name) for name, rows in tables.items()}
+        self._given = {name: conform(rows, name) for name, rows in tables.items()}
+        self._tables: dict[str, DataFrame] = {}
+        self._describe: Describe = lambda reviews: reviews.drop("review", "posted_at")
 
     def table(self, name: str) -> DataFrame:
-        """An input table, checked against its declared schema."""
+        """An input table, checked against its declared schema. The values of a word list are checked too."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.folder, name)
+            self._tables[name] = checked(self._source(name), name)
         return self._tables[name]
 
+    def _source(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        if name in starter_lists.ROWS and not self._is_stored(name) and Folder(self.spark, self.folder).exists(""):
+            log.warning("%s has no table %s, so the built-in starter list is used", self.folder, name)
+            return starter_lists.starter_list(self.spark, name)
+        return read_table(self.spark, self.folder, name)
+
+    def _is_stored(self, name: str) -> bool:
+        return name not in self._given and Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
+    def fingerprint(self, name: str) -> str:
+        """A digest of the names and the total size of the files behind a table. No row is read."""
+        size = Folder(self.spark, self.folder).size(f"{name}.parquet") if self._is_stored(name) else 0
+        return sha256(repr((size, sorted(self._source(name).inputFiles()))).encode()).hexdigest()
+
+    def carrying(self, describe: Describe) -> "Corpus":
+        """This corpus, but with the columns that `describe` makes of the raw texts stored in `cleaned` and `vectors`.
+
+        So one pass over the texts serves the lexicon models, the vocabulary, the fits and the predictions, and
+        nothing has to be joined back. `describe` should drop `review` unless it is needed afterwards.
+        """
+        return self._changed(_FEATURES, _describe=describe)
+
+    def restricted(self, condition: Column) -> "Corpus":
+        """The corpus of only some reviews, with the same word lists."""
+        tables = self._tables | {"reviews": self.table("reviews").where(condition)}
+        return self._changed(("reviews", "texts", "split", "fold", *_FEATURES), _tables=tables)
+
+    def _changed(self, outdated: tuple[str, ...], **attributes) -> "Corpus":
+        other = copy(self)
+        other.__dict__ = {name: value for name, value in vars(self).items() if name not in outdated} | attributes
+        return other
+
     def prepare(self, *parts: str) -> "Corpus":
         """Build the named parts side by side instead of one after another on first use."""
         concurrently(self.spark, lambda part: getattr(self, part), parts)
@@ -85,7 +134,7 @@ class Corpus:
     @cached_property
     def name_rules(self) -> list[tuple[str, str]]:
         """The (long form, short form) replacements for restaurant names, in order."""
-        rules = fetch_small(self.table("name_rules"), "name rules").sort_by("rule_order")
+        rules = fetch_word_list(self.table("name_rules")).sort_by("rule_order")
         return [(rule["long_form"], rule["short_form"]) for rule in rules.to_pylist()]
 
     @cached_property
@@ -101,7 +150,7 @@ class Corpus:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The reviews with `clean_review` in place of their text, computed once."""
-        return materialize(self.cleaner.clean(self.texts).drop("review", "posted_at"))
+        return Workspace(self.spark).store(self._describe(self.cleaner.clean(self.texts)))
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
@@ -110,8 +159,8 @@ class Corpus:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """The reviews with `features` in place of their text, computed once."""
-        return materialize(self.vocabulary.vectorize(self.cleaned).drop("clean_review"))
+        """The rows of `cleaned` with their `features`, computed once."""
+        return Workspace(self.spark).store(self.vocabulary.vectorize(self.cleaned))
 
     def folded_vectors(self) -> DataFrame:
         """The vectors of the labelled reviews, with their `fold`."""

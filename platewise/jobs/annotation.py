@@ -1,14 +1,18 @@
 """Storing every review with its star label, its cleaned text and the verdicts of all three models."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, Describe
 from platewise.jobs.training import fit_on_split, model_tables
 from platewise.operators.classifier import Classifier
-from platewise.placement import concurrently
+from platewise.operators.mentions import shortened
+from platewise.placement import local_table
 from platewise.sources.outputs import Output
 
-ANNOTATED = "annotated_reviews"
+ANNOTATED, SETTINGS = "annotated_reviews", "annotation_settings"
 # What can be said about a review without training.
 TEXT_COLUMNS = (
     "true_label",
@@ -19,22 +23,51 @@ TEXT_COLUMNS = (
     "subjectivity",
     "polarity_label",
 )
+_INPUTS = ("reviews", "stop_words", "lemmas", "valence_lexicon", "rule_words", "polarity_lexicon")
+
+Fit = Callable[[Corpus], Classifier]
 
 
 def annotate(corpus: Corpus, output_dir: str) -> Output:
     """Publish `annotated_reviews`, one row per review with its raw text, and the classifier that labelled it."""
-    judged, classifier = judge(corpus, corpus.texts)
-    annotated = judged.withColumn("split", corpus.split)
-    return Output(corpus.spark, output_dir).publish({ANNOTATED: annotated} | model_tables(corpus, classifier))
+    judged, classifier = judge(corpus, corpus.score)
+    tables = {
+        ANNOTATED: judged.withColumn("split", corpus.split),
+        SETTINGS: local_table(corpus.spark, _settings(corpus).items(), "setting string, value string"),
+    }
+    return Output(corpus.spark, output_dir).publish(tables | model_tables(corpus, classifier))
+
+
+def differing_settings(corpus: Corpus, output: Output) -> list[str]:
+    """The inputs and settings of this corpus that the stored annotation was not made with."""
+    stored = dict(output.read(SETTINGS).collect()) if SETTINGS in output else {}
+    return [name for name, value in _settings(corpus).items() if stored.get(name) != value]
+
+
+def judge(corpus: Corpus, describe: Describe, fit: Fit = fit_on_split) -> tuple[DataFrame, Classifier]:
+    """Train on the corpus, and give every review the classifier's verdict and what `describe` makes of its text.
+
+    Each text is read, cleaned and vectorised once, and nothing is shuffled or joined.
+    """
+    corpus.prepare("texts", "cleaner", "valence", "polarity", *["split"] * (fit is fit_on_split))
+    described = corpus.carrying(describe)
+    classifier = fit(described)
+    return classifier.predict(described.vectors).drop("features"), classifier
 
 
-def judge(corpus: Corpus, reviews: DataFrame) -> tuple[DataFrame, Classifier]:
-    """Train on the corpus, and add `clean_review` and all three models' columns to `reviews`.
+def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> DataFrame:
+    """The reviews that have a restaurant and to which `tag` gives some `foods`, with all verdicts and a snippet.
 
-    Training keeps no raw text, so the result is one pass over `reviews` without a shuffle. It cleans each text
-    a second time, in exchange for never copying or joining the texts.
+    All reviews shape the classifier, but the lexicon models read only these.
     """
-    corpus.prepare("cleaner", "valence", "polarity")
-    steps = [lambda: corpus.score(corpus.cleaner.clean(reviews)), lambda: fit_on_split(corpus)]
-    scored, classifier = concurrently(corpus.spark, lambda step: step(), steps)
-    return classifier.classify(scored), classifier
+    counts = F.col("restaurant").isNotNull() & (F.size("foods") > 0)
+
+    def describe(reviews: DataFrame) -> DataFrame:
+        return shortened(corpus.score(tag(reviews).withColumn("review", F.when(counts, F.col("review")))))
+
+    return judge(corpus, describe, fit)[0].where(counts)
+
+
+def _settings(corpus: Corpus) -> dict[str, str]:
+    files = {name: corpus.fingerprint(name) for name in _INPUTS}
+    return files | {"seed": str(corpus.seed), "max_terms": str(corpus.max_terms)}

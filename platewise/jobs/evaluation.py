@@ -1,15 +1,16 @@
 """Judging the three models against the stars, and exporting the data of the standard charts."""
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus
-from platewise.jobs.training import fit_on_split, predict_out_of_fold
+from platewise.jobs.training import fit_on_split
 from platewise.operators import metrics, summaries, validation
-from platewise.operators.labelling import TEST, labelled
+from platewise.operators.labelling import TEST, TRAIN, labelled
 from platewise.operators.lexicon_checks import lexicon_tallies
 from platewise.placement import concurrently, local_table, materialize
 from platewise.sources.formats import require_format
@@ -28,14 +29,16 @@ class Evaluation(NamedTuple):
     @classmethod
     def of(cls, corpus: Corpus) -> "Evaluation":
         """Judge the lexicon models on all labelled reviews, and the classifier only on reviews it has not seen."""
-        corpus.prepare("vectors", "split", "fold", "valence", "polarity")
-        parts = [
-            lambda: corpus.score(labelled(corpus.texts.select("review_id", "true_label", "review"))).drop("review"),
-            lambda: held_out_tally(corpus),
-            lambda: validation.fold_accuracies(predict_out_of_fold(corpus)),
+        corpus = with_lexicon_scores(corpus, "split", "fold")
+        parts = labelled(corpus.vectors).withColumns({"split": corpus.split, "fold": corpus.fold})
+        counts = validation.LabelCounts(parts, "split", "fold")
+        steps = [
+            lambda: lexicon_tallies(corpus.vectors),
+            lambda: held_out_tally(corpus, counts.where(lambda part: part.split == TRAIN)),
+            lambda: validation.fold_accuracies(validation.out_of_fold(parts, corpus.vocabulary, counts)),
         ]
-        scores, held_out, folds = concurrently(corpus.spark, lambda part: materialize(part()), parts)
-        return cls(scores, materialize(lexicon_tallies(scores).unionByName(held_out)), folds)
+        by_lexicons, held_out, folds = concurrently(corpus.spark, lambda step: materialize(step()), steps)
+        return cls(corpus.vectors, by_lexicons.unionByName(held_out), folds)
 
     def comparison(self) -> DataFrame:
         """One row of measures per model; the classifier's has its cross-validated accuracy too."""
@@ -46,9 +49,15 @@ class Evaluation(NamedTuple):
         return metrics.confusion_matrix(self.tallies.where(F.col("model") == model))
 
 
-def held_out_tally(corpus: Corpus) -> DataFrame:
+def with_lexicon_scores(corpus: Corpus, *prepared: str) -> Corpus:
+    """The corpus with both lexicon models' verdicts beside its vectors. The named parts are prepared on the way."""
+    corpus.prepare("texts", "cleaner", "valence", "polarity", *prepared)
+    return corpus.carrying(lambda reviews: summaries.without_text(corpus.score(reviews)).drop("posted_at"))
+
+
+def held_out_tally(corpus: Corpus, training_sizes: Mapping[str, int] | None = None) -> DataFrame:
     """The classifier's tally on the test side of the split."""
-    classifier = fit_on_split(corpus)
+    classifier = fit_on_split(corpus, training_sizes)
     return metrics.tally(classifier.predict(corpus.vectors.where(corpus.split == TEST)), ["classifier"])
 
 
@@ -59,7 +68,7 @@ def evaluate(corpus: Corpus, output_dir: str) -> Output:
     long_summary = summary.unpivot("model", [*metrics.SUMMARY_MEASURES, "cv_mean", "cv_std"], "metric", "value")
     output = Output(corpus.spark, output_dir).publish(
         {
-            "corpus_counts": summaries.corpus_counts(corpus.reviews),
+            "corpus_counts": summaries.corpus_counts(evaluation.scores),
             "label_counts": summaries.label_shares(corpus.reviews),
             "confusion_matrices": metrics.confusion_matrix(evaluation.tallies),
             "class_reports": metrics.class_report(evaluation.tallies),

@@ -7,15 +7,17 @@ from platewise.functions.labels import NEGATIVE
 from platewise.operators.features import heaviest_terms
 from platewise.operators.mentions import per_food
 from platewise.operators.sketches import reach_sketches
-from platewise.operators.themes import assign_themes
+from platewise.operators.themes import MAX_ITERATIONS, RESTARTS, assign_themes
 from platewise.placement import materialize
 from platewise.sources.outputs import Output
 
 
-def find_complaint_themes(corpus: Corpus, output_dir: str, themes: int = 8) -> Output:
+def find_complaint_themes(
+    corpus: Corpus, output_dir: str, themes: int = 8, starts: int = RESTARTS, max_iterations: int = MAX_ITERATIONS
+) -> Output:
     """Publish `complaints`, each negative review's theme, and `themes`, each theme's size and heaviest terms."""
     negative = corpus.vocabulary.vectorize(corpus.cleaned.where(F.col("true_label") == NEGATIVE))
-    themed = materialize(assign_themes(negative, themes, corpus.seed))
+    themed = materialize(assign_themes(negative, themes, corpus.seed, starts, max_iterations))
     return Output(corpus.spark, output_dir).publish(
         {
             "complaints": themed.select("review_id", "theme", "distance"),

@@ -12,6 +12,7 @@ from platewise.sources import dictionary, feed, lexicons, word_files
 from platewise.sources.outputs import Output, Update
 from platewise.sources.review_files import read_review_files
 from platewise.sources.tables import create_table
+from platewise.sources.word_checks import checked
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +38,25 @@ def store_lines(update: Update, lines: DataFrame) -> None:
 
 
 def import_reviews(
-    spark: SparkSession, path: str, data_dir: str, file_format: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    data_dir: str,
+    file_format: str,
+    columns: Mapping[str, str] | None = None,
+    single_line: bool = False,
 ) -> None:
     """Make a new input table `reviews` from Parquet, CSV or JSON-lines files."""
-    create_table(read_review_files(spark, path, file_format, columns), data_dir, "reviews")
+    create_table(read_review_files(spark, path, file_format, columns, single_line), data_dir, "reviews")
 
 
 def import_word_list(spark: SparkSession, name: str, path: str, data_dir: str) -> None:
     """Make a new input table from a word list, dish dictionary or set of name rules in its usual file format."""
-    create_table(word_files.READERS[name](spark, path), data_dir, name)
+    create_table(checked(word_files.READERS[name](spark, path), name), data_dir, name)
 
 
 def load_dictionary(corpus: Corpus) -> DataFrame:
     """The dictionary's usable terms. Refuses repeated dishes, and warns about blank terms and dishes without any."""
     keywords = corpus.table("food_keywords")
-    dictionary.check_dictionary(keywords)
     for food, rejected_terms, has_terms in dictionary.dictionary_flaws(keywords).toLocalIterator():
         if rejected_terms:
             log.warning("%r: rejected the blank terms %r", food, rejected_terms)
@@ -63,6 +68,5 @@ def load_dictionary(corpus: Corpus) -> DataFrame:
 
 def load_word_lists(corpus: Corpus) -> DataFrame:
     """All five word lists as one table. Refuses values outside their ranges and unknown roles."""
-    scoring = [corpus.table(name) for name in ("valence_lexicon", "rule_words", "polarity_lexicon")]
-    lexicons.check_lexicons(*scoring)
-    return lexicons.word_properties(corpus.table("stop_words"), corpus.table("lemmas"), *scoring)
+    names = ("stop_words", "lemmas", "valence_lexicon", "rule_words", "polarity_lexicon")
+    return lexicons.word_properties(*map(corpus.table, names))

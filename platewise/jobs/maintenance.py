@@ -22,7 +22,8 @@ def merge_edits(corpus: Corpus, output_dir: str) -> Output:
     """Merge the edits into `merged_reviews`, at first a copy of the reviews. `merge_counts` says what changed."""
     output = Output(corpus.spark, output_dir)
     if MERGED not in output:
-        output.publish({MERGED: edits.unedited(corpus.table("reviews"))})
+        with output.update() as update:
+            update.upsert(MERGED, edits.unedited(corpus.table("reviews")), ["review_id"])
 
     changes, replaced = edits.effective_edits(output.fetcher(MERGED), corpus.table("review_edits"))
     with output.update() as update:
@@ -41,8 +42,8 @@ def refresh_scorecards(corpus: Corpus, output_dir: str) -> Output:
     output = Output(corpus.spark, output_dir)
     if SCORES not in output:
         with output.update() as update:
-            scores = update.replace(SCORES, _scored(corpus, edits.unedited(corpus.texts)))
-            update.replace(SCORECARDS, scorecards(_totals(scores), *RUNNING_SUMS))
+            scores = update.upsert(SCORES, _scored(corpus, edits.unedited(corpus.texts)), ["review_id"])
+            update.upsert(SCORECARDS, scorecards(_totals(scores), *RUNNING_SUMS), KEY)
 
     changes, replaced = edits.effective_edits(output.fetcher(SCORES), corpus.table("review_edits"))
     rescored = materialize(_scored(corpus, spread(changes, "review_id")).select(*replaced.columns))

@@ -4,39 +4,48 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.corpus import Corpus
 from platewise.functions.scores import BlendWeights
-from platewise.jobs.annotation import ANNOTATED, annotate, judge
+from platewise.jobs.annotation import ANNOTATED, annotate, differing_settings, judged_mentions
 from platewise.operators import searches
 from platewise.operators.mentions import FoodTagger, per_food, searchable_foods
 from platewise.operators.ranking import blended_ranking, leaders, with_badges
-from platewise.operators.scorecards import KEY, full_scorecards, named
-from platewise.placement import fetch_small, local_table, materialize
+from platewise.operators.scorecards import full_scorecards, named
+from platewise.operators.term_search import TermSearch, whole_words_by_join
+from platewise.placement import can_broadcast, local_table, lookup_join, materialize
 from platewise.sources.outputs import Output
 
 log = logging.getLogger(__name__)
 
+ANSWER_COLUMNS = (
+    "food string, restaurant string, rank int, rank_tag string, reviews_found long, avg_rating double, "
+    "star_bar string, valence_avg double, valence_pos long, valence_neg long, polarity_avg double, polarity_pos long, "
+    "polarity_neg long, classifier_pos long, classifier_neg long, classifier_ratio double, combined_score double, "
+    "score_band string, snippet string"
+)
 _FIGURES = ["valence_avg", "polarity_avg", "classifier_ratio", "combined_score"]
 
 
 class Recommendation(NamedTuple):
-    """The answer to one query. Unless the status is ok, the ranking is empty and `try_instead` lists the dishes."""
+    """The answer to one query. Unless the status is ok, the ranking is empty and `try_instead` has each `food`."""
 
     status: str
     food: str | None
     ranking: DataFrame
-    try_instead: list[str]
+    try_instead: DataFrame
 
 
 def rank_all(corpus: Corpus, tagger: FoodTagger, weights: BlendWeights = BlendWeights()) -> DataFrame:
     """Rank the restaurants for each of the tagger's dishes. Only reviews that mention one are scored."""
-    judged, _ = judge(corpus, tagger.mentioning(named(corpus.texts)))
-    return blended_ranking(full_scorecards(per_food(judged)), weights)
+    return blended_ranking(full_scorecards(per_food(judged_mentions(corpus, tagger.with_foods))), weights)
 
 
 def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: BlendWeights = BlendWeights()) -> Output:
     """Publish `answers` to all queries, the complete `rankings` of the dishes asked for, and `searchable_foods`."""
+    corpus.prepare("resolver", "texts", "split", "cleaner", "valence", "polarity")
     keywords = corpus.table("food_keywords")
     resolved = materialize(corpus.resolved_queries().select("query_id", "food"))
     asked_for = keywords.join(resolved.select("food").distinct(), "food", "left_semi")
@@ -48,24 +57,58 @@ def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: Ble
     return Output(corpus.spark, output_dir).publish(tables)
 
 
+def recommend_unlisted(corpus: Corpus, output_dir: str, weights: BlendWeights = BlendWeights()) -> Output:
+    """Answer the searches that match no dish, by looking for their text as whole words in the reviews.
+
+    Publishes the complete `unlisted_rankings` of the texts found, and those that are `still_unanswered`.
+    """
+    unknown = searches.unknown_texts(corpus.resolved_queries())
+    unknown = materialize(unknown.where(F.col("normalized").rlike(r"\P{Punct}")))
+    terms = unknown.select(F.col("normalized").alias("term"))
+
+    def tag(reviews: DataFrame) -> DataFrame:
+        # Unlike a dictionary, these terms grow with the number of searches.
+        if not can_broadcast(terms):
+            return whole_words_by_join(reviews, terms, "foods", searched=corpus.texts)
+        found = TermSearch(terms).find(reviews, "foods", F.col("review"), whole_words=True)
+        return found.withColumn("foods", F.col("foods.term"))
+
+    ranking = blended_ranking(full_scorecards(per_food(judged_mentions(corpus, tag))), weights)
+    ranking = ranking.withColumnRenamed("food", "normalized")
+    with_demand = lookup_join(ranking, unknown, "normalized")
+    return Output(corpus.spark, output_dir).publish(
+        {
+            "unlisted_rankings": with_demand.select(*ranking.columns[:3], "queries", *ranking.columns[3:]),
+            "still_unanswered": unknown.join(ranking.where("rank = 1"), "normalized", "left_anti"),
+        }
+    )
+
+
 def recommend_one(
     corpus: Corpus, output_dir: str, query: str, weights: BlendWeights = BlendWeights()
 ) -> Recommendation:
-    """Answer one query from the annotated table in `output_dir`, which is made first if it is not there yet."""
+    """Answer one query from the annotated table in `output_dir`, which is made first if it is not there yet.
+
+    A query for no known dish reads no review. A stored table is used even if it was made from other input or with
+    other settings, but a warning says so.
+    """
+    typed = local_table(corpus.spark, [(0, query)], "query_id bigint, query_text string")
+    food = next((row.food for row in corpus.resolver.resolve(typed).collect()), None)
+    foods = corpus.table("food_keywords").select("food").orderBy("food")
+    if food is None:
+        log.warning("no dish matches %r", query)
+        return Recommendation(searches.UNKNOWN_FOOD, None, local_table(corpus.spark, [], ANSWER_COLUMNS), foods)
+
     output = Output(corpus.spark, output_dir)
     if ANNOTATED not in output:
         output = annotate(corpus, output_dir)
+    elif differing := differing_settings(corpus, output):
+        log.warning("%s was made with other %s; run annotate to renew it", ANNOTATED, ", ".join(differing))
 
-    typed = local_table(corpus.spark, [(0, query)], "query_id bigint, query_text string")
-    food = next((row.food for row in corpus.resolver.resolve(typed).collect()), None)
     mentioning = corpus.tagger_for(food).mentioning(named(output.read(ANNOTATED)))
-    ranking = with_badges(blended_ranking(full_scorecards(per_food(mentioning)), weights), "combined_score").select(
-        *KEY, "rank", "rank_tag", "reviews_found", "avg_rating", "star_bar", *_FIGURES, "score_band", "snippet"
-    )
-    if not ranking.isEmpty():
-        return Recommendation(searches.OK, food, ranking, [])
-
-    status = searches.UNKNOWN_FOOD if food is None else searches.NO_REVIEWS
-    foods = sorted(fetch_small(corpus.table("food_keywords").select("food"), "dishes")["food"].to_pylist())
-    log.warning("no recommendation for %r (%s); searchable foods: %s", query, status, ", ".join(foods))
-    return Recommendation(status, food, ranking, foods)
+    ranking = with_badges(blended_ranking(full_scorecards(per_food(mentioning)), weights), "combined_score")
+    ranking = ranking.select(*StructType.fromDDL(ANSWER_COLUMNS).names)
+    if ranking.isEmpty():
+        log.warning("no review mentions %r", food)
+        return Recommendation(searches.NO_REVIEWS, food, ranking, foods)
+    return Recommendation(searches.OK, food, ranking, foods.limit(0))

@@ -1,6 +1,7 @@
 """Fitting, saving and loading the vocabulary and the classifier. Saved models are plain tables."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from platewise.functions.labels import LABELS
 from platewise.operators import validation
 from platewise.operators.classifier import INTERCEPT, Classifier
 from platewise.operators.features import Vocabulary
-from platewise.operators.labelling import TRAIN
+from platewise.operators.labelling import TRAIN, labelled
 from platewise.placement import local_table
 from platewise.sources.outputs import Output
 
@@ -35,10 +36,15 @@ def tune(corpus: Corpus, output_dir: str) -> Output:
     return Output(corpus.spark, output_dir).publish(model_tables(corpus, best) | {"trials": trials})
 
 
-def fit_on_split(corpus: Corpus) -> Classifier:
-    """The classifier of the reviews on the train side of the split."""
+def fit_on_split(corpus: Corpus, sizes: Mapping[str, int] | None = None) -> Classifier:
+    """The classifier of the reviews on the train side of the split, whose `sizes` by label may be known."""
     corpus.prepare("vectors", "split")
-    return Classifier.fit(corpus.vectors.where(corpus.split == TRAIN), corpus.vocabulary)
+    return Classifier.fit(corpus.vectors.where(corpus.split == TRAIN), corpus.vocabulary, sizes=sizes)
+
+
+def fit_on_all(corpus: Corpus) -> Classifier:
+    """The classifier of all labelled reviews."""
+    return Classifier.fit(labelled(corpus.vectors), corpus.vocabulary)
 
 
 def predict_out_of_fold(corpus: Corpus) -> DataFrame:

@@ -1,5 +1,6 @@
 """The sentiment classifier: multinomial logistic regression from TF-IDF vectors to star labels."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +29,21 @@ class Classifier:
     iterations: int
 
     @classmethod
-    def fit(cls, vectors: DataFrame, vocabulary: Vocabulary, c: float = 1.0, balanced: bool = False) -> "Classifier":
+    def fit(
+        cls,
+        vectors: DataFrame,
+        vocabulary: Vocabulary,
+        c: float = 1.0,
+        balanced: bool = False,
+        sizes: Mapping[str, int] | None = None,
+    ) -> "Classifier":
         """Minimise `c` times the summed log-loss plus half the squared term weights, on `(features, true_label)`.
 
-        With `balanced`, rows are weighted so that every label counts the same in total.
+        With `balanced`, rows are weighted so that every label counts the same in total. `sizes`, the number of
+        rows with each label, saves a pass if it is known.
         """
-        sizes = dict(vectors.groupBy("true_label").count().collect())
+        if sizes is None:
+            sizes = dict(vectors.groupBy("true_label").count().collect())
         labels = [label for label in LABELS if label in sizes]
         rows = sum(sizes.values())
         terms = len(vocabulary.terms)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import constant, total
-from platewise.placement import fetch_small, local_table, materialize
+from platewise.placement import fetch_word_list, local_table, materialize
 
 TOLERANCE = 1e-5
 
@@ -24,7 +24,7 @@ def fit_effects(marks: DataFrame, penalty: float = 10.0) -> DataFrame:
         marks.select("food", "restaurant", F.col("reviews_found").alias("n"), F.col("valence_sum").cast("double"))
     )
     sums = [F.sum("n").alias("n"), F.sum("valence_sum").alias("valence_sum")]
-    foods = fetch_small(cells.groupBy("food").agg(*sums), "dishes").sort_by("food")
+    foods = fetch_word_list(cells.groupBy("food").agg(*sums)).sort_by("food")
     names, counts, valence_sums = foods["food"].to_pylist(), foods["n"].to_numpy(), foods["valence_sum"].to_numpy()
     mean = float(valence_sums.sum() / max(counts.sum(), 1))
 

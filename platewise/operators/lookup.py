@@ -1,40 +1,42 @@
 """Looking up every token of a text in a word list, keeping the tokens together and in order."""
 
-import zlib
 from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from platewise.functions.arrays import bind, constant, once
-from platewise.placement import BROADCAST_SETTING, fetch_if_small, materialize
-
-ROW = "_row"
-WORDS_PER_MAP = 3
-
-
-def number_rows(rows: DataFrame) -> DataFrame:
-    """Give each row a stable `ROW` id, so that what is exploded from it and joined can be put back."""
-    if rows.isStreaming:
-        raise ValueError(f"a stream needs word lists that fit on each executor; raise {BROADCAST_SETTING}")
-    return materialize(rows.withColumn(ROW, F.monotonically_increasing_id()))
+from platewise.functions.arrays import once
+from platewise.placement import fetch_word_list
 
 
 class WordLookup:
     """One or more tables keyed by `word`. Their other columns together form a word's entry.
 
-    A list small enough to broadcast becomes a constant in the plan, so that texts are scored where they are
-    read, without a shuffle and without leaving the JVM. A larger list is joined to the exploded tokens.
+    A join would have to take each text apart and shuffle it together again, and Spark searches a map key by key.
+    So the list is broadcast, and a small Arrow function swaps a row's tokens for their entries where the row is
+    read. Tables and streams take this same path.
     """
 
     def __init__(self, *word_lists: DataFrame):
         words = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), word_lists)
         fields = [F.max(name).alias(name) for name in words.columns if name != "word"]
-        self._entries = words.groupBy("word").agg(F.struct(*fields).alias("entry"))
-        rows = fetch_if_small(self._entries)
-        self._find = None if rows is None else _hash_table(rows, self._entries.schema["entry"].dataType.simpleString())
+        merged = words.groupBy("word").agg(F.struct(*fields).alias("entry"))
+        rows = fetch_word_list(merged)
+        numbers = {word: number for number, word in enumerate(rows["word"].to_numpy())}
+        shared = words.sparkSession.sparkContext.broadcast((numbers, rows["entry"].combine_chunks()))
+
+        def look_up(tokens: pa.Array) -> pa.Array:
+            numbers, entries = shared.value
+            distinct = tokens.flatten().dictionary_encode()
+            found = pa.array(map(numbers.get, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.int32())
+            offsets = pc.subtract(tokens.offsets, tokens.offsets[0])
+            return pa.ListArray.from_arrays(offsets, entries.take(found.take(distinct.indices)))
+
+        self._look_up = F.arrow_udf(look_up, ArrayType(merged.schema["entry"].dataType))
 
     def apply(
         self,
@@ -45,33 +47,6 @@ class WordLookup:
         ignore_case: bool = False,
     ) -> DataFrame:
         """Add the column `rule(tokens, entries)`, where `entries[i]` is the entry of `tokens[i]` or null."""
-
-        def words(of: Column) -> Column:
-            return F.transform(of, lambda token: F.lower(token)) if ignore_case else of
-
-        def in_place(bound: Column) -> Column:
-            return bind(F.transform(words(bound), self._find), lambda entries: rule(bound, entries))
-
-        if self._find is not None:
-            return rows.withColumn(output, once(bind(tokens, in_place)))
-
-        numbered = number_rows(rows.withColumn("_tokens", tokens))
-        hits = (
-            numbered.select(ROW, F.posexplode(words(F.col("_tokens"))).alias("index", "word"))
-            .join(self._entries, "word", "left")
-            .groupBy(ROW)
-            .agg(F.sort_array(F.collect_list(F.struct("index", "entry")))["entry"].alias("_entries"))
-        )
-        result = rule(F.col("_tokens"), F.coalesce("_entries", F.array()))
-        return numbered.join(hits, ROW, "left").withColumn(output, once(result)).drop(ROW, "_tokens", "_entries")
-
-
-def _hash_table(rows: pa.Table, entry_type: str) -> Callable[[Column], Column]:
-    """Spark searches a map key by key, so the words are dealt into an array of tiny maps by their checksum."""
-    bits = (rows.num_rows // WORDS_PER_MAP).bit_length()
-    buckets: list[dict] = [{} for _ in range(2**bits)]
-    for word, entry in zip(rows["word"].to_pylist(), rows["entry"].to_pylist()):
-        filled = {name: value for name, value in entry.items() if value is not None}
-        buckets[zlib.crc32(word.encode()) >> (32 - bits)][word] = filled
-    table = constant(buckets, f"array<map<string,{entry_type}>>")
-    return lambda word: table[F.shiftright(F.crc32(word), 32 - bits)][word]
+        words = F.transform("_tokens", lambda token: F.lower(token)) if ignore_case else F.col("_tokens")
+        found = rows.withColumn("_tokens", tokens).withColumn("_entries", self._look_up(words))
+        return found.withColumn(output, once(rule(F.col("_tokens"), F.col("_entries")))).drop("_tokens", "_entries")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.functions.display import snippet
 from platewise.operators.ordering import with_position
 from platewise.operators.term_search import TermSearch
 from platewise.sources.dictionary import search_terms
@@ -61,9 +62,16 @@ class FoodTagger:
         return searchable_foods(self.keywords).join(reach, "food", "left").fillna(0)
 
 
-def per_food(mentioning: DataFrame) -> DataFrame:
-    """One row for each `food` in a row's `foods`."""
-    return mentioning.withColumn("food", F.explode("foods")).drop("foods")
+def shortened(reviews: DataFrame) -> DataFrame:
+    """The rows with a `snippet` in place of their `review`, if they have one."""
+    if "review" not in reviews.columns:
+        return reviews
+    return reviews.withColumn("snippet", snippet(F.col("review"))).drop("review")
+
+
+def per_food(mentioning: DataFrame, foods: str = "foods") -> DataFrame:
+    """One row for each `food` in a row's `foods`. The text is `shortened` first, so a long one is never copied."""
+    return shortened(mentioning).withColumn("food", F.explode(foods)).drop(foods)
 
 
 def searchable_foods(keywords: DataFrame) -> DataFrame:

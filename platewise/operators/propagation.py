@@ -1,12 +1,16 @@
 """Proposing valences for unlisted words from the words that stand next to them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import adjacent, bind
 from platewise.functions.scores import rounded
 from platewise.functions.text import long_words
-from platewise.placement import materialize, max_broadcast_rows
+from platewise.placement import can_broadcast, lookup_join, materialize, shuffle_partitions
+
+SHARES_PER_PARTITION = 8
 
 
 def word_links(cleaned: DataFrame) -> DataFrame:
@@ -26,11 +30,11 @@ def propagate_valence(links: DataFrame, valence_lexicon: DataFrame, steps: int =
     Each step is then one join and one aggregation over the remaining links. These are stored in even slices
     sorted by word, so that most of the summing happens before the shuffle.
     """
-    listed = valence_lexicon.select(F.col("word").alias("neighbour"), "valence")
+    listed = valence_lexicon.select("word", "valence")
+    unlisted = lookup_join(links, listed, "word", "left").where("valence IS NULL").drop("valence")
     source = F.when(F.col("valence").isNull(), F.col("neighbour")).otherwise(F.col("word"))
     inflows = materialize(
-        links.join(valence_lexicon, "word", "left_anti")
-        .join(listed, "neighbour", "left")
+        lookup_join(unlisted, listed.withColumnRenamed("word", "neighbour"), "neighbour", "left")
         .withColumn("source", source)
         .repartitionByRange("word", "source")
         .groupBy("word", "source")
@@ -50,8 +54,27 @@ def propagate_valence(links: DataFrame, valence_lexicon: DataFrame, steps: int =
         )
 
     words = averaged(inflows.withColumn("value", F.lit(0.0)))
-    is_small = words.count() <= max_broadcast_rows(links.sparkSession)
+    by_shuffle = None if can_broadcast(words.select("word", "value")) else hub_splitting_join(inflows)
     for _ in range(steps - 1):
         values = words.select(F.col("word").alias("source"), "value")
-        words = averaged(inflows.join(F.broadcast(values) if is_small else values, "source", "left"))
+        words = averaged(by_shuffle(values) if by_shuffle else inflows.join(F.broadcast(values), "source", "left"))
     return words.select("word", "neighbours", "link_weight", rounded(F.col("value")).alias("proposed_valence"))
+
+
+def hub_splitting_join(inflows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins links to the values of their `source`, with no task getting all links of a hub word.
+
+    A hub has more than a fixed share of all links, so there are at most `SHARES_PER_PARTITION` of them for each shuffle
+    partition, and their list can be broadcast. Its links are dealt into shares, and only its value is copied to each.
+    """
+    share = inflows.count() // (SHARES_PER_PARTITION * shuffle_partitions(inflows.sparkSession)) + 1
+    needed = inflows.groupBy("source").agg(F.ceil(F.count("*") / share).alias("shares"))
+    hubs = F.broadcast(materialize(needed.where("shares > 1")))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = inflows.join(hubs, "source", "left").withColumn("share", F.pmod(F.hash("word"), shares)).drop("shares")
+
+    def join(values: DataFrame) -> DataFrame:
+        copied = values.join(hubs, "source", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return dealt.join(copied, ["source", "share"], "left").drop("share", "shares")
+
+    return join

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from platewise.functions.display import rank_tag, score_band, star_bar
 from platewise.functions.scores import BlendWeights, combined_score, out_of_ten, rounded
 from platewise.operators.ordering import top_per_group, with_mean_rank, with_position
-from platewise.operators.scorecards import KEY
-from platewise.placement import broadcast_if_small
+from platewise.operators.scorecards import KEY, VERDICT_COUNTS
+from platewise.placement import lookup_join
 
 
 def ranked(cards: DataFrame, score: str) -> DataFrame:
@@ -22,9 +22,29 @@ def top_ranked(cards: DataFrame, score: str, places: int) -> DataFrame:
 
 
 def blended_ranking(cards: DataFrame, weights: BlendWeights = BlendWeights()) -> DataFrame:
-    """Rank full scorecards by the blend of the three models. Stars are shown but not scored."""
-    figures = [name for name in cards.columns if name != "snippet"]
-    return ranked(cards.select(*figures, _blend(weights).alias("combined_score"), "snippet"), "combined_score")
+    """Rank scorecards by the blend of the three models. Stars are shown but not scored; a snippet stays last."""
+    blended = cards.withColumn("combined_score", _blend(weights))
+    return ranked(blended.select(*sorted(blended.columns, key=lambda name: name == "snippet")), "combined_score")
+
+
+def beside_substring_ranking(by_whole_words: DataFrame, by_substrings: DataFrame) -> DataFrame:
+    """Every row of the second ranking with its figures in the first, if it has any, and the places it rises by."""
+    before = by_substrings.selectExpr(
+        *KEY, "reviews_found AS substring_reviews", "combined_score AS substring_score", "rank AS substring_rank"
+    )
+    both = by_whole_words.join(before, KEY, "right").fillna(0, ["reviews_found", *VERDICT_COUNTS])
+    return both.withColumn("rank_change", F.col("substring_rank") - F.col("rank"))
+
+
+def beside_plain_ranking(fading: DataFrame, plain: DataFrame) -> DataFrame:
+    """A ranking of `fading_scorecards` with the counts, the score and the rank of the unweighted one."""
+    before = plain.selectExpr(
+        *KEY, "reviews_found", "classifier_pos", "combined_score AS plain_score", "rank AS plain_rank"
+    )
+    figures = ["valence_avg", "polarity_avg", "classifier_pos", "classifier_ratio", "combined_score"]
+    return fading.join(before, KEY).select(
+        *KEY, "rank", "reviews_found", "last_posted", *figures, "plain_score", "plain_rank"
+    )
 
 
 def winners_by_blend(ranking: DataFrame, blends: dict[str, BlendWeights]) -> DataFrame:
@@ -66,7 +86,7 @@ def supported_ranking(marks: DataFrame, prior_reviews: float = 10) -> DataFrame:
     dish_mean = (F.sum("valence_sum") / F.sum("reviews_found")).cast("double")
     means = ranking.groupBy("food").agg(dish_mean.alias("dish_mean"))
     shrunk = (F.col("valence_sum") + prior_reviews * F.col("dish_mean")) / (F.col("reviews_found") + prior_reviews)
-    adjusted = ranking.join(broadcast_if_small(means), "food").select(
+    adjusted = lookup_join(ranking, means, "food").select(
         *KEY, F.col("rank").alias("plain_rank"), "reviews_found", out_of_ten(shrunk).alias("adjusted_score")
     )
     return ranked(adjusted, "adjusted_score")

@@ -1,16 +1,18 @@
 """What the reviews that mention a dish say about each restaurant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.display import snippet
 from platewise.functions.labels import NEGATIVE, POSITIVE
 from platewise.functions.scores import exact_polarity, exact_valence, out_of_ten, rounded
 from platewise.functions.text import sentences
+from platewise.functions.times import SECONDS_PER_DAY
 from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.valence import ValenceModel
 
 KEY = ["food", "restaurant"]
+VERDICT_COUNTS = [f"{model}_{verdict}" for model in ("valence", "polarity", "classifier") for verdict in ("pos", "neg")]
+HALF_LIVES_PER_ERA = 256
 
 
 def named(reviews: DataFrame) -> DataFrame:
@@ -48,11 +50,53 @@ def scorecards(totals: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
-def full_scorecards(mentions: DataFrame) -> DataFrame:
-    """Scorecards with the classifier's verdicts and a sample review, from one aggregation."""
-    totals = scorecard_totals(mentions, *_verdicts("classifier"), _sample_review())
+def judged_totals(mentions: DataFrame, *more: Column) -> DataFrame:
+    """`scorecard_totals` with the classifier's verdicts."""
+    return scorecard_totals(mentions, *_verdicts("classifier"), *more)
+
+
+def judged_scorecards(totals: DataFrame, *more: Column | str) -> DataFrame:
+    """`scorecards` with the classifier's verdicts, from `judged_totals`."""
     ratio = (F.col("classifier_pos") / F.col("reviews_found")).alias("classifier_ratio")
-    return scorecards(totals, "classifier_pos", "classifier_neg", ratio, "sample.snippet")
+    return scorecards(totals, "classifier_pos", "classifier_neg", ratio, *more)
+
+
+def full_scorecards(mentions: DataFrame) -> DataFrame:
+    """Scorecards with the classifier's verdicts and a sample review's snippet, from one aggregation."""
+    return judged_scorecards(judged_totals(mentions, _sample_review()), "sample.snippet")
+
+
+def fading_scorecards(mentions: DataFrame, half_life_days: float) -> DataFrame:
+    """The three models' means when a review's weight halves with every half-life before the row's `last_posted`.
+
+    Undated reviews weigh as the oldest dated one. Weights are first summed relative to the start of their era, a
+    stretch short enough not to overflow, and the few eras of a row are then rescaled. So the latest time need not be
+    joined back to the reviews.
+    """
+    measures = {
+        "valence_avg": F.col("valence_score"),
+        "polarity_avg": F.col("polarity"),
+        "classifier_ratio": (F.col("classifier_label") == POSITIVE).cast("double"),
+    }
+
+    def half_lives(instant: Column | str) -> Column:
+        return F.unix_micros(instant) / (half_life_days * SECONDS_PER_DAY * 1e6)
+
+    weight = F.coalesce(F.pow(2.0, half_lives("posted_at") - F.col("era")), F.lit(1.0))
+    eras = (
+        mentions.withColumn("era", F.floor(half_lives("posted_at") / HALF_LIVES_PER_ERA) * HALF_LIVES_PER_ERA)
+        .groupBy(*KEY, "era")
+        .agg(
+            F.min("posted_at").alias("first"),
+            F.max("posted_at").alias("last"),
+            F.sum(weight).alias("weight"),
+            *(F.sum(weight * value).alias(name) for name, value in measures.items()),
+        )
+    )
+    first, last = (half_lives(extreme.over(Window.partitionBy(*KEY))) for extreme in (F.min("first"), F.max("last")))
+    scaled = eras.withColumn("scale", F.coalesce(F.pow(2.0, F.coalesce("era", first) - last), F.lit(1.0)))
+    means = [rounded(F.expr(f"sum(scale * {name}) / sum(scale * weight)")).alias(name) for name in measures]
+    return scaled.groupBy(*KEY).agg(F.max("last").alias("last_posted"), *means)
 
 
 def valence_marks(mentions: DataFrame) -> DataFrame:
@@ -98,5 +142,4 @@ def _verdicts(model: str) -> list[Column]:
 
 def _sample_review() -> Column:
     preference = (F.col("valence_label") != POSITIVE).alias("is_second_choice")
-    text = snippet(F.col("review")).alias("snippet")
-    return F.min(F.struct(preference, "review_id", "valence_label", text)).alias("sample")
+    return F.min(F.struct(preference, "review_id", "valence_label", "snippet")).alias("sample")

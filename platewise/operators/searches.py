@@ -7,7 +7,7 @@ from platewise.functions.arrays import once
 from platewise.functions.display import score_band
 from platewise.functions.text import strip
 from platewise.operators.term_search import TermSearch
-from platewise.placement import broadcast_if_small, without_repeats
+from platewise.placement import lookup_join, materialize, without_repeats
 from platewise.sources.dictionary import search_terms
 
 # Texts that end a visit instead of asking for a dish.
@@ -39,8 +39,7 @@ class FoodResolver:
             .select(F.substring("term", "start", F.col("end") - F.col("start") + 1).alias("term"), "match")
             .union(spellings(keywords, "food", IS_NAME))
         )
-        best = fragments.groupBy(F.col("term").alias("normalized")).agg(F.min("match").alias("_as_fragment"))
-        self._fragments = broadcast_if_small(best)
+        self._fragments = fragments.groupBy(F.col("term").alias("normalized")).agg(F.min("match").alias("_as_fragment"))
         self._search = TermSearch(overlapping)
 
     def resolve(self, queries: DataFrame) -> DataFrame:
@@ -50,7 +49,8 @@ class FoodResolver:
         """
         typed = queries.withColumn("normalized", once(F.lower(strip(F.col("query_text"))))).drop("query_text")
         asked = without_repeats(typed.where(~F.col("normalized").isin("", *QUIT_COMMANDS)), "query_id")
-        matched = self._search.find(asked, "_within", F.col("normalized")).join(self._fragments, "normalized", "left")
+        as_fragment = lookup_join(asked, self._fragments, "normalized", "left")
+        matched = self._search.find(as_fragment, "_within", F.col("normalized"))
         best = F.least(F.array_min("_within.match"), F.col("_as_fragment"))
         return matched.select(*asked.columns, best["food"].alias("food"), best["tier"].alias("tier"))
 
@@ -62,7 +62,7 @@ def answer_status(food: Column, is_served: Column) -> Column:
 
 def answer(resolved: DataFrame, leaders: DataFrame) -> DataFrame:
     """Pair queries with the `leaders` of their dish. A query without any gets one row, with rank 0."""
-    answers = resolved.select("query_id", "food").join(broadcast_if_small(leaders), "food", "left")
+    answers = lookup_join(resolved.select("query_id", "food"), leaders, "food", "left")
     status = answer_status(F.col("food"), F.col("rank").isNotNull())
     return answers.withColumn("status", status).fillna(0, ["rank", "restaurants_found"])
 
@@ -71,7 +71,7 @@ def unanswered(resolved: DataFrame, mentions: DataFrame) -> DataFrame:
     """The distinct texts for which no restaurant can be recommended, and who asked when."""
     served = mentions.select("food", F.lit(True).alias("is_served")).distinct()
     return (
-        resolved.join(broadcast_if_small(served), "food", "left")
+        lookup_join(resolved, served, "food", "left")
         .withColumn("status", answer_status(F.col("food"), F.col("is_served")))
         .where(F.col("status") != OK)
         .groupBy("normalized", "status", "food")
@@ -79,24 +79,31 @@ def unanswered(resolved: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
+def unknown_texts(resolved: DataFrame) -> DataFrame:
+    """Each `normalized` text that matches no dish, with its number of `queries`."""
+    return resolved.where(F.col("food").isNull()).groupBy("normalized").agg(F.count("*").alias("queries"))
+
+
 def suggest(resolved: DataFrame, keywords: DataFrame, max_distance: int = 2) -> DataFrame:
     """For every text that matches no dish, the dish whose name or term is the fewest edits away.
 
     Each distinct text is compared once, and only with spellings whose length is within reach of its own.
     """
-    unknown = resolved.where(F.col("food").isNull()).groupBy("normalized").agg(F.count("*").alias("queries"))
+    unknown = materialize(unknown_texts(resolved))
     names = keywords.select("food", F.col("food").alias("term"), "food_order")
     reach = F.sequence(F.length("term") - max_distance, F.length("term") + max_distance)
     spellings = search_terms(keywords).union(names).distinct().withColumn("length", F.explode(reach))
 
     # With a threshold, the distance is -1 for texts that are further apart.
     distance = F.levenshtein("normalized", "term", max_distance)
-    is_near = (F.length("normalized") == F.col("length")) & (distance >= 0)
-    return (
-        unknown.join(broadcast_if_small(spellings), is_near, "left")
+    nearest = (
+        lookup_join(unknown.withColumn("length", F.length("normalized")), spellings, "length")
+        .where(distance >= 0)
         .groupBy("normalized", "queries")
         .agg(F.min(F.struct(distance.alias("distance"), "food_order", "food")).alias("best"))
-        .select("normalized", "queries", F.col("best.food").alias("suggestion"), "best.distance")
+    )
+    return unknown.join(nearest, ["normalized", "queries"], "left").select(
+        "normalized", "queries", F.col("best.food").alias("suggestion"), "best.distance"
     )
 
 

@@ -43,9 +43,19 @@ def profiles(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_restaurants(
-    vectors: DataFrame, dimensions: int, k: int = 5, block_size: int = BLOCK_SIZE, anchors: int = ANCHORS
+    vectors: DataFrame,
+    dimensions: int,
+    k: int = 5,
+    block_size: int = BLOCK_SIZE,
+    anchors: int = ANCHORS,
+    key_terms: int = KEY_TERMS,
 ) -> DataFrame:
-    """For each restaurant with a non-zero profile, `k` others by `position`, with their exact `similarity`."""
+    """For each restaurant with a non-zero profile, `k` others by `position`, with their exact `similarity`.
+
+    A restaurant is listed under its `key_terms` heaviest terms, and meets the `block_size` entries around each
+    listing and the `anchors` most reviewed restaurants. So the search is exact for up to `anchors` restaurants.
+    Beyond that it may miss a nearer one; raising any of the three finds more, at a proportional cost.
+    """
     described = materialize(profiles(vectors))
     most_reviewed = described.orderBy(F.desc("length"), "restaurant").limit(max(anchors, k + 1))
     shared_anchors = vectors.sparkSession.sparkContext.broadcast(most_reviewed.toArrow())
@@ -56,14 +66,14 @@ def nearest_restaurants(
         blocks = placed.select("restaurant", F.floor((F.col("place") - 1) / block_size).alias("block"))
         return blocks.join(described, "restaurant").groupBy("block").applyInArrow(search, _MATCH_COLUMNS)
 
-    first = materialize(_nearest(matches(_by_heavy_terms(described)), k).drop("position"))
+    first = materialize(_nearest(matches(_by_heavy_terms(described, key_terms)), k).drop("position"))
     refined = _nearest(first.unionByName(matches(_by_shared_neighbour(first))), k)
     return refined.select("restaurant", "position", "neighbour", "similarity")
 
 
-def _by_heavy_terms(described: DataFrame) -> DataFrame:
+def _by_heavy_terms(described: DataFrame, key_terms: int) -> DataFrame:
     """Each restaurant under each of its heaviest terms. The columns are in sorting order."""
-    heavy = F.slice(F.arrays_zip("indices", "weights"), 1, KEY_TERMS)
+    heavy = F.slice(F.arrays_zip("indices", "weights"), 1, key_terms)
     return described.select(F.inline(heavy).alias("term", "weight"), "length", "restaurant").select(
         "term", (F.col("weight") / F.col("length")).alias("share"), "restaurant"
     )

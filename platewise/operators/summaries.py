@@ -1,6 +1,7 @@
 """Descriptive tables about the reviews: the data behind the standard charts."""
 
 from collections.abc import Sequence
+from math import pi, sqrt
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,13 @@ NameRules = Sequence[tuple[str, str]]
 _VALENCE_STEPS = 10_000
 
 
+def without_text(reviews: DataFrame) -> DataFrame:
+    """The reviews with `is_blank` in place of their text."""
+    return reviews.withColumn("is_blank", is_blank(F.col("review"))).drop("review")
+
+
 def corpus_counts(reviews: DataFrame) -> DataFrame:
-    """One row: how many reviews and restaurants there are, and how many rows lack something."""
+    """One row: how many reviews (`without_text`) and restaurants there are, and how many rows lack something."""
     rating = F.col("rating")
     return reviews.agg(
         F.count("*").alias("n"),
@@ -27,7 +33,7 @@ def corpus_counts(reviews: DataFrame) -> DataFrame:
         F.count_if(F.col("restaurant").isNull()).alias("no_restaurant"),
         F.count_if(rating.isNull()).alias("unrated"),
         F.count_if(~rating.between(1, MAX_STARS)).alias("rating_out_of_range"),
-        F.count_if(is_blank(F.col("review"))).alias("no_text"),
+        F.count_if("is_blank").alias("no_text"),
     )
 
 
@@ -103,11 +109,13 @@ def monthly_sentiment(scored: DataFrame) -> DataFrame:
     return months.withColumns({"valence_avg": rounded(F.col("mean")), "valence_change": rounded(change)}).drop("mean")
 
 
-def sentiment_shifts(scored: DataFrame, min_reviews: int = 5) -> DataFrame:
+def sentiment_shifts(scored: DataFrame, min_reviews: int = 5, level: float = 0.05) -> DataFrame:
     """For each restaurant, the UTC month from which its mean valence differs most clearly from before.
 
-    Clearness is Welch's `t_statistic`, negative for a decline. Both sides need `min_reviews` dated reviews and
-    some spread between them. The window runs over monthly sums, not over reviews.
+    Clearness is Student's `t_statistic` with pooled variance, negative for a decline. Both sides need `min_reviews`
+    dated reviews and some spread between them. The best of many months looks striking even in pure noise, so the
+    `p_value` is multiplied by the `months_tried`. A shift `is_significant` if that is still below `level`, which
+    happens to fewer than that share of unchanged restaurants. The window runs over monthly sums, not over reviews.
     """
     score = exact_valence(F.col("valence_score"))
     months = _by_restaurant_and_month(scored).agg(
@@ -118,18 +126,19 @@ def sentiment_shifts(scored: DataFrame, min_reviews: int = 5) -> DataFrame:
     def side(first: int, last: int) -> Column:
         n, total, squares = (F.sum(name).over(history.rowsBetween(first, last)) for name in ("n", "sum", "squares"))
         deviations = F.round(squares.cast("double") - total.cast("double") ** 2 / n, 12)
-        error = F.try_divide(deviations, n.cast("double") * (n - 1))
-        return F.struct(n.alias("n"), (total.cast("double") / n).alias("mean"), error.alias("squared_error"))
+        return F.struct(n.alias("n"), (total.cast("double") / n).alias("mean"), deviations.alias("deviations"))
 
     before, after = F.col("before"), F.col("after")
-    t = F.try_divide(after["mean"] - before["mean"], F.sqrt(before["squared_error"] + after["squared_error"]))
+    freedom, deviations = before["n"] + after["n"] - 2, before["deviations"] + after["deviations"]
+    t = (after["mean"] - before["mean"]) / F.sqrt(deviations / freedom * (1 / before["n"] + 1 / after["n"]))
     candidates = (
         months.withColumns({"before": side(Window.unboundedPreceding, -1), "after": side(0, Window.unboundedFollowing)})
-        .where(F.least(before["n"], after["n"]) >= min_reviews)
-        .where(before["squared_error"] + after["squared_error"] > 0)
+        .where((before["n"] >= min_reviews) & (after["n"] >= min_reviews) & (deviations > 0))
         .withColumn("t_statistic", F.round(t, 6))
+        .withColumn("months_tried", F.count("*").over(Window.partitionBy("restaurant")))
     )
     clearest = top_per_group(candidates, ["restaurant"], [F.abs("t_statistic").desc(), "month_start"], 1, "place")
+    p_value = F.least(F.col("months_tried") * _two_sided_chance(F.col("t_statistic"), freedom), F.lit(1.0))
     return clearest.select(
         "restaurant",
         "month_start",
@@ -138,9 +147,21 @@ def sentiment_shifts(scored: DataFrame, min_reviews: int = 5) -> DataFrame:
         rounded(before["mean"]).alias("valence_before"),
         rounded(after["mean"]).alias("valence_after"),
         "t_statistic",
+        "months_tried",
+        rounded(p_value).alias("p_value"),
+        (p_value < level).alias("is_significant"),
     )
 
 
+def _two_sided_chance(t: Column, freedom: Column) -> Column:
+    """The chance of a t this far from 0, slightly overstated.
+
+    Wallace (1959) turns t into a normal deviate, and formula 7.1.13 of Abramowitz and Stegun bounds its tails.
+    """
+    half_square = (freedom - 0.5) * F.log1p(t * t / freedom) / 2
+    return 2 * F.exp(-half_square) / (sqrt(pi) * (F.sqrt(half_square) + F.sqrt(half_square + 4 / pi)))
+
+
 def unlisted_words(reviews: DataFrame, listed: DataFrame) -> DataFrame:
     """The alphabetic words that are not `listed`, with the star labels of the reviews that use them.
 

@@ -1,6 +1,7 @@
 """Finding which of many literal terms occur in each text."""
 
 import unicodedata
+from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
@@ -9,24 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from platewise.functions.arrays import bind, constant, once
-from platewise.functions.text import WORD_CHARACTER, or_empty
-from platewise.operators.lookup import ROW, number_rows
-from platewise.placement import fetch_if_small
+from platewise.functions.text import or_empty
+from platewise.placement import fetch_word_list, salted_join
 
 FEW_TERMS = 10
+KEY_PIECES = 3
+# A term that stands in a text as a whole word is cut into the same pieces there as on its own.
+_PIECE = "[a-z0-9]+|[^ ]"
 
 
 class TermSearch:
-    """A table of non-empty, lower-case `term`s, with any other columns that describe them.
+    """A word list of non-empty, lower-case `term`s, with any other columns that describe them.
 
     A few terms are simply tested in turn. That costs text length times dictionary size, and Spark has no search
     for many patterns at once, so a real dictionary is broadcast as an Aho-Corasick automaton that reads each
-    text once. One too large to broadcast is joined to the substrings of the texts.
+    text once. Tables and streams take the same path.
     """
 
     def __init__(self, terms: DataFrame):
         self._terms = terms
-        self._rows = fetch_if_small(terms)
+        self._rows = fetch_word_list(terms)
 
     def find(self, rows: DataFrame, output: str, text: Column, whole_words: bool = False) -> DataFrame:
         """Add an array of the table's rows whose term occurs in the lower-cased text, each once.
@@ -34,8 +37,6 @@ class TermSearch:
         With `whole_words`, an occurrence counts only if no letter, mark or number touches it.
         """
         lowered = F.lower(or_empty(text))
-        if self._rows is None:
-            return self._find_by_join(rows, output, lowered, whole_words)
         if self._rows.num_rows <= (0 if whole_words else FEW_TERMS):
             return rows.withColumn(output, once(bind(lowered, self._test_each)))
         return rows.withColumn(output, self._scanner(whole_words)(lowered))
@@ -51,18 +52,15 @@ class TermSearch:
             automaton.add_word(term, (len(term), (*numbers, number)))
         automaton.make_automaton()
         entries = self._rows.to_struct_array().combine_chunks()
-        shared = self._terms.sparkSession.sparkContext.broadcast((automaton, entries))
-
-        def is_boundary(text: str, index: int) -> bool:
-            return not 0 <= index < len(text) or unicodedata.category(text[index])[0] not in "LMN"
+        shared, stands_alone = self._terms.sparkSession.sparkContext.broadcast((automaton, entries)), _boundary_test()
 
         def find_terms(texts: pa.Array) -> pa.Array:
             automaton, entries = shared.value
             offsets, found = [0], []
             for text in texts.to_pylist():
                 in_text = set()
-                for end, (length, numbers) in automaton.iter(text):
-                    if not whole_words or (is_boundary(text, end - length) and is_boundary(text, end + 1)):
+                for last, (length, numbers) in automaton.iter(text):
+                    if not whole_words or stands_alone(text, last + 1 - length, last + 1):
                         in_text.update(numbers)
                 found.extend(in_text)
                 offsets.append(len(found))
@@ -71,16 +69,50 @@ class TermSearch:
         # The flag only stops the optimizer from running the search a second time for a filter on its result.
         return F.arrow_udf(find_terms, ArrayType(self._terms.schema)).asNondeterministic()
 
-    def _find_by_join(self, rows: DataFrame, output: str, text: Column, whole_words: bool) -> DataFrame:
-        lengths = self._terms.agg(F.collect_set(F.length("term"))).first()[0]
-        before, after = (f"(?<!{WORD_CHARACTER}{{1,2}})", f"(?!{WORD_CHARACTER})") if whole_words else ("", "")
-        patterns = [F.lit(f"(?s){before}(?=(.{{{length}}}){after}).") for length in lengths]
-        substrings = bind(text, lambda bound: F.concat(*(F.regexp_extract_all(bound, p, 1) for p in patterns)))
-        numbered = number_rows(rows)
-        hits = (
-            numbered.select(ROW, F.explode(F.array_distinct(substrings)).alias("term"))
-            .join(self._terms, "term")
-            .groupBy(ROW)
-            .agg(F.collect_list(F.struct(*self._terms.columns)).alias(output))
-        )
-        return numbered.join(hits, ROW, "left").withColumn(output, F.coalesce(output, F.array())).drop(ROW)
+
+def whole_words_by_join(reviews: DataFrame, terms: DataFrame, output: str, searched: DataFrame) -> DataFrame:
+    """Add the array of `term`s that stand in each review as whole words, for more terms than any machine could hold.
+
+    A term is a candidate for the reviews that have its first few pieces in a row. Only ids and hashes go through
+    that join; they are read from `searched`, the same reviews without any costly columns. The candidates then pass
+    the same test as in `TermSearch`.
+    """
+    lowered, stands_alone = F.lower(or_empty(F.col("review"))), _boundary_test()
+
+    def keys(pieces: Column) -> Column:
+        def from_here(_: Column, index: Column) -> Column:
+            return F.array(*(F.xxhash64(F.slice(pieces, index + 1, count + 1)) for count in range(KEY_PIECES)))
+
+        return F.array_distinct(F.flatten(F.transform(pieces, from_here)))
+
+    def occurs(text: str, term: str) -> bool:
+        start = text.find(term)
+        while start >= 0 and not stands_alone(text, start, start + len(term)):
+            start = text.find(term, start + 1)
+        return start >= 0
+
+    @F.arrow_udf("array<string>")
+    def confirmed(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), candidates.to_pylist())
+        return pa.array([[term for term in own or [] if occurs(text, term)] for text, own in pairs], candidates.type)
+
+    offered = searched.select("review_id", F.explode(bind(_pieces(lowered), keys)).alias("key"))
+    wanted = terms.select("term", F.xxhash64(F.slice(_pieces(F.col("term")), 1, KEY_PIECES)).alias("key"))
+    candidates = salted_join(offered, wanted, "key").groupBy("review_id").agg(F.collect_set("term").alias(output))
+    return reviews.join(candidates, "review_id", "left").withColumn(
+        output, confirmed.asNondeterministic()(lowered, output)
+    )
+
+
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
+
+
+def _boundary_test() -> Callable[[str, int, int], bool]:
+    """The one definition of a whole word. It is a closure, so that it travels to the executors with its caller."""
+
+    def stands_alone(text: str, start: int, end: int) -> bool:
+        neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
+        return all(unicodedata.category(neighbour)[0] not in "LMN" for neighbour in neighbours)
+
+    return stands_alone

@@ -1,5 +1,7 @@
 """Grouping reviews into themes by their wording, with k-means on TF-IDF vectors."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -10,15 +12,20 @@ from platewise.operators.features import sparse_parts
 from platewise.operators.labelling import SEED
 from platewise.placement import concurrently, for_iterating, materialize
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 RESTARTS = 4
 
 
-def assign_themes(vectors: DataFrame, themes: int = 8, seed: int = SEED) -> DataFrame:
+def assign_themes(
+    vectors: DataFrame, themes: int = 8, seed: int = SEED, starts: int = RESTARTS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The reviews with a non-zero vector, with their `theme` and their `distance` from its centre.
 
     Themes are numbered from 1 by descending size, ties by lowest review id. A centre is the mean of its members.
+    The best of several `starts` is kept. If it was still moving after `max_iterations`, a warning says so.
     """
     indices, values = sparse_parts(F.col("features"))
     worded = materialize(vectors.where(F.size(indices) > 0).select("review_id", "features"))
@@ -28,7 +35,11 @@ def assign_themes(vectors: DataFrame, themes: int = 8, seed: int = SEED) -> Data
     if distinct < 2:
         return worded.withColumns({"theme": F.lit(1), "distance": F.lit(0.0)})
 
-    clustered = _best_fit(for_iterating(points, distinct), min(themes, distinct), seed).transform(worded)
+    seeds = range(seed, seed + starts)
+    model = _best_fit(for_iterating(points, distinct), min(themes, distinct), seeds, max_iterations)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the themes had not settled after %d iterations", max_iterations)
+    clustered = model.transform(worded)
     clusters = clustered.groupBy("cluster").agg(
         F.count("*").alias("size"),
         F.min("review_id").alias("first"),
@@ -43,13 +54,13 @@ def assign_themes(vectors: DataFrame, themes: int = 8, seed: int = SEED) -> Data
     return clustered.withColumn("theme", theme).withColumn("distance", F.sqrt(F.greatest(square, F.lit(0.0))))
 
 
-def _best_fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
+def _best_fit(points: DataFrame, k: int, seeds: range, max_iterations: int) -> KMeansModel:
     """Of several starts, the one that fills the most clusters, and among those the tightest."""
 
-    def attempt(start: int) -> tuple:
-        settings = dict(k=k, seed=seed + start, initSteps=3, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    def attempt(seed: int) -> tuple:
+        settings = dict(k=k, seed=seed, initSteps=3, maxIter=max_iterations, tol=TOLERANCE)
         model = KMeans(weightCol="count", predictionCol="cluster", **settings).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return (-filled, model.summary.trainingCost), model
 
-    return min(concurrently(points.sparkSession, attempt, range(RESTARTS)), key=lambda result: result[0])[1]
+    return min(concurrently(points.sparkSession, attempt, seeds), key=lambda result: result[0])[1]

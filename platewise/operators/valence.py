@@ -14,8 +14,8 @@ from platewise.functions.labels import valence_label
 from platewise.functions.scores import rounded
 from platewise.functions.text import count_mark, is_upper_case, or_empty, pieces
 from platewise.operators.lookup import WordLookup
-from platewise.placement import fetch_small, local_table
-from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, NEGATOR
+from platewise.placement import fetch_word_list, local_table
+from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, HEDGE, IDIOM, MULTIPLIER, NEGATOR
 
 # The model's published constants.
 SHOUT = 0.733
@@ -136,28 +136,33 @@ class PhraseValenceModel(ValenceModel):
     """The valence model with `IDIOMS`, `HEDGES`, `MULTIPLIERS` and the lexicon's own entries of several words.
 
     Each such phrase is read as one token with an entry of its own, and the usual rules do the rest. A text
-    without any of them scores as it does in the plain model.
+    without any of them scores as it does in the plain model. A table of `special_phrases (phrase, kind, value)`
+    adds to the built-in ones and overrides them; its multipliers act on the next token.
     """
 
-    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame):
+    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame, special_phrases: DataFrame | None = None):
+        self._entries = {
+            **{phrase: (valence, None, None) for phrase, valence in IDIOMS.items()},
+            **{phrase: (None, -BOOST, None) for phrase in HEDGES},
+            **{phrase: (None, None, factors) for phrase, factors in MULTIPLIERS.items()},
+        }
+        for row in [] if special_phrases is None else fetch_word_list(special_phrases).to_pylist():
+            effects = {IDIOM: row["value"], HEDGE: row["value"], MULTIPLIER: [row["value"], 1.0, 1.0]}
+            self._entries[row["phrase"]] = tuple(own if kind == row["kind"] else None for kind, own in effects.items())
         super().__init__(valence_lexicon, rule_words)
-        listed = fetch_small(valence_lexicon.where(F.col("word").contains(" ")), "phrases")["word"].to_pylist()
-        self._phrases = sorted([*IDIOMS, *HEDGES, *MULTIPLIERS, *listed], key=len, reverse=True)
+        listed = fetch_word_list(valence_lexicon.where(F.col("word").contains(" ")))["word"].to_pylist()
+        self._phrases = sorted([*self._entries, *listed], key=len, reverse=True)
 
     def _word_lists(self, valence_lexicon: DataFrame, rule_words: DataFrame) -> list[DataFrame]:
-        entries = [
-            *((phrase, valence, None, None) for phrase, valence in IDIOMS.items()),
-            *((phrase, None, -BOOST, None) for phrase in HEDGES),
-            *((phrase, None, None, factors) for phrase, factors in MULTIPLIERS.items()),
-        ]
+        rows = [(phrase, *entry) for phrase, entry in self._entries.items()]
         columns = "word string, valence double, boost double, factors array<double>"
-        is_ordinary = ~F.col("word").isin(*IDIOMS, *HEDGES, *MULTIPLIERS)
-        ordinary = [words.where(is_ordinary) for words in super()._word_lists(valence_lexicon, rule_words)]
-        return [*ordinary, local_table(rule_words.sparkSession, entries, columns)]
+        phrases = local_table(rule_words.sparkSession, rows, columns)
+        ordinary = super()._word_lists(valence_lexicon, rule_words)
+        return [*(words.join(phrases, "word", "left_anti") for words in ordinary), phrases]
 
     def _tokens(self, text: Column) -> Column:
         phrases = "|".join(map(re.escape, self._phrases))
-        return F.regexp_extract_all(F.array_join(pieces(text), " "), F.lit(f"((?i:{phrases})(?![^ ])|[^ ]+) ?"), 1)
+        return F.regexp_extract_all(F.array_join(pieces(text), " "), F.lit(f"((?iu:{phrases})(?![^ ])|[^ ]+) ?"), 1)
 
 
 def _raised(value: Column, amount: Column) -> Column:

@@ -4,18 +4,19 @@
 side by side. Experiments that need one held-out set use the last fold.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import product
+from itertools import combinations, product
 from math import sqrt
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.display import MAX_STARS
 from platewise.functions.labels import POSITIVE, label_counts, label_id
-from platewise.functions.scores import to_unit
+from platewise.functions.scores import ratio_or_zero, to_unit
 from platewise.operators import metrics
 from platewise.operators.classifier import PROBABILITIES, Classifier
 from platewise.operators.features import MAX_TERMS, Vocabulary, term_totals
@@ -23,14 +24,28 @@ from platewise.operators.labelling import FOLDS
 from platewise.placement import concurrently, local_table, materialize
 
 _ALL_FOLDS = range(1, FOLDS + 1)
+# The 95th percentile of the chi-squared distribution with one degree of freedom.
+SIGNIFICANT = 3.841
 
 
-def out_of_fold(vectors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+class LabelCounts:
+    """The reviews of each label in each part of a division, counted once for all the fits that need them."""
+
+    def __init__(self, reviews: DataFrame, *parts: str):
+        self._rows = reviews.groupBy("true_label", *parts).agg(F.count("*").alias("n")).collect()
+
+    def where(self, condition: Callable[[Row], bool]) -> Counter:
+        return sum((Counter({row.true_label: row.n}) for row in self._rows if condition(row)), Counter())
+
+
+def out_of_fold(vectors: DataFrame, vocabulary: Vocabulary, counts: LabelCounts | None = None) -> DataFrame:
     """Every review with the prediction of a classifier fitted on the other folds."""
+    counts = counts or LabelCounts(vectors, "fold")
 
     def predict_fold(fold: int) -> DataFrame:
         training, held_out = _sides(vectors, fold)
-        return Classifier.fit(training, vocabulary).predict(held_out).drop("features")
+        model = Classifier.fit(training, vocabulary, sizes=counts.where(lambda part: part.fold != fold))
+        return model.predict(held_out).drop("features")
 
     return _union_of(vectors, predict_fold, _ALL_FOLDS)
 
@@ -194,6 +209,28 @@ def blend_weights(judged: DataFrame) -> DataFrame:
     return local_table(judged.sparkSession, rows, "component string, weight double, n bigint, rmse double")
 
 
+def paired_comparison(judged: DataFrame, models: Sequence[str]) -> DataFrame:
+    """McNemar's test between every two models on the same labelled reviews, from one pass over their labels.
+
+    Only reviews on which exactly one of the two is right carry evidence. `better` is null unless it is significant.
+    """
+    outcomes = judged.groupBy(*((F.col(f"{model}_label") == F.col("true_label")).alias(model) for model in models))
+
+    def compared(first: str, second: str) -> Column:
+        a, b = F.col(first), F.col(second)
+        cases = {"n": F.lit(True), "both_right": a & b, "only_a": a & ~b, "only_b": ~a & b, "both_wrong": ~a & ~b}
+        counts = [F.coalesce(F.sum(F.when(case, F.col("count"))), F.lit(0)).alias(name) for name, case in cases.items()]
+        return F.struct(F.lit(first).alias("model_a"), F.lit(second).alias("model_b"), *counts)
+
+    pairs = outcomes.count().agg(F.array(*(compared(*pair) for pair in combinations(models, 2))).alias("pairs"))
+    lead = (F.col("only_a") - F.col("only_b")).cast("double")
+    statistic = ratio_or_zero(lead * lead, F.col("only_a") + F.col("only_b"))
+    better = F.when(statistic > SIGNIFICANT, F.when(lead > 0, F.col("model_a")).otherwise(F.col("model_b")))
+    return pairs.select(F.inline("pairs")).withColumns(
+        {"accuracy_gap": ratio_or_zero(lead, F.col("n")), "statistic": statistic, "better": better}
+    )
+
+
 def _sides(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     """The other folds and this one. Rows without a fold are in neither."""
     return rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)

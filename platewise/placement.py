@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from math import ceil
 from typing import TypeVar
 
@@ -13,44 +15,112 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platewise.sources.folders import shared_folder
+from platewise.sources.folders import Folder, shared_folder
+from platewise.sources.schemas import InvalidInput
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 # Given a table of keys, returns the stored rows that have them.
 Fetch = Callable[[DataFrame], DataFrame]
 
+# These limits choose between a broadcast join and a shuffled one. They never change a result.
 BROADCAST_SETTING = "spark.platewise.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
+# Over ten million entries: far more than any language has words.
+MAX_WORD_LIST_BYTES = 512 << 20
+MAX_SALTS = 64
 MAX_CONCURRENT_JOBS = 8
 ROWS_PER_ITERATING_TASK = 25_000
 MIN_ITERATING_TASKS = 4
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of a narrow table that may be copied to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+class Workspace:
+    """Intermediate Parquet tables in the shared folder, where they survive the loss of any executor.
 
+    They are removed at the end of a `with` block, and otherwise when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, shared_folder(spark))
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove_created(except_for=set())
+
+    def new_path(self) -> str:
+        return f"{self._folder.new_scratch('table')}/rows"
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Compute a table once. Later reads of it fetch only the columns and row groups they need."""
+        path = self.new_path()
+        table.write.parquet(path, compression="zstd")
+        return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+_short_lived: ContextVar[Workspace | None] = ContextVar("short_lived", default=None)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, whatever this thread has passed to `materialize` in it."""
+    with Workspace(spark) as workspace:
+        token = _short_lived.set(workspace)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once into the shared checkpoint folder, where it survives the loss of any executor."""
+    if workspace := _short_lived.get():
+        return workspace.store(table)
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
 
-def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """All rows of the table, or None if it has too many to broadcast."""
-    limit = max_broadcast_rows(table.sparkSession)
-    rows = table.limit(limit + 1).toArrow()
-    return rows if rows.num_rows <= limit else None
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def fetch_small(table: DataFrame, what: str) -> pa.Table:
-    """All rows of a table that is small by its nature, such as a list of rules. Refuses one that is not."""
-    rows = fetch_if_small(table)
-    if rows is None:
-        raise ValueError(f"there are more {what} than {BROADCAST_SETTING} allows")
+
+def fetch_word_list(table: DataFrame) -> pa.Table:
+    """All rows of a lexicon, a dictionary or a list of rules. Such tables do not grow with the reviews."""
+    rows = table.toArrow()
+    if rows.nbytes > MAX_WORD_LIST_BYTES:
+        raise InvalidInput(f"a table of {rows.nbytes >> 20} MB with the columns {table.columns} is no word list")
     return rows
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table has few enough rows and bytes to be copied to every executor."""
+    max_rows = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    width = sum((F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in varying), F.lit(0))
+    rows, varying_bytes = table.agg(F.count("*"), F.sum(width)).first()
+    return rows <= max_rows and 8 * rows * len(table.columns) + (varying_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and count the side of a join. It is broadcast if it has few enough rows, and shuffled if not."""
+    """Compute and measure the side of a join whose keys are evenly spread. It is broadcast if it is small."""
+    stored = materialize(table)
+    return F.broadcast(stored) if can_broadcast(stored) else stored
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table or stream, in which one key may hold most rows, to a smaller table: by broadcast, or else salted."""
     stored = materialize(table)
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows(table.sparkSession) else stored.hint("merge")
+    return rows.join(F.broadcast(stored), key, how) if can_broadcast(stored) else salted_join(rows, stored, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals each key's rows out over many tasks, each with a copy of the key's matches."""
+    salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def without_repeats(deliveries: DataFrame, key: str) -> DataFrame:
@@ -69,23 +139,22 @@ def without_repeats(deliveries: DataFrame, key: str) -> DataFrame:
     return deliveries.dropDuplicates([key])
 
 
-def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str | StructType) -> DataFrame:
     """A DataFrame of a few computed values, such as model weights."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once into the shared checkpoint folder, where it survives the loss of any executor."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+def leaves_cores_idle(spark: SparkSession, tasks: int) -> bool:
+    return tasks <= spark.sparkContext.defaultParallelism // 2
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table that is too small to be split by itself. Others are not shuffled."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= cores // 2 else table
+    spark = table.sparkSession
+    is_small = leaves_cores_idle(spark, table.rdd.getNumPartitions())
+    return table.repartition(spark.sparkContext.defaultParallelism, key) if is_small else table
 
 
 def for_iterating(table: DataFrame, rows: int) -> DataFrame:

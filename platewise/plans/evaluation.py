@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.corpus import Corpus
-from platewise.jobs import evaluation
-from platewise.operators import lexicon_checks, metrics
-from platewise.operators.lexicon_checks import lexicon_tallies
+from platewise.jobs import evaluation, training
+from platewise.operators import lexicon_checks, metrics, validation
+from platewise.operators.lexicon_checks import LEXICON_MODELS, lexicon_tallies
 from platewise.operators.scorecards import named
 from platewise.sources.folders import scratch_folder
 
@@ -15,6 +15,12 @@ def evaluate_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate(Corpus(spark, data_dir), scratch_folder(spark, "evaluation")).read("model_summary")
 
 
+def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of every two models is really better on the same reviews, none of which the classifier trained on."""
+    judged = training.predict_out_of_fold(evaluation.with_lexicon_scores(Corpus(spark, data_dir), "fold"))
+    return validation.paired_comparison(judged, [*LEXICON_MODELS, "classifier"])
+
+
 def lexicon_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star labels against each lexicon model's labels, zeros included."""
     return metrics.confusion_matrix(lexicon_tallies(_scored(spark, data_dir))).drop("support")

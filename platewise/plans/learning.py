@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.corpus import Corpus
 from platewise.jobs import annotation, training
-from platewise.jobs.evaluation import held_out_tally
+from platewise.jobs.evaluation import held_out_tally, with_lexicon_scores
 from platewise.operators import metrics, validation
 from platewise.operators.classifier import PROBABILITIES
 from platewise.operators.labelling import labelled
@@ -96,6 +96,4 @@ def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the three models should weigh in the combined score, learnt from the stars."""
-    corpus = Corpus(spark, data_dir).prepare("vectors", "fold", "valence", "polarity")
-    predictions = training.predict_out_of_fold(corpus).select("review_id", "classifier_label")
-    return validation.blend_weights(corpus.score(corpus.texts).join(predictions, "review_id"))
+    return validation.blend_weights(training.predict_out_of_fold(with_lexicon_scores(Corpus(spark, data_dir), "fold")))

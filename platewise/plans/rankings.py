@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.corpus import Corpus
 from platewise.functions.scores import BlendWeights
-from platewise.jobs import maintenance, recommendation
+from platewise.jobs import backtest, maintenance, recommendation, refreshing
+from platewise.jobs.annotation import judged_mentions
 from platewise.operators import ranking, scorecards
 from platewise.operators.effects import fit_effects
-from platewise.operators.mentions import per_food
+from platewise.operators.mentions import FoodTagger, per_food
+from platewise.placement import concurrently
+from platewise.sources import starter_lists
 from platewise.sources.folders import scratch_folder
 
 
@@ -18,7 +21,31 @@ def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_one_query(spark: SparkSession, data_dir: str, query: str = " Pot Pies ") -> DataFrame:
     """The complete ranking for one typed query, with the values for displaying it."""
-    return recommendation.recommend_one(Corpus(spark, data_dir), scratch_folder(spark, "annotation"), query).ranking
+    answer = recommendation.recommend_one(Corpus(spark, data_dir), scratch_folder(spark, "annotation"), query)
+    return answer.ranking.drop(*scorecards.VERDICT_COUNTS)
+
+
+def recommend_with_starter_lists(spark: SparkSession, data_dir: str, query: str = " Pot Pies ") -> DataFrame:
+    """The complete ranking for one typed query, with each model's verdicts, from the reviews and built-in lists."""
+    corpus = Corpus(spark, data_dir, **{name: starter_lists.starter_list(spark, name) for name in starter_lists.ROWS})
+    return recommendation.recommend_one(corpus, scratch_folder(spark, "annotation"), query).ranking
+
+
+def recommend_unlisted_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the searches that match no dish, the restaurants whose reviews contain their text, ranked."""
+    output = recommendation.recommend_unlisted(Corpus(spark, data_dir), scratch_folder(spark, "unlisted"))
+    return output.read("unlisted_rankings")
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking from the reviews before July 2024, beside the stars that later guests gave for the same dish."""
+    return backtest.backtest(Corpus(spark, data_dir), scratch_folder(spark, "backtest")).read("backtest")
+
+
+def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-model ranking after all edits and feed lines have been taken in, beside the one before."""
+    output = refreshing.refresh_rankings(Corpus(spark, data_dir), scratch_folder(spark, "rankings"))
+    return output.read(refreshing.RANKING)
 
 
 def rank_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +54,30 @@ def rank_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.rank_all(corpus, corpus.tagger)
 
 
+def rank_by_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-model ranking over whole-word mentions only, with each restaurant's change in rank."""
+    corpus = Corpus(spark, data_dir)
+    strict = FoodTagger(corpus.table("food_keywords"), whole_words=True)
+
+    def tag_both_ways(reviews: DataFrame) -> DataFrame:
+        return corpus.tagger.with_foods(strict.with_foods(reviews).withColumnRenamed("foods", "whole_foods"))
+
+    def rank(foods: str) -> DataFrame:
+        return ranking.blended_ranking(scorecards.full_scorecards(per_food(judged, foods)))
+
+    judged = judged_mentions(corpus, tag_both_ways)
+    return ranking.beside_substring_ranking(*concurrently(spark, rank, ["whole_foods", "foods"]))
+
+
+def rank_with_recency(spark: SparkSession, data_dir: str, half_life_days: float = 180) -> DataFrame:
+    """The three-model ranking with old reviews fading, so that a restaurant that has declined loses its place."""
+    corpus = Corpus(spark, data_dir)
+    mentions = per_food(judged_mentions(corpus, corpus.tagger.with_foods))
+    fading = scorecards.fading_scorecards(mentions, half_life_days)
+    plain = scorecards.judged_scorecards(scorecards.judged_totals(mentions))
+    return ranking.beside_plain_ranking(*concurrently(spark, ranking.blended_ranking, [fading, plain]))
+
+
 def blend_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would win each dish if one of the three models were left out, to show how firm a recommendation is."""
     usual = BlendWeights()

@@ -18,7 +18,7 @@ def export_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of reviews and restaurants, and of rows that lack a label, a text or a restaurant."""
-    return summaries.corpus_counts(Corpus(spark, data_dir).reviews)
+    return summaries.corpus_counts(summaries.without_text(Corpus(spark, data_dir).reviews))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def monthly_restaurant_sentiment(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def restaurant_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each restaurant's reviews most clearly turned better or worse, which an all-time ranking hides."""
+    """When each restaurant's reviews most clearly turned better or worse, and whether chance could explain it."""
     corpus = Corpus(spark, data_dir)
     return summaries.sentiment_shifts(corpus.valence.score(corpus.texts))
 

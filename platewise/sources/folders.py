@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,9 @@ class Folder:
         """The last path element of everything that matches a glob pattern, sorted."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
@@ -60,6 +64,17 @@ class Folder:
             raise FileExistsError(self / name)
         self.created.add(name)
 
+    def touch(self, name: str) -> None:
+        """Create an empty file. An existing file is never replaced."""
+        self._files.create(self._child(name), False).close()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name, which must be free."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise OSError(f"cannot move {self / name} to {self / new_name}")
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing else has, for a folder that is about to be written."""
         name = f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -76,13 +91,15 @@ class Folder:
     def remove_created(self, except_for: set[str]) -> None:
         for name in self.created - except_for:
             self._files.delete(self._child(name), True)
+            self._files.cancelDeleteOnExit(self._child(name))
             self.created.remove(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for checkpoints.
 
-    A local session without the setting gets a temporary folder. A cluster must name one that all machines see.
+    A local session without the setting gets a temporary folder, which goes when the application ends. A cluster
+    must name one that all machines see.
     """
     context = spark.sparkContext
     named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
@@ -93,7 +110,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not current:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
+        context.setCheckpointDir(Folder(spark, Path(tempfile.gettempdir()).as_uri()).new_scratch("platewise"))
     return context.getCheckpointDir()
 
 

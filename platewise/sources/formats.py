@@ -35,7 +35,12 @@ def writer(table: DataFrame, file_format: str) -> DataFrameWriter:
     return table.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
-def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    """The matching reader. It fails on a record that does not fit the schema instead of blanking it."""
+def reader(spark: SparkSession, file_format: str, single_line: bool = False) -> DataFrameReader:
+    """The matching reader. It fails on a record that does not fit the schema instead of blanking it.
+
+    A CSV file whose values may hold line breaks is read by one task. `single_line` promises that they hold none,
+    and lets many tasks share a file.
+    """
     require_format(file_format)
-    return spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
+    splitting = {"multiLine": False} if single_line else {}
+    return spark.read.format(file_format).options(**_READ_OPTIONS[file_format] | splitting)

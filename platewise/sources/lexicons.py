@@ -1,4 +1,4 @@
-"""Checking and combining the five word lists."""
+"""Combining the five word lists."""
 
 from functools import reduce
 
@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.scores import rounded
-from platewise.sources.schemas import InvalidInput
 
 NEGATOR, BOOSTER, DAMPENER, CONTRAST = ROLES = ("negator", "booster", "dampener", "contrast")
+IDIOM, HEDGE, MULTIPLIER = PHRASE_KINDS = ("idiom", "hedge", "multiplier")
 SENSE_VALUES = ("polarity", "subjectivity", "intensity")
-_FAULTS_SHOWN = 10
 
 
 def mean_senses(polarity_lexicon: DataFrame) -> DataFrame:
@@ -19,24 +18,6 @@ def mean_senses(polarity_lexicon: DataFrame) -> DataFrame:
     return polarity_lexicon.groupBy("word").agg(*means, F.bool_or("is_modifier").alias("is_modifier"))
 
 
-def check_lexicons(valence_lexicon: DataFrame, rule_words: DataFrame, polarity_lexicon: DataFrame) -> None:
-    """Refuse values outside their ranges and unknown roles."""
-    rules = [
-        (valence_lexicon, F.col("valence").between(-4, 4) & (F.col("valence") != 0), "valence is 0 or beyond -4 to 4"),
-        (rule_words, F.col("role").isin(*ROLES), "role is unknown"),
-        (polarity_lexicon, F.col("polarity").between(-1, 1), "polarity is beyond -1 to 1"),
-        (polarity_lexicon, F.col("subjectivity").between(0, 1), "subjectivity is beyond 0 to 1"),
-        (polarity_lexicon, (F.col("intensity") > 0) & (F.col("intensity") < float("inf")), "intensity is not above 0"),
-    ]
-    faults = [
-        table.where(~F.coalesce(holds, F.lit(False))).select("word", F.lit(fault).alias("fault"))
-        for table, holds, fault in rules
-    ]
-    examples = reduce(DataFrame.unionByName, faults).orderBy("word", "fault").take(_FAULTS_SHOWN)
-    if examples:
-        raise InvalidInput("; ".join(f"{row.word!r}: {row.fault}" for row in examples))
-
-
 def word_properties(
     stop_words: DataFrame,
     lemmas: DataFrame,

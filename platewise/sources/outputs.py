@@ -1,8 +1,11 @@
 """Publishing a job's tables in an output folder, all at once or not at all.
 
-Spark writes each table into a new folder, `<output>/<table>/<version>-<id>`. A small manifest in
-`<output>/_versions` then says which folders make up each table. So readers never see half a run, a job may
-read the table it is replacing, and a failed run leaves the previous result in place.
+Spark writes each table into a new folder under `<output>/_parts`. A small manifest in `<output>/_versions` then says
+which folders make up each table. So readers never see half a run, a job may read the table it is replacing, and a
+failed run leaves the previous result in place.
+
+A table that is replaced as a whole then moves to `<output>/<table>/current`, where any tool finds exactly its rows.
+The version before it goes back to `_parts`, and is kept.
 """
 
 import json
@@ -11,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +24,9 @@ from platewise.sources.folders import Folder
 
 MAX_CHANGE_SETS = 8
 REWRITE_SHARE = 0.25
+MAX_PUSHED_KEYS = 256
+# An empty file of this prefix tells which part a `current` folder is, and that this library wrote it.
+_MARK = "_part-"
 
 
 class Output:
@@ -50,24 +56,34 @@ class Output:
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table, oldest first. A table that is only ever replaced has one."""
-        return [self.folder / part for part in self._manifest["tables"][name]["parts"]]
+        return [self.folder / place for place in self._places(name, self._manifest["tables"][name]["parts"])]
+
+    def _places(self, name: str, parts: list[str]) -> list[str]:
+        shown = self._shown(name)
+        return [_current(name) if part == shown else part for part in parts]
+
+    def _shown(self, name: str) -> str | None:
+        """The part that lies in a table's `current` folder."""
+        marks = self.folder.names(f"{_current(name)}/{_MARK}*")
+        return f"_parts/{name}/{marks[0].removeprefix(_MARK)}" if marks else None
 
     def superseded(self) -> list[str]:
         """Folders of earlier runs, not counting one that may still be writing. Expiring them is up to you."""
         in_use = _in_use(self._manifest)
         return [
-            self.folder / f"{name}/{part}"
+            self.folder / f"_parts/{name}/{part}"
             for name in self.names
-            for part in self.folder.names(f"{name}/*")
+            for part in self.folder.names(f"_parts/{name}/*")
             if (written := re.fullmatch(r"(\d+)-[0-9a-f]{16}", part))
             and int(written[1]) <= self._manifest["version"]
-            and f"{name}/{part}" not in in_use
+            and f"_parts/{name}/{part}" not in in_use
         ]
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or only those that match a row of `keys`, which holds key columns.
 
-        If there are few keys, the table is filtered as it is scanned and nothing large is shuffled.
+        Keyed tables are stored in key order, so for a handful of keys Parquet reads only the pages that hold them.
+        For more, the table is filtered as it is scanned, and is shuffled only if they are too many to broadcast.
         """
         if name not in self:
             raise FileNotFoundError(f"no table {name!r} has been published in {self.folder.path}")
@@ -75,8 +91,9 @@ class Output:
         reader, paths = _reader(self.spark, table), self.locations(name)
         parts = [reader.load(path) for path in paths] if "key" in table else [reader.load(paths)]
         if keys is not None:
-            wanted = broadcast_if_small(keys)
-            parts = [part.join(wanted, keys.columns, "left_semi").select(*part.columns) for part in parts]
+            wanted = broadcast_if_small(keys.distinct())
+            in_pages = _pushable_filter(wanted)
+            parts = [part.where(in_pages).join(wanted, keys.columns, "left_semi")[part.columns] for part in parts]
         base, *change_sets = parts
         current = _overlay(base, _latest(change_sets, table["key"]), table["key"]) if change_sets else base
         return current.where(table.get("keep", "true"))
@@ -103,12 +120,22 @@ class Output:
         manifest = {"version": update.version, "batches": progress, "tables": update.tables}
         self.folder.create_text(_manifest_name(manifest), json.dumps(manifest))
         self._manifest = manifest
+        self.show_current()
         # A long-running stream clears up after itself, but keeps one version back for readers in mid-query.
         self.folder.remove_created(except_for=_in_use(manifest) | _in_use(previous))
 
+    def show_current(self) -> None:
+        """Bring the `current` folders in line with the manifest. This also completes what a stopped run began."""
+        for name, table in self._manifest["tables"].items():
+            shown, wanted = self._shown(name), table["parts"][0] if table.get("is_replaced") else None
+            if shown and shown != wanted:
+                self.folder.move(_current(name), shown)
+            if wanted and shown != wanted:
+                self.folder.move(wanted, _current(name))
+
 
 class Update:
-    """The writes of one `Output.update` block. Each returns the rows it wrote, read back from storage."""
+    """The writes of one `Output.update` block. Rows that they return are read from storage, and last for the block."""
 
     def __init__(self, output: Output, version: int, tables: dict):
         self.output = output
@@ -117,39 +144,63 @@ class Update:
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(name, rows, file_format, kept=[])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table."""
-        return self._write(name, rows, "parquet", kept=self._parts_of(name))
+        if not self.output._shown(name):
+            self._require_free(name)
+        written = self._write(name, rows, file_format, kept=[], is_replaced=True)
+        (part,) = self.tables[name]["parts"]
+        self.output.folder.touch(f"{part}/{_MARK}{part.rpartition('/')[2]}")
+        return written
+
+    def reserve(self, name: str, schema: StructType) -> None:
+        """Add a table whose `current` folder Spark's own streaming file sink will fill."""
+        self._require_free(name)
+        self.tables[name] = {"format": "parquet", "schema": schema.jsonValue(), "parts": [_current(name)]}
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to the table. Small parts that pile up are merged, so their number grows only logarithmically."""
+        kept, stored, sizes = self._stored(name)
+        first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(kept))
+        if len(kept) - first >= MAX_CHANGE_SETS:
+            rows, kept = reduce(DataFrame.unionByName, [*stored[first:], rows]).hint("rebalance"), kept[:first]
+        self._write(name, rows, "parquet", kept)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> DataFrame:
         """Put `rows` in place of the stored rows with the same key. One that fails the condition `keep` deletes.
 
         Only the changes are written. Sets of them that pile up are merged into one, and the table is written
         whole again only once they amount to a fair share of it.
         """
-        folder, kept = self.output.folder, self._parts_of(name)
+        kept = self.tables[name]["parts"] if name in self.tables else []
         if len(kept) > MAX_CHANGE_SETS:
-            base, *change_sets = (_reader(self.output.spark, self.tables[name]).load(folder / part) for part in kept)
-            base_size, *change_sizes = map(folder.size, kept)
+            _, (base, *change_sets), (base_size, *change_sizes) = self._stored(name)
             rows, kept = _latest([*change_sets, rows], key), kept[:1]
             if sum(change_sizes) > REWRITE_SHARE * base_size:
                 rows, kept = _overlay(base, rows, key).where(keep), []
-        self._write(name, rows, "parquet", kept)
-        self.tables[name] |= {"key": list(key), "keep": keep}
+        return self._write(name, rows.sortWithinPartitions(*key), "parquet", kept, key=list(key), keep=keep)
 
-    def _parts_of(self, name: str) -> list[str]:
-        return self.tables[name]["parts"] if name in self.tables else []
+    def _require_free(self, name: str) -> None:
+        if self.output.folder.exists(_current(name)):
+            raise FileExistsError(f"{self.output.folder / _current(name)} was not written by this job")
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, kept: list[str]) -> DataFrame:
+    def _stored(self, name: str) -> tuple[list[str], list[DataFrame], list[int]]:
+        """A table's parts, their rows and their sizes in bytes."""
+        output, parts = self.output, self.tables[name]["parts"] if name in self.tables else []
+        places = output._places(name, parts)
+        rows = [_reader(output.spark, self.tables[name]).load(output.folder / place) for place in places]
+        return parts, rows, [output.folder.size(place) for place in places]
+
+    def _write(self, name: str, rows: DataFrame, file_format: str, kept: list[str], **traits) -> DataFrame:
         folder = self.output.folder
-        part = folder.new_name(f"{name}/{self.version:06d}")
+        part = folder.new_name(f"_parts/{name}/{self.version:06d}")
         formats.writer(rows, file_format).save(folder / part)
-        self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept, part]}
+        self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept, part], **traits}
         return _reader(self.output.spark, self.tables[name]).load(folder / part)
 
 
+def _current(name: str) -> str:
+    return f"{name}/current"
+
+
 def _manifest_name(manifest: dict) -> str:
     return f"_versions/{manifest['version']:010d}.json"
 
@@ -162,6 +213,18 @@ def _reader(spark: SparkSession, table: dict) -> DataFrameReader:
     return formats.reader(spark, table["format"]).schema(StructType.fromJson(table["schema"]))
 
 
+def _pushable_filter(keys: DataFrame) -> Column:
+    """A condition on the first key column that all wanted rows meet. Parquet skips pages by equalities, not by sets."""
+    name = keys.columns[0]
+
+    def any_of(values: list) -> Column:
+        half = len(values) // 2
+        return any_of(values[:half]) | any_of(values[half:]) if half else F.col(name) == values[0]
+
+    first_keys = keys.limit(MAX_PUSHED_KEYS + 1).toArrow()[name].to_pylist()
+    return any_of(first_keys) if 0 < len(first_keys) <= MAX_PUSHED_KEYS else F.lit(bool(first_keys))
+
+
 def _latest(change_sets: list[DataFrame], key: Sequence[str]) -> DataFrame:
     """The last change to each key."""
     if len(change_sets) == 1:

@@ -11,12 +11,16 @@ from platewise.sources.schemas import SCHEMAS, InvalidInput, require_columns
 
 
 def read_review_files(
-    spark: SparkSession, path: str, file_format: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    columns: Mapping[str, str] | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read Parquet, CSV (with a header) or JSON-lines files as a review table, without changing any value.
 
     `columns` maps each review column to its name in the files, and must cover all five. JSON lines have no
-    header to check, so a field that a record lacks is null.
+    header to check, so a field that a record lacks is null. See `formats.reader` for `single_line`.
     """
     schema = SCHEMAS["reviews"]
     columns = dict(zip(schema.names, schema.names)) if columns is None else columns
@@ -34,7 +38,7 @@ def read_review_files(
         layout = StructType([declared[field.name] if field.name in declared.names else field for field in header])
     require_columns(layout, declared, path)
 
-    delivered = formats.reader(spark, file_format).schema(layout).load(path)
+    delivered = formats.reader(spark, file_format, single_line).schema(layout).load(path)
     return delivered.select(*(F.col(_quoted(columns[name])).alias(name) for name in schema.names))
 
 

@@ -46,6 +46,7 @@ SCHEMAS = {
         is_modifier=BooleanType(),
     ),
     "name_rules": _schema(rule_order=LongType(), long_form=StringType(), short_form=StringType()),
+    "special_phrases": _schema(phrase=StringType(), kind=StringType(), value=DoubleType()),
 }
 
 

@@ -24,14 +24,27 @@ def create_table(rows: DataFrame, folder: str, name: str) -> None:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema. Files that are already there must fit it."""
-    path, files = f"{folder}/{name}.parquet", Folder(spark, folder)
-    is_single_file = files.is_file(f"{name}.parquet")
-    if is_single_file or files.names(f"{name}.parquet/*.parquet"):
+    path = f"{folder}/{name}.parquet"
+    if _has_files(spark, folder, name):
         read_table(spark, folder, name)
-    if is_single_file:
+    if Folder(spark, folder).is_file(f"{name}.parquet"):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{folder}/{{{name}.parquet}}"
     source = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     return source.parquet(path)
+
+
+def tasks_per_batch(spark: SparkSession, folder: str, name: str, files_per_batch: int | None) -> int:
+    """About how many tasks read a micro-batch of a table, going by the files that it has so far."""
+    if not _has_files(spark, folder, name):
+        return 0
+    backlog = read_table(spark, folder, name)
+    files = max(len(backlog.inputFiles()), 1)
+    return backlog.rdd.getNumPartitions() * min(files_per_batch or files, files) // files
+
+
+def _has_files(spark: SparkSession, folder: str, name: str) -> bool:
+    files = Folder(spark, folder)
+    return files.is_file(f"{name}.parquet") or bool(files.names(f"{name}.parquet/*.parquet"))

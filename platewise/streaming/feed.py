@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from platewise.corpus import Corpus
 from platewise.jobs.loading import store_lines
-from platewise.jobs.training import load_classifier, model_tables
-from platewise.operators.classifier import PROBABILITIES, Classifier
+from platewise.jobs.training import fit_on_all, load_classifier, model_tables
+from platewise.operators.classifier import PROBABILITIES
 from platewise.operators.edits import adjusted_totals
-from platewise.operators.labelling import labelled
 from platewise.placement import materialize
 from platewise.sources import feed
 from platewise.sources.outputs import Output, Update
@@ -40,7 +39,7 @@ def classify(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     """
     output = Output(corpus.spark, output_dir)
     if "classifier_weights" not in output:
-        output.publish(model_tables(corpus, Classifier.fit(labelled(corpus.vectors), corpus.vocabulary)))
+        output.publish(model_tables(corpus, fit_on_all(corpus)))
     reviews = feed.accepted(feed.parse_feed(arriving(corpus, "review_feed", pace)))
     predictions = load_classifier(output).classify(corpus.cleaner.clean(reviews))
     return runner.append("predictions", predictions.select("line_id", "classifier_label", *PROBABILITIES), output, pace)

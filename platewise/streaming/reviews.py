@@ -12,11 +12,13 @@ from platewise.operators.lexicon_checks import LEXICON_MODELS
 from platewise.operators.mentions import per_food
 from platewise.operators.ranking import top_ranked
 from platewise.operators.scorecards import KEY, named, valence_marks
-from platewise.placement import materialize
+from platewise.placement import leaves_cores_idle, materialize
 from platewise.sources.outputs import Output, Update
+from platewise.sources.tables import tasks_per_batch
 from platewise.streaming import runner
 from platewise.streaming.runner import Pace, arriving
 
+ACCURACY = "daily_accuracy"
 RATINGS, FIGURES = "review_ratings", "restaurant_ratings"
 LEADERBOARD, MARKS = "leaderboard", "valence_marks"
 
@@ -41,10 +43,10 @@ def daily_accuracy(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
         .agg(F.count("*").alias("n"), F.count_if("is_correct").alias("correct"))
     )
 
-    def with_accuracy(days: DataFrame) -> DataFrame:
-        return days.withColumn("accuracy", F.col("correct") / F.col("n"))
+    def write(update: Update, days: DataFrame) -> None:
+        update.upsert(ACCURACY, days.withColumn("accuracy", F.col("correct") / F.col("n")), ["posted_day", "model"])
 
-    return runner.keep_current("daily_accuracy", totals, with_accuracy, Output(corpus.spark, output_dir), pace)
+    return runner.run(ACCURACY, totals, write, Output(corpus.spark, output_dir), pace, mode="update")
 
 
 def leaderboard(corpus: Corpus, output_dir: str, pace: Pace = Pace(), places: int = 3) -> Output:
@@ -80,7 +82,9 @@ def edited_ratings(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
     output = Output(corpus.spark, output_dir)
     if RATINGS not in output:
         ratings = edits.unedited(corpus.table("reviews").drop("review", "posted_at"))
-        output.publish({RATINGS: ratings, FIGURES: _with_mean(_rating_totals(ratings))})
+        with output.update() as update:
+            update.upsert(RATINGS, ratings.repartitionByRange("review_id"), ["review_id"])
+            update.upsert(FIGURES, _with_mean(_rating_totals(ratings)), ["restaurant"])
 
     def write(update: Update, batch: DataFrame) -> None:
         changes, replaced = edits.effective_edits(output.fetcher(RATINGS), batch)
@@ -93,9 +97,11 @@ def edited_ratings(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
 
 
 def _arriving_texts(corpus: Corpus, pace: Pace) -> DataFrame:
-    """A micro-batch is often a file or two, and sharing it out costs far less than scoring it."""
-    cores = corpus.spark.sparkContext.defaultParallelism
-    return with_true_label(arriving(corpus, "reviews", pace)).repartition(cores, "review_id")
+    """A backlog of many files is scored where it is read. A file or two are shared out, which costs far less."""
+    spark, reviews = corpus.spark, with_true_label(arriving(corpus, "reviews", pace))
+    if leaves_cores_idle(spark, tasks_per_batch(spark, corpus.folder, "reviews", pace.files_per_batch)):
+        return reviews.repartition(spark.sparkContext.defaultParallelism, "review_id")
+    return reviews
 
 
 def _rating_totals(stored: DataFrame) -> DataFrame:

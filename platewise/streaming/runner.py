@@ -4,8 +4,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from platewise.corpus import Corpus
+from platewise.placement import short_lived_results
+from platewise.sources.folders import Folder
 from platewise.sources.outputs import Output, Update
 from platewise.sources.tables import stream_table
 
@@ -33,36 +36,39 @@ def run(
     """Pass every micro-batch to `write`, and publish its writes together with the batch's id.
 
     After a stop Spark repeats the batch it was working on. If that one was already published, it is only
-    computed, which Spark needs to bring its state up to date.
+    computed, which Spark needs to bring its state up to date. Intermediate results go with their batch.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= output.last_batch(name):
             batch.write.format("noop").mode("append").save()
+            output.show_current()
             return
-        with output.update(batches={name: batch_id}) as update:
+        with short_lived_results(output.spark), output.update(batches={name: batch_id}) as update:
             write(update, batch)
 
+    writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
+    return _until_stopped(name, writer, output, pace, has_begun=output.last_batch(name) >= 0)
+
+
+def append(table: str, stream: DataFrame, output: Output, pace: Pace) -> Output:
+    """Append a stream's rows to a table through Spark's file sink, whose own log keeps each row exactly once."""
+    if table not in output:
+        with output.update() as update:
+            update.reserve(table, stream.schema)
+    (path,) = output.locations(table)
+    has_begun = bool(Folder(output.spark, path).names("_spark_metadata/[0-9]*"))
+    return _until_stopped(table, stream.writeStream.format("parquet").option("path", path), output, pace, has_begun)
+
+
+def _until_stopped(name: str, writer: DataStreamWriter, output: Output, pace: Pace, has_begun: bool) -> Output:
     progress = f"_streams/{name}"
-    if output.last_batch(name) >= 0 and not output.folder.names(progress):
+    if has_begun and not output.folder.exists(progress):
         raise RuntimeError(f"{output.folder / progress} is missing, so the stream cannot tell what it has read")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.folder / progress)
-    query = writer.foreachBatch(publish).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", output.folder / progress).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return output
-
-
-def append(table: str, stream: DataFrame, output: Output, pace: Pace) -> Output:
-    """Append a stream's rows to a table."""
-    return run(table, stream, lambda update, batch: update.append(table, batch), output, pace)
-
-
-def keep_current(
-    table: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame], output: Output, pace: Pace
-) -> Output:
-    """Replace a table after each batch by `finish` of a streaming aggregation's running totals."""
-    return run(table, totals, lambda update, batch: update.replace(table, finish(batch)), output, pace, "complete")

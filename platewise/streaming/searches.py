@@ -8,11 +8,12 @@ from platewise.operators.ranking import leaders, valence_ranking
 from platewise.operators.scorecards import valence_marks
 from platewise.operators.searches import answer
 from platewise.operators.sessions import SESSION_KEY, changed_sessions
+from platewise.placement import materialize
 from platewise.sources.outputs import Output, Update
 from platewise.streaming import runner
 from platewise.streaming.runner import Pace, arriving
 
-RANKING, SESSIONS = "valence_ranking", "sessions"
+RANKING, DEMAND, SESSIONS = "valence_ranking", "food_demand", "sessions"
 
 
 def answer_queries(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
@@ -29,14 +30,20 @@ def answer_queries(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
 def food_demand(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     """Keep `food_demand` current: queries per dish in windows of a day that start every six hours (UTC)."""
     resolved = corpus.resolver.resolve(arriving(corpus, "food_queries", pace)).where(F.col("food").isNotNull())
-    counts = resolved.groupBy(F.window("asked_at", "24 hours", "6 hours"), "food").agg(F.count("*").alias("queries"))
-
-    def by_demand(windows: DataFrame) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy("window").orderBy(F.desc("queries"), "food"))
-        start = F.col("window.start").alias("window_start")
-        return windows.select(start, "food", "queries", position.alias("position"))
-
-    return runner.keep_current("food_demand", counts, by_demand, Output(corpus.spark, output_dir), pace)
+    windows = resolved.groupBy(F.window("asked_at", "24 hours", "6 hours"), "food").agg(F.count("*").alias("queries"))
+    counts = windows.select(F.col("window.start").alias("window_start"), "food", "queries")
+    output, key = Output(corpus.spark, output_dir), ["window_start", "food"]
+    position = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("queries"), "food"))
+
+    def write(update: Update, touched: DataFrame) -> None:
+        """Only the windows with new queries are numbered and written again."""
+        if DEMAND in output:
+            changed = materialize(touched)
+            others = output.read(DEMAND, changed.select("window_start")).join(changed, key, "left_anti")
+            touched = changed.unionByName(others.drop("position"))
+        update.upsert(DEMAND, touched.withColumn("position", position), key)
+
+    return runner.run(DEMAND, counts, write, output, pace, mode="update")
 
 
 def search_sessions(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:

@@ -50,6 +50,7 @@ WORD_LISTS = {
         ("house platter", 7, []),
     ],
     "name_rules": [(3, "Inn", "I."), (1, "(Annex)", ""), (2, "Inn & Garden", "I&G")],
+    "special_phrases": [("off the charts", "idiom", 3.5), ("a bit", "hedge", -0.2), ("far from", "multiplier", -0.5)],
 }
 
 REVIEWS = [

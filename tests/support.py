@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewise.plans import sql
@@ -86,6 +87,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans():
+    """Gather the plans of everything that is checkpointed or written inside, which a result's own plan hides."""
+    plans = []
+
+    def recording(action):
+        def record(table: DataFrame):
+            plans.append(physical_plan(table))
+            return action(table)
+
+        return record
+
+    replacements = {
+        "checkpoint": recording(ClassicDataFrame.checkpoint),
+        "write": property(recording(ClassicDataFrame.write.fget)),
+    }
+    with patch.multiple(ClassicDataFrame, **replacements):
+        yield plans
+
+
 @contextmanager
 def stop_before_publishing():
     """Make the job inside fail at the worst moment: all its files are written, but none is published."""

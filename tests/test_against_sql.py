@@ -7,7 +7,7 @@ import pytest
 from platewise.placement import concurrently
 from platewise.plans import sql
 from platewise.plans.catalog import QUERIES
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, recorded_plans, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name in sql.available() if name in QUERIES])
@@ -16,7 +16,9 @@ def test_query_agrees_with_its_statement(spark, name, sample_dir, small_dir, emp
         expected = run_sql(folder, name)
         result = QUERIES[name](spark, folder)
         assert result.columns == expected.column_names
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        plans.append(physical_plan(result))
         assert_same_rows(result, expected)
 
-    concurrently(spark, check, [sample_dir, small_dir, empty_dir])
+    with recorded_plans() as plans:
+        concurrently(spark, check, [sample_dir, small_dir, empty_dir])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))

@@ -13,7 +13,7 @@ from platewise.operators.classifier import PROBABILITIES, Classifier
 from platewise.operators.features import Vocabulary
 from platewise.operators.labelling import labelled
 from platewise.placement import local_table
-from platewise.plans import features, learning
+from platewise.plans import evaluation, features, learning
 from tests import brute_force, samples
 from tests.brute_force import ExactFit
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
@@ -189,6 +189,27 @@ def test_blend_weights(spark, small_dir, data, exact_out_of_fold):
     assert (result[0].n, result[0].rmse) == pytest.approx((len(used), (squared_error / len(used)) ** 0.5), abs=0.002)
 
 
+def test_paired_comparison_of_a_worked_example(spark):
+    rows = [("Positive", "Positive", "Negative")] * 9 + [("Neutral", "Positive", "Neutral")] + [("Negative",) * 3] * 2
+    judged = local_table(spark, rows, "true_label string, a_label string, b_label string")
+    assert_same_rows(
+        validation.paired_comparison(judged.selectExpr("*", "a_label AS c_label"), ["a", "b", "c"]),
+        [
+            ("a", "b", 12, 2, 9, 1, 0, 8 / 12, 6.4, "a"),
+            ("a", "c", 12, 11, 0, 0, 1, 0.0, 0.0, None),
+            ("b", "c", 12, 2, 1, 9, 0, -8 / 12, 6.4, "c"),
+        ],
+    )
+
+
+def test_paired_comparison_uses_out_of_fold_verdicts(spark, small_dir, data, exact_out_of_fold):
+    right = {row[0]: round(row[1] * row[2]) for row in rows_of(run_sql(small_dir, "lexicon_model_metrics"))}
+    right["classifier"] = pytest.approx((exact_out_of_fold.argmax(axis=1) == data.y).sum(), abs=3)
+    for row in evaluation.compare_models_paired(spark, small_dir).collect():
+        assert row.n == len(data.y)
+        assert (row.both_right + row.only_a, row.both_right + row.only_b) == (right[row.model_a], right[row.model_b])
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [

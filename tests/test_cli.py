@@ -22,7 +22,7 @@ def run(spark, monkeypatch, capsys, sample_dir, tmp_path):
 
 
 def test_a_job_and_a_stream_print_where_their_tables_are(run, tmp_path):
-    assert f"quarantine\t{tmp_path}/out/quarantine/000001-" in run("load-feed")[1]
+    assert f"quarantine\t{tmp_path}/out/_parts/quarantine/000001-" in run("load-feed")[1]
     assert "food_demand\t" in run("stream-demand", "--files-per-batch", "1")[1]
 
 
@@ -35,9 +35,25 @@ def test_asking_for_a_dish(run):
     assert code == 1 and "Try one of these: ale, crêpes, house platter" in shown
 
 
+def test_reviews_alone_are_enough_for_a_whole_ranking(spark, run, tmp_path):
+    # These reviews are made up.
+    lines = [f"{number},Place {number},1,Bland soggy tacos," for number in range(30)] + ["30,Best,5,Superb tacos!,"]
+    (tmp_path / "in.csv").write_text("\n".join(["review_id,restaurant,rating,review,posted_at", *lines]))
+    assert run("import-reviews", "--format", "csv", "--single-line", source=tmp_path / "in.csv")[0] == 0
+
+    def printed(*options: str) -> list[dict]:
+        lines = [line.split("\t") for line in run("ask", "tacos", *options, source=tmp_path / "out")[1].splitlines()]
+        return [dict(zip(lines[0], line)) for line in lines if line[0] == "taco"]
+
+    best, *others = printed()
+    assert (best["restaurant"], best["valence_pos"], best["polarity_pos"]) == ("Best", "1", "1")
+    assert [row["valence_neg"] for row in others] == ["1"] * 30
+    assert len(printed("--show", "2")) == 2 and spark.read.parquet(f"{tmp_path}/out/last_answer/current").count() == 31
+
+
 def test_a_named_query_is_published_in_the_chosen_format(spark, run, tmp_path):
     assert run("query", "corpus_summary", "--format", "csv")[0] == 0
-    assert list(tmp_path.glob("out/corpus_summary/*/*.csv"))
+    assert list(tmp_path.glob("out/corpus_summary/current/*.csv"))
     assert_same_rows(Output(spark, tmp_path / "out").read("corpus_summary"), [(14, 9, 1, 1, 3, 3)])
 
 

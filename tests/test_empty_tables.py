@@ -11,6 +11,7 @@ FIXED_SIZES = {
     "classifier_class_report": 3,
     "classifier_confusion_matrix": 9,
     "classifier_learning_curve": 4,
+    "compare_models_paired": 3,
     "evaluate_sentiment_models": 3,
     "export_report_tables": 11,
     "fit_blend_weights": 4,

@@ -13,7 +13,6 @@ from platewise.operators.scorecards import full_scorecards
 from platewise.placement import local_table
 from platewise.plans.rankings import refresh_scorecards
 from platewise.sources import formats
-from platewise.sources.outputs import Output
 from tests import samples
 from tests.support import assert_same_rows, deliver, rows_of, run_sql, stop_before_publishing, stored_rows, table
 
@@ -28,7 +27,7 @@ def annotated_dir(small, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def annotated(spark, annotated_dir):
-    return Output(spark, annotated_dir).read(annotation.ANNOTATED)
+    return spark.read.parquet(f"{annotated_dir}/{annotation.ANNOTATED}/current")
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +115,19 @@ def test_single_queries_use_the_stored_table_without_training(small, annotated_d
 
     for query, status in [("%%%", "unknown_food"), ("  ", "unknown_food"), ("house platter", "no_reviews")]:
         answer = recommendation.recommend_one(small, annotated_dir, query)
-        assert answer.status == status and answer.ranking.isEmpty() and "pie" in answer.try_instead
+        assert answer.status == status and answer.ranking.isEmpty() and ("pie",) in rows_of(answer.try_instead)
+
+
+def test_an_unknown_dish_needs_no_reviews(spark, tmp_path):
+    corpus = Corpus(spark, deliver(tmp_path, **samples.WORD_LISTS))
+    assert recommendation.recommend_one(corpus, tmp_path / "out", "sushi").status == "unknown_food"
+
+
+def test_a_table_stored_with_other_settings_is_reported(spark, small, small_dir, sample, annotated_dir, caplog):
+    recommendation.recommend_one(small, annotated_dir, "pie")
+    assert not caplog.messages
+    recommendation.recommend_one(Corpus(spark, small_dir, seed=1, reviews=sample.reviews), annotated_dir, "pie")
+    assert caplog.messages == ["annotated_reviews was made with other reviews, seed; run annotate to renew it"]
 
 
 def test_evaluation(small, small_dir, annotated, tmp_path):
@@ -143,6 +154,8 @@ def test_each_export_replaces_the_one_before(sample, tmp_path):
         index = sorted(output.read("report_index").collect())
         assert [(row.row_count, row.n_total) for row in index] == expected
         assert output.names == [*(row.dataset for row in index), "report_index"]
+        shown = formats.reader(sample.spark, file_format).load(f"{tmp_path}/new/folder/09_polarity_points/current")
+        assert shown.count() == 13
 
 
 def test_merge_reports_what_changed(spark, sample, tmp_path):

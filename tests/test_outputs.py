@@ -8,18 +8,49 @@ import pytest
 from platewise.placement import local_table, materialize
 from platewise.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from platewise.sources.outputs import MAX_CHANGE_SETS, Output
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, stop_after_publishing
 
 
 def test_a_rerun_replaces_a_table_and_removes_nothing(spark, tmp_path):
     (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers" / "notes.txt").write_text("not the job's")
-    earlier = [Output(spark, tmp_path).publish({"numbers": spark.range(n)}).locations("numbers")[0] for n in (5, 4, 3)]
+    for n in (5, 4, 3):
+        Output(spark, tmp_path).publish({"numbers": spark.range(n)})
 
     output = Output(spark, tmp_path)
-    assert output.read("numbers").count() == 3
-    assert output.superseded() == earlier[:2]
-    assert all(Path(path).exists() for path in [*earlier, tmp_path / "numbers" / "notes.txt"])
+    assert output.locations("numbers") == [f"{tmp_path}/numbers/current"]
+    assert output.read("numbers").count() == spark.read.parquet(f"{tmp_path}/numbers/current").count() == 3
+    assert [spark.read.parquet(path).count() for path in output.superseded()] == [5, 4]
+    assert (tmp_path / "numbers" / "notes.txt").exists()
+
+
+def test_a_folder_that_the_job_did_not_write_is_left_alone(spark, tmp_path):
+    spark.range(7).write.parquet(f"{tmp_path}/numbers/current")
+    with pytest.raises(FileExistsError, match="not written by this job"):
+        Output(spark, tmp_path).publish({"numbers": spark.range(1)})
+    assert spark.read.parquet(f"{tmp_path}/numbers/current").count() == 7
+
+
+def test_a_stop_between_publishing_and_moving_loses_nothing(spark, tmp_path):
+    def counts() -> tuple[int, int]:
+        return Output(spark, tmp_path).read("a").count(), spark.read.parquet(f"{tmp_path}/a/current").count()
+
+    Output(spark, tmp_path).publish({"a": spark.range(1)})
+    with stop_after_publishing():
+        Output(spark, tmp_path).publish({"a": spark.range(2)})
+    assert counts() == (2, 1)
+    Output(spark, tmp_path).publish({"b": spark.range(1)})
+    assert counts() == (2, 2)
+
+
+def test_a_few_keys_read_only_their_pages(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    with output.update() as update:
+        update.upsert("counts", spark.range(0, 1_000_000, 1, 2).selectExpr("id AS key", "1 AS n"), ["key"])
+    found = output.read("counts", keys=spark.range(7, 1_000_000, 600_000).toDF("key"))
+    assert sorted(found.collect()) == [(7, 1), (600_007, 1)]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
 
 
 def test_a_failed_run_leaves_the_previous_tables(spark, tmp_path):
@@ -46,16 +77,20 @@ def test_upserts_insert_replace_and_delete_before_and_after_compaction(spark, tm
             update.upsert("counts", local_table(spark, changes.items(), "key int, n int"), ["key"], keep="n > 0")
         expected = {key: n for key, n in (expected | changes).items() if n}
         assert_same_rows(Output(spark, tmp_path).read("counts"), expected.items())
-    assert len(list((tmp_path / "counts").iterdir())) == len(output.locations("counts")) == 3
+    assert len(list((tmp_path / "_parts" / "counts").iterdir())) == len(output.locations("counts")) == 3
 
 
 def test_small_changes_neither_rewrite_nor_shuffle_a_large_base(spark, settings, tmp_path):
     output = Output(spark, tmp_path).publish({"counts": spark.range(200_000).selectExpr("1 AS n", "id AS key")})
-    (base,) = output.locations("counts")
+
+    def base_files() -> set[str]:
+        return {file.name for file in Path(output.locations("counts")[0]).iterdir()}
+
+    base = base_files()
     for step in range(MAX_CHANGE_SETS + 2):
         with output.update() as update:
             update.upsert("counts", local_table(spark, [(step, step)], "n int, key bigint"), ["key"], keep="n > 0")
-    assert output.locations("counts")[0] == base and len(output.locations("counts")) == 3
+    assert base_files() == base and len(output.locations("counts")) == 3
 
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = output.read("counts", keys=spark.range(0, 15, 5).toDF("key"))

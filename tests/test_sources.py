@@ -6,12 +6,13 @@ import random
 import pytest
 
 from platewise.corpus import Corpus
-from platewise.jobs import loading
+from platewise.jobs import annotation, loading, recommendation
 from platewise.plans.loading import load_review_feed
 from platewise.sources import feed, formats
 from platewise.sources.review_files import read_review_files
 from platewise.sources.schemas import InvalidInput
 from platewise.sources.tables import read_table, stream_table
+from platewise.streaming import reviews, searches
 from tests import brute_force, samples
 from tests.support import assert_same_rows, deliver, physical_plan, rows_of, stored_rows, table, utc
 
@@ -117,8 +118,12 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
 )
 def test_faulty_word_lists_are_refused(spark, tmp_path, name, row, fault):
     deliver(tmp_path, **samples.WORD_LISTS)
+    corpus = Corpus(spark, deliver(tmp_path, **samples.ROWS, **{name: [row]}))
     with pytest.raises(InvalidInput, match=f"'odd': {fault}"):
-        loading.load_word_lists(Corpus(spark, deliver(tmp_path, **{name: [row]})))
+        loading.load_word_lists(corpus)
+    for job in (annotation.annotate, reviews.annotate):
+        with pytest.raises(InvalidInput, match=f"'odd': {fault}"):
+            job(corpus, tmp_path / "out")
 
 
 @pytest.mark.parametrize(("row", "fault"), [(("pie", 99, []), "food 'pie'"), (("tart", 1, []), "food_order '1'")])
@@ -126,6 +131,9 @@ def test_a_dictionary_with_repeats_is_refused(spark, tmp_path, row, fault):
     folder = deliver(tmp_path, food_keywords=[*samples.WORD_LISTS["food_keywords"], row])
     with pytest.raises(InvalidInput, match=fault):
         loading.load_dictionary(Corpus(spark, folder))
+    for job in (recommendation.recommend_unlisted, searches.food_demand):
+        with pytest.raises(InvalidInput, match=fault):
+            job(Corpus(spark, folder), tmp_path / "out")
 
 
 def test_blank_terms_and_dishes_without_terms_are_reported(sample, caplog):

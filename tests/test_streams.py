@@ -1,6 +1,9 @@
 """Streams end with the same table however their input is batched, and whenever they are stopped."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,8 +11,9 @@ from platewise.corpus import Corpus
 from platewise.operators.classifier import PROBABILITIES, Classifier
 from platewise.operators.labelling import labelled
 from platewise.placement import local_table
-from platewise.sources.outputs import Output
-from platewise.streaming import feed, reviews, searches
+from platewise.sources.folders import shared_folder
+from platewise.sources.outputs import MAX_CHANGE_SETS, Output
+from platewise.streaming import feed, reviews, runner, searches
 from platewise.streaming.runner import Pace
 from tests import samples
 from tests.support import (
@@ -22,6 +26,8 @@ from tests.support import (
     utc,
 )
 
+SINK_LOG, COMMIT_LOG = "*/current/_spark_metadata", "_streams/*/commits"
+
 
 def run_with_stops(spark, folder, job, streamed: str, tables: dict) -> Output:
     """Deliver one table in three interleaved parts, with a stop before a batch is published and one just after."""
@@ -33,11 +39,24 @@ def run_with_stops(spark, folder, job, streamed: str, tables: dict) -> Output:
             deliver(folder / "in", **{streamed: delivered})
         return job(Corpus(spark, folder / "in"), out, Pace(files_per_batch=1))
 
+    def forget_second_batch(*logs: str) -> None:
+        for log in logs:
+            (entry,) = out.glob(f"{log}/1")
+            entry.unlink()
+            entry.with_name(".1.crc").unlink()
+
     run(rows[1::3])
-    with stop_before_publishing():
+    if any(out.glob(SINK_LOG)):
+        # Spark's file sink cannot be interrupted from here, so its logs are put back to where a stop would leave them.
         run(rows[2::3])
-    with stop_after_publishing():
+        forget_second_batch(SINK_LOG, COMMIT_LOG)
         run()
+        forget_second_batch(COMMIT_LOG)
+    else:
+        with stop_before_publishing():
+            run(rows[2::3])
+        with stop_after_publishing():
+            run()
     return run(rows[0::3])
 
 
@@ -69,6 +88,32 @@ def test_ingest_stores_each_line_once(spark, tmp_path):
     assert_same_rows(output.read(feed.INTAKE), intake)
 
 
+def test_many_batches_leave_few_folders(spark, settings, tmp_path):
+    _, received, payload = samples.FEED[0]
+    for line_id in range(MAX_CHANGE_SETS + 4):
+        deliver(tmp_path, review_feed=[(line_id, received, payload)])
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    with settings({"spark.sql.shuffle.partitions": 1}):
+        output = feed.ingest(Corpus(spark, tmp_path), tmp_path / "out", Pace(files_per_batch=1))
+    assert set(shared.iterdir()) <= before
+    assert sorted(row.line_id for row in output.read("feed_reviews").collect()) == list(range(MAX_CHANGE_SETS + 4))
+    assert all(len(list(table.iterdir())) <= 4 for table in tmp_path.glob("out/_parts/*"))
+    assert len(list(tmp_path.glob("out/_versions/*.json"))) == 2
+
+
+def test_only_small_batches_are_shuffled_before_scoring(spark, tmp_path):
+    def is_shuffled(pace: Pace) -> bool:
+        with patch.object(runner, "append") as started:
+            reviews.annotate(Corpus(spark, tmp_path), tmp_path / "out", pace)
+        return "Repartition" in started.call_args.args[1]._jdf.queryExecution().analyzed().toString()
+
+    deliver(tmp_path, **samples.WORD_LISTS)
+    for review_id in range(spark.sparkContext.defaultParallelism):
+        deliver(tmp_path, reviews=[(review_id,)])
+    assert not is_shuffled(Pace()) and is_shuffled(Pace(files_per_batch=1))
+
+
 def test_arriving_reviews_are_classified_by_the_stored_model(spark, sample, tmp_path):
     output = run_with_stops(spark, tmp_path, feed.classify, "review_feed", samples.WORD_LISTS | samples.ROWS)
     good_lines = [(1, "Good pie"), (2, "The pies were fine."), (3, None)]

@@ -10,6 +10,7 @@ from platewise.corpus import Corpus
 from platewise.functions import text
 from platewise.operators.features import term_counts
 from platewise.operators.mentions import FoodTagger
+from platewise.operators.term_search import whole_words_by_join
 from platewise.operators.valence import PhraseValenceModel
 from platewise.placement import BROADCAST_SETTING, local_table
 from tests import brute_force
@@ -36,7 +37,7 @@ def garbled():
 
 @pytest.fixture(params=["broadcast", "joined"])
 def corpus(request, spark, sample_dir, settings):
-    """The sample corpus, once with word lists that fit on an executor and once as if they did not."""
+    """The sample corpus, once with the usual broadcast limit and once with a tiny one, which must not matter."""
     with settings({BROADCAST_SETTING: 2} if request.param == "joined" else {}):
         yield Corpus(spark, sample_dir)
 
@@ -118,6 +119,10 @@ def test_special_phrases(spark, sample, garbled):
     }
     assert by_text(spark, model.explain, expected, "contribution") == pytest.approx(expected)
 
+    own = PhraseValenceModel(*map(sample.table, ("valence_lexicon", "rule_words", "special_phrases")))
+    expected = {"Off the charts!": 3.5, "far from good": -1.0, "to die for": 3.0}
+    assert by_text(spark, own.explain, expected, "contribution") == pytest.approx(expected)
+
     ordinary = reviews(spark, garbled).where(~F.lower("review").contains("never"))
     assert_same_rows(model.score(ordinary), sample.valence.score(ordinary))
 
@@ -153,6 +158,14 @@ def test_mentions_in_garbled_texts(spark, corpus, garbled, whole_words):
     assert_same_rows(tagged.drop("review"), [row for row in counts if row[2]])
 
 
+def test_joined_search_finds_the_same_whole_words(spark, garbled):
+    terms = {scrap for scrap in SCRAPS if scrap == scrap.lower()} | {"very good", "good , bad !", "! !"}
+    rows = reviews(spark, garbled)
+    found = whole_words_by_join(rows, local_table(spark, zip(terms), "term string"), "found", searched=rows)
+    expected = [(i, sorted(term for term in terms if brute_force.occurs(one, term, True))) for i, one in garbled]
+    assert_same_rows(found.select("review_id", F.sort_array("found")), expected)
+
+
 def test_empty_word_lists_change_nothing(spark, sample_dir):
     bare = Corpus(spark, sample_dir, **{name: table(spark, name, []) for name in WORD_LISTS})
     row = bare.tagger.with_foods(bare.score(bare.cleaner.clean(reviews(spark, [(1, "The good pies!")])))).first()
@@ -169,8 +182,8 @@ def test_a_huge_text_is_read_whole_and_in_linear_time(spark, sample, unit):
     assert row.clean_review.endswith("bad kale") and "kale salad" in row.foods
 
 
-def test_scoring_needs_no_shuffle_or_python_and_reads_each_text_once_per_model(sample):
+def test_scoring_needs_no_shuffle_and_reads_and_looks_up_each_text_once_per_model(sample):
     plan = physical_plan(sample.score(sample.reviews).where("valence_label != polarity_label AND rating > 3"))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and plan.count("EvalPython") == plan.count("ArrowEvalPython") == 2
     assert plan.count("regexp_extract_all") == 2
     assert "GreaterThan(rating,3)" in plan

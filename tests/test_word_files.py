@@ -3,6 +3,7 @@
 import pytest
 
 from platewise.jobs.loading import import_word_list
+from platewise.sources.schemas import InvalidInput
 from platewise.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -41,6 +42,22 @@ def test_lemmas_come_from_rules_and_exceptions(spark, tmp_path):
     assert not {"dish", "mice", "hot_dogs", "s"} & lemmas.keys()
 
 
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("valence_lexicon", "good\t400"),
+        ("rule_words", "very,amplifier"),
+        ("polarity_lexicon", POLARITY_XML.replace("1.3", "0")),
+        ("food_keywords", '{"tart": [], "tart": ["flan"]}'),
+    ],
+)
+def test_a_faulty_list_is_not_imported(spark, tmp_path, name, content):
+    (tmp_path / "list").write_text(content)
+    with pytest.raises(InvalidInput):
+        import_word_list(spark, name, str(tmp_path / "list"), tmp_path / "data")
+    assert not (tmp_path / "data").exists()
+
+
 def test_an_existing_input_table_is_never_replaced(spark, sample_dir, tmp_path):
     (tmp_path / "list").write_text("the\n")
     with pytest.raises(Exception, match="already exists"):
