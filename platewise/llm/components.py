@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.tables import count_members, join_groups
 from platewise.placement import materialize
 
 
@@ -11,22 +12,25 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. Links always point at the smaller node. In each pass a node with several links keeps
     the lowest and hands the others over to that node, and then every link skips one step ahead, so chains shrink
-    geometrically. Only minima are aggregated, so no task gathers the neighbours of a hub.
+    geometrically. Only minima are aggregated, and no task gathers the neighbours of a hub.
     """
     one, other = links.columns
     pointing = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(pointing.where("node != root").distinct())
-    while not _is_settled(edges):
-        lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-        handed_over = edges.join(lowest, "node").select(
-            F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root")).alias("node"), "lowest"
+    while not (nodes := _nodes(edges)).where("lowest < node AND members > 1").isEmpty():
+        handed_over = join_groups(edges, nodes, "node").select(
+            F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root")).alias("start"),
+            F.col("lowest").alias("node"),
         )
-        skipping = handed_over.join(lowest.toDF("lowest", "ahead"), "lowest", "left")
-        edges = materialize(skipping.select("node", F.coalesce("ahead", "lowest").alias("root")).distinct())
+        skipping = join_groups(handed_over, nodes, "node").select("start", "lowest")
+        edges = materialize(skipping.toDF("node", "root").distinct())
     return edges
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has one link, and nothing points at it."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "id"))
-    return ends.groupBy("id").agg(((F.max("points") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node with the `lowest` that it points at, or else itself, and its links in both directions as `members`.
+
+    The work is done when every node that points somewhere has no other link.
+    """
+    ends = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    return materialize(ends.groupBy("node").agg(F.min("root").alias("lowest"), count_members()))

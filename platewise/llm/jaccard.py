@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.blocks import MESSAGES, Blocks, answer_frequency, ask_frequency, joined
 from platewise.llm.components import smallest_reachable
-from platewise.llm.tables import Workspace, id_and_text
+from platewise.llm.tables import Workspace, count_members, id_and_text, join_groups
 from platewise.llm.texts import CHUNK_BYTES, Words, bounds_of, fingerprints
 from platewise.placement import materialize
 
@@ -111,10 +111,11 @@ class JaccardJoin:
             counted = answer_frequency(blocks.apply(lambda block, _: self._count(block, buckets), None, MESSAGES))
             profiles = workspace.store(blocks.apply(self._profile, counted, PROFILES))
         candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id", "n_shingles")
+        first = F.min(F.struct("doc_id", "row"))
         firsts = candidates.groupBy("digest").agg(
-            F.min("doc_id").alias("representative"), F.min(F.struct("doc_id", "row"))["row"].alias("first_row")
+            first["doc_id"].alias("representative"), first["row"].alias("first_row"), count_members()
         )
-        copies = materialize(candidates.join(firsts, "digest").drop("digest"))
+        copies = materialize(join_groups(candidates, firsts, "digest").drop("digest"))
         distinct = copies.where("row = first_row").select("row", "doc_id", "n_shingles")
         return profiles, copies, materialize(self._seats(_with_neighbourhood(distinct, profiles)))
 
@@ -169,9 +170,9 @@ class JaccardJoin:
         seats = members.withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
         seats = seats.withColumn("band", F.when(F.col("home"), own_band).otherwise(own_band - 1))
         bands = seats.groupBy(*BAND).agg(
-            self._parts(F.lit(True)).alias("parts"), (F.bool_or("home") & (F.count("*") > 1)).alias("has_pair")
+            self._parts(F.lit(True)).alias("parts"), F.bool_or("home").alias("is_inhabited"), count_members()
         )
-        return seats.join(bands.where("has_pair").drop("has_pair"), BAND)
+        return join_groups(seats, bands.where("is_inhabited AND members > 1").drop("is_inhabited"), *BAND)
 
     def _parts(self, chosen: Column) -> Column:
         """Into how many parts the chosen sets of a band are cut, so that any two parts make a tile."""
@@ -182,10 +183,10 @@ class JaccardJoin:
         """Tiles in which every two sets of a band meet once, unless both are `settled`."""
         settled, loose, fixed, part = F.col("settled"), F.col("loose_parts"), F.col("settled_parts"), F.col("part")
         bands = seats.groupBy(*BAND).agg(
-            self._parts(~settled).alias("loose_parts"), self._parts(settled).alias("settled_parts")
+            self._parts(~settled).alias("loose_parts"), self._parts(settled).alias("settled_parts"), count_members()
         )
         return (
-            seats.join(bands.where(loose > 0), BAND)
+            join_groups(seats, bands.where(loose > 0), *BAND)
             .withColumn("part", F.when(settled, loose + _dealt(fixed)).otherwise(_dealt(loose)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + fixed) - 1)))
             .withColumns({"low": F.least(part, "other"), "high": F.greatest(part, "other")})
@@ -203,10 +204,10 @@ def _with_neighbourhood(distinct: DataFrame, profiles: DataFrame) -> DataFrame:
     """Join every set to the first one that has the same rare shingle: one link per holder, never all their pairs."""
     chosen = profiles.where("digest IS NOT NULL").join(distinct, "row", "left_semi")
     holders = chosen.select("row", F.explode("rarest").alias("shingle"))
-    firsts = holders.groupBy("shingle").agg(F.min("row").alias("first"), F.count("*").alias("holders"))
-    roots = smallest_reachable(holders.join(firsts.where("holders > 1"), "shingle").select("row", "first"))
+    firsts = holders.groupBy("shingle").agg(F.min("row").alias("first"), count_members()).where("members > 1")
+    roots = smallest_reachable(join_groups(holders, firsts, "shingle").select("row", "first"))
     placed = distinct.join(roots.withColumnRenamed("node", "row"), "row", "left")
-    return placed.select(*distinct.columns, F.coalesce("root", "row").alias("neighbourhood"))
+    return materialize(placed.select(*distinct.columns, F.coalesce("root", "row").alias("neighbourhood")))
 
 
 def _dealt(parts: Column) -> Column:
@@ -224,8 +225,10 @@ def _chain(seats: DataFrame) -> DataFrame:
 def _mark_largest_component(seats: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = seats.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     sizes = labelled.groupBy(*BAND, "root").count()
-    largest = sizes.groupBy(*BAND).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    return materialize(labelled.join(largest, BAND).withColumn("settled", F.col("root") == F.col("largest")))
+    largest = sizes.groupBy(*BAND).agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("members")
+    )
+    return materialize(join_groups(labelled, largest, *BAND).withColumn("settled", F.col("root") == F.col("largest")))
 
 
 def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:

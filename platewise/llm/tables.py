@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from platewise.sources.folders import Folder, shared_folder
 
 SLICES_PER_PARTITION = 8
+LARGEST_GROUPS = 1000
 
 
 class Extras:
@@ -96,6 +97,22 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Join rows to what is known of their group, without sending a large group to one task.
+
+    `groups` has one narrow row per group, with its number of `members`. The `LARGEST_GROUPS` are broadcast, so their
+    rows stay where they are. Only the other rows are shuffled, and none of their groups has more than a small share.
+    """
+    facts = groups.drop("members")
+    largest = F.broadcast(groups.orderBy(F.desc("members"), *keys).limit(LARGEST_GROUPS).drop("members"))
+    others = rows.join(largest, list(keys), "left_anti").join(facts, list(keys))
+    return rows.join(largest, list(keys)).unionByName(others)
+
+
+def count_members() -> Column:
+    return F.count("*").alias("members")
+
+
 def number_by_hash(table: DataFrame, group: str, sizes: list[int], order: Column, name: str) -> DataFrame:
     """Number the rows of each group from 0 in the order of a 64-bit hash, however large a group is.
 
