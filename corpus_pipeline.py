@@ -18,8 +18,8 @@ from platewise.llm.packing import assemble, cut_into_pieces, pack
 from platewise.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
 from platewise.llm.secret_scan import fit_secret_scanner, labelled_samples
 from platewise.llm.substrings import remove_repeated_passages
-from platewise.llm.tables import Extras, Workspace, column
-from platewise.placement import spread
+from platewise.llm.tables import Extras, column
+from platewise.placement import Workspace, spread
 from platewise.session import get_session
 
 # Just above the score of a text for which both the family and the language are a toss-up.
@@ -82,12 +82,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder. Each result is stored as Parquet and read by the next."""
-    docs, held = spark.read.parquet(f"{sf_dir}/documents.parquet"), Workspace(spark)
+    """Apply all stages to the `documents` of a folder. Each result is kept as Parquet until the next is stored."""
+    docs, latest = spark.read.parquet(f"{sf_dir}/documents.parquet"), Workspace(spark)
     for _, stage in STAGES:
-        with held:
-            held = Workspace(spark)
-            docs = held.store(stage(spark, docs, sf_dir))
+        previous, latest = latest, Workspace(spark)
+        with previous:
+            docs = latest.store(stage(spark, docs, sf_dir))
     return docs
 
 
