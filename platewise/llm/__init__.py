@@ -1,5 +1,7 @@
 """Preparing text corpora for the training of language models.
 
 Documents are tables with an integer `doc_id` and a string `text`; embeddings have an integer `vec_id` and an array
-`embedding`. The rest of the library does not depend on this package.
+`embedding`. Where a text is read word by word, bytes that are not UTF-8 count as U+FFFD.
+
+The rest of the library does not depend on this package.
 """

@@ -4,8 +4,12 @@ Documents are stored once, in bucketed blocks of a few megabytes. A block *asks*
 sending each range of them, packed into one row, to the task in charge of that range. That task sees what all blocks
 sent and *answers* with one byte per fingerprint, in the order asked. Positions therefore never travel, and a
 fingerprint that is in a third of all documents arrives only once per block.
+
+The larger the corpus, the more ranges there are and the fewer fingerprints share a row, down to one. Doubling
+`block_bytes` packs four times as many, for twice the memory per task.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from math import ceil
 
@@ -16,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.llm.tables import Workspace, share_package
+from platewise.llm.tables import share_package
 from platewise.llm.texts import Words, binaries, bounds_of, in_chunks
+from platewise.placement import Workspace, shuffle_partitions
 
 MESSAGES = "block long, bucket long, keys binary, values binary"
-KEYS_PER_BUCKET = 1_000_000
+# A bucket gets about as many bytes of keys as a block has bytes of text.
+KEY_BYTES = 4
 
 # Given the bytes of all keys and values that a bucket received, returns a byte for each key.
 Rule = Callable[[bytes, bytes], np.ndarray]
@@ -38,9 +44,9 @@ class Blocks:
         share_package(docs.sparkSession)
         numbered = docs.withColumn("row", F.monotonically_increasing_id())
         schema = StructType([*numbered.schema, *StructType.fromDDL("block long, n_words long")])
-        self.rows = workspace.store_by(numbered.mapInArrow(cut, schema), "block")
+        self.rows = _store_by_block(numbered.mapInArrow(cut, schema), workspace)
         words = self.rows.agg(F.sum("n_words")).first()[0] or 0
-        self.buckets = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(words / KEYS_PER_BUCKET))
+        self.buckets = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(words * KEY_BYTES / block_bytes))
 
     def apply(
         self,
@@ -114,8 +120,20 @@ def answer_frequency(messages: DataFrame) -> DataFrame:
         totals = np.bincount(which, np.frombuffer(counts, np.uint8)).astype(np.float32)
         return (4 * np.log2(totals)).astype(np.uint8)[which]
 
-    return answer(messages, 4, grade)
+    return answer(messages, KEY_BYTES, grade)
 
 
 def joined(pieces: pa.ChunkedArray) -> bytes:
     return b"".join(pieces.to_numpy())
+
+
+def _store_by_block(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store rows bucketed, so that grouping them by `block` needs no shuffle."""
+    spark, name = rows.sparkSession, f"platewise_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=workspace.new_path(), compression="zstd")
+    try:
+        return spark.table(name).select("*")
+    finally:
+        # The DataFrame keeps the files and their layout, so the catalog need not keep the name.
+        spark.sql(f"DROP TABLE {name}")

@@ -15,13 +15,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from platewise.llm.segments import CHUNK_BYTES, SegmentEncoder, is_one_segment, read_tokenizer
-from platewise.llm.tables import Extras, share_package
+from platewise.llm.segments import SegmentEncoder, is_one_segment, read_tokenizer
+from platewise.llm.tables import Extras, share_package, valid_text
 from platewise.llm.texts import binaries, bounds_of, in_chunks, ranges
 
 BYTES = 256
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         ids, bounds = codec.segments.encode(chunk["text"])
         return [pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))]
 
-    return _replace(docs, tokenizer_file, "text string", _in_text_chunks, compute, "ids array<int>")
+    return _replace(docs, tokenizer_file, valid_text(), in_chunks, compute, "ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -58,7 +58,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         sizes = pc.list_value_length(chunk["ids"]).fill_null(0).to_numpy()
         return [codec.decode(chunk["ids"].flatten().fill_null(_NONE).to_numpy(), bounds_of(sizes))]
 
-    return _replace(encoded, tokenizer_file, "ids array<long>", in_row_chunks, compute, "text string")
+    ids = F.col("ids").cast("array<long>").alias("ids")
+    return _replace(encoded, tokenizer_file, ids, in_row_chunks, compute, "text string")
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -71,19 +72,17 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         ids, bounds = codec.segments.encode(chunk["text"])
         return [binaries(ids, bounds), codec.decode(ids, bounds)]
 
-    return _replace(docs, tokenizer_file, "text string", _in_text_chunks, compute, "packed_ids binary, decoded string")
+    return _replace(docs, tokenizer_file, valid_text(), in_chunks, compute, "packed_ids binary, decoded string")
 
 
-def _in_text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return in_chunks(batches, CHUNK_BYTES)
-
-
-def _replace(table: DataFrame, tokenizer_file: str, old: str, cut: Callable, compute: Callable, new: str) -> DataFrame:
+def _replace(
+    table: DataFrame, tokenizer_file: str, old: Column, cut: Callable, compute: Callable, new: str
+) -> DataFrame:
     """Swap one column for the columns that `compute` makes of each chunk."""
     definition = read_tokenizer(tokenizer_file)
     _require_plain_byte_level(json.loads(definition))
-    source, results = StructType.fromDDL(old)[0], StructType.fromDDL(new)
-    extras = Extras(table, source.name, *results.names)
+    results = StructType.fromDDL(new)
+    extras = Extras(table, *table.select(old).columns, *results.names)
     carried = list(extras.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +90,7 @@ def _replace(table: DataFrame, tokenizer_file: str, old: str, cut: Callable, com
             yield pa.record_batch(chunk.columns[1:] + compute(_codec(definition), chunk), carried + results.names)
 
     share_package(table.sparkSession)
-    given = table.select(F.col(source.name).cast(source.dataType).alias(source.name), *extras.stowed())
+    given = table.select(old, *extras.stowed())
     return given.mapInArrow(run, StructType([*given.schema[1:], *results])).select(*extras.restored(), *results.names)
 
 

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from platewise.llm.blocks import MESSAGES, Blocks, answer_frequency, ask_frequency, joined
 from platewise.llm.components import smallest_reachable
-from platewise.llm.tables import Workspace, count_members, id_and_text, join_groups
+from platewise.llm.tables import count_members, id_and_text, join_groups
 from platewise.llm.texts import CHUNK_BYTES, Words, bounds_of, fingerprints
-from platewise.placement import materialize
+from platewise.placement import Workspace, materialize
 
 PROFILES = "row long, doc_id long, n_shingles long, digest binary, rarest array<long>, shingles binary"
 LINKS = "doc_a long, doc_b long, n_common long, n_either long"
@@ -247,6 +247,8 @@ def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def _links_in_tile(tile: pa.Table, percent: int, every_pair: bool) -> pa.Table:
     """The similar pairs of a tile, or just enough of them to connect what they connect."""
+    # Which links are enough depends on the order, and a task that runs again must find the same ones.
+    tile = tile.sort_by("row")
     sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_numpy()]
     ids, part, home = (tile[name].to_numpy() for name in ("doc_id", "part", "home"))
     within_parts = tile["low"][0] == tile["high"][0]

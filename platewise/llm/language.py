@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.tables import Extras, hash_fraction, share_package
+from platewise.llm.tables import Extras, hash_fraction, share_package, valid_text
 from platewise.llm.texts import from_text, in_chunks, utf8
 from platewise.placement import local_table
 
@@ -112,7 +112,7 @@ def fit_language_model(
     text also lends a few short snippets, so that short documents are judged well. One task trains each machine.
     """
     share_package(labelled.sparkSession)
-    usable = labelled.select(*(F.col(name).cast("string").alias(name) for name in ("lang", "text")))
+    usable = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     distinct = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
     counts = dict(distinct.limit(MAX_MACHINES + 2).collect())

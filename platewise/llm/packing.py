@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platewise.llm.segments import CHUNK_BYTES, TOKEN, SegmentEncoder, read_tokenizer
-from platewise.llm.tables import Extras, Workspace, id_and_text, number_by_hash, share_package
+from platewise.llm.tables import Extras, Numbering, id_and_text, share_package
 from platewise.llm.texts import binaries, bounds_of, in_chunks, ranges
-from platewise.placement import local_table
+from platewise.placement import Workspace, local_table
 
 TEXTS_PER_CALL = 32
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -69,15 +69,18 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     `capacity` comes back with neither. Other columns are kept unless named like a result; no pieces give no rows.
     """
     extras = Extras(pieces, "doc_id", "piece", "length", "sequence_id", "offset")
-    stored = Workspace(pieces.sparkSession).store(pieces.select("doc_id", "piece", "length", *extras.stowed()))
+    given = pieces.select("doc_id", "piece", "length", *extras.stowed())
+    stored = Workspace(pieces.sparkSession).store(given.withColumn("serial", F.monotonically_increasing_id()))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     counts = [0] * (capacity + 1)
     for length, count in stored.where(fits).groupBy("length").count().collect():
         counts[length] = count
     places = local_table(pieces.sparkSession, _places(counts), PLACES)
+    lot = F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("serial")))
     turn = F.col("rank") - F.col("first_rank")
     placed = (
-        number_by_hash(stored.where(fits), "length", counts, F.xxhash64("doc_id", "piece"), "rank")
+        Numbering(stored.where(fits), "length", counts, lot)
+        .apply(stored.where(fits), "rank", "serial")
         .join(F.broadcast(places), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence")))

@@ -8,10 +8,11 @@ them out by its row of the matrix, and each shard permutes what it receives. Row
 from math import isqrt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.tables import Extras, column, constant, number_by_hash
+from platewise.functions.arrays import constant
+from platewise.llm.tables import Extras, Numbering, column
 
 MAX_PARTITIONS = 64
 # The matrix is drawn in one place and broadcast, so its size is fixed beforehand.
@@ -26,7 +27,8 @@ def shuffle_into_shards(table: DataFrame, shards: int, key: str = "doc_id", seed
     than once and must not change in between.
 
     Every row gets a slot, whatever it holds. Rows with the same key, null included, are neighbours in the first
-    permutation and may trade places. Other columns are kept unless named like a result. An empty table gives no rows.
+    permutation, ordered by their content; so choose a key that is unique, or nearly. Other columns are kept unless
+    named like a result. An empty table gives no rows.
     """
     if not 1 <= shards <= MAX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_CELLS}")
@@ -50,13 +52,15 @@ def shuffle_into_shards(table: DataFrame, shards: int, key: str = "doc_id", seed
         .where("start < end")
         .withColumn("stretch", F.expr(f"explode(sequence(start DIV {stretch}, (end - 1) DIV {stretch}))"))
     )
-    dealt = (
-        number_by_hash(keyed, "partition", held, F.xxhash64("key"), "rank")
-        .withColumn("stretch", F.expr(f"rank DIV {stretch}"))
-        .join(F.broadcast(cells), ["partition", "stretch"])
-        .where("start <= rank AND rank < end")
-    )
-    placed = number_by_hash(dealt, "shard", sizes, F.xxhash64("key", "rank"), "slot")
+    in_partition = Numbering(keyed, "partition", held, F.xxhash64("key"))
+
+    def dealt(*tie_breaks: Column) -> DataFrame:
+        ranked = in_partition.apply(keyed, "rank", *tie_breaks).withColumn("stretch", F.expr(f"rank DIV {stretch}"))
+        return ranked.join(F.broadcast(cells), ["partition", "stretch"]).where("start <= rank AND rank < end")
+
+    # Counting does not care which of two rows with the same key is first, so it reads nothing but the key.
+    in_shard = Numbering(dealt(), "shard", sizes, F.xxhash64("key", "rank"))
+    placed = in_shard.apply(dealt(F.xxhash64(*(F.col(name).cast("string") for name in extras.names))), "slot")
     return placed.select(*extras.restored(), "shard", "slot")
 
 

@@ -2,8 +2,8 @@
 
 A window of words can repeat only if both its halves do. So all short windows are counted first. Those that repeat,
 and only those, are extended to twice the length and counted again, until no candidate survives or the wanted length
-is reached; in the last step the two halves may overlap. Most of a corpus is ruled out at the first level, at five
-shuffled bytes per word. Only the survivors of all levels are sent with their whole fingerprint and their document id.
+is reached; in the last step the two halves may overlap. Most of a corpus is ruled out at the first level, where
+a window is five bytes. Only the survivors of all levels are sent with their whole fingerprint and their document id.
 """
 
 from dataclasses import dataclass
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from platewise.llm.blocks import MESSAGES, Blocks, answer, answer_frequency, ask, ask_frequency, joined, note_to_self
-from platewise.llm.tables import Extras, Workspace, id_and_text
+from platewise.llm.tables import Extras, id_and_text
 from platewise.llm.texts import CHUNK_BYTES, Words, binaries, bounds_of, fingerprints, ranges, runs
-from platewise.placement import materialize
+from platewise.placement import Workspace, materialize
 
 RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 

@@ -1,14 +1,13 @@
 """DataFrame plumbing that the corpus operators share."""
 
-import json
 import os
-import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.sources.folders import Folder, shared_folder
+from platewise.functions.arrays import constant
+from platewise.placement import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 LARGEST_GROUPS = 1000
@@ -31,52 +30,18 @@ class Extras:
         return [F.col(neutral).alias(name) for neutral, name in self.names.items()]
 
 
-class Workspace:
-    """Intermediate Parquet tables in the shared folder, where they survive the loss of any executor.
-
-    They are removed at the end of a `with` block, and otherwise when the application ends.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = Folder(spark, shared_folder(spark))
-
-    def __enter__(self) -> "Workspace":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._folder.remove_created(except_for=set())
-
-    def store(self, table: DataFrame) -> DataFrame:
-        """Compute a table once. Later reads of it fetch only the columns they need."""
-        path = f"{self._folder.new_scratch('table')}/rows"
-        table.write.parquet(path, compression="zstd")
-        return self._spark.read.schema(table.schema).parquet(path)
-
-    def store_by(self, table: DataFrame, key: str) -> DataFrame:
-        """Like `store`, but bucketed: grouping or joining the result by `key` does not shuffle it."""
-        spark, name = self._spark, f"platewise_{uuid.uuid4().hex}"
-        buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        path = f"{self._folder.new_scratch('buckets')}/rows"
-        table.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
-        try:
-            return spark.table(name).select("*")
-        finally:
-            # The DataFrame keeps the files and their layout, so the catalog need not keep the name.
-            spark.sql(f"DROP TABLE {name}")
-
-
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def id_and_text() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+def valid_text() -> Column:
+    """The column `text`, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def id_and_text() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), valid_text()]
 
 
 def share_package(spark: SparkSession) -> None:
@@ -92,11 +57,6 @@ def hash_fraction(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A list as one literal, which Spark parses once while it plans."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     """Join rows to what is known of their group, without sending a large group to one task.
 
@@ -113,22 +73,25 @@ def count_members() -> Column:
     return F.count("*").alias("members")
 
 
-def number_by_hash(table: DataFrame, group: str, sizes: list[int], order: Column, name: str) -> DataFrame:
-    """Number the rows of each group from 0 in the order of a 64-bit hash, however large a group is.
+class Numbering:
+    """Numbers the rows of each group from 0 in the order of a 64-bit hash, however large a group is.
 
-    Group `g` has `sizes[g]` rows. Large groups are cut into ranges of the hash, a few per shuffle partition. Each
-    slice is numbered by itself and raised by the rows before it. The table of these offsets is broadcast: it has at
-    most one row per group plus `SLICES_PER_PARTITION` per shuffle partition.
+    Group `g` of the table has `sizes[g]` rows. Large groups are cut into ranges of the hash, a few per shuffle
+    partition. Each slice is numbered by itself and raised by the rows before it. The table of these offsets is
+    broadcast: it has at most one row per group plus `SLICES_PER_PARTITION` per shuffle partition.
     """
-    slice_rows = sum(sizes) // (SLICES_PER_PARTITION * shuffle_partitions(table.sparkSession)) + 1
-    slices = constant([size // slice_rows + 1 for size in sizes], "array<long>")[F.col(group).cast("int")]
-    sliced = table.withColumn("order", F.shiftrightunsigned(order, 1))
-    sliced = sliced.withColumn("slice", F.shiftright(F.shiftright("order", 32) * slices, 31))
-    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy(group, "slice").count().select(group, "slice", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy(group, "slice").orderBy("order"))
-    return (
-        sliced.join(F.broadcast(offsets), [group, "slice"])
-        .withColumn(name, F.col("earlier") + within - 1)
-        .drop("order", "slice", "earlier")
-    )
+
+    def __init__(self, table: DataFrame, group: str, sizes: list[int], order: Column):
+        slice_rows = sum(sizes) // (SLICES_PER_PARTITION * shuffle_partitions(table.sparkSession)) + 1
+        slices = constant([size // slice_rows + 1 for size in sizes], "array<long>")[F.col(group).cast("int")]
+        self._group, self._order = group, F.shiftrightunsigned(order, 1)
+        self._slice = F.shiftright(F.shiftright(self._order, 32) * slices, 31)
+        earlier = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
+        counts = table.groupBy(group, self._slice.alias("slice")).count()
+        self._offsets = F.broadcast(counts.select(group, "slice", earlier.alias("earlier")))
+
+    def apply(self, table: DataFrame, name: str, *tie_breaks: Column | str) -> DataFrame:
+        """Add the numbers to the same rows, which may have more columns here."""
+        within = F.row_number().over(Window.partitionBy(self._group, "slice").orderBy(self._order, *tie_breaks))
+        sliced = table.withColumn("slice", self._slice).join(self._offsets, [self._group, "slice"])
+        return sliced.withColumn(name, F.col("earlier") + within - 1).drop("slice", "earlier")

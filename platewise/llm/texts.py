@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platewise.llm.tables import valid_text
+
 CHUNK_BYTES = 4 << 20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
@@ -39,7 +41,7 @@ def from_text(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column
         return pa.concat_arrays([compute(texts[rows]) for rows in chunk_ranges(texts)])
 
     # Otherwise a filter on the result would be pushed below it and compute it a second time.
-    return by_chunk.asNondeterministic()(F.col("text").cast("string"))
+    return by_chunk.asNondeterministic()(valid_text())
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

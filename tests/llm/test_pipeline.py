@@ -9,8 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from platewise.llm.queries import WORD_TOKENIZER
 from platewise.llm.segments import read_tokenizer
-from platewise.llm.tables import Workspace
-from platewise.placement import local_table
+from platewise.placement import Workspace, local_table
 from tests.llm.support import assert_clashing_columns_kept, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -56,7 +55,8 @@ def with_sizes(rows):
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
-    docs = with_clashing_columns(local_table(spark, with_sizes(PLANTED + CLEAN), DOCUMENTS), "score", "n_words", "place")
+    docs = local_table(spark, with_sizes(PLANTED + CLEAN), DOCUMENTS)
+    docs = with_clashing_columns(docs, "score", "n_words", "place")
     columns, left = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = Workspace(spark).store(stage(spark, docs, "unused"))
@@ -78,6 +78,12 @@ def test_the_whole_run_packs_exactly_what_survives(spark, tmp_path):
         assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, name, stage):
+    damaged = spark.sql(f"SELECT 1L AS doc_id, string(X'61FF62C3') || ' token={SECRET}' AS text, 'en' AS lang")
+    assert Workspace(spark).store(stage(spark, damaged, "unused")).count() == 1
+
+
 def test_without_any_label_only_texts_without_letters_go(spark):
     docs = local_table(spark, [(1, "word", None, 4), (2, "12", None, 2)], DOCUMENTS)
     assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), [(1, "word", None, 4)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm import queries
 from platewise.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
-from platewise.llm.tables import number_by_hash
+from platewise.llm.tables import Numbering
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, stored, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -55,10 +55,15 @@ def test_odd_rows_all_get_a_slot(spark, shards):
     assert_clashing_columns_kept(sharded)
 
 
+def test_rows_with_the_same_key_keep_their_places_under_any_partitioning(spark):
+    rows = [(number % 3, str(number)) for number in range(60)]
+    assert_same_rows(*(shuffle_into_shards(documents(spark, rows, partitions), 4) for partitions in (1, 5)))
+
+
 def test_a_large_group_is_numbered_by_many_tasks(spark, settings):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table = spark.range(10_000).withColumn("group", F.lit(0))
-        numbered = number_by_hash(table, "group", [10_000], F.xxhash64("id"), "number")
+        numbered = Numbering(table, "group", [10_000], F.xxhash64("id")).apply(table, "number")
         numbers, tasks = zip(*rows_of(numbered.select("number", F.spark_partition_id())))
     assert sorted(numbers) == list(range(10_000)) and max(Counter(tasks).values()) < 3000
 
