@@ -28,7 +28,7 @@ from platewise.llm.blocks import MESSAGES, Blocks, answer_frequency, ask_frequen
 from platewise.llm.components import smallest_reachable
 from platewise.llm.tables import count_members, id_and_text, join_groups
 from platewise.llm.texts import CHUNK_BYTES, Words, bounds_of, fingerprints
-from platewise.placement import Workspace, materialize
+from platewise.placement import Workspace, materialize, short_lived_results
 
 PROFILES = "row long, doc_id long, n_shingles long, digest binary, rarest array<long>, shingles binary"
 LINKS = "doc_a long, doc_b long, n_common long, n_either long"
@@ -72,13 +72,14 @@ class JaccardJoin:
 
     def links(self, docs: DataFrame) -> Links:
         """The whole join. Copies are listed as members of their representative instead of being paired."""
-        with Workspace(docs.sparkSession) as workspace:
-            profiles, copies, seats = self._prepare(docs, workspace)
+        results = Workspace(docs.sparkSession)
+        with short_lived_results(docs.sparkSession):
+            profiles, copies, seats = self._prepare(docs)
             tiles = self._grid(seats.withColumn("settled", F.lit(False)))
             members = profiles.join(copies.select("row", "representative"), "row", "left").select(
                 "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
             )
-            return Links(materialize(members), materialize(self._compare(tiles, profiles, every_pair=True)))
+            return Links(results.store(members), results.store(self._compare(tiles, profiles, every_pair=True)))
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the smallest id that its links lead to.
@@ -87,8 +88,9 @@ class JaccardJoin:
         size, not its square. A crowded band is first linked along a chain of tiles; afterwards only documents
         outside its largest component still have to meet all the others.
         """
-        with Workspace(docs.sparkSession) as workspace:
-            profiles, copies, seats = self._prepare(docs, workspace)
+        results = Workspace(docs.sparkSession)
+        with short_lived_results(docs.sparkSession):
+            profiles, copies, seats = self._prepare(docs)
 
             def connect(known: DataFrame, tiles: DataFrame) -> DataFrame:
                 found = self._compare(tiles, profiles, every_pair=False).select("doc_a", "doc_b")
@@ -99,17 +101,17 @@ class JaccardJoin:
             if not crowded.isEmpty():
                 roots = connect(roots, self._grid(_mark_largest_component(crowded, roots)))
             labelled = profiles.join(roots, "doc_id", "left")
-            return materialize(
+            return results.store(
                 labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
             )
 
-    def _prepare(self, docs: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All rows' profiles, the representative of each row that may have a link, and the seats in the bands."""
         with Workspace(docs.sparkSession) as passing:
             blocks = Blocks(docs.select(*id_and_text()), passing, self.block_bytes)
             buckets = blocks.buckets
             counted = answer_frequency(blocks.apply(lambda block, _: self._count(block, buckets), None, MESSAGES))
-            profiles = workspace.store(blocks.apply(self._profile, counted, PROFILES))
+            profiles = materialize(blocks.apply(self._profile, counted, PROFILES))
         candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id", "n_shingles")
         first = F.min(F.struct("doc_id", "row"))
         firsts = candidates.groupBy("digest").agg(

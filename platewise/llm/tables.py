@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import constant
-from platewise.placement import shuffle_partitions
+from platewise.placement import can_broadcast, materialize, shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 LARGEST_GROUPS = 1000
@@ -60,11 +60,15 @@ def hash_fraction(*values: Column | str) -> Column:
 def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     """Join rows to what is known of their group, without sending a large group to one task.
 
-    `groups` has one narrow row per group, with its number of `members`. The `LARGEST_GROUPS` are broadcast, so their
-    rows stay where they are. Only the other rows are shuffled, and none of their groups has more than a small share.
+    `groups` has one narrow row per group, with its number of `members`. If that is too large to broadcast, only the
+    `LARGEST_GROUPS` are, so their rows still stay where they are. The other rows are shuffled, and none of their
+    groups has more than a small share.
     """
-    facts = groups.drop("members")
-    largest = F.broadcast(groups.orderBy(F.desc("members"), *keys).limit(LARGEST_GROUPS).drop("members"))
+    stored = materialize(groups)
+    facts = stored.drop("members")
+    if can_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys))
+    largest = F.broadcast(stored.orderBy(F.desc("members"), *keys).limit(LARGEST_GROUPS).drop("members"))
     others = rows.join(largest, list(keys), "left_anti").join(facts, list(keys))
     return rows.join(largest, list(keys)).unionByName(others)
 

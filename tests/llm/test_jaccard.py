@@ -4,10 +4,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from platewise.llm import queries
+from platewise.llm import queries, tables
 from platewise.llm.components import smallest_reachable
 from platewise.llm.jaccard import JaccardJoin, bitmap_signatures
-from platewise.placement import local_table
+from platewise.placement import BROADCAST_SETTING, local_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, altered, documents, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows
@@ -26,10 +26,16 @@ def rows():
     return [*enumerate(texts, -20), (None, " ".join(base))]
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(tile_shingles=6000, block_bytes=5000)])
-def test_components(spark, rows, join):
+@pytest.mark.parametrize(
+    "join, limits",
+    [(JaccardJoin(), {}), (JaccardJoin(tile_shingles=6000, block_bytes=5000), {BROADCAST_SETTING: 2})],
+    ids=["small corpus", "as if it were huge"],
+)
+def test_components(spark, settings, monkeypatch, rows, join, limits):
+    monkeypatch.setattr(tables, "LARGEST_GROUPS", 2)
     repeated = rows + rows[:5]
-    result = join.components(with_clashing_columns(documents(spark, repeated), "component_id", "digest"))
+    with settings(limits):
+        result = join.components(with_clashing_columns(documents(spark, repeated), "component_id", "digest"))
     assert_same_rows(result, brute_force.components(repeated))
 
 
