@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.texts import ranges
 from platewise.llm.vectors import Leaders, Vectors, search_in_blocks, squared_length
 
 # Half the width of a window, in radii, and the factor by which the radius grows.
@@ -80,10 +79,11 @@ class CollisionIndex:
             reach = WINDOW * radius[active, None]
             lower = self._positions(centres[active] - reach, "left")
             higher = self._positions(centres[active] + reach, "right")
-            starts, sizes = np.hstack([lower, high[active]]), np.hstack([low[active] - lower, higher - high[active]])
+            starts, ends = np.hstack([lower, high[active]]), np.hstack([low[active], higher])
             was_below = collisions[active] < self._threshold
-            for query, newly_covered in zip(active, map(ranges, starts, sizes)):
-                collisions[query] += np.bincount(self._members[newly_covered], minlength=size).astype(collisions.dtype)
+            for query, *edges in zip(active, starts.tolist(), ends.tolist()):
+                newly_covered = np.concatenate([self._members[start:end] for start, end in zip(*edges)])
+                collisions[query] += np.bincount(newly_covered, minlength=size).astype(collisions.dtype)
             query, item = np.nonzero(was_below & (collisions[active] >= self._threshold))
             leaders.offer(active[query], item)
             low[active], high[active] = lower, higher
