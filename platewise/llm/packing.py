@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from platewise.llm.segments import CHUNK_BYTES, TOKEN, SegmentEncoder, read_tokenizer
+from platewise.llm.segments import TOKEN, SegmentEncoder, read_tokenizer
 from platewise.llm.tables import Extras, Numbering, id_and_text, share_package
 from platewise.llm.texts import binaries, bounds_of, in_chunks, ranges
 from platewise.placement import Workspace, local_table
@@ -41,7 +41,7 @@ def cut_into_pieces(
     definition = read_tokenizer(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, CHUNK_BYTES):
+        for chunk in in_chunks(batches):
             ids, bounds = _encoder(definition, by_word)(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             counts = (np.diff(bounds) + capacity - 1) // capacity

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from platewise.llm.texts import binaries, bounds_of, is_space, ranges, utf8
 
 TOKEN = np.dtype("<u4")
-CHUNK_BYTES = 8 << 20
 MAX_REMEMBERED_BYTES = 64 << 20
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -52,6 +51,8 @@ class SegmentEncoder:
         places, which = encoded.offsets.to_numpy(), segments.indices.to_numpy()
         sizes = np.diff(places)[which]
         ids = encoded.values.to_numpy().astype(TOKEN, copy=False)[ranges(places[which], sizes)]
+        # Workers outlive their task, and Arrow would hold on to what its hash tables took.
+        pa.default_memory_pool().release_unused()
         return ids, bounds_of(sizes)[np.searchsorted(cuts, bounds)]
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
