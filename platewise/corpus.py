@@ -84,6 +84,7 @@ class Corpus:
         So one pass over the texts serves the lexicon models, the vocabulary, the fits and the predictions, and
         nothing has to be joined back. `describe` should drop `review` unless it is needed afterwards.
         """
+        self.prepare("texts", "cleaner", "valence", "polarity")
         return self._changed(_FEATURES, _describe=describe)
 
     def restricted(self, condition: Column) -> "Corpus":

@@ -30,7 +30,8 @@ Fit = Callable[[Corpus], Classifier]
 
 def annotate(corpus: Corpus, output_dir: str) -> Output:
     """Publish `annotated_reviews`, one row per review with its raw text, and the classifier that labelled it."""
-    judged, classifier = judge(corpus, corpus.score)
+    corpus = corpus.carrying(corpus.score)
+    judged, classifier = judge(corpus)
     tables = {
         ANNOTATED: judged.withColumn("split", corpus.split),
         SETTINGS: local_table(corpus.spark, _settings(corpus).items(), "setting string, value string"),
@@ -44,15 +45,10 @@ def differing_settings(corpus: Corpus, output: Output) -> list[str]:
     return [name for name, value in _settings(corpus).items() if stored.get(name) != value]
 
 
-def judge(corpus: Corpus, describe: Describe, fit: Fit = fit_on_split) -> tuple[DataFrame, Classifier]:
-    """Train on the corpus, and give every review the classifier's verdict and what `describe` makes of its text.
-
-    Each text is read, cleaned and vectorised once, and nothing is shuffled or joined.
-    """
-    corpus.prepare("texts", "cleaner", "valence", "polarity", *["split"] * (fit is fit_on_split))
-    described = corpus.carrying(describe)
-    classifier = fit(described)
-    return classifier.predict(described.vectors).drop("features"), classifier
+def judge(corpus: Corpus, fit: Fit = fit_on_split) -> tuple[DataFrame, Classifier]:
+    """Train on the corpus, and add the classifier's verdict to whatever it is `carrying` about each review."""
+    classifier = fit(corpus)
+    return classifier.predict(corpus.vectors).drop("features"), classifier
 
 
 def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> DataFrame:
@@ -65,7 +61,7 @@ def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> D
     def describe(reviews: DataFrame) -> DataFrame:
         return shortened(corpus.score(tag(reviews).withColumn("review", F.when(counts, F.col("review")))))
 
-    return judge(corpus, describe, fit)[0].where(counts)
+    return judge(corpus.carrying(describe), fit)[0].where(counts)
 
 
 def _settings(corpus: Corpus) -> dict[str, str]:

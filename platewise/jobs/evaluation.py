@@ -29,7 +29,7 @@ class Evaluation(NamedTuple):
     @classmethod
     def of(cls, corpus: Corpus) -> "Evaluation":
         """Judge the lexicon models on all labelled reviews, and the classifier only on reviews it has not seen."""
-        corpus = with_lexicon_scores(corpus, "split", "fold")
+        corpus = with_lexicon_scores(corpus).prepare("vectors", "split", "fold")
         parts = labelled(corpus.vectors).withColumns({"split": corpus.split, "fold": corpus.fold})
         counts = validation.LabelCounts(parts, "split", "fold")
         steps = [
@@ -49,9 +49,8 @@ class Evaluation(NamedTuple):
         return metrics.confusion_matrix(self.tallies.where(F.col("model") == model))
 
 
-def with_lexicon_scores(corpus: Corpus, *prepared: str) -> Corpus:
-    """The corpus with both lexicon models' verdicts beside its vectors. The named parts are prepared on the way."""
-    corpus.prepare("texts", "cleaner", "valence", "polarity", *prepared)
+def with_lexicon_scores(corpus: Corpus) -> Corpus:
+    """The corpus with both lexicon models' verdicts beside its vectors."""
     return corpus.carrying(lambda reviews: summaries.without_text(corpus.score(reviews)).drop("posted_at"))
 
 

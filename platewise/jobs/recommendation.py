@@ -15,7 +15,7 @@ from platewise.operators.mentions import FoodTagger, per_food, searchable_foods
 from platewise.operators.ranking import blended_ranking, leaders, with_badges
 from platewise.operators.scorecards import full_scorecards, named
 from platewise.operators.term_search import TermSearch, whole_words_by_join
-from platewise.placement import can_broadcast, local_table, lookup_join, materialize
+from platewise.placement import can_broadcast, fetch_word_list, local_table, lookup_join, materialize, side_by_side
 from platewise.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -45,15 +45,24 @@ def rank_all(corpus: Corpus, tagger: FoodTagger, weights: BlendWeights = BlendWe
 
 def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: BlendWeights = BlendWeights()) -> Output:
     """Publish `answers` to all queries, the complete `rankings` of the dishes asked for, and `searchable_foods`."""
-    corpus.prepare("resolver", "texts", "split", "cleaner", "valence", "polarity")
-    keywords = corpus.table("food_keywords")
-    resolved = materialize(corpus.resolved_queries().select("query_id", "food"))
-    asked_for = keywords.join(resolved.select("food").distinct(), "food", "left_semi")
-    rankings = rank_all(corpus, FoodTagger(asked_for, corpus.whole_words), weights)
+
+    def resolve() -> tuple[DataFrame, list[str]]:
+        queries = materialize(corpus.resolved_queries().select("query_id", "food"))
+        return queries, fetch_word_list(queries.select("food").distinct())["food"].to_pylist()
+
+    corpus.prepare("tagger", "texts", "cleaner", "valence", "polarity")
+    judged, (resolved, asked_for), foods = side_by_side(
+        corpus.spark,
+        lambda: judged_mentions(corpus, corpus.tagger.with_foods),
+        resolve,
+        lambda: searchable_foods(corpus.table("food_keywords")),
+    )
+    mentions = per_food(judged).join(F.broadcast(local_table(corpus.spark, zip(asked_for), "food string")), "food")
+    rankings = blended_ranking(full_scorecards(mentions), weights)
     answers = searches.answer(resolved, leaders(rankings, places)).select(
         "query_id", "rank", "status", "food", "restaurants_found", "restaurant", "reviews_found", *_FIGURES, "snippet"
     )
-    tables = {"answers": answers, "rankings": rankings, "searchable_foods": searchable_foods(keywords)}
+    tables = {"answers": answers, "rankings": rankings, "searchable_foods": foods}
     return Output(corpus.spark, output_dir).publish(tables)
 
 

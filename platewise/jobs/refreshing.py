@@ -54,7 +54,7 @@ def refresh_rankings(corpus: Corpus, output_dir: str) -> Output:
 
 
 def _start(corpus: Corpus, output: Output) -> None:
-    judged, classifier = judge(corpus, lambda reviews: _described(corpus, reviews), fit_on_all)
+    judged, classifier = judge(corpus.carrying(lambda reviews: _described(corpus, reviews)), fit_on_all)
     with output.update() as update:
         stored = update.upsert(JUDGED, edits.unedited(judged).withColumn("from_feed", F.lit(False)), REVIEW_KEY)
         totals = update.upsert(TOTALS, _totals(stored), KEY)

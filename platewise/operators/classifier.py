@@ -1,6 +1,6 @@
 """The sentiment classifier: multinomial logistic regression from TF-IDF vectors to star labels."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import constant, total
+from platewise.functions.arrays import constant, once, total
 from platewise.functions.labels import LABELS, label_name
 from platewise.operators.features import Vocabulary, sparse_parts
 from platewise.placement import for_iterating, local_table
@@ -17,6 +17,7 @@ INTERCEPT = "(intercept)"
 PROBABILITIES = [f"p_{label.lower()}" for label in LABELS]
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-4
+_MODEL = "array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,7 @@ class Classifier:
 
         A label that was not seen in training gets 0, unless none was seen. Ties go to the more negative label.
         """
-        margins = vectors.withColumn("_margins", F.array(*(self._margin(label) for label in LABELS)))
-        odds = [F.exp(F.col("_margins")[i] - F.array_max("_margins")) for i in range(len(LABELS))]
-        chances = margins.withColumns({name: own / sum(odds) for name, own in zip(PROBABILITIES, odds)})
-        best = F.array_position("_margins", F.array_max("_margins")) - 1
-        return chances.withColumn("classifier_label", label_name(best.cast("int"))).drop("_margins")
+        return _predict(vectors, constant(self._rows(), _MODEL))
 
     def explain(self, vectors: DataFrame, terms: int = 3) -> DataFrame:
         """For each row, the few terms that speak most for its `classifier_label`, by `position`.
@@ -106,16 +103,30 @@ class Classifier:
             (-F.col("_entry.against")).alias("contribution"),
         )
 
-    def _margin(self, label: str) -> Column:
-        if label not in self.weights:
-            return F.lit(float("-inf") if self.weights else 0.0)
-        *term_weights, intercept = self.weights[label]
-        weights = constant(term_weights, "array<double>")
-        products = F.zip_with(*sparse_parts(F.col("features")), lambda index, value: value * F.get(weights, index))
-        return total(products) + intercept
+    def _rows(self) -> list[list[float] | None]:
+        """The weights in the order of `LABELS`. Without any, all labels get the same."""
+        unseen = None if self.weights else [0.0] * (len(self.vocabulary.terms) + 1)
+        return [self.weights.get(label, unseen) for label in LABELS]
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """One row per label and term, the intercept included."""
         terms = [*self.vocabulary.terms, INTERCEPT]
         rows = [(label, *entry) for label, weights in self.weights.items() for entry in zip(terms, weights)]
         return local_table(spark, rows, "label string, term string, weight double")
+
+
+def predict_by(vectors: DataFrame, models: Sequence[Classifier], choice: Column) -> DataFrame:
+    """Like `Classifier.predict`, in one pass, with the model that `choice` picks for each row, counting from 0."""
+    return _predict(vectors, constant([model._rows() for model in models], f"array<{_MODEL}>")[choice])
+
+
+def _predict(vectors: DataFrame, model: Column) -> DataFrame:
+    def margin(weights: Column) -> Column:
+        products = F.zip_with(*sparse_parts(F.col("features")), lambda index, value: value * F.get(weights, index))
+        return F.coalesce(total(products) + F.element_at(weights, -1), F.lit(float("-inf")))
+
+    margins = vectors.withColumn("_margins", once(F.transform(model, margin)))
+    odds = [F.exp(F.col("_margins")[i] - F.array_max("_margins")) for i in range(len(LABELS))]
+    chances = {name: own / sum(odds) for name, own in zip(PROBABILITIES, odds)}
+    best = F.array_position("_margins", F.array_max("_margins")) - 1
+    return margins.withColumns(chances | {"classifier_label": label_name(best.cast("int"))}).drop("_margins")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import alphabetic_tokens
-from platewise.operators.lookup import WordLookup
+from platewise.operators.lookup import ENTRIES, TOKENS, WordLookup
 
 
 class TextCleaner:
@@ -16,10 +16,7 @@ class TextCleaner:
 
     def words(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `words`, in order and with repeats. Stop words are tested first, so a lemma may be one."""
-
-        def kept_words(tokens: Column, entries: Column) -> Column:
-            return F.array_compact(F.zip_with(tokens, entries, _base_form))
-
+        kept_words = F.array_compact(F.zip_with(TOKENS, ENTRIES, _base_form))
         return self._lookup.apply(reviews, "words", alphabetic_tokens(F.col(text)), kept_words)
 
     def clean(self, reviews: DataFrame, text: str = "review") -> DataFrame:

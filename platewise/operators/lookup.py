@@ -1,17 +1,18 @@
 """Looking up every token of a text in a word list, keeping the tokens together and in order."""
 
-from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from platewise.functions.arrays import once
 from platewise.placement import fetch_word_list
 
+# What a rule may read: the tokens, the entry of each or null, and the indices of those that have one.
+TOKENS, ENTRIES, LISTED = "_tokens", "_found.entries", "_found.listed"
+
 
 class WordLookup:
     """One or more tables keyed by `word`. Their other columns together form a word's entry.
@@ -21,10 +22,11 @@ class WordLookup:
     read. Tables and streams take this same path.
     """
 
-    def __init__(self, *word_lists: DataFrame):
+    def __init__(self, *word_lists: DataFrame, ignore_case: bool = False):
         words = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), word_lists)
         fields = [F.max(name).alias(name) for name in words.columns if name != "word"]
-        merged = words.groupBy("word").agg(F.struct(*fields).alias("entry"))
+        # The list is about to be gathered in one place anyway, so merging it needs no shuffle.
+        merged = words.coalesce(1).groupBy("word").agg(F.struct(*fields).alias("entry"))
         rows = fetch_word_list(merged)
         numbers = {word: number for number, word in enumerate(rows["word"].to_numpy())}
         shared = words.sparkSession.sparkContext.broadcast((numbers, rows["entry"].combine_chunks()))
@@ -32,21 +34,19 @@ class WordLookup:
         def look_up(tokens: pa.Array) -> pa.Array:
             numbers, entries = shared.value
             distinct = tokens.flatten().dictionary_encode()
-            found = pa.array(map(numbers.get, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.int32())
-            offsets = pc.subtract(tokens.offsets, tokens.offsets[0])
-            return pa.ListArray.from_arrays(offsets, entries.take(found.take(distinct.indices)))
-
-        self._look_up = F.arrow_udf(look_up, ArrayType(merged.schema["entry"].dataType))
-
-    def apply(
-        self,
-        rows: DataFrame,
-        output: str,
-        tokens: Column,
-        rule: Callable[[Column, Column], Column],
-        ignore_case: bool = False,
-    ) -> DataFrame:
-        """Add the column `rule(tokens, entries)`, where `entries[i]` is the entry of `tokens[i]` or null."""
-        words = F.transform("_tokens", lambda token: F.lower(token)) if ignore_case else F.col("_tokens")
-        found = rows.withColumn("_tokens", tokens).withColumn("_entries", self._look_up(words))
-        return found.withColumn(output, once(rule(F.col("_tokens"), F.col("_entries")))).drop("_tokens", "_entries")
+            spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+            found = pa.array(map(numbers.get, map(str.lower, spellings) if ignore_case else spellings), pa.int32())
+            found, offsets = found.take(distinct.indices), tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
+            listed = np.flatnonzero(found.is_valid()).astype(np.int32)
+            first_listed = listed.searchsorted(offsets).astype(np.int32)
+            in_row = pa.ListArray.from_arrays(first_listed, listed - offsets[:-1].repeat(np.diff(first_listed)))
+            by_token = pa.ListArray.from_arrays(offsets, entries.take(found))
+            return pa.StructArray.from_arrays([by_token, in_row], ["entries", "listed"])
+
+        entry = merged.schema["entry"].dataType.simpleString()
+        self._look_up = F.arrow_udf(look_up, f"entries array<{entry}>, listed array<int>")
+
+    def apply(self, rows: DataFrame, output: str, tokens: Column, rule: Column) -> DataFrame:
+        """Add the column `rule`, an expression over `TOKENS`, `ENTRIES` and `LISTED`."""
+        found = rows.withColumn(TOKENS, tokens).withColumn("_found", self._look_up(TOKENS))
+        return found.withColumn(output, once(rule)).drop(TOKENS, "_found")

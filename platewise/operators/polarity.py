@@ -13,7 +13,8 @@ from platewise.functions.arrays import between, bind, indices_where, total
 from platewise.functions.labels import polarity_label
 from platewise.functions.scores import ratio_or_zero, rounded
 from platewise.functions.text import tokenize
-from platewise.operators.lookup import WordLookup
+from platewise.operators.lookup import ENTRIES, LISTED, TOKENS, WordLookup
+from platewise.placement import side_by_side
 from platewise.sources.lexicons import NEGATOR, mean_senses
 
 # The model's factors on a phrase's polarity.
@@ -28,23 +29,25 @@ class PolarityModel:
 
     def __init__(self, polarity_lexicon: DataFrame, rule_words: DataFrame):
         negators = rule_words.where(F.col("role") == NEGATOR).select("word", F.lit(True).alias("is_negator"))
-        self._lookup = WordLookup(mean_senses(polarity_lexicon), negators)
+        self._lookup, self._phrases = side_by_side(
+            rule_words.sparkSession,
+            lambda: WordLookup(mean_senses(polarity_lexicon), negators),
+            lambda: _phrases(F.col(TOKENS), F.col(ENTRIES)),
+        )
 
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per phrase of each text: `position`, `phrase`, `negated`, `polarity` and `subjectivity`."""
 
-        def rule(tokens: Column, entries: Column) -> Column:
-            def described(phrase: Column) -> Column:
-                return F.struct(
-                    (phrase["start"] + 1).alias("position"),
-                    F.array_join(between(tokens, phrase["start"], phrase["last"] + 1), " ").alias("phrase"),
-                    phrase["negated"].alias("negated"),
-                    *(rounded(phrase[name]).alias(name) for name in MEASURES),
-                )
-
-            return F.transform(_phrases(tokens, entries), described)
+        def described(phrase: Column) -> Column:
+            return F.struct(
+                (phrase["start"] + 1).alias("position"),
+                F.array_join(between(F.col(TOKENS), phrase["start"], phrase["last"] + 1), " ").alias("phrase"),
+                phrase["negated"].alias("negated"),
+                *(rounded(phrase[name]).alias(name) for name in MEASURES),
+            )
 
-        explained = self._lookup.apply(reviews, "_phrases", tokenize(F.col(text)), rule)
+        phrases = F.transform(self._phrases, described)
+        explained = self._lookup.apply(reviews, "_phrases", tokenize(F.col(text)), phrases)
         return explained.select(*reviews.columns, F.inline("_phrases"))
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
@@ -53,11 +56,8 @@ class PolarityModel:
         def means(phrases: Column) -> Column:
             return F.struct(*(rounded(ratio_or_zero(total(phrases[m]), F.size(phrases))).alias(m) for m in MEASURES))
 
-        def rule(tokens: Column, entries: Column) -> Column:
-            return bind(_phrases(tokens, entries), means)
-
         return (
-            self._lookup.apply(reviews, "_means", tokenize(F.col(text)), rule)
+            self._lookup.apply(reviews, "_means", tokenize(F.col(text)), bind(self._phrases, means))
             .withColumns({name: F.col("_means")[name] for name in MEASURES})
             .withColumn("polarity_label", polarity_label(F.col("polarity")))
             .drop("_means")
@@ -67,8 +67,8 @@ class PolarityModel:
 def _phrases(tokens: Column, entries: Column) -> Column:
     """An array of (start, last, negated, polarity, subjectivity); the first two are indices of tokens."""
 
-    def starts_phrase(entry: Column, index: Column) -> Column:
-        return entry["polarity"].isNotNull() & ~F.get(entries, index - 1)["is_modifier"].eqNullSafe(True)
+    def starts_phrase(index: Column) -> Column:
+        return entries[index]["polarity"].isNotNull() & ~F.get(entries, index - 1)["is_modifier"].eqNullSafe(True)
 
     def from_starts(starts: Column) -> Column:
         def outline(long_token: Column, number: Column) -> Column:
@@ -83,7 +83,7 @@ def _phrases(tokens: Column, entries: Column) -> Column:
         outlines = F.transform(_long_tokens_before(tokens, starts), outline)
         return F.transform(outlines, lambda phrase: _valued(entries, phrase))
 
-    return bind(indices_where(entries, starts_phrase), from_starts)
+    return bind(F.filter(LISTED, starts_phrase), from_starts)
 
 
 def _last_word(entries: Column, start: Column, stop: Column) -> Column:

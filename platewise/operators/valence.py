@@ -9,12 +9,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import bind, indices_where, total
+from platewise.functions.arrays import bind, total
 from platewise.functions.labels import valence_label
 from platewise.functions.scores import rounded
 from platewise.functions.text import count_mark, is_upper_case, or_empty, pieces
-from platewise.operators.lookup import WordLookup
-from platewise.placement import fetch_word_list, local_table
+from platewise.operators.lookup import ENTRIES, LISTED, TOKENS, WordLookup
+from platewise.placement import fetch_word_list, local_table, side_by_side
 from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, HEDGE, IDIOM, MULTIPLIER, NEGATOR
 
 # The model's published constants.
@@ -58,22 +58,23 @@ class ValenceModel:
     """Scores raw text from `valence_lexicon (word, valence)` and `rule_words (word, role)`."""
 
     def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame):
-        self._lookup = WordLookup(*self._word_lists(valence_lexicon, rule_words))
+        self._lookup, self._words = side_by_side(
+            rule_words.sparkSession,
+            lambda: WordLookup(*self._word_lists(valence_lexicon, rule_words), ignore_case=True),
+            lambda: self._contributions(F.col(TOKENS), F.col(ENTRIES)),
+        )
 
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per lexicon word of each text, with its `position`, `word` and `contribution`."""
-        explained = self._apply(reviews, "_words", text, self._contributions)
+        explained = self._apply(reviews, "_words", text, self._words)
         return explained.select(*reviews.columns, F.inline("_words"))
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `valence_score`, with four decimals, and `valence_label`. A null text scores 0."""
-
-        def rule(tokens: Column, entries: Column) -> Column:
-            summed = rounded(total(self._contributions(tokens, entries)["contribution"]))
-            stressed = bind(summed, lambda s: s + F.signum(s) * _emphasis(or_empty(F.col(text))))
-            return F.round(bind(stressed, lambda s: s / F.sqrt(s * s + SQUEEZE)), 4)
-
-        scored = self._apply(reviews, "valence_score", text, rule)
+        summed = rounded(total(self._words["contribution"]))
+        stressed = bind(summed, lambda s: s + F.signum(s) * _emphasis(or_empty(F.col(text))))
+        squeezed = F.round(bind(stressed, lambda s: s / F.sqrt(s * s + SQUEEZE)), 4)
+        scored = self._apply(reviews, "valence_score", text, squeezed)
         return scored.withColumn("valence_label", valence_label(F.col("valence_score")))
 
     def _word_lists(self, valence_lexicon: DataFrame, rule_words: DataFrame) -> list[DataFrame]:
@@ -89,8 +90,8 @@ class ValenceModel:
     def _tokens(self, text: Column) -> Column:
         return pieces(text)
 
-    def _apply(self, reviews: DataFrame, output: str, text: str, rule) -> DataFrame:
-        return self._lookup.apply(reviews, output, self._tokens(F.col(text)), rule, ignore_case=True)
+    def _apply(self, reviews: DataFrame, output: str, text: str, rule: Column) -> DataFrame:
+        return self._lookup.apply(reviews, output, self._tokens(F.col(text)), rule)
 
     @staticmethod
     def _contributions(tokens: Column, entries: Column) -> Column:
@@ -126,10 +127,10 @@ class ValenceModel:
                 (in_context * side.otherwise(1.0)).alias("contribution"),
             )
 
-        def is_scored(entry: Column, _: Column) -> Column:
-            return entry["valence"].isNotNull() & entry["boost"].isNull()
+        def is_scored(index: Column) -> Column:
+            return entries[index]["valence"].isNotNull() & entries[index]["boost"].isNull()
 
-        return bind(whole_text, lambda text: F.transform(indices_where(entries, is_scored), lambda i: of_word(i, text)))
+        return bind(whole_text, lambda text: F.transform(F.filter(LISTED, is_scored), lambda i: of_word(i, text)))
 
 
 class PhraseValenceModel(ValenceModel):

@@ -18,7 +18,7 @@ from platewise.functions.display import MAX_STARS
 from platewise.functions.labels import POSITIVE, label_counts, label_id
 from platewise.functions.scores import ratio_or_zero, to_unit
 from platewise.operators import metrics
-from platewise.operators.classifier import PROBABILITIES, Classifier
+from platewise.operators.classifier import PROBABILITIES, Classifier, predict_by
 from platewise.operators.features import MAX_TERMS, Vocabulary, term_totals
 from platewise.operators.labelling import FOLDS
 from platewise.placement import concurrently, local_table, materialize
@@ -42,12 +42,11 @@ def out_of_fold(vectors: DataFrame, vocabulary: Vocabulary, counts: LabelCounts
     """Every review with the prediction of a classifier fitted on the other folds."""
     counts = counts or LabelCounts(vectors, "fold")
 
-    def predict_fold(fold: int) -> DataFrame:
-        training, held_out = _sides(vectors, fold)
-        model = Classifier.fit(training, vocabulary, sizes=counts.where(lambda part: part.fold != fold))
-        return model.predict(held_out).drop("features")
+    def fit_without(fold: int) -> Classifier:
+        return Classifier.fit(_sides(vectors, fold)[0], vocabulary, sizes=counts.where(lambda part: part.fold != fold))
 
-    return _union_of(vectors, predict_fold, _ALL_FOLDS)
+    models = concurrently(vectors.sparkSession, fit_without, _ALL_FOLDS)
+    return predict_by(vectors, models, F.col("fold") - 1).drop("features")
 
 
 def fold_accuracies(predictions: DataFrame) -> DataFrame:

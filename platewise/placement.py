@@ -31,8 +31,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_WORD_LIST_BYTES = 512 << 20
 MAX_SALTS = 64
 MAX_CONCURRENT_JOBS = 8
-ROWS_PER_ITERATING_TASK = 25_000
-MIN_ITERATING_TASKS = 4
+ROWS_PER_ITERATING_TASK = 100_000
+MIN_ITERATING_TASKS = 2
 
 
 class Workspace:
@@ -167,3 +167,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """`concurrently` for steps that differ."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -17,7 +17,7 @@ def evaluate_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of every two models is really better on the same reviews, none of which the classifier trained on."""
-    judged = training.predict_out_of_fold(evaluation.with_lexicon_scores(Corpus(spark, data_dir), "fold"))
+    judged = training.predict_out_of_fold(evaluation.with_lexicon_scores(Corpus(spark, data_dir)))
     return validation.paired_comparison(judged, [*LEXICON_MODELS, "classifier"])
 
 

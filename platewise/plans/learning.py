@@ -96,4 +96,4 @@ def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the three models should weigh in the combined score, learnt from the stars."""
-    return validation.blend_weights(training.predict_out_of_fold(with_lexicon_scores(Corpus(spark, data_dir), "fold")))
+    return validation.blend_weights(training.predict_out_of_fold(with_lexicon_scores(Corpus(spark, data_dir))))

@@ -18,7 +18,7 @@ def search_terms(keywords: DataFrame) -> DataFrame:
 def check_dictionary(keywords: DataFrame) -> None:
     """Refuse a dictionary in which a food or a food_order comes twice."""
     values = keywords.select("food", F.col("food_order").cast("string")).unpivot([], None, "column", "value")
-    repeated = values.groupBy("column", "value").count().where("count > 1").orderBy("column", "value")
+    repeated = values.coalesce(1).groupBy("column", "value").count().where("count > 1").orderBy("column", "value")
     examples = repeated.take(_FAULTS_SHOWN)
     if examples:
         raise InvalidInput("; ".join(f"{row.column} {row.value!r} is repeated" for row in examples))

@@ -15,7 +15,7 @@ SENSE_VALUES = ("polarity", "subjectivity", "intensity")
 def mean_senses(polarity_lexicon: DataFrame) -> DataFrame:
     """One row per word: the means over its senses, and whether any sense is a modifier."""
     means = [F.avg(F.col(name).cast("decimal(24,15)")).cast("double").alias(name) for name in SENSE_VALUES]
-    return polarity_lexicon.groupBy("word").agg(*means, F.bool_or("is_modifier").alias("is_modifier"))
+    return polarity_lexicon.coalesce(1).groupBy("word").agg(*means, F.bool_or("is_modifier").alias("is_modifier"))
 
 
 def word_properties(
