@@ -12,7 +12,7 @@ from platewise.jobs.training import fit_on_split
 from platewise.operators import metrics, summaries, validation
 from platewise.operators.labelling import TEST, TRAIN, labelled
 from platewise.operators.lexicon_checks import lexicon_tallies
-from platewise.placement import concurrently, local_table, materialize
+from platewise.placement import Workspace, concurrently, local_table, materialize, side_by_side
 from platewise.sources.formats import require_format
 from platewise.sources.outputs import Output
 
@@ -29,16 +29,22 @@ class Evaluation(NamedTuple):
     @classmethod
     def of(cls, corpus: Corpus) -> "Evaluation":
         """Judge the lexicon models on all labelled reviews, and the classifier only on reviews it has not seen."""
-        corpus = with_lexicon_scores(corpus).prepare("vectors", "split", "fold")
+        corpus.prepare("vectors", "split", "fold", "valence", "polarity")
         parts = labelled(corpus.vectors).withColumns({"split": corpus.split, "fold": corpus.fold})
         counts = validation.LabelCounts(parts, "split", "fold")
-        steps = [
-            lambda: lexicon_tallies(corpus.vectors),
-            lambda: held_out_tally(corpus, counts.where(lambda part: part.split == TRAIN)),
-            lambda: validation.fold_accuracies(validation.out_of_fold(parts, corpus.vocabulary, counts)),
-        ]
-        by_lexicons, held_out, folds = concurrently(corpus.spark, lambda step: materialize(step()), steps)
-        return cls(corpus.vectors, by_lexicons.unionByName(held_out), folds)
+
+        def score() -> tuple[DataFrame, DataFrame]:
+            scored = Workspace(corpus.spark).store(summaries.without_text(corpus.score(corpus.texts)))
+            return scored, materialize(lexicon_tallies(scored))
+
+        # The fits leave cores idle between their iterations, and the scoring uses them.
+        held_out, folds, (scores, by_lexicons) = side_by_side(
+            corpus.spark,
+            lambda: materialize(held_out_tally(corpus, counts.where(lambda part: part.split == TRAIN))),
+            lambda: materialize(validation.fold_accuracies(validation.out_of_fold(parts, corpus.vocabulary, counts))),
+            score,
+        )
+        return cls(scores, by_lexicons.unionByName(held_out), folds)
 
     def comparison(self) -> DataFrame:
         """One row of measures per model; the classifier's has its cross-validated accuracy too."""
