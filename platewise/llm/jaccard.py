@@ -2,8 +2,10 @@
 
 1. Every shingle is counted over the whole corpus. Two similar sets must share one of their rarest shingles (the
    prefix filter of Chaudhuri, Ganti and Kaushik, 2006), so a document whose rarest shingles are all its own is done.
-2. Equal sets are replaced by one representative. Representatives that are connected through rare shingles form a
-   neighbourhood; no link leaves one.
+   In the smaller set, that shingle is even among the *leading* ones, about half as many (Xiao and others, 2008).
+2. Equal sets are replaced by one representative. Representatives that are connected through rare shingles which
+   lead in some set form a neighbourhood; no link leaves one. Pages that share a template but have too much of their
+   own to be similar have no leading shingle in common, so they are never paired.
 3. A neighbourhood is cut into bands of set size, so that links stay within a band or reach the next, and each band
    into tiles of bounded weight.
 4. In a tile every set is hashed to a bitmap. The differing bits of two bitmaps bound the overlap from above (Sandes,
@@ -30,7 +32,7 @@ from platewise.llm.tables import count_members, id_and_text, join_groups
 from platewise.llm.texts import CHUNK_BYTES, Words, bounds_of, fingerprints
 from platewise.placement import Workspace, materialize, short_lived_results
 
-PROFILES = "row long, doc_id long, n_shingles long, digest binary, rarest array<long>, shingles binary"
+PROFILES = "row long, doc_id long, n_shingles long, digest binary, rarest array<long>, n_leading long, shingles binary"
 LINKS = "doc_a long, doc_b long, n_common long, n_either long"
 BAND = ["neighbourhood", "band"]
 BITS_PER_SHINGLE = 4
@@ -75,7 +77,7 @@ class JaccardJoin:
         results = Workspace(docs.sparkSession)
         with short_lived_results(docs.sparkSession):
             profiles, copies, seats = self._prepare(docs)
-            tiles = self._grid(seats.withColumn("settled", F.lit(False)))
+            tiles = self._grid(seats.withColumn("settled", ~F.col("host")))
             members = profiles.join(copies.select("row", "representative"), "row", "left").select(
                 "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
             )
@@ -99,7 +101,7 @@ class JaccardJoin:
             roots = connect(copies.select("doc_id", "representative"), _chain(seats))
             crowded = seats.where("parts > 2")
             if not crowded.isEmpty():
-                roots = connect(roots, self._grid(_mark_largest_component(crowded, roots)))
+                roots = connect(roots, self._grid(_mark_settled(crowded, roots)))
             labelled = profiles.join(roots, "doc_id", "left")
             return results.store(
                 labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
@@ -112,13 +114,13 @@ class JaccardJoin:
             buckets = blocks.buckets
             counted = answer_frequency(blocks.apply(lambda block, _: self._count(block, buckets), None, MESSAGES))
             profiles = materialize(blocks.apply(self._profile, counted, PROFILES))
-        candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id", "n_shingles")
+        candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id", "n_shingles", "n_leading")
         first = F.min(F.struct("doc_id", "row"))
         firsts = candidates.groupBy("digest").agg(
             first["doc_id"].alias("representative"), first["row"].alias("first_row"), count_members()
         )
         copies = materialize(join_groups(candidates, firsts, "digest").drop("digest"))
-        distinct = copies.where("row = first_row").select("row", "doc_id", "n_shingles")
+        distinct = copies.where("row = first_row").select("row", "doc_id", "n_shingles", "n_leading")
         return profiles, copies, materialize(self._seats(_with_neighbourhood(distinct, profiles)))
 
     def _shingles(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,12 +142,16 @@ class JaccardJoin:
         return ask_frequency(docs, buckets, distinct, np.bincount(which))
 
     def _profile(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """Every set's size. Sets that may have a link also keep their shingles and the shared ones of the prefix."""
+        """Every set's size. Sets that may have a link also keep their shingles and the shared ones of the prefix.
+
+        Those are the `rarest`, of which the first `n_leading` lead.
+        """
         distinct, owner, which = self._shingles(docs)
         frequency = np.frombuffer(joined(answers["values"]), np.uint8)[which]
         sizes = np.bincount(owner, minlength=len(docs))
         unshared = np.bincount(owner[frequency == 0], minlength=len(docs))
         prefix = sizes * (100 - self.percent) // 100 + 1
+        leading = sizes * (100 - self.percent) // (100 + self.percent) + 1
         bounds = bounds_of(sizes)
         digests, rarest, shingles = ([None] * len(docs) for _ in range(3))
         for doc in np.flatnonzero((unshared < prefix) & (sizes > 0) & docs["doc_id"].is_valid().to_numpy()):
@@ -161,18 +167,24 @@ class JaccardJoin:
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
+                "n_leading": np.maximum(leading - unshared, 0),
                 "shingles": pa.array(shingles, pa.binary()),
             }
         )
 
     def _seats(self, members: DataFrame) -> DataFrame:
-        """Seat each set at `home` in its own band and as a guest in the one below, where there is someone to meet."""
+        """Seat each set in its own band and in the one below, where there is someone to meet.
+
+        A pair meets in the band of its smaller set, the `host`. Only a set that shares a leading shingle can be one,
+        and two guests need never meet.
+        """
         # Bands are a little wider than the largest ratio of similar sizes, so rounding cannot skip one.
         own_band = F.floor(F.log("n_shingles") / log(100.1 / self.percent))
         seats = members.withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
         seats = seats.withColumn("band", F.when(F.col("home"), own_band).otherwise(own_band - 1))
+        seats = seats.withColumn("host", F.col("home") & (F.col("n_leading") > 0)).drop("home", "n_leading")
         bands = seats.groupBy(*BAND).agg(
-            self._parts(F.lit(True)).alias("parts"), F.bool_or("home").alias("is_inhabited"), count_members()
+            self._parts(F.lit(True)).alias("parts"), F.bool_or("host").alias("is_inhabited"), count_members()
         )
         return join_groups(seats, bands.where("is_inhabited AND members > 1").drop("is_inhabited"), *BAND)
 
@@ -195,7 +207,7 @@ class JaccardJoin:
         )
 
     def _compare(self, tiles: DataFrame, profiles: DataFrame, every_pair: bool) -> DataFrame:
-        places = tiles.select("row", "doc_id", *BAND, "low", "high", "part", "home")
+        places = tiles.select("row", "doc_id", *BAND, "low", "high", "part", "host")
         filled = places.join(profiles.where("shingles IS NOT NULL").select("row", "shingles"), "row")
         return filled.groupBy(*BAND, "low", "high").applyInArrow(
             lambda tile: _links_in_tile(tile, self.percent, every_pair), LINKS
@@ -203,10 +215,11 @@ class JaccardJoin:
 
 
 def _with_neighbourhood(distinct: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Join every set to the first one that has the same rare shingle: one link per holder, never all their pairs."""
+    """Join each holder of a rare shingle to the first set in which it leads: one link each, never all pairs."""
     chosen = profiles.where("digest IS NOT NULL").join(distinct, "row", "left_semi")
-    holders = chosen.select("row", F.explode("rarest").alias("shingle"))
-    firsts = holders.groupBy("shingle").agg(F.min("row").alias("first"), count_members()).where("members > 1")
+    holders = chosen.select("row", "n_leading", F.posexplode("rarest").alias("place", "shingle"))
+    first = F.min(F.when(F.col("place") < F.col("n_leading"), F.col("row"))).alias("first")
+    firsts = holders.groupBy("shingle").agg(first, count_members()).where("members > 1 AND first IS NOT NULL")
     roots = smallest_reachable(join_groups(holders, firsts, "shingle").select("row", "first"))
     placed = distinct.join(roots.withColumnRenamed("node", "row"), "row", "left")
     return materialize(placed.select(*distinct.columns, F.coalesce("root", "row").alias("neighbourhood")))
@@ -224,13 +237,14 @@ def _chain(seats: DataFrame) -> DataFrame:
     return dealt.withColumn("low", F.explode(F.sequence(first, last))).withColumn("high", F.col("low"))
 
 
-def _mark_largest_component(seats: DataFrame, roots: DataFrame) -> DataFrame:
+def _mark_settled(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark in each band the most sets that need not meet one another: its largest component, or else its guests."""
     labelled = seats.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    sizes = labelled.groupBy(*BAND, "root").count()
-    largest = sizes.groupBy(*BAND).agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("members")
-    )
-    return materialize(join_groups(labelled, largest, *BAND).withColumn("settled", F.col("root") == F.col("largest")))
+    sizes = labelled.groupBy(*BAND, "root").agg(F.count("*").alias("sets"), F.count_if(~F.col("host")).alias("guests"))
+    largest = F.when(F.max("sets") >= F.sum("guests"), F.max(F.struct("sets", "root"))["root"])
+    bands = sizes.groupBy(*BAND).agg(largest.alias("largest"), F.sum("sets").alias("members"))
+    settled = F.coalesce(F.col("root") == F.col("largest"), ~F.col("host"))
+    return materialize(join_groups(labelled, bands, *BAND).withColumn("settled", settled))
 
 
 def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -252,12 +266,12 @@ def _links_in_tile(tile: pa.Table, percent: int, every_pair: bool) -> pa.Table:
     # Which links are enough depends on the order, and a task that runs again must find the same ones.
     tile = tile.sort_by("row")
     sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_numpy()]
-    ids, part, home = (tile[name].to_numpy() for name in ("doc_id", "part", "home"))
+    ids, part, host = (tile[name].to_numpy() for name in ("doc_id", "part", "host"))
     within_parts = tile["low"][0] == tile["high"][0]
     sizes, bitmaps = np.array([len(members) for members in sets]), bitmap_signatures(sets)
     group, links = ids.copy(), array("q")
     for one in range(1, len(sets)):
-        meets = (home[:one] | home[one]) & (within_parts | (part[:one] != part[one]))
+        meets = (host[:one] | host[one]) & (within_parts | (part[:one] != part[one]))
         others = np.flatnonzero(meets & (group[:one] != group[one]))
         totals = sizes[others] + sizes[one]
         differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)

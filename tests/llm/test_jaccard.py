@@ -56,6 +56,28 @@ def test_exactly_the_threshold_links_and_less_does_not(spark):
     assert_same_rows(JaccardJoin().components(documents(spark, rows)), [(1, 4, 1), (2, 5, 1), (3, 3, 3), (4, 4, 4)])
 
 
+def templated(own_words: list[int]) -> list[tuple]:
+    """Pages with the same 88 words, each followed by some words that no other page has."""
+    template = [f"t{place}" for place in range(88)]
+    pages = ([*template, *(f"p{page}w{place}" for place in range(own))] for page, own in enumerate(own_words))
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_templated_pages_just_below_the_threshold_are_never_paired(spark):
+    pages = templated([11] * 500)
+    assert brute_force.similar_pairs(pages[:2], 5, 79) and not brute_force.similar_pairs(pages[:2], 5, 80)
+    *_, seats = JaccardJoin()._prepare(documents(spark, pages))
+    assert seats.isEmpty()
+
+
+def test_a_few_plainer_pages_find_their_links_in_a_crowd_of_templated_ones(spark):
+    pages = templated([*range(11, 24)] * 12 + [10, 9, 8])
+    join, expected = JaccardJoin(tile_shingles=6000), brute_force.components(pages)
+    assert 1 < len({component for *_, component in expected}) < len(pages)
+    assert_same_rows(join.components(documents(spark, pages)), expected)
+    assert_same_rows(join.links(documents(spark, pages)).pairs, brute_force.similar_pairs(pages, 5, 80))
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
