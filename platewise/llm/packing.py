@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platewise.llm.segments import TOKEN, SegmentEncoder, read_tokenizer
-from platewise.llm.tables import Extras, Numbering, id_and_text, share_package
+from platewise.llm.tables import Extras, Numbering, id_and_text, share_package, with_distinct_keys
 from platewise.llm.texts import binaries, bounds_of, in_chunks, ranges
 from platewise.placement import Workspace, local_table
 
@@ -65,22 +65,23 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Give every piece a `sequence_id` and its `offset` there, in as few sequences as the method finds.
 
     Pieces need `doc_id`, `piece` and `length`. A hash of the first two decides between pieces of equal length, and
-    repeated rows get a place each. Offsets run without gaps from 0. A piece whose length is null, below 1 or above
-    `capacity` comes back with neither. Other columns are kept unless named like a result; no pieces give no rows.
+    repeated rows get a place each, from many tasks if they are many. Offsets run without gaps from 0. A piece whose
+    length is null, below 1 or above `capacity` comes back with neither. Other columns are kept unless named like a
+    result; no pieces give no rows.
     """
     extras = Extras(pieces, "doc_id", "piece", "length", "sequence_id", "offset")
     given = pieces.select("doc_id", "piece", "length", *extras.stowed())
-    stored = Workspace(pieces.sparkSession).store(given.withColumn("serial", F.monotonically_increasing_id()))
+    stored = Workspace(pieces.sparkSession).store(given)
+    stored = with_distinct_keys(stored.withColumn("key", F.xxhash64("doc_id", "piece")))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     counts = [0] * (capacity + 1)
     for length, count in stored.where(fits).groupBy("length").count().collect():
         counts[length] = count
     places = local_table(pieces.sparkSession, _places(counts), PLACES)
-    lot = F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("serial")))
     turn = F.col("rank") - F.col("first_rank")
     placed = (
-        Numbering(stored.where(fits), "length", counts, lot)
-        .apply(stored.where(fits), "rank", "serial")
+        Numbering(stored.where(fits), "length", counts, F.col("key"))
+        .apply(stored.where(fits), "rank", "doc_id", "piece")
         .join(F.broadcast(places), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence")))

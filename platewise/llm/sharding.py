@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import constant
-from platewise.llm.tables import Extras, Numbering, column
+from platewise.llm.tables import Extras, Numbering, column, content_hash, with_distinct_keys
 
 MAX_PARTITIONS = 64
 # The matrix is drawn in one place and broadcast, so its size is fixed beforehand.
@@ -26,16 +26,16 @@ def shuffle_into_shards(table: DataFrame, shards: int, key: str = "doc_id", seed
     the same for any layout of the input, and a lost task computes the same rows again. The key column is read more
     than once and must not change in between.
 
-    Every row gets a slot, whatever it holds. Rows with the same key, null included, are neighbours in the first
-    permutation, ordered by their content; so choose a key that is unique, or nearly. Other columns are kept unless
-    named like a result. An empty table gives no rows.
+    Every row gets a slot, whatever it holds. Rows with the same key, null included, and even equal rows are
+    shuffled as freely as any others, by many tasks, at the cost of one more shuffle of just those rows. Other columns
+    are kept unless named like a result. An empty table gives no rows.
     """
     if not 1 <= shards <= MAX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_CELLS}")
     extras = Extras(table, "shard", "slot")
     held = [0] * min(MAX_PARTITIONS, MAX_CELLS // shards)
     keyed = table.select(F.xxhash64(F.lit(seed), column(key)).alias("key"), *extras.stowed())
-    keyed = keyed.withColumn("partition", F.pmod("key", F.lit(len(held))))
+    keyed = with_distinct_keys(keyed).withColumn("partition", F.pmod("key", F.lit(len(held))))
     for partition, count in keyed.groupBy("partition").count().collect():
         held[partition] = count
     sizes = [(sum(held) + shards - 1 - shard) // shards for shard in range(shards)]
@@ -58,9 +58,9 @@ def shuffle_into_shards(table: DataFrame, shards: int, key: str = "doc_id", seed
         ranked = in_partition.apply(keyed, "rank", *tie_breaks).withColumn("stretch", F.expr(f"rank DIV {stretch}"))
         return ranked.join(F.broadcast(cells), ["partition", "stretch"]).where("start <= rank AND rank < end")
 
-    # Counting does not care which of two rows with the same key is first, so it reads nothing but the key.
+    # Counting does not care which of two rows with colliding hashes is first, so it reads nothing but the key.
     in_shard = Numbering(dealt(), "shard", sizes, F.xxhash64("key", "rank"))
-    placed = in_shard.apply(dealt(F.xxhash64(*(F.col(name).cast("string") for name in extras.names))), "slot")
+    placed = in_shard.apply(dealt(content_hash(keyed)), "slot")
     return placed.select(*extras.restored(), "shard", "slot")
 
 

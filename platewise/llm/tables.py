@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import constant
-from platewise.placement import can_broadcast, materialize, shuffle_partitions
+from platewise.placement import Workspace, can_broadcast, materialize, short_lived_results, shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 LARGEST_GROUPS = 1000
@@ -68,15 +68,49 @@ def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     facts = stored.drop("members")
     if can_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys))
-    largest = F.broadcast(stored.orderBy(F.desc("members"), *keys).limit(LARGEST_GROUPS).drop("members"))
+    largest = _largest(stored, *keys)
     others = rows.join(largest, list(keys), "left_anti").join(facts, list(keys))
     return rows.join(largest, list(keys)).unionByName(others)
 
 
+def _largest(groups: DataFrame, *keys: str) -> DataFrame:
+    return F.broadcast(groups.orderBy(F.desc("members"), *keys).limit(LARGEST_GROUPS).drop("members"))
+
+
 def count_members() -> Column:
     return F.count("*").alias("members")
 
 
+def content_hash(table: DataFrame) -> Column:
+    """A hash of all columns, whatever their types."""
+    return F.xxhash64(*(column(name).cast("string") for name in table.columns))
+
+
+def with_distinct_keys(table: DataFrame) -> DataFrame:
+    """The same rows, where those that share their `key`, a 64-bit hash, get unrelated ones instead.
+
+    A new key depends on the row's content and its number among equal rows, and so not on the table's layout. Only
+    rows with a repeated key are stored and numbered; if there are none, nothing but the keys is read.
+    """
+    spark, results = table.sparkSession, Workspace(table.sparkSession)
+    repeated = results.store(table.groupBy("key").agg(count_members()).where("members > 1"))
+    if repeated.isEmpty():
+        return table
+    if can_broadcast(repeated):
+        alone = table.join(F.broadcast(repeated), "key", "left_anti")
+    else:
+        alone = table.join(_largest(repeated, "key"), "key", "left_anti").join(repeated, "key", "left_anti")
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    earlier = F.sum("count").over(Window.partitionBy("key").orderBy("salt")) - F.col("count")
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy("key", "salt").orderBy("key"))
+    with short_lived_results(spark):
+        sharing = join_groups(table, repeated, "key")
+        salted = materialize(sharing.withColumns({"key": content_hash(table), "salt": salt}))
+        offsets = salted.groupBy("key", "salt").count().select("key", "salt", earlier.alias("earlier"))
+        renamed = salted.join(offsets, ["key", "salt"]).withColumn("key", F.xxhash64("key", number))
+        return results.store(renamed.select(*table.columns)).unionByName(alone)
+
+
 class Numbering:
     """Numbers the rows of each group from 0 in the order of a 64-bit hash, however large a group is.
 

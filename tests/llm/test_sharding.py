@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.llm import queries
+from platewise.llm import queries, tables
 from platewise.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
-from platewise.llm.tables import Numbering
+from platewise.llm.tables import Numbering, with_distinct_keys
+from platewise.placement import BROADCAST_SETTING
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, stored, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -60,6 +61,25 @@ def test_rows_with_the_same_key_keep_their_places_under_any_partitioning(spark):
     assert_same_rows(*(shuffle_into_shards(documents(spark, rows, partitions), 4) for partitions in (1, 5)))
 
 
+def test_a_flood_of_one_row_is_spread_evenly_over_the_shards(spark):
+    flooded = spark.range(12_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
+    sharded = shuffle_into_shards(flooded, 8)
+    assert_every_slot_filled_once(sharded, 8)
+    copies = Counter(shard for shard, in rows_of(sharded.where("doc_id IS NULL").select("shard")))
+    assert copies.total() == 4000 and all(420 < copies[shard] < 580 for shard in range(8))
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_SETTING: 2}], ids=["few repeated keys", "too many to broadcast"])
+def test_only_repeated_keys_are_replaced_and_alike_under_any_layout(spark, settings, monkeypatch, limits):
+    monkeypatch.setattr(tables, "LARGEST_GROUPS", 2)
+    table = spark.range(900).selectExpr("IF(id < 600, id % 5, id) AS key", "IF(id < 600, id % 2, id) AS value")
+    expected = rows_of(with_distinct_keys(table.coalesce(1)))
+    with settings(limits):
+        assert_same_rows(with_distinct_keys(table.repartition(7)), expected)
+    assert len({key for key, _ in expected}) == 900 and sum(key == value for key, value in expected) == 300
+    assert_same_rows(table.select("value"), [row[1:] for row in expected])
+
+
 def test_a_large_group_is_numbered_by_many_tasks(spark, settings):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table = spark.range(10_000).withColumn("group", F.lit(0))
