@@ -5,13 +5,16 @@ sending each range of them, packed into one row, to the task in charge of that r
 sent and *answers* with one byte per fingerprint, in the order asked. Positions therefore never travel, and a
 fingerprint that is in a third of all documents arrives only once per block.
 
-The larger the corpus, the more ranges there are and the fewer fingerprints share a row, down to one. Doubling
-`block_bytes` packs four times as many, for twice the memory per task.
+The larger the corpus, the more ranges (*buckets*) there are, and the fewer fingerprints would share a row. So beyond
+`MAX_DIRECT_BUCKETS` a block sends one row to each *region* of many buckets. There a *relay* pools the rows of a few
+thousand blocks, packs them anew by bucket, and hands the answers back. Rows stay full, and every group of rows still
+weighs about as much as a block. The answers are the same either way.
 """
 
 import uuid
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,36 @@ from platewise.llm.tables import share_package
 from platewise.llm.texts import Words, binaries, bounds_of, in_chunks
 from platewise.placement import Workspace, shuffle_partitions
 
-MESSAGES = "block long, bucket long, keys binary, values binary"
+# `places` tells a relay which bucket of its region each key is for.
+MESSAGES = "block long, bucket long, keys binary, values binary, places binary"
+ANSWERS = "block long, bucket long, values binary, hits long"
 # A bucket gets about as many bytes of keys as a block has bytes of text.
 KEY_BYTES = 4
+# With blocks of 4 MB, this is reached at about 200 GB of text, where a row is down to twenty fingerprints.
+MAX_DIRECT_BUCKETS = 1 << 15
 
 # Given the bytes of all keys and values that a bucket received, returns a byte for each key.
 Rule = Callable[[bytes, bytes], np.ndarray]
 
+_PLACE = np.dtype(np.uint16)
+_SENDERS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "places": pa.binary()})
+
+
+class Routes(NamedTuple):
+    """Buckets in `regions` of `width` each. With a width of 1 there are no relays."""
+
+    regions: int
+    width: int
+
+    @classmethod
+    def to(cls, buckets: int) -> "Routes":
+        width = 1 if buckets <= MAX_DIRECT_BUCKETS else isqrt(buckets)
+        return cls(ceil(buckets / width), width)
+
+    @property
+    def buckets(self) -> int:
+        return self.regions * self.width
+
 
 class Blocks:
     """Stored documents. `rows` has the given columns, a unique `row`, the `block` and `n_words`."""
@@ -46,7 +72,8 @@ class Blocks:
         schema = StructType([*numbered.schema, *StructType.fromDDL("block long, n_words long")])
         self.rows = _store_by_block(numbered.mapInArrow(cut, schema), workspace)
         words = self.rows.agg(F.sum("n_words")).first()[0] or 0
-        self.buckets = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(words * KEY_BYTES / block_bytes))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self.routes = Routes.to(max(cores, ceil(words * KEY_BYTES / block_bytes)))
 
     def apply(
         self,
@@ -64,51 +91,50 @@ class Blocks:
         )
 
 
-def ask(docs: pa.Table, buckets: int, distinct: np.ndarray, key_type: type, values: np.ndarray) -> pa.Table:
-    """A block's messages about its sorted distinct fingerprints.
+def ask(docs: pa.Table, routes: Routes, distinct: np.ndarray, key_type: type, values: np.ndarray) -> pa.Table:
+    """A block's messages about its sorted distinct fingerprints, with the region as their `bucket`.
 
     The high bits choose the bucket, so a narrow `key_type`, which keeps the low bits, tells apart as many
     fingerprints in a large corpus as in a small one.
     """
-    bucket = (((distinct >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    bounds = np.append(firsts, len(distinct))
-    return pa.table(
-        {
-            "block": pa.repeat(docs["block"][0], len(firsts)),
-            "bucket": bucket[firsts],
-            "keys": binaries(distinct.astype(key_type), bounds),
-            "values": binaries(values, bounds),
-        }
-    )
+    block, keys = docs["block"][0].as_py(), distinct.astype(key_type)
+    bucket = (((distinct >> 32) * np.uint64(routes.buckets)) >> 32).astype(np.int64)
+    if routes.width == 1:
+        return _packed(block, bucket, keys, values)
+    return _packed(block, bucket // routes.width, keys, values, (bucket % routes.width).astype(_PLACE))
 
 
-def ask_frequency(docs: pa.Table, buckets: int, distinct: np.ndarray, counts: np.ndarray) -> pa.Table:
+def ask_frequency(docs: pa.Table, routes: Routes, distinct: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Messages for `answer_frequency`."""
-    return ask(docs, buckets, distinct, np.uint32, np.minimum(counts, 255).astype(np.uint8))
+    return ask(docs, routes, distinct, np.uint32, np.minimum(counts, 255).astype(np.uint8))
 
 
-def note_to_self(docs: pa.Table, buckets: int, note: bytes) -> pa.Table:
-    """A message that returns unchanged, ahead of the block's answers."""
-    block = docs["block"][0].as_py()
-    return pa.table({"block": [block], "bucket": [-1 - hash((block,)) % buckets], "keys": [b""], "values": [note]})
+def note_to_self(sender: int, routes: Routes, note: bytes) -> pa.Table:
+    """A message that returns unchanged, ahead of the sender's answers."""
+    address = {"block": [sender], "bucket": [-1 - hash((sender,)) % routes.buckets]}
+    return pa.table(address | {"keys": [b""], "values": [note], "places": pa.nulls(1, pa.binary())})
 
 
-def answer(messages: DataFrame, key_bytes: int, rule: Rule) -> DataFrame:
+def answer(messages: DataFrame, routes: Routes, key_bytes: int, rule: Rule) -> DataFrame:
     """Answer every message by a rule. `hits` counts the bytes of an answer that are not zero."""
 
     def answer_bucket(received: pa.Table) -> pa.Table:
-        values, hits = received["values"], np.zeros(len(received), np.int64)
-        if received["bucket"][0].as_py() >= 0:
-            replies = rule(joined(received["keys"]), joined(values))
-            bounds = bounds_of(pc.binary_length(received["keys"]).to_numpy() // key_bytes)
-            values, hits = binaries(replies, bounds), np.add.reduceat(replies > 0, bounds[:-1], dtype=np.int64)
-        return pa.table({"block": received["block"], "bucket": received["bucket"], "values": values, "hits": hits})
+        if received["bucket"][0].as_py() < 0:
+            return received.drop_columns("keys").append_column("hits", pa.repeat(0, len(received)))
+        replies = rule(joined(received["keys"]), joined(received["values"]))
+        return _addressed(replies, received, pc.binary_length(received["keys"]).to_numpy() // key_bytes)
 
-    return messages.groupBy("bucket").applyInArrow(answer_bucket, "block long, bucket long, values binary, hits long")
+    def answer_directly(questions: DataFrame) -> DataFrame:
+        return questions.drop("places").groupBy("bucket").applyInArrow(answer_bucket, ANSWERS)
 
+    if routes.width == 1:
+        return answer_directly(messages)
+    pooled = messages.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(routes.width))).groupBy("bucket", "lane")
+    relayed = pooled.applyInArrow(lambda received: _relay(received, routes), MESSAGES)
+    return answer_directly(relayed).groupBy("block").applyInArrow(_hand_back, ANSWERS)
 
-def answer_frequency(messages: DataFrame) -> DataFrame:
+
+def answer_frequency(messages: DataFrame, routes: Routes) -> DataFrame:
     """Tell how common each fingerprint is, on a logarithmic scale. Only one that was counted once gets 0.
 
     All blocks get the same answer for the same fingerprint. About one in 4,000 is overrated, because it shares its
@@ -120,13 +146,66 @@ def answer_frequency(messages: DataFrame) -> DataFrame:
         totals = np.bincount(which, np.frombuffer(counts, np.uint8)).astype(np.float32)
         return (4 * np.log2(totals)).astype(np.uint8)[which]
 
-    return answer(messages, KEY_BYTES, grade)
+    return answer(messages, routes, KEY_BYTES, grade)
 
 
 def joined(pieces: pa.ChunkedArray) -> bytes:
     return b"".join(pieces.to_numpy())
 
 
+def _packed(
+    sender: int, bucket: np.ndarray, keys: np.ndarray, values: np.ndarray, places: np.ndarray | None = None
+) -> pa.Table:
+    """One message for each run of keys with the same bucket."""
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    bounds = np.append(firsts, len(keys))
+    return pa.table(
+        {
+            "block": pa.repeat(sender, len(firsts)),
+            "bucket": bucket[firsts],
+            "keys": binaries(keys, bounds),
+            "values": binaries(values, bounds),
+            "places": pa.nulls(len(firsts), pa.binary()) if places is None else binaries(places, bounds),
+        }
+    )
+
+
+def _addressed(replies: np.ndarray, senders: pa.Table, sizes: np.ndarray) -> pa.Table:
+    """Cut the replies to several messages, which had `sizes` keys, into one answer for each."""
+    bounds = bounds_of(sizes)
+    values, hits = binaries(replies, bounds), np.add.reduceat(replies > 0, bounds[:-1], dtype=np.int64)
+    return pa.table({"block": senders["block"], "bucket": senders["bucket"], "values": values, "hits": hits})
+
+
+def _relay(received: pa.Table, routes: Routes) -> pa.Table:
+    """Ask a region's buckets on behalf of some blocks, under a negative number, and note who asked what."""
+    region, lane = (received[name][0].as_py() for name in ("bucket", "lane"))
+    if region < 0:
+        return received.drop_columns("lane")
+    # A task that runs again must send the keys in the same order.
+    received, first_bucket = received.sort_by("block"), region * routes.width
+    places = np.frombuffer(joined(received["places"]), _PLACE)
+    order = np.argsort(places, kind="stable")
+    contents = (joined(received[name]) for name in ("keys", "values"))
+    keys, values = (np.frombuffer(content, f"u{len(content) // len(places)}")[order] for content in contents)
+    (senders,) = received.select(_SENDERS.names).cast(_SENDERS).combine_chunks().to_batches()
+    relay = -1 - first_bucket - lane
+    questions = _packed(relay, first_bucket + places[order].astype(np.int64), keys, values)
+    return pa.concat_tables([note_to_self(relay, routes, senders.serialize().to_pybytes()), questions])
+
+
+def _hand_back(answers: pa.Table) -> pa.Table:
+    """Turn the answers to a relay into those to its blocks. A block's own note passes unchanged."""
+    if answers["block"][0].as_py() >= 0:
+        return answers
+    values = answers.sort_by("bucket")["values"]
+    senders = pa.table(pa.ipc.read_record_batch(pa.py_buffer(values[0].as_py()), _SENDERS))
+    order = np.argsort(np.frombuffer(joined(senders["places"]), _PLACE), kind="stable")
+    replies = np.empty(len(order), np.uint8)
+    replies[order] = np.frombuffer(joined(values[1:]), np.uint8)
+    return _addressed(replies, senders, pc.binary_length(senders["places"]).to_numpy() // _PLACE.itemsize)
+
+
 def _store_by_block(rows: DataFrame, workspace: Workspace) -> DataFrame:
     """Store rows bucketed, so that grouping them by `block` needs no shuffle."""
     spark, name = rows.sparkSession, f"platewise_{uuid.uuid4().hex}"

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.blocks import MESSAGES, Blocks, answer_frequency, ask_frequency, joined
+from platewise.llm.blocks import MESSAGES, Blocks, Routes, answer_frequency, ask_frequency, joined
 from platewise.llm.components import smallest_reachable
 from platewise.llm.tables import count_members, id_and_text, join_groups
 from platewise.llm.texts import CHUNK_BYTES, Words, bounds_of, fingerprints
@@ -111,9 +111,9 @@ class JaccardJoin:
         """All rows' profiles, the representative of each row that may have a link, and the seats in the bands."""
         with Workspace(docs.sparkSession) as passing:
             blocks = Blocks(docs.select(*id_and_text()), passing, self.block_bytes)
-            buckets = blocks.buckets
-            counted = answer_frequency(blocks.apply(lambda block, _: self._count(block, buckets), None, MESSAGES))
-            profiles = materialize(blocks.apply(self._profile, counted, PROFILES))
+            routes = blocks.routes
+            questions = blocks.apply(lambda block, _: self._count(block, routes), None, MESSAGES)
+            profiles = materialize(blocks.apply(self._profile, answer_frequency(questions, routes), PROFILES))
         candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id", "n_shingles", "n_leading")
         first = F.min(F.struct("doc_id", "row"))
         firsts = candidates.groupBy("digest").agg(
@@ -137,9 +137,9 @@ class JaccardJoin:
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return distinct, pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _count(self, docs: pa.Table, buckets: int) -> pa.Table:
+    def _count(self, docs: pa.Table, routes: Routes) -> pa.Table:
         distinct, _, which = self._shingles(docs)
-        return ask_frequency(docs, buckets, distinct, np.bincount(which))
+        return ask_frequency(docs, routes, distinct, np.bincount(which))
 
     def _profile(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Every set's size. Sets that may have a link also keep their shingles and the shared ones of the prefix.

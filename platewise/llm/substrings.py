@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from platewise.llm.blocks import MESSAGES, Blocks, answer, answer_frequency, ask, ask_frequency, joined, note_to_self
+from platewise.llm.blocks import (
+    MESSAGES,
+    Blocks,
+    Routes,
+    answer,
+    answer_frequency,
+    ask,
+    ask_frequency,
+    joined,
+    note_to_self,
+)
 from platewise.llm.tables import Extras, id_and_text
 from platewise.llm.texts import CHUNK_BYTES, Words, binaries, bounds_of, fingerprints, ranges, runs
 from platewise.placement import Workspace, materialize
@@ -44,11 +54,12 @@ def remove_repeated_passages(
     result = StructType.fromDDL(RESULT)
     extras = Extras(docs, *result.names)
     blocks = Blocks(docs.select(*id_and_text(), *extras.stowed()), Workspace(docs.sparkSession), block_bytes)
-    level = answers = None
+    routes, level, answers = blocks.routes, None, None
     for length in doubling_lengths(first_length, window):
         shorter, level = level, _Level(length, is_last=length == window)
-        messages = blocks.apply(partial(_extend, shorter, level, blocks.buckets), answers, MESSAGES)
-        answers = materialize(answer(messages, 8, _seen_earlier) if level.is_last else answer_frequency(messages))
+        messages = blocks.apply(partial(_extend, shorter, level, routes), answers, MESSAGES)
+        replies = answer(messages, routes, 8, _seen_earlier) if level.is_last else answer_frequency(messages, routes)
+        answers = materialize(replies)
         if level.is_last or answers.where("hits > 0").isEmpty():
             break
     schema = StructType([*result, *(blocks.rows.schema[name] for name in extras.names)])
@@ -84,7 +95,9 @@ def _answered(word_hashes: np.ndarray, level: _Level, answers: pa.Table) -> tupl
     return windows, replies[windows.which] > 0
 
 
-def _extend(shorter: _Level | None, level: _Level, buckets: int, docs: pa.Table, answers: pa.Table | None) -> pa.Table:
+def _extend(
+    shorter: _Level | None, level: _Level, routes: Routes, docs: pa.Table, answers: pa.Table | None
+) -> pa.Table:
     """Ask about the windows of a block whose two halves both repeat, or about all at the first level."""
     words = Words(docs["text"])
     word_hashes = words.hashes()
@@ -101,10 +114,11 @@ def _extend(shorter: _Level | None, level: _Level, buckets: int, docs: pa.Table,
     windows = _Windows(word_hashes, is_start, level.length)
     if level.is_last:
         first_owners = _smallest(windows.owners(docs, words), windows.which)
-        questions = ask(docs, buckets, windows.distinct, np.uint64, first_owners)
+        questions = ask(docs, routes, windows.distinct, np.uint64, first_owners)
     else:
-        questions = ask_frequency(docs, buckets, windows.distinct, np.bincount(windows.which))
-    return pa.concat_tables([note_to_self(docs, buckets, np.packbits(is_start).tobytes()), questions])
+        questions = ask_frequency(docs, routes, windows.distinct, np.bincount(windows.which))
+    note = note_to_self(docs["block"][0].as_py(), routes, np.packbits(is_start).tobytes())
+    return pa.concat_tables([note, questions])
 
 
 def _smallest(values: np.ndarray, group: np.ndarray) -> np.ndarray:
