@@ -47,12 +47,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows that share an id, one stays: that with the first text in code point order. Rows without an id all stay.
     """
-    firsts = JaccardJoin().components(docs).where("doc_id = component_id").select("doc_id")
+    firsts = JaccardJoin().components(docs).where("doc_id = component_id").select("doc_id").distinct()
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
 
     def thin(own: DataFrame) -> DataFrame:
-        kept = own.join(firsts, "doc_id", "left_semi").withColumn("place", place).where("place = 1").drop("place")
-        return kept.unionByName(own.where("doc_id IS NULL"))
+        # Each task sends on one row per id. A semi join would be moved ahead of that, and shuffle them all.
+        one_per_id = own.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1").drop("place")
+        return one_per_id.join(firsts, "doc_id").unionByName(own.where("doc_id IS NULL"))
 
     return _with_same_columns(docs, thin)
 

@@ -11,7 +11,7 @@ from platewise.llm.queries import WORD_TOKENIZER
 from platewise.llm.segments import read_tokenizer
 from platewise.placement import Workspace, local_table
 from tests.llm.support import assert_clashing_columns_kept, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 SYLLABLES = {"en": "th ing er and wh ou sh".split(), "fr": "eau é que oi ment ç eux".split()}
@@ -78,6 +78,17 @@ def test_the_whole_run_packs_exactly_what_survives(spark, tmp_path):
         assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_a_flood_of_one_id_is_thinned_before_its_texts_are_shuffled(spark, settings):
+    flood = [(1, written(number, 8), "en") for number in range(300)]
+    others = [(2, flood[7][1], "en"), (3, written("other"), "en")]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        docs = Workspace(spark).store(local_table(spark, with_sizes(flood + others), DOCUMENTS))
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "unused")
+        _, thinning, before = physical_plan(kept).partition("Partial")
+        assert thinning and "Exchange" not in before.partition("Scan")[0]
+        assert_same_rows(kept, with_sizes([min(flood), others[1]]))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, name, stage):
     damaged = spark.sql(f"SELECT 1L AS doc_id, string(X'61FF62C3') || ' token={SECRET}' AS text, 'en' AS lang")
