@@ -75,9 +75,14 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
-    def new_name(self, prefix: str) -> str:
+    def copy(self, name: str, new_name: str) -> None:
+        """Copy a small file or folder. Its bytes pass through this process."""
+        files = self._files
+        self._hadoop.FileUtil.copy(files, self._child(name), files, self._child(new_name), False, files.getConf())
+
+    def new_name(self, prefix: str, suffix: str = "") -> str:
         """A name that nothing else has, for a folder that is about to be written."""
-        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}{suffix}"
         self.created.add(name)
         return name
 

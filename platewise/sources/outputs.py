@@ -4,8 +4,9 @@ Spark writes each table into a new folder under `<output>/_parts`. A small manif
 which folders make up each table. So readers never see half a run, a job may read the table it is replacing, and a
 failed run leaves the previous result in place.
 
-A table that is replaced as a whole then moves to `<output>/<table>/current`, where any tool finds exactly its rows.
-The version before it goes back to `_parts`, and is kept.
+Those folders never move or change, so a DataFrame from `Output.read` keeps the rows it was opened on, whatever is
+published later. For tools that know nothing of manifests, a table that is replaced as a whole also has a copy, which
+is renamed to `<output>/<table>/current`.
 """
 
 import json
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +27,28 @@ from platewise.sources.folders import Folder
 MAX_CHANGE_SETS = 8
 REWRITE_SHARE = 0.25
 MAX_PUSHED_KEYS = 256
-# An empty file of this prefix tells which part a `current` folder is, and that this library wrote it.
+GRACE_SETTING = "spark.platewise.readerGraceSeconds"
+DEFAULT_GRACE_SECONDS = 6 * 3600
+# Up to this size, copying the files is quicker than a Spark job.
+MAX_FILE_COPY_BYTES = 64 << 20
+# An empty file of this prefix tells which copy a `current` folder is, and that this library wrote it.
 _MARK = "_part-"
+_COPY = "-copy"
 
 
 class Output:
-    """The tables published in one folder, by one writer at a time."""
+    """The tables published in one folder, by one writer at a time.
+
+    A writer that publishes again and again, such as a stream, removes its own superseded parts once readers have
+    had time to finish with them: six hours, unless `GRACE_SETTING` says otherwise.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._manifest = self._latest_manifest()
+        self._grace_seconds = float(spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS)))
+        self._kept_until: dict[str, float] = {}
 
     def _latest_manifest(self) -> dict:
         versions = self.folder.names("_versions/*.json")
@@ -56,14 +69,10 @@ class Output:
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table, oldest first. A table that is only ever replaced has one."""
-        return [self.folder / place for place in self._places(name, self._manifest["tables"][name]["parts"])]
-
-    def _places(self, name: str, parts: list[str]) -> list[str]:
-        shown = self._shown(name)
-        return [_current(name) if part == shown else part for part in parts]
+        return [self.folder / part for part in self._manifest["tables"][name]["parts"]]
 
     def _shown(self, name: str) -> str | None:
-        """The part that lies in a table's `current` folder."""
+        """The name under which the copy in a table's `current` folder was written."""
         marks = self.folder.names(f"{_current(name)}/{_MARK}*")
         return f"_parts/{name}/{marks[0].removeprefix(_MARK)}" if marks else None
 
@@ -74,7 +83,7 @@ class Output:
             self.folder / f"_parts/{name}/{part}"
             for name in self.names
             for part in self.folder.names(f"_parts/{name}/*")
-            if (written := re.fullmatch(r"(\d+)-[0-9a-f]{16}", part))
+            if (written := re.fullmatch(rf"(\d+)-[0-9a-f]{{16}}({_COPY})?", part))
             and int(written[1]) <= self._manifest["version"]
             and f"_parts/{name}/{part}" not in in_use
         ]
@@ -121,13 +130,15 @@ class Output:
         self.folder.create_text(_manifest_name(manifest), json.dumps(manifest))
         self._manifest = manifest
         self.show_current()
-        # A long-running stream clears up after itself, but keeps one version back for readers in mid-query.
-        self.folder.remove_created(except_for=_in_use(manifest) | _in_use(previous))
+        now = monotonic()
+        self._kept_until = {part: end for part, end in self._kept_until.items() if end > now}
+        self._kept_until |= dict.fromkeys(_parts(previous), now + self._grace_seconds)
+        self.folder.remove_created(except_for={*_in_use(manifest), _manifest_name(previous), *self._kept_until})
 
     def show_current(self) -> None:
         """Bring the `current` folders in line with the manifest. This also completes what a stopped run began."""
         for name, table in self._manifest["tables"].items():
-            shown, wanted = self._shown(name), table["parts"][0] if table.get("is_replaced") else None
+            shown, wanted = self._shown(name), table.get("copy")
             if shown and shown != wanted:
                 self.folder.move(_current(name), shown)
             if wanted and shown != wanted:
@@ -135,7 +146,7 @@ class Output:
 
 
 class Update:
-    """The writes of one `Output.update` block. Rows that they return are read from storage, and last for the block."""
+    """The writes of one `Output.update` block. Rows that they return are read from storage."""
 
     def __init__(self, output: Output, version: int, tables: dict):
         self.output = output
@@ -143,14 +154,23 @@ class Update:
         self.tables = tables
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table, with a copy for its `current` folder."""
         if not self.output._shown(name):
             self._require_free(name)
-        written = self._write(name, rows, file_format, kept=[], is_replaced=True)
-        (part,) = self.tables[name]["parts"]
-        self.output.folder.touch(f"{part}/{_MARK}{part.rpartition('/')[2]}")
+        written = self._write(name, rows, file_format, kept=[])
+        folder, (part,) = self.output.folder, self.tables[name]["parts"]
+        copy = self.tables[name]["copy"] = folder.new_name(f"_parts/{name}/{self.version:06d}", _COPY)
+        if folder.size(part) <= MAX_FILE_COPY_BYTES:
+            folder.copy(part, copy)
+        else:
+            formats.writer(written, file_format).save(folder / copy)
+        folder.touch(f"{copy}/{_MARK}{copy.rpartition('/')[2]}")
         return written
 
+    def replace_partitioned(self, name: str, rows: DataFrame, by: str) -> DataFrame:
+        """Make `rows` the whole table, with a folder for each value of their last column `by`, and without a copy."""
+        return self._write(name, rows.hint("rebalance", by), "parquet", kept=[], partition_by=[by])
+
     def reserve(self, name: str, schema: StructType) -> None:
         """Add a table whose `current` folder Spark's own streaming file sink will fill."""
         self._require_free(name)
@@ -185,14 +205,13 @@ class Update:
     def _stored(self, name: str) -> tuple[list[str], list[DataFrame], list[int]]:
         """A table's parts, their rows and their sizes in bytes."""
         output, parts = self.output, self.tables[name]["parts"] if name in self.tables else []
-        places = output._places(name, parts)
-        rows = [_reader(output.spark, self.tables[name]).load(output.folder / place) for place in places]
-        return parts, rows, [output.folder.size(place) for place in places]
+        rows = [_reader(output.spark, self.tables[name]).load(output.folder / part) for part in parts]
+        return parts, rows, [output.folder.size(part) for part in parts]
 
     def _write(self, name: str, rows: DataFrame, file_format: str, kept: list[str], **traits) -> DataFrame:
         folder = self.output.folder
         part = folder.new_name(f"_parts/{name}/{self.version:06d}")
-        formats.writer(rows, file_format).save(folder / part)
+        formats.writer(rows, file_format).save(folder / part, partitionBy=traits.get("partition_by"))
         self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept, part], **traits}
         return _reader(self.output.spark, self.tables[name]).load(folder / part)
 
@@ -205,8 +224,13 @@ def _manifest_name(manifest: dict) -> str:
     return f"_versions/{manifest['version']:010d}.json"
 
 
+def _parts(manifest: dict) -> list[str]:
+    return [part for table in manifest["tables"].values() for part in table["parts"]]
+
+
 def _in_use(manifest: dict) -> set[str]:
-    return {_manifest_name(manifest), *(part for table in manifest["tables"].values() for part in table["parts"])}
+    copies = [table["copy"] for table in manifest["tables"].values() if "copy" in table]
+    return {_manifest_name(manifest), *_parts(manifest), *copies}
 
 
 def _reader(spark: SparkSession, table: dict) -> DataFrameReader:

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from platewise.placement import local_table, materialize
+from platewise.sources import formats, outputs
 from platewise.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
-from platewise.sources.outputs import MAX_CHANGE_SETS, Output
+from platewise.sources.outputs import GRACE_SETTING, MAX_CHANGE_SETS, Output
 from tests.support import assert_same_rows, physical_plan, stop_after_publishing
 
 
@@ -18,12 +19,43 @@ def test_a_rerun_replaces_a_table_and_removes_nothing(spark, tmp_path):
         Output(spark, tmp_path).publish({"numbers": spark.range(n)})
 
     output = Output(spark, tmp_path)
-    assert output.locations("numbers") == [f"{tmp_path}/numbers/current"]
+    assert [Path(path).parent for path in output.locations("numbers")] == [tmp_path / "_parts" / "numbers"]
     assert output.read("numbers").count() == spark.read.parquet(f"{tmp_path}/numbers/current").count() == 3
-    assert [spark.read.parquet(path).count() for path in output.superseded()] == [5, 4]
+    assert [spark.read.parquet(path).count() for path in output.superseded()] == [5, 5, 4, 4]
     assert (tmp_path / "numbers" / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("same_writer", [False, True])
+def test_an_open_reader_keeps_its_rows_through_later_publications(spark, tmp_path, same_writer):
+    writer, readers = Output(spark, tmp_path), {}
+    for n in (5, 4, 3, 2):
+        writer = (writer if same_writer else Output(spark, tmp_path)).publish({"numbers": spark.range(n)})
+        readers[n] = Output(spark, tmp_path).read("numbers")
+        assert spark.read.parquet(f"{tmp_path}/numbers/current").count() == n
+        assert spark.read.parquet(f"{tmp_path}/numbers", recursiveFileLookup=True).count() == n
+    for n, reader in readers.items():
+        assert_same_rows(reader, zip(range(n)))
+
+
+def test_a_writer_expires_its_own_parts_after_the_grace_and_never_those_of_earlier_runs(spark, tmp_path, monkeypatch):
+    Output(spark, tmp_path).publish({"numbers": spark.range(9)})
+    writer = Output(spark, tmp_path)
+    for n, hour in enumerate([0, 1, 4, 8], start=1):
+        monkeypatch.setattr(outputs, "monotonic", lambda hour=hour: 3600 * hour)
+        writer.publish({"numbers": spark.range(n)})
+    assert [spark.read.parquet(path).count() for path in writer.superseded()] == [9, 9, 2, 3]
+
+
+@pytest.mark.parametrize("file_format", formats.FORMATS)
+def test_a_large_table_is_copied_by_the_executors(spark, tmp_path, monkeypatch, file_format):
+    monkeypatch.setattr(outputs, "MAX_FILE_COPY_BYTES", 0)
+    monkeypatch.delattr(outputs.Folder, "copy")
+    rows = local_table(spark, [(1, None), (2, ""), (3, ' two\n"lines", padded ')], "id int, text string")
+    with Output(spark, tmp_path).update() as update:
+        update.replace("texts", rows, file_format)
+    assert_same_rows(formats.reader(spark, file_format).schema(rows.schema).load(f"{tmp_path}/texts/current"), rows)
+
+
 def test_a_folder_that_the_job_did_not_write_is_left_alone(spark, tmp_path):
     spark.range(7).write.parquet(f"{tmp_path}/numbers/current")
     with pytest.raises(FileExistsError, match="not written by this job"):
@@ -69,8 +101,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Output(spark, tmp_path).read("a").count() == 1
 
 
-def test_upserts_insert_replace_and_delete_before_and_after_compaction(spark, tmp_path):
-    output, expected = Output(spark, tmp_path), {}
+def test_upserts_insert_replace_and_delete_before_and_after_compaction(spark, settings, tmp_path):
+    with settings({GRACE_SETTING: 0}):
+        output, expected = Output(spark, tmp_path), {}
     for step in range(MAX_CHANGE_SETS + 4):
         changes = {step: 1, step // 2: step, step - 3: 0}
         with output.update() as update:

@@ -12,7 +12,7 @@ from platewise.operators.classifier import PROBABILITIES, Classifier
 from platewise.operators.labelling import labelled
 from platewise.placement import local_table
 from platewise.sources.folders import shared_folder
-from platewise.sources.outputs import MAX_CHANGE_SETS, Output
+from platewise.sources.outputs import GRACE_SETTING, MAX_CHANGE_SETS, Output
 from platewise.streaming import feed, reviews, runner, searches
 from platewise.streaming.runner import Pace
 from tests import samples
@@ -94,7 +94,7 @@ def test_many_batches_leave_few_folders(spark, settings, tmp_path):
         deliver(tmp_path, review_feed=[(line_id, received, payload)])
     shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.iterdir())
-    with settings({"spark.sql.shuffle.partitions": 1}):
+    with settings({"spark.sql.shuffle.partitions": 1, GRACE_SETTING: 0}):
         output = feed.ingest(Corpus(spark, tmp_path), tmp_path / "out", Pace(files_per_batch=1))
     assert set(shared.iterdir()) <= before
     assert sorted(row.line_id for row in output.read("feed_reviews").collect()) == list(range(MAX_CHANGE_SETS + 4))
