@@ -26,7 +26,7 @@ from platewise.plans.catalog import QUERIES
 from platewise.session import get_session
 from platewise.sources.formats import FORMATS
 from platewise.sources.outputs import Output
-from platewise.sources.schemas import InvalidInput
+from platewise.sources.schemas import SCHEMAS, InvalidInput
 from platewise.sources.word_files import READERS
 from platewise.streaming import feed, reviews, searches
 from platewise.streaming.runner import Pace
@@ -88,6 +88,10 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--max-terms", type=int, default=MAX_TERMS, help="size of the classifier's vocabulary")
         added.add_argument("--seed", type=int, default=SEED, help="seed of the train/test split")
         added.add_argument("--whole-words", action="store_true", help="do not find dishes inside longer words")
+        added.add_argument("--starter-lists", action="store_true", help="use built-in word lists for missing ones")
+        added.add_argument(
+            "--tables", type=_mapping, default={}, metavar="NAME=PATH,...", help="input tables that lie elsewhere"
+        )
         return added
 
     for name, job in JOBS.items():
@@ -135,7 +139,12 @@ def _mapping(text: str) -> dict[str, str]:
 
 
 def _corpus(options: argparse.Namespace) -> Corpus:
-    return Corpus(get_session(), options.input, options.max_terms, options.seed, options.whole_words)
+    spark = get_session()
+    if unknown := options.tables.keys() - SCHEMAS.keys():
+        raise InvalidInput(f"there is no input table called {', '.join(sorted(unknown))}")
+    tables = {name: spark.read.parquet(path) for name, path in options.tables.items()}
+    settings = (options.max_terms, options.seed, options.whole_words, options.starter_lists)
+    return Corpus(spark, options.input, *settings, **tables)
 
 
 def _run_job(options: argparse.Namespace) -> None:

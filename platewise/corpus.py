@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from copy import copy
-from functools import cached_property
+from functools import cached_property, reduce
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,9 @@ from platewise.operators.scorecards import named
 from platewise.operators.searches import FoodResolver
 from platewise.operators.valence import ValenceModel
 from platewise.placement import Workspace, concurrently, fetch_word_list, spread
-from platewise.sources import starter_lists
 from platewise.sources.folders import Folder
+from platewise.sources.schemas import InvalidInput
+from platewise.sources.starter_lists import WORD_LISTS, starter_list
 from platewise.sources.tables import conform, read_table
 from platewise.sources.word_checks import checked
 
@@ -34,8 +35,10 @@ class Corpus:
 
     `max_terms` is the size of the vocabulary, `seed` draws the split, and `whole_words` stops dishes from being
     found inside other words. A DataFrame passed under a table's name, such as `reviews=...`, is used in place of
-    the stored table; it is read several times, so `materialize` it if it is costly. A word list that is neither
-    passed nor stored is taken from the built-in starter lists.
+    the stored table; it is read several times, so `materialize` it if it is costly.
+
+    A word list that is neither passed nor stored is refused, since a misnamed file must not change any score. The
+    built-in starter lists stand in only if `starter_lists` asks for them, or if there is no word list at all.
     """
 
     def __init__(
@@ -45,6 +48,7 @@ class Corpus:
         max_terms: int = MAX_TERMS,
         seed: int = SEED,
         whole_words: bool = False,
+        starter_lists: bool = False,
         **tables: DataFrame,
     ):
         self.spark = spark
@@ -52,6 +56,7 @@ class Corpus:
         self.max_terms = max_terms
         self.seed = seed
         self.whole_words = whole_words
+        self.starter_lists = starter_lists
         self._given = {name: conform(rows, name) for name, rows in tables.items()}
         self._tables: dict[str, DataFrame] = {}
         self._describe: Describe = lambda reviews: reviews.drop("review", "posted_at")
@@ -65,10 +70,16 @@ class Corpus:
     def _source(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        if name in starter_lists.ROWS and not self._is_stored(name) and Folder(self.spark, self.folder).exists(""):
-            log.warning("%s has no table %s, so the built-in starter list is used", self.folder, name)
-            return starter_lists.starter_list(self.spark, name)
-        return read_table(self.spark, self.folder, name)
+        if self._is_stored(name):
+            return read_table(self.spark, self.folder, name)
+        missing = f"{self.folder} has no table {name}"
+        if name not in WORD_LISTS or not Folder(self.spark, self.folder).exists(""):
+            raise InvalidInput(missing)
+        if not self.starter_lists:
+            if others := [other for other in WORD_LISTS if other in self._given or self._is_stored(other)]:
+                raise InvalidInput(f"{missing}, only {', '.join(others)}; import it, or ask for the starter lists")
+            log.warning("%s has no word lists, so the built-in %s is used", self.folder, name)
+        return starter_list(self.spark, name)
 
     def _is_stored(self, name: str) -> bool:
         return name not in self._given and Folder(self.spark, self.folder).exists(f"{name}.parquet")
@@ -78,6 +89,17 @@ class Corpus:
         size = Folder(self.spark, self.folder).size(f"{name}.parquet") if self._is_stored(name) else 0
         return sha256(repr((size, sorted(self._source(name).inputFiles()))).encode()).hexdigest()
 
+    def digests(self, *word_lists: str) -> dict[str, str]:
+        """A digest of each word list's entries, whatever their order and wherever they come from."""
+
+        def hashed(name: str) -> DataFrame:
+            entry = F.to_json(F.struct("*"))
+            return self.table(name).select(F.lit(name).alias("list"), F.xxhash64(entry).alias("hash"))
+
+        hashes = reduce(DataFrame.union, concurrently(self.spark, hashed, word_lists))
+        sums = dict(hashes.groupBy("list").agg(F.sum(F.col("hash").cast("decimal(28,0)"))).collect())
+        return {name: str(sums.get(name, 0)) for name in word_lists}
+
     def carrying(self, describe: Describe) -> "Corpus":
         """This corpus, but with the columns that `describe` makes of the raw texts stored in `cleaned` and `vectors`.
 

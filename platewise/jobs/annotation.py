@@ -10,6 +10,7 @@ from platewise.jobs.training import fit_on_split, model_tables
 from platewise.operators.classifier import Classifier
 from platewise.operators.mentions import shortened
 from platewise.placement import local_table
+from platewise.sources.lexicons import CLEANING_LISTS, SCORING_LISTS
 from platewise.sources.outputs import Output
 
 ANNOTATED, SETTINGS = "annotated_reviews", "annotation_settings"
@@ -23,7 +24,6 @@ TEXT_COLUMNS = (
     "subjectivity",
     "polarity_label",
 )
-_INPUTS = ("reviews", "stop_words", "lemmas", "valence_lexicon", "rule_words", "polarity_lexicon")
 
 Fit = Callable[[Corpus], Classifier]
 
@@ -65,5 +65,5 @@ def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> D
 
 
 def _settings(corpus: Corpus) -> dict[str, str]:
-    files = {name: corpus.fingerprint(name) for name in _INPUTS}
-    return files | {"seed": str(corpus.seed), "max_terms": str(corpus.max_terms)}
+    inputs = {"reviews": corpus.fingerprint("reviews")} | corpus.digests(*CLEANING_LISTS, *SCORING_LISTS)
+    return inputs | {"seed": str(corpus.seed), "max_terms": str(corpus.max_terms)}

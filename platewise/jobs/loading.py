@@ -67,6 +67,5 @@ def load_dictionary(corpus: Corpus) -> DataFrame:
 
 
 def load_word_lists(corpus: Corpus) -> DataFrame:
-    """All five word lists as one table. Refuses values outside their ranges and unknown roles."""
-    names = ("stop_words", "lemmas", "valence_lexicon", "rule_words", "polarity_lexicon")
-    return lexicons.word_properties(*map(corpus.table, names))
+    """All five word lists as one table. Refuses a missing list, values outside their ranges and unknown roles."""
+    return lexicons.word_properties(*map(corpus.table, (*lexicons.CLEANING_LISTS, *lexicons.SCORING_LISTS)))

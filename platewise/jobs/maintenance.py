@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from platewise.corpus import Corpus
+from platewise.jobs.pinning import pin_word_lists
 from platewise.operators import edits
 from platewise.operators.mentions import per_food
 from platewise.operators.scorecards import KEY, named, scorecard_totals, scorecards
 from platewise.placement import materialize, spread
+from platewise.sources.lexicons import DICTIONARY, SCORING_LISTS
 from platewise.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,7 @@ def refresh_scorecards(corpus: Corpus, output_dir: str) -> Output:
     """
     corpus.prepare("valence", "polarity", "tagger")
     output = Output(corpus.spark, output_dir)
+    pin_word_lists(corpus, output, SCORES, *SCORING_LISTS, DICTIONARY)
     if SCORES not in output:
         with output.update() as update:
             scores = update.upsert(SCORES, _scored(corpus, edits.unedited(corpus.texts)), ["review_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus
 from platewise.jobs.annotation import judge
 from platewise.jobs.loading import QUARANTINE
+from platewise.jobs.pinning import pin_word_lists
 from platewise.jobs.training import fit_on_all, load_classifier, model_tables
 from platewise.operators import edits
 from platewise.operators.labelling import with_true_label
@@ -14,6 +15,7 @@ from platewise.operators.ranking import blended_ranking
 from platewise.operators.scorecards import KEY, judged_scorecards, judged_totals, named
 from platewise.placement import concurrently, materialize, spread
 from platewise.sources import feed
+from platewise.sources.lexicons import CLEANING_LISTS, DICTIONARY, SCORING_LISTS
 from platewise.sources.outputs import Output
 
 JUDGED, TOTALS, FIRST_RANKING, RANKING = "judged_reviews", "ranking_totals", "first_ranking", "ranking"
@@ -31,6 +33,7 @@ def refresh_rankings(corpus: Corpus, output_dir: str) -> Output:
     """
     output = Output(corpus.spark, output_dir)
     corpus.prepare("tagger", "cleaner", "valence", "polarity")
+    pin_word_lists(corpus, output, JUDGED, *CLEANING_LISTS, *SCORING_LISTS, DICTIONARY)
     if FIRST_RANKING not in output:
         _start(corpus, output)
 

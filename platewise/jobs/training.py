@@ -16,6 +16,8 @@ from platewise.sources.outputs import Output
 
 log = logging.getLogger(__name__)
 
+WEIGHTS = "classifier_weights"
+
 
 def fit_vocabulary(corpus: Corpus, output_dir: str) -> Output:
     """Publish `vocabulary`: the terms of the stored reviews with their idf, for use on later ones."""
@@ -60,7 +62,7 @@ def model_tables(corpus: Corpus, model: Classifier) -> dict[str, DataFrame]:
     return {
         "vocabulary": model.vocabulary.to_table(spark),
         "label_codes": local_table(spark, enumerate(LABELS), "label_id int, label string"),
-        "classifier_weights": model.weight_table(spark),
+        WEIGHTS: model.weight_table(spark),
         "training_summary": local_table(spark, [summary], "training_rows bigint, iterations int, converged boolean"),
     }
 
@@ -73,7 +75,7 @@ def load_vocabulary(output: Output) -> Vocabulary:
 def load_classifier(output: Output) -> Classifier:
     """The classifier saved in an output folder."""
     vocabulary = load_vocabulary(output)
-    saved = {(row.label, row.term): row.weight for row in output.read("classifier_weights").collect()}
+    saved = {(row.label, row.term): row.weight for row in output.read(WEIGHTS).collect()}
     labels = [label for label in LABELS if (label, INTERCEPT) in saved]
     weights = {label: [saved[label, term] for term in [*vocabulary.terms, INTERCEPT]] for label in labels}
     summary = output.read("training_summary").first()

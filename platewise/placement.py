@@ -86,21 +86,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows and roughly of bytes in a table, counted on the executors."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    width = sum((F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in varying), F.lit(0))
+    ((rows, varying_bytes),) = table.agg(F.count("*"), F.sum(width)).collect()
+    return rows, 8 * rows * len(table.columns) + (varying_bytes or 0)
+
+
 def fetch_word_list(table: DataFrame) -> pa.Table:
-    """All rows of a lexicon, a dictionary or a list of rules. Such tables do not grow with the reviews."""
-    rows = table.toArrow()
-    if rows.nbytes > MAX_WORD_LIST_BYTES:
-        raise InvalidInput(f"a table of {rows.nbytes >> 20} MB with the columns {table.columns} is no word list")
-    return rows
+    """All rows of a lexicon, a dictionary or a list of rules. Such tables do not grow with the reviews.
+
+    One that is too large is refused before any of its rows leaves the executors.
+    """
+    _, size = measure(table)
+    if size > MAX_WORD_LIST_BYTES:
+        raise InvalidInput(f"a table of {size >> 20} MB with the columns {table.columns} is no word list")
+    return table.toArrow()
 
 
 def can_broadcast(table: DataFrame) -> bool:
     """Whether a table has few enough rows and bytes to be copied to every executor."""
     max_rows = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
-    width = sum((F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in varying), F.lit(0))
-    rows, varying_bytes = table.agg(F.count("*"), F.sum(width)).first()
-    return rows <= max_rows and 8 * rows * len(table.columns) + (varying_bytes or 0) <= MAX_BROADCAST_BYTES
+    rows, size = measure(table)
+    return rows <= max_rows and size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

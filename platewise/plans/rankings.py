@@ -10,8 +10,8 @@ from platewise.operators import ranking, scorecards
 from platewise.operators.effects import fit_effects
 from platewise.operators.mentions import FoodTagger, per_food
 from platewise.placement import concurrently
-from platewise.sources import starter_lists
 from platewise.sources.folders import scratch_folder
+from platewise.sources.starter_lists import WORD_LISTS, starter_list
 
 
 def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def recommend_for_one_query(spark: SparkSession, data_dir: str, query: str = " P
 
 def recommend_with_starter_lists(spark: SparkSession, data_dir: str, query: str = " Pot Pies ") -> DataFrame:
     """The complete ranking for one typed query, with each model's verdicts, from the reviews and built-in lists."""
-    corpus = Corpus(spark, data_dir, **{name: starter_lists.starter_list(spark, name) for name in starter_lists.ROWS})
+    corpus = Corpus(spark, data_dir, **{name: starter_list(spark, name) for name in WORD_LISTS})
     return recommendation.recommend_one(corpus, scratch_folder(spark, "annotation"), query).ranking
 
 

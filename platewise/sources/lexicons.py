@@ -10,6 +10,11 @@ from platewise.functions.scores import rounded
 NEGATOR, BOOSTER, DAMPENER, CONTRAST = ROLES = ("negator", "booster", "dampener", "contrast")
 IDIOM, HEDGE, MULTIPLIER = PHRASE_KINDS = ("idiom", "hedge", "multiplier")
 SENSE_VALUES = ("polarity", "subjectivity", "intensity")
+# The word lists behind each step.
+CLEANING_LISTS = ("stop_words", "lemmas")
+VALENCE_LISTS = ("valence_lexicon", "rule_words")
+SCORING_LISTS = (*VALENCE_LISTS, "polarity_lexicon")
+DICTIONARY = "food_keywords"
 
 
 def mean_senses(polarity_lexicon: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ have them.
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.placement import local_table
-from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, NEGATOR
+from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, HEDGE, IDIOM, MULTIPLIER, NEGATOR
 from platewise.sources.schemas import SCHEMAS
 
 STOP_WORDS = """
@@ -81,10 +81,19 @@ ROWS = {
     ],
     "food_keywords": [(dish, order, [dish, *terms]) for order, (dish, terms) in enumerate(DISHES.items(), 1)],
     "name_rules": [],
-    "special_phrases": [],
+    "special_phrases": [
+        ("to die for", IDIOM, 3.0),
+        ("hit the spot", IDIOM, 2.5),
+        ("rip off", IDIOM, -3.0),
+        ("kind of", HEDGE, -0.3),
+        ("sort of", HEDGE, -0.3),
+        ("far from", MULTIPLIER, -0.75),
+        ("never so", MULTIPLIER, 1.5),
+    ],
 }
+WORD_LISTS = tuple(ROWS)
 
 
 def starter_list(spark: SparkSession, name: str) -> DataFrame:
-    """The built-in version of one of the tables in `ROWS`."""
+    """The built-in version of one of the `WORD_LISTS`."""
     return local_table(spark, ROWS[name], SCHEMAS[name])

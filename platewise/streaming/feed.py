@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 
 from platewise.corpus import Corpus
 from platewise.jobs.loading import store_lines
-from platewise.jobs.training import fit_on_all, load_classifier, model_tables
+from platewise.jobs.pinning import pin_word_lists
+from platewise.jobs.training import WEIGHTS, fit_on_all, load_classifier, model_tables
 from platewise.operators.classifier import PROBABILITIES
 from platewise.operators.edits import adjusted_totals
 from platewise.placement import materialize
 from platewise.sources import feed
+from platewise.sources.lexicons import CLEANING_LISTS
 from platewise.sources.outputs import Output, Update
 from platewise.streaming import runner
 from platewise.streaming.runner import Pace, arriving
 
-INTAKE = "daily_intake"
+INTAKE, PREDICTIONS = "daily_intake", "predictions"
 
 
 def ingest(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
@@ -38,8 +40,9 @@ def classify(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     If the output folder has no classifier yet, one is first trained on all labelled stored reviews.
     """
     output = Output(corpus.spark, output_dir)
-    if "classifier_weights" not in output:
+    pin_word_lists(corpus, output, PREDICTIONS, *CLEANING_LISTS)
+    if WEIGHTS not in output:
         output.publish(model_tables(corpus, fit_on_all(corpus)))
     reviews = feed.accepted(feed.parse_feed(arriving(corpus, "review_feed", pace)))
     predictions = load_classifier(output).classify(corpus.cleaner.clean(reviews))
-    return runner.append("predictions", predictions.select("line_id", "classifier_label", *PROBABILITIES), output, pace)
+    return runner.append(PREDICTIONS, predictions.select("line_id", "classifier_label", *PROBABILITIES), output, pace)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus
 from platewise.functions.labels import label_counts
 from platewise.functions.times import utc_day
+from platewise.jobs.pinning import pin_word_lists
 from platewise.operators import edits
 from platewise.operators.labelling import labelled, with_true_label
 from platewise.operators.lexicon_checks import LEXICON_MODELS
@@ -13,12 +14,13 @@ from platewise.operators.mentions import per_food
 from platewise.operators.ranking import top_ranked
 from platewise.operators.scorecards import KEY, named, valence_marks
 from platewise.placement import leaves_cores_idle, materialize
+from platewise.sources.lexicons import CLEANING_LISTS, DICTIONARY, SCORING_LISTS, VALENCE_LISTS
 from platewise.sources.outputs import Output, Update
 from platewise.sources.tables import tasks_per_batch
 from platewise.streaming import runner
 from platewise.streaming.runner import Pace, arriving
 
-ACCURACY = "daily_accuracy"
+SCORED, ACCURACY = "scored_reviews", "daily_accuracy"
 RATINGS, FIGURES = "review_ratings", "restaurant_ratings"
 LEADERBOARD, MARKS = "leaderboard", "valence_marks"
 
@@ -26,12 +28,15 @@ LEADERBOARD, MARKS = "leaderboard", "valence_marks"
 def annotate(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     """Append each review to `scored_reviews` with its star label, cleaned text and lexicon scores."""
     corpus.prepare("cleaner", "valence", "polarity")
-    scored = corpus.score(corpus.cleaner.clean(_arriving_texts(corpus, pace)))
-    return runner.append("scored_reviews", scored, Output(corpus.spark, output_dir), pace)
+    output = Output(corpus.spark, output_dir)
+    pin_word_lists(corpus, output, SCORED, *CLEANING_LISTS, *SCORING_LISTS)
+    return runner.append(SCORED, corpus.score(corpus.cleaner.clean(_arriving_texts(corpus, pace))), output, pace)
 
 
 def daily_accuracy(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     """Keep `daily_accuracy` current: each lexicon model against the stars, by the UTC day of posting."""
+    output = Output(corpus.spark, output_dir)
+    pin_word_lists(corpus, output, ACCURACY, *SCORING_LISTS)
     dated = labelled(_arriving_texts(corpus, pace)).where(F.col("posted_at").isNotNull())
     verdicts = corpus.score(dated).select(
         utc_day(F.col("posted_at")).alias("posted_day"),
@@ -46,7 +51,7 @@ def daily_accuracy(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Outp
     def write(update: Update, days: DataFrame) -> None:
         update.upsert(ACCURACY, days.withColumn("accuracy", F.col("correct") / F.col("n")), ["posted_day", "model"])
 
-    return runner.run(ACCURACY, totals, write, Output(corpus.spark, output_dir), pace, mode="update")
+    return runner.run(ACCURACY, totals, write, output, pace, mode="update")
 
 
 def leaderboard(corpus: Corpus, output_dir: str, pace: Pace = Pace(), places: int = 3) -> Output:
@@ -57,6 +62,7 @@ def leaderboard(corpus: Corpus, output_dir: str, pace: Pace = Pace(), places: in
     """
     output = Output(corpus.spark, output_dir)
     corpus.prepare("tagger", "valence")
+    pin_word_lists(corpus, output, LEADERBOARD, *VALENCE_LISTS, DICTIONARY)
     mentioning = corpus.tagger.mentioning(named(_arriving_texts(corpus, pace)))
     marks = valence_marks(per_food(corpus.valence.score(mentioning))).select(*KEY, "reviews_found", "score")
 
