@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from copy import copy
-from functools import cached_property, reduce
+from functools import cached_property, reduce, wraps
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from platewise.operators.polarity import PolarityModel
 from platewise.operators.scorecards import named
 from platewise.operators.searches import FoodResolver
 from platewise.operators.valence import ValenceModel
-from platewise.placement import Workspace, concurrently, fetch_word_list, spread
+from platewise.placement import Result, concurrently, fetch_word_list, short_lived_results, spread, store
 from platewise.sources.folders import Folder
 from platewise.sources.schemas import InvalidInput
 from platewise.sources.starter_lists import WORD_LISTS, starter_list
@@ -60,6 +60,7 @@ class Corpus:
         self._given = {name: conform(rows, name) for name, rows in tables.items()}
         self._tables: dict[str, DataFrame] = {}
         self._describe: Describe = lambda reviews: reviews.drop("review", "posted_at")
+        self._beside_features: tuple[str, ...] = ()
 
     def table(self, name: str) -> DataFrame:
         """An input table, checked against its declared schema. The values of a word list are checked too."""
@@ -100,20 +101,29 @@ class Corpus:
         sums = dict(hashes.groupBy("list").agg(F.sum(F.col("hash").cast("decimal(28,0)"))).collect())
         return {name: str(sums.get(name, 0)) for name in word_lists}
 
-    def carrying(self, describe: Describe) -> "Corpus":
-        """This corpus, but with the columns that `describe` makes of the raw texts stored in `cleaned` and `vectors`.
+    def carrying(self, describe: Describe, *beside_features: str) -> "Corpus":
+        """This corpus, but with the columns that `describe` makes of the raw texts stored in `cleaned`.
 
         So one pass over the texts serves the lexicon models, the vocabulary, the fits and the predictions, and
-        nothing has to be joined back. `describe` should drop `review` unless it is needed afterwards.
+        nothing has to be joined back. `describe` should drop `review` unless it is needed afterwards. Columns
+        named in `beside_features` are stored in `vectors` too.
         """
         self.prepare("texts", "cleaner", "valence", "polarity")
-        return self._changed(_FEATURES, _describe=describe)
+        return self._changed(_FEATURES, _describe=describe, _beside_features=beside_features)
 
     def restricted(self, condition: Column) -> "Corpus":
         """The corpus of only some reviews, with the same word lists."""
-        tables = self._tables | {"reviews": self.table("reviews").where(condition)}
+        return self.with_reviews(self.table("reviews").where(condition))
+
+    def with_reviews(self, reviews: DataFrame) -> "Corpus":
+        """The corpus of other reviews, with the same word lists."""
+        tables = self._tables | {"reviews": conform(reviews, "reviews")}
         return self._changed(("reviews", "texts", "split", "fold", *_FEATURES), _tables=tables)
 
+    def tagged(self, tag: Describe) -> "Corpus":
+        """This corpus, but with the columns that `tag` adds in its `texts`."""
+        return self._changed(_FEATURES, texts=tag(self.texts))
+
     def _changed(self, outdated: tuple[str, ...], **attributes) -> "Corpus":
         other = copy(self)
         other.__dict__ = {name: value for name, value in vars(self).items() if name not in outdated} | attributes
@@ -173,7 +183,7 @@ class Corpus:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The reviews with `clean_review` in place of their text, computed once."""
-        return Workspace(self.spark).store(self._describe(self.cleaner.clean(self.texts)))
+        return store(self._describe(self.cleaner.clean(self.texts)))
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
@@ -182,8 +192,9 @@ class Corpus:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """The rows of `cleaned` with their `features`, computed once."""
-        return Workspace(self.spark).store(self.vocabulary.vectorize(self.cleaned))
+        """Each review's id, stars, label and `features`, computed once. They hold no text."""
+        columns = ["review_id", "rating", "true_label", *self._beside_features, "features"]
+        return store(self.vocabulary.vectorize(self.cleaned).select(*columns))
 
     def folded_vectors(self) -> DataFrame:
         """The vectors of the labelled reviews, with their `fold`."""
@@ -212,3 +223,18 @@ class Corpus:
     def resolved_queries(self) -> DataFrame:
         """The typed queries, each once, with the dish they ask for."""
         return self.resolver.resolve(self.table("food_queries"))
+
+
+def self_cleaning(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a job on a corpus remove its intermediate tables when it ends, whether it has published or failed.
+
+    The job works on a copy of the corpus. So it reuses the parts that its caller has built, and leaves the caller
+    none that point at removed files.
+    """
+
+    @wraps(job)
+    def run(corpus: Corpus, *arguments, **settings) -> Result:
+        with short_lived_results(corpus.spark):
+            return job(copy(corpus), *arguments, **settings)
+
+    return run

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus, Describe
+from platewise.corpus import Corpus, Describe, self_cleaning
 from platewise.jobs.training import fit_on_split, model_tables
 from platewise.operators.classifier import Classifier
 from platewise.operators.mentions import shortened
@@ -28,8 +28,12 @@ TEXT_COLUMNS = (
 Fit = Callable[[Corpus], Classifier]
 
 
+@self_cleaning
 def annotate(corpus: Corpus, output_dir: str) -> Output:
-    """Publish `annotated_reviews`, one row per review with its raw text, and the classifier that labelled it."""
+    """Publish `annotated_reviews`, one row per review with its raw text, and the classifier that labelled it.
+
+    Each text is read once and kept in one intermediate table, which the classifier labels as it is published.
+    """
     corpus = corpus.carrying(corpus.score)
     judged, classifier = judge(corpus)
     tables = {
@@ -48,7 +52,7 @@ def differing_settings(corpus: Corpus, output: Output) -> list[str]:
 def judge(corpus: Corpus, fit: Fit = fit_on_split) -> tuple[DataFrame, Classifier]:
     """Train on the corpus, and add the classifier's verdict to whatever it is `carrying` about each review."""
     classifier = fit(corpus)
-    return classifier.predict(corpus.vectors).drop("features"), classifier
+    return classifier.classify(corpus.cleaned), classifier
 
 
 def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> DataFrame:
@@ -59,9 +63,9 @@ def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> D
     counts = F.col("restaurant").isNotNull() & (F.size("foods") > 0)
 
     def describe(reviews: DataFrame) -> DataFrame:
-        return shortened(corpus.score(tag(reviews).withColumn("review", F.when(counts, F.col("review")))))
+        return shortened(corpus.score(reviews.withColumn("review", F.when(counts, F.col("review")))))
 
-    return judge(corpus.carrying(describe), fit)[0].where(counts)
+    return judge(corpus.tagged(tag).carrying(describe), fit)[0].where(counts)
 
 
 def _settings(corpus: Corpus) -> dict[str, str]:

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.display import score_band
 from platewise.functions.labels import POSITIVE
 from platewise.jobs.annotation import judged_mentions
@@ -20,6 +20,7 @@ CUT_OFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 _ADVICE = [*KEY, "rank", "reviews_found", "valence_avg", "polarity_avg", "classifier_pos", "combined_score"]
 
 
+@self_cleaning
 def backtest(corpus: Corpus, output_dir: str, cut_off: datetime = CUT_OFF) -> Output:
     """Publish `backtest`, the ranking as of a cut-off with the stars given later, and `band_outcomes`.
 

@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.jobs.training import fit_on_split
 from platewise.operators import metrics, summaries, validation
 from platewise.operators.labelling import TEST, TRAIN, labelled
 from platewise.operators.lexicon_checks import lexicon_tallies
-from platewise.placement import Workspace, concurrently, local_table, materialize, side_by_side
+from platewise.placement import concurrently, local_table, materialize, side_by_side, store
 from platewise.sources.formats import require_format
 from platewise.sources.outputs import Output
 
@@ -34,7 +34,7 @@ class Evaluation(NamedTuple):
         counts = validation.LabelCounts(parts, "split", "fold")
 
         def score() -> tuple[DataFrame, DataFrame]:
-            scored = Workspace(corpus.spark).store(summaries.without_text(corpus.score(corpus.texts)))
+            scored = store(summaries.without_text(corpus.score(corpus.texts)))
             return scored, materialize(lexicon_tallies(scored))
 
         # The fits leave cores idle between their iterations, and the scoring uses them.
@@ -57,7 +57,8 @@ class Evaluation(NamedTuple):
 
 def with_lexicon_scores(corpus: Corpus) -> Corpus:
     """The corpus with both lexicon models' verdicts beside its vectors."""
-    return corpus.carrying(lambda reviews: summaries.without_text(corpus.score(reviews)).drop("posted_at"))
+    verdicts = ("valence_score", "valence_label", "polarity", "polarity_label")
+    return corpus.carrying(lambda reviews: corpus.score(reviews).drop("review", "posted_at"), *verdicts)
 
 
 def held_out_tally(corpus: Corpus, training_sizes: Mapping[str, int] | None = None) -> DataFrame:
@@ -66,6 +67,7 @@ def held_out_tally(corpus: Corpus, training_sizes: Mapping[str, int] | None = No
     return metrics.tally(classifier.predict(corpus.vectors.where(corpus.split == TEST)), ["classifier"])
 
 
+@self_cleaning
 def evaluate(corpus: Corpus, output_dir: str) -> Output:
     """Publish the counts, matrices, reports and summaries that compare the three models."""
     evaluation = Evaluation.of(corpus)
@@ -88,6 +90,7 @@ def evaluate(corpus: Corpus, output_dir: str) -> Output:
     return output
 
 
+@self_cleaning
 def export_reports(corpus: Corpus, output_dir: str, file_format: str = "parquet") -> Output:
     """Publish one dataset per standard chart, and `report_index`, which describes what was written."""
     require_format(file_format)

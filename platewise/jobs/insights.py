@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.labels import NEGATIVE
 from platewise.operators.features import heaviest_terms
 from platewise.operators.mentions import per_food
@@ -12,6 +12,7 @@ from platewise.placement import materialize
 from platewise.sources.outputs import Output
 
 
+@self_cleaning
 def find_complaint_themes(
     corpus: Corpus, output_dir: str, themes: int = 8, starts: int = RESTARTS, max_iterations: int = MAX_ITERATIONS
 ) -> Output:

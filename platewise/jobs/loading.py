@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.placement import materialize
 from platewise.sources import dictionary, feed, lexicons, word_files
 from platewise.sources.outputs import Output, Update
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 FEED_REVIEWS, QUARANTINE = "feed_reviews", "quarantine"
 
 
+@self_cleaning
 def load_feed(corpus: Corpus, output_dir: str) -> Output:
     """Append the feed's good lines to `feed_reviews` and the rest to `quarantine`, skipping lines loaded before."""
     output = Output(corpus.spark, output_dir)

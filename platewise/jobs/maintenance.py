@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.jobs.pinning import pin_word_lists
 from platewise.operators import edits
 from platewise.operators.mentions import per_food
@@ -20,6 +20,7 @@ MERGED, SCORES, SCORECARDS = "merged_reviews", "review_scores", "scorecards"
 RUNNING_SUMS = ("rated", "rating_sum", "valence_sum", "polarity_sum")
 
 
+@self_cleaning
 def merge_edits(corpus: Corpus, output_dir: str) -> Output:
     """Merge the edits into `merged_reviews`, at first a copy of the reviews. `merge_counts` says what changed."""
     output = Output(corpus.spark, output_dir)
@@ -35,6 +36,7 @@ def merge_edits(corpus: Corpus, output_dir: str) -> Output:
     return output
 
 
+@self_cleaning
 def refresh_scorecards(corpus: Corpus, output_dir: str) -> Output:
     """Apply the edits to `review_scores` and `scorecards`, which are first built from the reviews if missing.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.scores import BlendWeights
 from platewise.jobs.annotation import ANNOTATED, annotate, differing_settings, judged_mentions
 from platewise.operators import searches
@@ -43,6 +43,7 @@ def rank_all(corpus: Corpus, tagger: FoodTagger, weights: BlendWeights = BlendWe
     return blended_ranking(full_scorecards(per_food(judged_mentions(corpus, tagger.with_foods))), weights)
 
 
+@self_cleaning
 def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: BlendWeights = BlendWeights()) -> Output:
     """Publish `answers` to all queries, the complete `rankings` of the dishes asked for, and `searchable_foods`."""
 
@@ -66,6 +67,7 @@ def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: Ble
     return Output(corpus.spark, output_dir).publish(tables)
 
 
+@self_cleaning
 def recommend_unlisted(corpus: Corpus, output_dir: str, weights: BlendWeights = BlendWeights()) -> Output:
     """Answer the searches that match no dish, by looking for their text as whole words in the reviews.
 
@@ -78,7 +80,7 @@ def recommend_unlisted(corpus: Corpus, output_dir: str, weights: BlendWeights =
     def tag(reviews: DataFrame) -> DataFrame:
         # Unlike a dictionary, these terms grow with the number of searches.
         if not can_broadcast(terms):
-            return whole_words_by_join(reviews, terms, "foods", searched=corpus.texts)
+            return whole_words_by_join(reviews, terms, "foods")
         found = TermSearch(terms).find(reviews, "foods", F.col("review"), whole_words=True)
         return found.withColumn("foods", F.col("foods.term"))
 

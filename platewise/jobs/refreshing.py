@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.jobs.annotation import judge
 from platewise.jobs.loading import QUARANTINE
 from platewise.jobs.pinning import pin_word_lists
@@ -24,6 +24,7 @@ REVIEW_KEY = ["review_id", "from_feed"]
 _FIGURES = ["reviews_found", "feed_reviews", "avg_rating", "valence_avg", "polarity_avg", "classifier_pos"]
 
 
+@self_cleaning
 def refresh_rankings(corpus: Corpus, output_dir: str) -> Output:
     """Take edits and feed lines into `judged_reviews`, and publish the `ranking` beside the first one.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from platewise.corpus import Corpus
+from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.labels import LABELS
 from platewise.operators import validation
 from platewise.operators.classifier import INTERCEPT, Classifier
@@ -19,11 +19,13 @@ log = logging.getLogger(__name__)
 WEIGHTS = "classifier_weights"
 
 
+@self_cleaning
 def fit_vocabulary(corpus: Corpus, output_dir: str) -> Output:
     """Publish `vocabulary`: the terms of the stored reviews with their idf, for use on later ones."""
     return Output(corpus.spark, output_dir).publish({"vocabulary": corpus.vocabulary.to_table(corpus.spark)})
 
 
+@self_cleaning
 def train(corpus: Corpus, output_dir: str) -> Output:
     """Train on the train side of the split. Publishes the model's tables and `training_reviews`, the ids it saw."""
     tables = model_tables(corpus, fit_on_split(corpus))
@@ -31,6 +33,13 @@ def train(corpus: Corpus, output_dir: str) -> Output:
     return Output(corpus.spark, output_dir).publish(tables | {"training_reviews": seen})
 
 
+@self_cleaning
+def train_on_all(corpus: Corpus, output_dir: str) -> Output:
+    """Train on all labelled reviews, holding none back. Publishes the model's tables."""
+    return Output(corpus.spark, output_dir).publish(model_tables(corpus, fit_on_all(corpus)))
+
+
+@self_cleaning
 def tune(corpus: Corpus, output_dir: str) -> Output:
     """Try vocabulary sizes and regularisation strengths. Publishes the `trials` and the best model's tables."""
     corpus.prepare("cleaned", "fold")

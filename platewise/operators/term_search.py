@@ -4,6 +4,7 @@ import unicodedata
 from collections.abc import Callable
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from pyspark.sql.types import ArrayType
 
 from platewise.functions.arrays import bind, constant, once
 from platewise.functions.text import or_empty
-from platewise.placement import fetch_word_list, salted_join
+from platewise.placement import fetch_word_list, salted_join, store
 
 FEW_TERMS = 10
 KEY_PIECES = 3
+# A Bloom filter lets about 1% of other keys pass. Beyond 16 million terms it stops growing, and lets more pass.
+FILTER_BITS_PER_KEY, MAX_FILTER_BYTES = 16, 32 << 20
 # A term that stands in a text as a whole word is cut into the same pieces there as on its own.
 _PIECE = "[a-z0-9]+|[^ ]"
 
@@ -70,12 +73,12 @@ class TermSearch:
         return F.arrow_udf(find_terms, ArrayType(self._terms.schema)).asNondeterministic()
 
 
-def whole_words_by_join(reviews: DataFrame, terms: DataFrame, output: str, searched: DataFrame) -> DataFrame:
+def whole_words_by_join(reviews: DataFrame, terms: DataFrame, output: str) -> DataFrame:
     """Add the array of `term`s that stand in each review as whole words, for more terms than any machine could hold.
 
-    A term is a candidate for the reviews that have its first few pieces in a row. Only ids and hashes go through
-    that join; they are read from `searched`, the same reviews without any costly columns. The candidates then pass
-    the same test as in `TermSearch`.
+    A term is a candidate for the reviews that have its first few pieces in a row. A Bloom filter discards nearly all
+    other runs of pieces where they are read, and a review that has none left is never shuffled. The candidates then
+    pass the same test as in `TermSearch`. `reviews` is read twice.
     """
     lowered, stands_alone = F.lower(or_empty(F.col("review"))), _boundary_test()
 
@@ -96,12 +99,40 @@ def whole_words_by_join(reviews: DataFrame, terms: DataFrame, output: str, searc
         pairs = zip(texts.to_pylist(), candidates.to_pylist())
         return pa.array([[term for term in own or [] if occurs(text, term)] for text, own in pairs], candidates.type)
 
-    offered = searched.select("review_id", F.explode(bind(_pieces(lowered), keys)).alias("key"))
     wanted = terms.select("term", F.xxhash64(F.slice(_pieces(F.col("term")), 1, KEY_PIECES)).alias("key"))
+    keyed = reviews.withColumn("_keys", once(bind(_pieces(lowered), keys)))
+    keyed = keyed.withColumn("_keys", _bloom_filter(wanted)(F.col("_keys")))
+    likely = store(keyed.where(F.size("_keys") > 0))
+    offered = likely.select("review_id", F.explode("_keys").alias("key"))
     candidates = salted_join(offered, wanted, "key").groupBy("review_id").agg(F.collect_set("term").alias(output))
-    return reviews.join(candidates, "review_id", "left").withColumn(
+    tested = likely.join(candidates, "review_id", "left").withColumn(
         output, confirmed.asNondeterministic()(lowered, output)
     )
+    others = keyed.where(F.size("_keys") == 0).withColumn(output, F.array().cast("array<string>"))
+    return others.unionByName(tested).drop("_keys")
+
+
+def _bloom_filter(wanted: DataFrame) -> Callable[[Column], Column]:
+    """A function that thins an array of hashes to those that may be a `key` of this table.
+
+    Each key sets three bits in one 64-bit word. The executors fill the words, and their number is bounded.
+    """
+    size = min(wanted.count() * FILTER_BITS_PER_KEY // 64 + 1, MAX_FILTER_BYTES // 8)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in (0, 6, 12)))
+    filled = wanted.groupBy(F.pmod(F.shiftright("key", 18), F.lit(size))).agg(F.bit_or(bits)).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared = wanted.sparkSession.sparkContext.broadcast(words)
+
+    @F.arrow_udf("array<long>")
+    def thin(hashes: pa.Array) -> pa.Array:
+        keys = hashes.flatten().to_numpy()
+        needed = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+        passing = np.flatnonzero(shared.value[(keys >> 18) % size] & needed == needed)
+        offsets = passing.searchsorted(hashes.offsets.to_numpy() - hashes.offsets[0].as_py())
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), keys[passing])
+
+    return thin.asNondeterministic()
 
 
 def _pieces(text: Column) -> Column:

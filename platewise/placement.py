@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from math import ceil
 from typing import TypeVar
 
@@ -65,7 +66,7 @@ _short_lived: ContextVar[Workspace | None] = ContextVar("short_lived", default=N
 
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, whatever this thread has passed to `materialize` in it."""
+    """Remove, at the end of the block, whatever was passed to `materialize` or `store` in it, also `concurrently`."""
     with Workspace(spark) as workspace:
         token = _short_lived.set(workspace)
         try:
@@ -74,6 +75,27 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _short_lived.reset(token)
 
 
+def keeping_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session compute its result at once, and remove the tables that it needed on the way."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **settings) -> DataFrame:
+        results = _workspace(spark)
+        with short_lived_results(spark):
+            return results.store(query(spark, *arguments, **settings))
+
+    return run
+
+
+def _workspace(spark: SparkSession) -> Workspace:
+    return _short_lived.get() or Workspace(spark)
+
+
+def store(table: DataFrame) -> DataFrame:
+    """Like `materialize`, but always as Parquet: for large tables, of which later steps read only some columns."""
+    return _workspace(table.sparkSession).store(table)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared checkpoint folder, where it survives the loss of any executor."""
     if workspace := _short_lived.get():
@@ -174,7 +196,7 @@ def for_iterating(table: DataFrame, rows: int) -> DataFrame:
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark work side by side, so that one job's pauses do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
 
 

@@ -7,6 +7,7 @@ from platewise.jobs import evaluation, training
 from platewise.operators import lexicon_checks, metrics, validation
 from platewise.operators.lexicon_checks import LEXICON_MODELS, lexicon_tallies
 from platewise.operators.scorecards import named
+from platewise.placement import keeping_only_result
 from platewise.sources.folders import scratch_folder
 
 
@@ -15,6 +16,7 @@ def evaluate_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate(Corpus(spark, data_dir), scratch_folder(spark, "evaluation")).read("model_summary")
 
 
+@keeping_only_result
 def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of every two models is really better on the same reviews, none of which the classifier trained on."""
     judged = training.predict_out_of_fold(evaluation.with_lexicon_scores(Corpus(spark, data_dir)))

@@ -8,6 +8,7 @@ from platewise.jobs.evaluation import held_out_tally, with_lexicon_scores
 from platewise.operators import metrics, validation
 from platewise.operators.classifier import PROBABILITIES
 from platewise.operators.labelling import labelled
+from platewise.placement import keeping_only_result
 from platewise.sources.folders import scratch_folder
 
 
@@ -28,14 +29,16 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train(Corpus(spark, data_dir), scratch_folder(spark, "model")).read("classifier_weights")
 
 
+@keeping_only_result
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's label and probabilities from the saved classifier, with the side of the split it was on."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir).prepare("vectors", "split")
     saved = training.load_classifier(training.train(corpus, scratch_folder(spark, "model")))
     predictions = saved.predict(corpus.vectors).withColumn("split", corpus.split)
     return predictions.select("review_id", "true_label", "split", "classifier_label", *PROBABILITIES)
 
 
+@keeping_only_result
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms of each review that speak most for the label the classifier gives it."""
     corpus = Corpus(spark, data_dir)
@@ -50,27 +53,32 @@ def annotate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeping_only_result
 def classifier_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star labels against the classifier's labels, on the reviews held out from its training."""
     return metrics.confusion_matrix(held_out_tally(Corpus(spark, data_dir)).drop("model"))
 
 
+@keeping_only_result
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy on each of five folds, with the mean and its spread."""
     return validation.fold_accuracies(training.predict_out_of_fold(Corpus(spark, data_dir)))
 
 
+@keeping_only_result
 def cross_validate_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy on each fold when its text had no part in choosing the vocabulary either."""
     corpus = Corpus(spark, data_dir).prepare("cleaned", "fold")
     return validation.leak_free_accuracies(corpus.cleaned.withColumn("fold", corpus.fold))
 
 
+@keeping_only_result
 def classifier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and ROC area per label, each review judged by a model that did not train on it."""
     return validation.label_report(training.predict_out_of_fold(Corpus(spark, data_dir)))
 
 
+@keeping_only_result
 def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classifier's probabilities can be taken at face value, judged on reviews it did not train on."""
     return validation.calibration(training.predict_out_of_fold(Corpus(spark, data_dir)))
@@ -81,6 +89,7 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune(Corpus(spark, data_dir), scratch_folder(spark, "tuning")).read("trials")
 
 
+@keeping_only_result
 def classifier_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more training reviews let the classifier overtake the valence model."""
     corpus = Corpus(spark, data_dir).prepare("vectors", "fold", "valence")
@@ -88,12 +97,14 @@ def classifier_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.learning_curve(corpus.folded_vectors(), corpus.vocabulary, valence_labels)
 
 
+@keeping_only_result
 def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weighting the labels equally stops the classifier from neglecting the rarer ones."""
     corpus = Corpus(spark, data_dir)
     return validation.compare_weightings(corpus.folded_vectors(), corpus.vocabulary)
 
 
+@keeping_only_result
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the three models should weigh in the combined score, learnt from the stars."""
     return validation.blend_weights(training.predict_out_of_fold(with_lexicon_scores(Corpus(spark, data_dir))))

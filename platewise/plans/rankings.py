@@ -9,7 +9,7 @@ from platewise.jobs.annotation import judged_mentions
 from platewise.operators import ranking, scorecards
 from platewise.operators.effects import fit_effects
 from platewise.operators.mentions import FoodTagger, per_food
-from platewise.placement import concurrently
+from platewise.placement import concurrently, keeping_only_result
 from platewise.sources.folders import scratch_folder
 from platewise.sources.starter_lists import WORD_LISTS, starter_list
 
@@ -48,12 +48,14 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(refreshing.RANKING)
 
 
+@keeping_only_result
 def rank_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All restaurants for every dish, ranked by the blend of the three sentiment models."""
     corpus = Corpus(spark, data_dir)
     return recommendation.rank_all(corpus, corpus.tagger)
 
 
+@keeping_only_result
 def rank_by_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-model ranking over whole-word mentions only, with each restaurant's change in rank."""
     corpus = Corpus(spark, data_dir)
@@ -69,6 +71,7 @@ def rank_by_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.beside_substring_ranking(*concurrently(spark, rank, ["whole_foods", "foods"]))
 
 
+@keeping_only_result
 def rank_with_recency(spark: SparkSession, data_dir: str, half_life_days: float = 180) -> DataFrame:
     """The three-model ranking with old reviews fading, so that a restaurant that has declined loses its place."""
     corpus = Corpus(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from platewise.corpus import Corpus
 from platewise.jobs.loading import store_lines
 from platewise.jobs.pinning import pin_word_lists
-from platewise.jobs.training import WEIGHTS, fit_on_all, load_classifier, model_tables
+from platewise.jobs.training import WEIGHTS, load_classifier, train_on_all
 from platewise.operators.classifier import PROBABILITIES
 from platewise.operators.edits import adjusted_totals
 from platewise.placement import materialize
@@ -42,7 +42,7 @@ def classify(corpus: Corpus, output_dir: str, pace: Pace = Pace()) -> Output:
     output = Output(corpus.spark, output_dir)
     pin_word_lists(corpus, output, PREDICTIONS, *CLEANING_LISTS)
     if WEIGHTS not in output:
-        output.publish(model_tables(corpus, fit_on_all(corpus)))
+        output = train_on_all(corpus, output_dir)
     reviews = feed.accepted(feed.parse_feed(arriving(corpus, "review_feed", pace)))
     predictions = load_classifier(output).classify(corpus.cleaner.clean(reviews))
     return runner.append(PREDICTIONS, predictions.select("line_id", "classifier_label", *PROBABILITIES), output, pace)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import placement
+from platewise.operators import term_search
 from platewise.operators.cleaning import TextCleaner
 from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.propagation import hub_splitting_join, propagate_valence
@@ -54,11 +55,22 @@ def test_recently_added_letters_are_letters_on_every_path(spark, sample):
     rows = enumerate(["pie\u0870", "\U00031350pie", "pie\U0001f355"])
     texts = local_table(spark, rows, "review_id long, review string")
     tagger = FoodTagger(sample.table("food_keywords"), whole_words=True)
-    joined = whole_words_by_join(texts, tagger.terms, "foods", searched=texts)
+    joined = whole_words_by_join(texts, tagger.terms, "foods")
     for found in (tagger.with_foods(texts), joined):
         assert_same_rows(found.select("review_id", "foods"), [(0, []), (1, []), (2, ["pie"])])
 
 
+def test_the_term_join_shuffles_only_the_reviews_that_may_match(spark, monkeypatch):
+    texts = spark.range(20_000).selectExpr("id AS review_id", "concat('we had dish', id, ' twice') AS review")
+    terms = spark.range(0, 2_000_000, 100).selectExpr("concat('dish', id) AS term")
+    joined = []
+    monkeypatch.setattr(term_search, "store", lambda rows: joined.append(rows.count()) or rows)
+    found = whole_words_by_join(texts, terms, "foods")
+    assert 200 <= joined[0] < 2000 and found.count() == 20_000
+    expected = [(number, [f"dish{number}"]) for number in range(0, 20_000, 100)]
+    assert_same_rows(found.where("size(foods) > 0").select("review_id", "foods"), expected)
+
+
 def test_a_long_word_list_stays_out_of_the_plan(spark):
     words = spark.range(190_000).selectExpr("translate(string(id), '0123456789', 'abcdefghij') AS word")
     lemmas = words.withColumn("lemma", F.lit("x"))

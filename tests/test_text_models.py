@@ -161,7 +161,7 @@ def test_mentions_in_garbled_texts(spark, corpus, garbled, whole_words):
 def test_joined_search_finds_the_same_whole_words(spark, garbled):
     terms = {scrap for scrap in SCRAPS if scrap == scrap.lower()} | {"very good", "good , bad !", "! !"}
     rows = reviews(spark, garbled)
-    found = whole_words_by_join(rows, local_table(spark, zip(terms), "term string"), "found", searched=rows)
+    found = whole_words_by_join(rows, local_table(spark, zip(terms), "term string"), "found")
     expected = [(i, sorted(term for term in terms if brute_force.occurs(one, term, True))) for i, one in garbled]
     assert_same_rows(found.select("review_id", F.sort_array("found")), expected)
 
