@@ -11,6 +11,7 @@ from platewise.functions.scores import BlendWeights
 from platewise.jobs import (
     annotation,
     backtest,
+    dish_index,
     evaluation,
     insights,
     loading,
@@ -33,6 +34,7 @@ from platewise.streaming.runner import Pace
 
 JOBS = {
     "annotate": annotation.annotate,
+    "index-dishes": dish_index.index_dishes,
     "evaluate": evaluation.evaluate,
     "export": evaluation.export_reports,
     "recommend": recommendation.recommend_all,
@@ -167,7 +169,7 @@ def _import_words(options: argparse.Namespace) -> None:
 
 
 def _ask(options: argparse.Namespace) -> int:
-    """Rank the restaurants for one typed query. The first call stores the annotated reviews for later ones.
+    """Rank the restaurants for one typed query. The first call stores the totals that later ones read.
 
     The whole ranking is published as `last_answer` and printed with tabs between its columns.
     """

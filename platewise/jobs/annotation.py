@@ -1,5 +1,6 @@
 """Storing every review with its star label, its cleaned text and the verdicts of all three models."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from platewise.placement import local_table
 from platewise.sources.lexicons import CLEANING_LISTS, SCORING_LISTS
 from platewise.sources.outputs import Output
 
+log = logging.getLogger(__name__)
+
 ANNOTATED, SETTINGS = "annotated_reviews", "annotation_settings"
 # What can be said about a review without training.
 TEXT_COLUMNS = (
@@ -43,7 +46,20 @@ def annotate(corpus: Corpus, output_dir: str) -> Output:
     return Output(corpus.spark, output_dir).publish(tables | model_tables(corpus, classifier))
 
 
-def differing_settings(corpus: Corpus, output: Output) -> list[str]:
+def annotated(corpus: Corpus, output_dir: str) -> Output:
+    """An output folder with the annotated table, which is made only if it is not there yet.
+
+    A stored table is used even if it was made from other input or with other settings, but a warning says so.
+    """
+    output = Output(corpus.spark, output_dir)
+    if ANNOTATED not in output:
+        return annotate(corpus, output_dir)
+    if differing := _differing_settings(corpus, output):
+        log.warning("%s was made with other %s; run annotate to renew it", ANNOTATED, ", ".join(differing))
+    return output
+
+
+def _differing_settings(corpus: Corpus, output: Output) -> list[str]:
     """The inputs and settings of this corpus that the stored annotation was not made with."""
     stored = dict(output.read(SETTINGS).collect()) if SETTINGS in output else {}
     return [name for name, value in _settings(corpus).items() if stored.get(name) != value]

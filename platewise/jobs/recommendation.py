@@ -5,15 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.scores import BlendWeights
-from platewise.jobs.annotation import ANNOTATED, annotate, differing_settings, judged_mentions
+from platewise.jobs.annotation import annotated, judged_mentions
+from platewise.jobs.dish_index import DishIndex
 from platewise.operators import searches
 from platewise.operators.mentions import FoodTagger, per_food, searchable_foods
 from platewise.operators.ranking import blended_ranking, leaders, with_badges
-from platewise.operators.scorecards import full_scorecards, named
+from platewise.operators.scorecards import full_scorecards, judged_scorecards
 from platewise.operators.term_search import TermSearch, whole_words_by_join
 from platewise.placement import can_broadcast, fetch_word_list, local_table, lookup_join, materialize, side_by_side
 from platewise.sources.outputs import Output
@@ -98,28 +98,22 @@ def recommend_unlisted(corpus: Corpus, output_dir: str, weights: BlendWeights =
 def recommend_one(
     corpus: Corpus, output_dir: str, query: str, weights: BlendWeights = BlendWeights()
 ) -> Recommendation:
-    """Answer one query from the annotated table in `output_dir`, which is made first if it is not there yet.
+    """Answer one query from the dish's stored totals in `output_dir`.
 
-    A query for no known dish reads no review. A stored table is used even if it was made from other input or with
-    other settings, but a warning says so.
+    The first query annotates the reviews and indexes them by dish. Later ones read no review, and nor does a query
+    for no known dish.
     """
     typed = local_table(corpus.spark, [(0, query)], "query_id bigint, query_text string")
     food = next((row.food for row in corpus.resolver.resolve(typed).collect()), None)
     foods = corpus.table("food_keywords").select("food").orderBy("food")
+    nobody = local_table(corpus.spark, [], ANSWER_COLUMNS)
     if food is None:
         log.warning("no dish matches %r", query)
-        return Recommendation(searches.UNKNOWN_FOOD, None, local_table(corpus.spark, [], ANSWER_COLUMNS), foods)
-
-    output = Output(corpus.spark, output_dir)
-    if ANNOTATED not in output:
-        output = annotate(corpus, output_dir)
-    elif differing := differing_settings(corpus, output):
-        log.warning("%s was made with other %s; run annotate to renew it", ANNOTATED, ", ".join(differing))
-
-    mentioning = corpus.tagger_for(food).mentioning(named(output.read(ANNOTATED)))
-    ranking = with_badges(blended_ranking(full_scorecards(per_food(mentioning)), weights), "combined_score")
-    ranking = ranking.select(*StructType.fromDDL(ANSWER_COLUMNS).names)
-    if ranking.isEmpty():
+        return Recommendation(searches.UNKNOWN_FOOD, None, nobody, foods)
+
+    index = DishIndex(corpus, annotated(corpus, output_dir))
+    if not index.restaurants_found(food):
         log.warning("no review mentions %r", food)
-        return Recommendation(searches.NO_REVIEWS, food, ranking, foods)
-    return Recommendation(searches.OK, food, ranking, foods.limit(0))
+        return Recommendation(searches.NO_REVIEWS, food, nobody, foods)
+    ranking = with_badges(blended_ranking(judged_scorecards(index.totals(food), "snippet"), weights), "combined_score")
+    return Recommendation(searches.OK, food, ranking.select(*nobody.columns), foods.limit(0))

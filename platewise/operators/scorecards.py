@@ -61,9 +61,14 @@ def judged_scorecards(totals: DataFrame, *more: Column | str) -> DataFrame:
     return scorecards(totals, "classifier_pos", "classifier_neg", ratio, *more)
 
 
+def sampled_totals(mentions: DataFrame) -> DataFrame:
+    """`judged_totals` with a sample review's `snippet`, from one aggregation."""
+    return judged_totals(mentions, _sample_review()).withColumn("snippet", F.col("sample.snippet")).drop("sample")
+
+
 def full_scorecards(mentions: DataFrame) -> DataFrame:
-    """Scorecards with the classifier's verdicts and a sample review's snippet, from one aggregation."""
-    return judged_scorecards(judged_totals(mentions, _sample_review()), "sample.snippet")
+    """Scorecards with the classifier's verdicts and a sample review's snippet."""
+    return judged_scorecards(sampled_totals(mentions), "snippet")
 
 
 def fading_scorecards(mentions: DataFrame, half_life_days: float) -> DataFrame:

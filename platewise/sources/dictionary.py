@@ -1,6 +1,6 @@
 """Checking the dish dictionary `(food, food_order, terms)` and turning it into search terms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import is_blank, strip
@@ -9,10 +9,14 @@ from platewise.sources.schemas import InvalidInput
 _FAULTS_SHOWN = 10
 
 
+def usable_terms() -> Column:
+    """A dish's distinct stripped `terms`. Blank ones are left out: they would match every text."""
+    return F.filter(F.array_distinct(F.transform("terms", lambda term: strip(term))), lambda term: term != "")
+
+
 def search_terms(keywords: DataFrame) -> DataFrame:
-    """One row per food and distinct stripped term. Blank terms are left out: they would match every text."""
-    stripped = F.array_distinct(F.transform("terms", lambda term: strip(term)))
-    return keywords.select("food", F.explode(stripped).alias("term"), "food_order").where(F.col("term") != "")
+    """One row per food and each of its `usable_terms`."""
+    return keywords.select("food", F.explode(usable_terms()).alias("term"), "food_order")
 
 
 def check_dictionary(keywords: DataFrame) -> None:
