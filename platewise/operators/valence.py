@@ -4,8 +4,11 @@ Each lexicon word contributes its valence, adjusted for capitals, for the three
 side of a contrast word. The sum, plus emphasis from punctuation, is squeezed into [-1, 1].
 """
 
-import re
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from platewise.functions.labels import valence_label
 from platewise.functions.scores import rounded
 from platewise.functions.text import count_mark, is_upper_case, or_empty, pieces
 from platewise.operators.lookup import ENTRIES, LISTED, TOKENS, WordLookup
-from platewise.placement import fetch_word_list, local_table, side_by_side
+from platewise.placement import fetch_word_list, side_by_side
 from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, HEDGE, IDIOM, MULTIPLIER, NEGATOR
 
 # The model's published constants.
@@ -27,32 +30,6 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 SQUEEZE = 15
 
-# Idioms, with the valence that replaces their words' own.
-IDIOMS = {
-    "bad ass": 1.5,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "kiss of death": -1.5,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "to die for": 3.0,
-    "yeah right": -2.0,
-}
-# Phrases that act as one dampener.
-HEDGES = ["just enough", "kind of", "sort of"]
-# Phrases that multiply a word one, two or three tokens later: "never so" stresses instead of negating, and
-# "least" negates the next word unless it is part of "at least" or "very least".
-MULTIPLIERS = {
-    "at least": [1.0, 1.0, 1.0],
-    "least": [NEGATION, 1.0, 1.0],
-    "never been so": [1.25, 1.0, 1.0],
-    "never been this": [1.25, 1.0, 1.0],
-    "never so": [1.5, 1.25, 1.0],
-    "never this": [1.5, 1.25, 1.0],
-    "very least": [1.0, 1.0, 1.0],
-    "without doubt": [1.0, 1.0, 1.0],
-}
-
 
 class ValenceModel:
     """Scores raw text from `valence_lexicon (word, valence)` and `rule_words (word, role)`."""
@@ -66,8 +43,11 @@ class ValenceModel:
 
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per lexicon word of each text, with its `position`, `word` and `contribution`."""
-        explained = self._apply(reviews, "_words", text, self._words)
-        return explained.select(*reviews.columns, F.inline("_words"))
+        return self.with_words(reviews, text, "_words").select(*reviews.columns, F.inline("_words"))
+
+    def with_words(self, reviews: DataFrame, text: str = "review", output: str = "words") -> DataFrame:
+        """Add the array of what `explain` lists."""
+        return self._apply(reviews, output, text, self._words)
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `valence_score`, with four decimals, and `valence_label`. A null text scores 0."""
@@ -93,17 +73,19 @@ class ValenceModel:
     def _apply(self, reviews: DataFrame, output: str, text: str, rule: Column) -> DataFrame:
         return self._lookup.apply(reviews, output, self._tokens(F.col(text)), rule)
 
-    @staticmethod
-    def _contributions(tokens: Column, entries: Column) -> Column:
+    def _is_upper_case(self, token: Column) -> Column:
+        return is_upper_case(token)
+
+    def _contributions(self, tokens: Column, entries: Column) -> Column:
         """An array of (position, word, contribution) for the lexicon words among the tokens."""
         whole_text = F.struct(
-            F.exists(tokens, lambda token: ~is_upper_case(token)).alias("has_calm_token"),
+            F.exists(tokens, lambda token: ~self._is_upper_case(token)).alias("has_calm_token"),
             F.array_position(entries["is_contrast"], True).alias("contrast"),
         )
 
         def of_word(index: Column, text: Column) -> Column:
             def shout(at: Column) -> Column:
-                return F.when(text["has_calm_token"] & is_upper_case(F.get(tokens, at)), SHOUT).otherwise(0.0)
+                return F.when(text["has_calm_token"] & self._is_upper_case(F.get(tokens, at)), SHOUT).otherwise(0.0)
 
             def look_back(value: Column, at: Column) -> Column:
                 entry, gap = F.get(entries, at), index - 1 - at
@@ -134,36 +116,61 @@ class ValenceModel:
 
 
 class PhraseValenceModel(ValenceModel):
-    """The valence model with `IDIOMS`, `HEDGES`, `MULTIPLIERS` and the lexicon's own entries of several words.
+    """The valence model with a table of `special_phrases (phrase, kind, value)`.
 
-    Each such phrase is read as one token with an entry of its own, and the usual rules do the rest. A text
-    without any of them scores as it does in the plain model. A table of `special_phrases (phrase, kind, value)`
-    adds to the built-in ones and overrides them; its multipliers act on the next token.
+    From left to right, the longest phrase at each place is read as one token, in whose stead its words lose their
+    valences and roles. An idiom is then a lexicon word, a hedge is a dampener of its own strength, and a multiplier
+    acts on the very next token. A text without any phrase scores as it does in the plain model.
     """
 
-    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame, special_phrases: DataFrame | None = None):
-        self._entries = {
-            **{phrase: (valence, None, None) for phrase, valence in IDIOMS.items()},
-            **{phrase: (None, -BOOST, None) for phrase in HEDGES},
-            **{phrase: (None, None, factors) for phrase, factors in MULTIPLIERS.items()},
-        }
-        for row in [] if special_phrases is None else fetch_word_list(special_phrases).to_pylist():
-            effects = {IDIOM: row["value"], HEDGE: row["value"], MULTIPLIER: [row["value"], 1.0, 1.0]}
-            self._entries[row["phrase"]] = tuple(own if kind == row["kind"] else None for kind, own in effects.items())
+    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame, special_phrases: DataFrame):
+        self._phrases = special_phrases
+        self._join_phrases = _phrase_joiner(special_phrases)
         super().__init__(valence_lexicon, rule_words)
-        listed = fetch_word_list(valence_lexicon.where(F.col("word").contains(" ")))["word"].to_pylist()
-        self._phrases = sorted([*self._entries, *listed], key=len, reverse=True)
 
     def _word_lists(self, valence_lexicon: DataFrame, rule_words: DataFrame) -> list[DataFrame]:
-        rows = [(phrase, *entry) for phrase, entry in self._entries.items()]
-        columns = "word string, valence double, boost double, factors array<double>"
-        phrases = local_table(rule_words.sparkSession, rows, columns)
+        kind, value = F.col("kind"), F.col("value")
+        phrases = self._phrases.select(
+            F.col("phrase").alias("word"),
+            F.when(kind == IDIOM, value).alias("valence"),
+            F.when(kind == HEDGE, value).alias("boost"),
+            F.when(kind == MULTIPLIER, F.array(value, F.lit(1.0), F.lit(1.0))).alias("factors"),
+        )
         ordinary = super()._word_lists(valence_lexicon, rule_words)
         return [*(words.join(phrases, "word", "left_anti") for words in ordinary), phrases]
 
     def _tokens(self, text: Column) -> Column:
-        phrases = "|".join(map(re.escape, self._phrases))
-        return F.regexp_extract_all(F.array_join(pieces(text), " "), F.lit(f"((?iu:{phrases})(?![^ ])|[^ ]+) ?"), 1)
+        return self._join_phrases(pieces(text))
+
+    def _is_upper_case(self, token: Column) -> Column:
+        return is_upper_case(token) & F.forall(F.split(token, " "), is_upper_case)
+
+
+def _phrase_joiner(special_phrases: DataFrame) -> Callable[[Column], Column]:
+    """A function that joins the tokens of each phrase in an array by spaces. It stops only where a phrase may begin."""
+    listed = fetch_word_list(special_phrases.where(F.col("phrase").contains(" ")))["phrase"].to_pylist()
+    by_first_word: dict[str, list[list[str]]] = {}
+    for words in sorted((phrase.split(" ") for phrase in listed), key=len, reverse=True):
+        by_first_word.setdefault(words[0], []).append(words)
+    shared = special_phrases.sparkSession.sparkContext.broadcast(by_first_word)
+
+    @F.arrow_udf("array<string>")
+    def join_phrases(rows: pa.Array) -> pa.Array:
+        tokens, row_bounds = rows.flatten(), rows.offsets.to_numpy() - rows.offsets[0].as_py()
+        distinct = tokens.dictionary_encode()
+        spellings, which = [token.lower() for token in distinct.dictionary.to_pylist()], distinct.indices.to_numpy()
+        words, begins = np.array(spellings, object)[which].tolist(), np.ones(len(tokens) + 1, bool)
+        starts = np.flatnonzero(np.array([word in shared.value for word in spellings], bool)[which])
+        for start, row_end in zip(starts.tolist(), row_bounds[row_bounds.searchsorted(starts, "right")].tolist()):
+            for phrase in shared.value[words[start]] if begins[start] else ():
+                if words[start : min(start + len(phrase), row_end)] == phrase:
+                    begins[start + 1 : start + len(phrase)] = False
+                    break
+        bounds = np.flatnonzero(begins).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.cast(pa.string())), " ")
+        return pa.ListArray.from_arrays(bounds.searchsorted(row_bounds).astype(np.int32), joined)
+
+    return join_phrases
 
 
 def _raised(value: Column, amount: Column) -> Column:

@@ -62,6 +62,12 @@ DISHES = {
     "sushi": ["nigiri", "sashimi"],
     "taco": [],
 }
+# Set phrases. A multiplier of 1 only keeps its words from acting on their own.
+PHRASES = {
+    IDIOM: {"cut the mustard": 2.0, "hit the spot": 2.5, "the bomb": 3.0, "to die for": 3.0, "yeah right": -2.0},
+    HEDGE: {"just enough": -0.293, "kind of": -0.293, "sort of": -0.293},
+    MULTIPLIER: {"at least": 1.0, "least": -0.74, "never so": 1.5, "never this": 1.5, "very least": 1.0},
+}
 NOUNS = "dessert dish drink flavour flavor meal order plate portion price sauce server side table waiter".split()
 
 _VALENCES = [(word, valence) for valence, words in OPINIONS.items() for word in words.split()]
@@ -81,15 +87,7 @@ ROWS = {
     ],
     "food_keywords": [(dish, order, [dish, *terms]) for order, (dish, terms) in enumerate(DISHES.items(), 1)],
     "name_rules": [],
-    "special_phrases": [
-        ("to die for", IDIOM, 3.0),
-        ("hit the spot", IDIOM, 2.5),
-        ("rip off", IDIOM, -3.0),
-        ("kind of", HEDGE, -0.3),
-        ("sort of", HEDGE, -0.3),
-        ("far from", MULTIPLIER, -0.75),
-        ("never so", MULTIPLIER, 1.5),
-    ],
+    "special_phrases": [(phrase, kind, value) for kind, own in PHRASES.items() for phrase, value in own.items()],
 }
 WORD_LISTS = tuple(ROWS)
 

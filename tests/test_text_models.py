@@ -13,6 +13,7 @@ from platewise.operators.mentions import FoodTagger
 from platewise.operators.term_search import whole_words_by_join
 from platewise.operators.valence import PhraseValenceModel
 from platewise.placement import BROADCAST_SETTING, local_table
+from platewise.sources.starter_lists import starter_list
 from tests import brute_force
 from tests.samples import WORD_LISTS
 from tests.support import assert_same_rows, physical_plan, rows_of, table
@@ -105,28 +106,56 @@ def test_valence_of_garbled_texts(spark, corpus, garbled):
 
 
 def test_special_phrases(spark, sample, garbled):
-    model = PhraseValenceModel(sample.table("valence_lexicon"), sample.table("rule_words"))
+    lists = sample.table("valence_lexicon"), sample.table("rule_words")
+    model = PhraseValenceModel(*lists, starter_list(spark, "special_phrases"))
     expected = {
         "It is to die for.": 3.0,
         "doesn't cut the mustard": 2.0 * -0.74,
         "kind of good": 2.0 - 0.293,
         "kind offer": 1.7,
-        "so fed up": -1.5 - 0.293,
         "never so good": 2.0 * 1.5,
         "the least good": 2.0 * -0.74,
         "least salty good": 2.0,
         "At least good": 2.0,
     }
     assert by_text(spark, model.explain, expected, "contribution") == pytest.approx(expected)
+    expected = {"never so good": 0.6124, "not kind of good": -0.3101, "so fed up": 0.0, "never so salty good": 0.4588}
+    assert by_text(spark, model.score, expected, "valence_score") == expected
 
-    own = PhraseValenceModel(*map(sample.table, ("valence_lexicon", "rule_words", "special_phrases")))
-    expected = {"Off the charts!": 3.5, "far from good": -1.0, "to die for": 3.0}
+    own = PhraseValenceModel(*lists, sample.table("special_phrases"))
+    expected = {"Off the charts!": 3.5, "far from good": -1.0, "to die for": -2.3}
     assert by_text(spark, own.explain, expected, "contribution") == pytest.approx(expected)
 
     ordinary = reviews(spark, garbled).where(~F.lower("review").contains("never"))
     assert_same_rows(model.score(ordinary), sample.valence.score(ordinary))
 
 
+def test_overlapping_phrases_are_matched_from_the_left_and_longest_first(spark, sample):
+    phrases = [
+        ("top 10", "idiom", 1.0),
+        ("top 10 ever", "idiom", 3.0),
+        ("ever so", "multiplier", 2.0),
+        ("can't beat", "multiplier", 1.5),
+        ("all but", "hedge", -1.0),
+        ("great", "multiplier", -1.0),
+    ]
+    lists = sample.table("valence_lexicon"), sample.table("rule_words"), table(spark, "special_phrases", phrases)
+    expected = {
+        "top": [],
+        "10 ever so good": [4.0],
+        "top 10. Ever so good": [3.0, 2.0 + 0.293],
+        "the TOP 10": [1.0],
+        "TOP 10 GOOD": [1.0, 2.733],
+        "it's ALL BUT good": [2.0 - 1.0 + 0.733],
+        "CAN'T BEAT good": [3.0],
+        "can't beat the good": [2.0],
+        "great bad": [2.0],
+        None: [],
+    }
+    found = by_text(spark, PhraseValenceModel(*lists).with_words, expected, "words.contribution")
+    assert found == {one: pytest.approx(contributions) for one, contributions in expected.items()}
+
+
 def test_polarity_of_worked_examples(spark, sample):
     expected = {
         "good": (0.6, 0.5, "Positive"),
