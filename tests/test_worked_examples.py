@@ -93,6 +93,22 @@ EXPECTED = {
         (model, *cell, counts.get(cell, 0)) for model, counts in CONFUSIONS.items() for cell in product(LABELS, LABELS)
     ],
     "lexicon_gaps": [("pie", 4, 1, 0, 2, 1 / 3), ("ale", 2, 1, 0, 1, 0.0), ("broth", 1, 0, 0, 1, 1.0)],
+    # Of the nine pairs of a positive and a negative review, six are in order and three are tied.
+    "lexicon_roc_auc": [
+        (model, *row)
+        for model in CONFUSIONS
+        for row in [(NEGATIVE, 3, 3, 5 / 6), (NEUTRAL, 0, 6, None), (POSITIVE, 3, 3, 5 / 6)]
+    ],
+    "load_food_keywords": [
+        *(("pie", term, 1, 1) for term in ("pie", "pies")),
+        *(("ale", term, 2, 1) for term in ("ale", "pale ale")),
+        ("kale salad", "kale", 3, 1),
+        *(("crêpes", term, 4, 1) for term in ("crêpe", "饺子", "b.l.t.", "lunch (set)")),
+        ("soup", "broth", 5, 1),
+        ("pie", "pot pie", 1, 2),
+        ("pastry", "pot pie", 6, 2),
+    ],
+    "ranking_against_stars": [("pie", 2, 1.0, ELM, ELM), ("ale", 1, None, ELM, ELM), ("soup", 1, None, OAK, OAK)],
     "lexicon_model_metrics": [
         ("valence", 6, 5 / 6, 7 / 8, 5 / 6, 29 / 35),
         ("polarity", 6, 2 / 3, 7 / 8, 2 / 3, 19 / 28),
@@ -158,3 +174,33 @@ def test_key_terms(spark, tmp_path):
     folder = deliver(tmp_path, reviews=[(1, ELM, 5, "good pie"), (2, ELM, 5, "pies")], **WORD_LISTS)
     expected = [(ELM, 1, "pie", 0.724718), (ELM, 2, "good", 0.315834), (ELM, 3, "good pie", 0.315834)]
     assert_same_rows(QUERIES["restaurant_key_terms"](spark, folder), expected, 1e-6)
+
+
+def test_word_properties(spark, worked_dir):
+    expected = [
+        ("geese", False, "goose", None, None, None, None, None, None),
+        ("good", False, None, 2.0, None, 0.6, 0.5, 1.0, False),
+        ("no", False, None, -1.1, "negator", None, None, None, None),
+        ("the", True, None, None, None, None, None, None, None),
+        ("very", True, None, None, "booster", 0.1, 0.2, 1.5, True),
+    ]
+    words = QUERIES["load_lexicons"](spark, worked_dir)
+    assert_same_rows(words.where(words.word.isin([row[0] for row in expected])), expected)
+
+
+def test_rank_correlation_with_ties(spark, tmp_path):
+    # By text the mean ranks are 2.5, 2.5 and 1, and by stars 1, 2 and 3.
+    reviews = [(1, "Ash", 1, "good pie"), (2, "Box", 3, "good pie"), (3, "Yew", 5, "bad pie")]
+    result = QUERIES["ranking_against_stars"](spark, deliver(tmp_path, reviews=reviews, **WORD_LISTS))
+    assert_same_rows(result, [("pie", 3, -(3**0.5) / 2, "Ash", "Yew")])
+
+
+def test_a_ranking_from_the_starter_lists(spark, tmp_path):
+    # There "superb" has valence 3.2 and polarity 0.8, and "stale" has -1.8 and -0.45.
+    reviews = [(number, *own) for number, own in enumerate([(ELM, 5, "superb pie"), (OAK, 1, "stale pie")] * 4)]
+    ranking = QUERIES["recommend_with_starter_lists"](spark, deliver(tmp_path, reviews=reviews))
+    expected = [
+        ("pie", ELM, 1, "1st", 4, 5.0, 0.6369, 4, 0, 0.8, 4, 0, 4, 0, 1.0, 8.9738, "superb pie"),
+        ("pie", OAK, 2, "2nd", 4, 1.0, -0.4215, 0, 4, -0.45, 0, 4, 0, 4, 0.0, 1.982, "stale pie"),
+    ]
+    assert_same_rows(ranking.drop("star_bar", "score_band"), expected)
