@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from platewise.corpus import Corpus
 from platewise.functions.scores import BlendWeights
@@ -14,14 +14,19 @@ from platewise.jobs import (
     dish_index,
     evaluation,
     insights,
+    lexicon,
     loading,
     maintenance,
+    monitoring,
+    naming,
     recommendation,
     refreshing,
+    retraining,
     training,
 )
 from platewise.operators.features import MAX_TERMS
 from platewise.operators.labelling import SEED
+from platewise.operators.lexicon_learning import MIN_REVIEWS, PENALTY
 from platewise.operators.searches import OK
 from platewise.plans.catalog import QUERIES
 from platewise.session import get_session
@@ -39,16 +44,23 @@ JOBS = {
     "export": evaluation.export_reports,
     "recommend": recommendation.recommend_all,
     "recommend-unlisted": recommendation.recommend_unlisted,
+    "recommend-users": recommendation.recommend_for_users,
     "backtest": backtest.backtest,
     "refresh-rankings": refreshing.refresh_rankings,
     "train": training.train,
     "tune": training.tune,
+    "retrain": retraining.retrain,
+    "learn-lexicon": lexicon.learn_lexicon,
+    "monitor-drift": monitoring.monitor_drift,
+    "unify-names": naming.unify_names,
     "load-feed": loading.load_feed,
     "merge-edits": maintenance.merge_edits,
     "refresh-scorecards": maintenance.refresh_scorecards,
     "complaint-themes": insights.find_complaint_themes,
     "sketch-reach": insights.sketch_food_reach,
 }
+# The options that only some jobs have.
+JOB_SETTINGS = ("file_format", "weights", "cut_off", "min_reviews", "penalty", "since")
 STREAMS = {
     "stream-ingest": feed.ingest,
     "stream-classify": feed.classify,
@@ -106,10 +118,15 @@ def _parser() -> argparse.ArgumentParser:
     ask = on_corpus(command("ask", _ask))
     ask.add_argument("text", help="what you want to eat")
     ask.add_argument("--show", type=int, help="print only this many restaurants")
-    commands.choices["backtest"].add_argument(
-        "--cut-off", type=datetime.fromisoformat, default=backtest.CUT_OFF, help="such as 2024-07-01; in UTC by default"
-    )
-    for name in ("ask", "recommend", "recommend-unlisted"):
+    for name, default in (("backtest", backtest.CUT_OFF), ("retrain", retraining.CUT_OFF)):
+        commands.choices[name].add_argument(
+            "--cut-off", type=datetime.fromisoformat, default=default, help="such as 2024-07-01; in UTC by default"
+        )
+    learn = commands.choices["learn-lexicon"]
+    learn.add_argument("--min-reviews", type=int, default=MIN_REVIEWS, help="fewest reviews that must use a word")
+    learn.add_argument("--penalty", type=float, default=PENALTY, help="how strongly valences are drawn towards 0")
+    commands.choices["monitor-drift"].add_argument("--since", type=date.fromisoformat, help="first UTC day to check")
+    for name in ("ask", "recommend", "recommend-unlisted", "recommend-users"):
         commands.choices[name].add_argument(
             "--weights", type=_blend_weights, default=BlendWeights(), metavar="VALENCE,POLARITY,CLASSIFIER"
         )
@@ -150,7 +167,7 @@ def _corpus(options: argparse.Namespace) -> Corpus:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    settings = {name: getattr(options, name) for name in ("file_format", "weights", "cut_off") if name in options}
+    settings = {name: getattr(options, name) for name in JOB_SETTINGS if name in options}
     _print_tables(JOBS[options.command](_corpus(options), options.output, **settings))
 
 

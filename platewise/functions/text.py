@@ -37,6 +37,11 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
+def single_spaced(text: Column) -> Column:
+    """Remove white space from both ends, and make each run of it inside one space."""
+    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space."""
     return ~or_empty(text).rlike(_VISIBLE)

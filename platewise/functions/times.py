@@ -1,5 +1,7 @@
 """Calendar values in UTC, whatever the session's time zone is."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,8 @@ def utc_month(instant: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The time that passed between two timestamps, fractions of a second included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
+
+
+def instant(moment: datetime) -> Column:
+    """A literal timestamp. A moment without a time zone is in UTC, wherever the job runs."""
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or timezone.utc))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.display import score_band
 from platewise.functions.labels import POSITIVE
+from platewise.functions.times import instant
 from platewise.jobs.annotation import judged_mentions
 from platewise.jobs.training import fit_on_all
 from platewise.operators.labelling import labelled
@@ -27,7 +28,7 @@ def backtest(corpus: Corpus, output_dir: str, cut_off: datetime = CUT_OFF) -> Ou
     The vocabulary and the classifier see only earlier reviews. Undated ones play no part. A cut-off without a time
     zone is in UTC.
     """
-    is_earlier = F.col("posted_at") < F.lit(cut_off.replace(tzinfo=cut_off.tzinfo or timezone.utc))
+    is_earlier = F.col("posted_at") < instant(cut_off)
     judged = judged_mentions(corpus.restricted(is_earlier), corpus.tagger.with_foods, fit_on_all)
     advice = blended_ranking(judged_scorecards(judged_totals(per_food(judged))))
     later = per_food(corpus.tagger.mentioning(named(labelled(corpus.restricted(~is_earlier).texts))))

@@ -38,6 +38,14 @@ def store_lines(update: Update, lines: DataFrame) -> None:
     update.append(QUARANTINE, feed.quarantined(lines))
 
 
+def quarantine_once(update: Update, lines: DataFrame) -> None:
+    """Append the faulty ones of these parsed lines to `quarantine`, unless they are in it already."""
+    faulty = feed.quarantined(lines)
+    if QUARANTINE in update.output:
+        faulty = faulty.join(update.output.read(QUARANTINE), "line_id", "left_anti")
+    update.append(QUARANTINE, faulty)
+
+
 def import_reviews(
     spark: SparkSession,
     path: str,

@@ -1,4 +1,4 @@
-"""Answering "where should I eat this?" for a table of typed queries, or for a single one."""
+"""Answering "where should I eat this?" for a table of typed queries, for a single one, or for whole users."""
 
 import logging
 from typing import NamedTuple
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.scores import BlendWeights
-from platewise.jobs.annotation import annotated, judged_mentions
+from platewise.jobs.annotation import Fit, annotated, judged_mentions
 from platewise.jobs.dish_index import DishIndex
-from platewise.operators import searches
+from platewise.jobs.training import fit_on_all, fit_on_split
+from platewise.operators import searches, tastes
 from platewise.operators.mentions import FoodTagger, per_food, searchable_foods
 from platewise.operators.ranking import blended_ranking, leaders, with_badges
 from platewise.operators.scorecards import full_scorecards, judged_scorecards
@@ -38,9 +39,11 @@ class Recommendation(NamedTuple):
     try_instead: DataFrame
 
 
-def rank_all(corpus: Corpus, tagger: FoodTagger, weights: BlendWeights = BlendWeights()) -> DataFrame:
+def rank_all(
+    corpus: Corpus, tagger: FoodTagger, weights: BlendWeights = BlendWeights(), fit: Fit = fit_on_split
+) -> DataFrame:
     """Rank the restaurants for each of the tagger's dishes. Only reviews that mention one are scored."""
-    return blended_ranking(full_scorecards(per_food(judged_mentions(corpus, tagger.with_foods))), weights)
+    return blended_ranking(full_scorecards(per_food(judged_mentions(corpus, tagger.with_foods, fit))), weights)
 
 
 @self_cleaning
@@ -67,6 +70,27 @@ def recommend_all(corpus: Corpus, output_dir: str, places: int = 3, weights: Ble
     return Output(corpus.spark, output_dir).publish(tables)
 
 
+@self_cleaning
+def recommend_for_users(
+    corpus: Corpus, output_dir: str, places: int = 3, weights: BlendWeights = BlendWeights()
+) -> Output:
+    """Publish `user_recommendations`: the restaurants that best cover all the dishes that each user asks for.
+
+    `user_demand` has each user's queries per dish, and `dish_rankings` the one complete ranking that serves them all.
+    Nothing is evaluated here, so its classifier learns from all labelled reviews.
+    """
+    corpus.prepare("tagger", "texts", "cleaner", "valence", "polarity")
+    output = Output(corpus.spark, output_dir)
+    with output.update() as update:
+        ranking, demand = side_by_side(
+            corpus.spark,
+            lambda: update.replace("dish_rankings", rank_all(corpus, corpus.tagger, weights, fit_on_all)),
+            lambda: update.replace("user_demand", tastes.demand_by_user(corpus.resolved_queries())),
+        )
+        update.replace("user_recommendations", tastes.best_matches(demand, ranking, places))
+    return output
+
+
 @self_cleaning
 def recommend_unlisted(corpus: Corpus, output_dir: str, weights: BlendWeights = BlendWeights()) -> Output:
     """Answer the searches that match no dish, by looking for their text as whole words in the reviews.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.placement import Fetch, materialize
+from platewise.placement import Fetch, broadcast_if_small, materialize
 
 
 def unedited(reviews: DataFrame) -> DataFrame:
@@ -33,13 +33,7 @@ def effective_edits(fetch_stored: Fetch, edits: DataFrame) -> tuple[DataFrame, D
 
     A review's latest `edited_at` wins, then its highest `edit_id`; any edit beats an unedited row.
     """
-    as_stored = (
-        edits.withColumnRenamed("edit_id", "last_edit_id")
-        .withColumn("is_deleted", F.col("edit_kind") == "delete")
-        .drop("edit_kind")
-    )
-    latest = F.max_by(F.struct(*as_stored.columns), _version()).alias("winner")
-    winners = materialize(as_stored.groupBy("review_id").agg(latest).select("winner.*"))
+    winners = _latest_edits(edits)
     stored = fetch_stored(winners.select("review_id"))
     current = stored.select(
         "review_id", _version().alias("stored_version"), F.struct(*stored.columns).alias("replaced")
@@ -49,6 +43,13 @@ def effective_edits(fetch_stored: Fetch, edits: DataFrame) -> tuple[DataFrame, D
     return changes.select(*winners.columns), changes.where(F.col("replaced").isNotNull()).select("replaced.*")
 
 
+def applied(reviews: DataFrame, edits: DataFrame) -> DataFrame:
+    """Plain reviews as all these edits leave them, for a job that needs no stored table of its own."""
+    winners = _latest_edits(edits)
+    untouched = reviews.join(broadcast_if_small(winners.select("review_id")), "review_id", "left_anti")
+    return untouched.unionByName(surviving(winners).select(*reviews.columns))
+
+
 def change_counts(changes: DataFrame, replaced: DataFrame) -> DataFrame:
     """One row with the numbers of reviews `inserted`, `replaced` and `deleted` by `effective_edits`."""
     known = surviving(replaced).select("review_id", F.lit(True).alias("existed"))
@@ -74,5 +75,15 @@ def adjusted_totals(
     return before.unionByName(differences).groupBy(*key).agg(*totals)
 
 
+def _latest_edits(edits: DataFrame) -> DataFrame:
+    as_stored = (
+        edits.withColumnRenamed("edit_id", "last_edit_id")
+        .withColumn("is_deleted", F.col("edit_kind") == "delete")
+        .drop("edit_kind")
+    )
+    latest = F.max_by(F.struct(*as_stored.columns), _version()).alias("winner")
+    return materialize(as_stored.groupBy("review_id").agg(latest).select("winner.*"))
+
+
 def _version() -> Column:
     return F.struct("edited_at", "last_edit_id")

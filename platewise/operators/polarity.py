@@ -46,6 +46,22 @@ class PolarityModel:
                 *(rounded(phrase[name]).alias(name) for name in MEASURES),
             )
 
+        return self._per_phrase(reviews, text, described)
+
+    def last_words(self, reviews: DataFrame, text: str = "review") -> DataFrame:
+        """One row per phrase: its last `word`, whether that `is_modifier`, and its `negated` and `polarity`."""
+
+        def described(phrase: Column) -> Column:
+            return F.struct(
+                F.get(TOKENS, phrase["last"]).alias("word"),
+                F.get(ENTRIES, phrase["last"])["is_modifier"].alias("is_modifier"),
+                phrase["negated"].alias("negated"),
+                rounded(phrase["polarity"]).alias("polarity"),
+            )
+
+        return self._per_phrase(reviews, text, described)
+
+    def _per_phrase(self, reviews: DataFrame, text: str, described: Callable[[Column], Column]) -> DataFrame:
         phrases = F.transform(self._phrases, described)
         explained = self._lookup.apply(reviews, "_phrases", tokenize(F.col(text)), phrases)
         return explained.select(*reviews.columns, F.inline("_phrases"))

@@ -20,6 +20,11 @@ def named(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("restaurant").isNotNull())
 
 
+def named_sentences(reviews: DataFrame) -> DataFrame:
+    """One row per `sentence` of the `named` reviews."""
+    return named(reviews).select("review_id", "restaurant", F.explode(sentences(F.col("review"))).alias("sentence"))
+
+
 def scorecard_totals(mentions: DataFrame, *more: Column) -> DataFrame:
     """The sums behind a scorecard. Unlike means they can be added and subtracted as reviews change."""
     return mentions.groupBy(*KEY).agg(
@@ -122,9 +127,8 @@ def sample_reviews(mentions: DataFrame) -> DataFrame:
 
 def sentence_scorecards(reviews: DataFrame, tagger: FoodTagger, valence: ValenceModel) -> DataFrame:
     """Valence scorecards from only the sentences that name the dish."""
-    cut = named(reviews).select("review_id", "restaurant", F.explode(sentences(F.col("review"))).alias("sentence"))
     return (
-        per_food(valence.score(tagger.mentioning(cut, "sentence"), "sentence"))
+        per_food(valence.score(tagger.mentioning(named_sentences(reviews), "sentence"), "sentence"))
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("sentences"),

@@ -31,6 +31,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # Over ten million entries: far more than any language has words.
 MAX_WORD_LIST_BYTES = 512 << 20
 MAX_SALTS = 64
+POPULAR_KEYS = 1000
 MAX_CONCURRENT_JOBS = 8
 ROWS_PER_ITERATING_TASK = 100_000
 MIN_ITERATING_TASKS = 2
@@ -154,6 +155,22 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_by_popularity(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a table that has a few narrow rows per key, but may be too long even to be salted.
+
+    If it cannot be broadcast, its rows for the `POPULAR_KEYS` still are, so the rows that have those stay where they
+    are. The others are shuffled, and none of their keys has more than a small share.
+    """
+    stored = materialize(table)
+    if can_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    counts = rows.groupBy(F.col(key).alias("_popular")).count().orderBy(F.desc("count"), "_popular")
+    popular, is_popular = F.broadcast(materialize(counts.limit(POPULAR_KEYS))), F.col(key).eqNullSafe(F.col("_popular"))
+    matches = F.broadcast(stored.join(popular, is_popular, "left_semi"))
+    in_place = rows.join(popular, is_popular, "left_semi").join(matches, key, how)
+    return in_place.unionByName(rows.join(popular, is_popular, "left_anti").join(stored, key, how))
+
+
 def without_repeats(deliveries: DataFrame, key: str) -> DataFrame:
     """One row per `key` of a table or stream in which rows with the same key are copies.
 

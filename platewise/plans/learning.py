@@ -1,9 +1,10 @@
-"""Queries that train, apply and measure the classifier. Those that save a model do so in a scratch folder."""
+"""Queries that learn from the stars and measure what was learned. Those that save a model do so in a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus
-from platewise.jobs import annotation, training
+from platewise.jobs import annotation, lexicon, retraining, training
 from platewise.jobs.evaluation import held_out_tally, with_lexicon_scores
 from platewise.operators import metrics, validation
 from platewise.operators.classifier import PROBABILITIES
@@ -108,3 +109,18 @@ def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the three models should weigh in the combined score, learnt from the stars."""
     return validation.blend_weights(training.predict_out_of_fold(with_lexicon_scores(Corpus(spark, data_dir))))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving and a retrained classifier on the feed lines that neither saw, and whether the new one won."""
+    output = retraining.retrain(Corpus(spark, data_dir), scratch_folder(spark, "models"))
+    decision = output.read(retraining.DECISIONS).first()
+    candidate = {"n_train": "long", "idf_sum": "double", "promoted": "boolean"}
+    return output.read(retraining.VERDICTS).withColumns(
+        {name: F.lit(decision[name]).cast(kind) for name, kind in candidate.items()}
+    )
+
+
+def learn_valence_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valences learned from the stars beside the supplied ones, with both lexicons' accuracy on held-out reviews."""
+    return lexicon.learn_lexicon(Corpus(spark, data_dir), scratch_folder(spark, "lexicon")).read(lexicon.WORDS)

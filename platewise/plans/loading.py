@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus
-from platewise.jobs import loading, maintenance
+from platewise.jobs import loading, maintenance, monitoring, naming
 from platewise.operators.edits import surviving
 from platewise.sources import feed
 from platewise.sources.folders import scratch_folder
@@ -33,3 +33,13 @@ def merge_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews as stored after merging all edits, each with the id of the edit that last changed it."""
     output = maintenance.merge_edits(Corpus(spark, data_dir), scratch_folder(spark, "merge"))
     return surviving(output.read(maintenance.MERGED)).select("review_id", *REVIEW_CONTENT, "last_edit_id")
+
+
+def unify_restaurant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reviews under one name per restaurant, and show which name each spelling was given."""
+    return naming.unify_names(Corpus(spark, data_dir), scratch_folder(spark, "names")).read(naming.MAPPING)
+
+
+def monitor_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's feed differs from the stored reviews in stars, sentiment, dishes and terms."""
+    return monitoring.monitor_drift(Corpus(spark, data_dir), scratch_folder(spark, "drift")).read(monitoring.DRIFT)

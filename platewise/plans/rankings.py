@@ -9,6 +9,7 @@ from platewise.jobs.annotation import judged_mentions
 from platewise.operators import ranking, scorecards
 from platewise.operators.effects import fit_effects
 from platewise.operators.mentions import FoodTagger, per_food
+from platewise.operators.opinions import commonest_opinions
 from platewise.placement import concurrently, keeping_only_result
 from platewise.sources.folders import scratch_folder
 from platewise.sources.starter_lists import WORD_LISTS, starter_list
@@ -37,6 +38,12 @@ def recommend_unlisted_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read("unlisted_rankings")
 
 
+def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the three restaurants that best cover all the dishes they have asked for."""
+    output = recommendation.recommend_for_users(Corpus(spark, data_dir), scratch_folder(spark, "users"))
+    return output.read("user_recommendations")
+
+
 def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking from the reviews before July 2024, beside the stars that later guests gave for the same dish."""
     return backtest.backtest(Corpus(spark, data_dir), scratch_folder(spark, "backtest")).read("backtest")
@@ -111,6 +118,12 @@ def food_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.sentence_scorecards(corpus.texts, corpus.tagger, corpus.valence)
 
 
+def food_praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every dish and restaurant, the three commonest words of praise and of complaint, with a review to read."""
+    corpus = Corpus(spark, data_dir, whole_words=True).prepare("texts", "tagger", "polarity")
+    return commonest_opinions(corpus.texts, corpus.tagger, corpus.polarity)
+
+
 def rank_by_valence(spark: SparkSession, data_dir: str) -> DataFrame:
     """All restaurants for every dish, ranked by the valence model alone, with the values for display."""
     return ranking.valence_ranking(_marks(spark, data_dir))

@@ -155,6 +155,12 @@ def feed_line(payload: str | None) -> tuple:
     return "ok", restaurant, rating and int(rating), review, posted_at and posted_at.replace(tzinfo=timezone.utc)
 
 
+def accepted_lines(feed_rows: list[tuple]) -> list[tuple[datetime, tuple]]:
+    """Each good line once: when it was received, and the review that it is under its line id."""
+    parsed = [(line_id, received, feed_line(payload)) for line_id, received, payload in set(feed_rows)]
+    return [(received, (line_id, *line[1:])) for line_id, received, line in parsed if line[0] == "ok"]
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):

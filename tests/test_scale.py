@@ -12,7 +12,7 @@ from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.propagation import hub_splitting_join, propagate_valence
 from platewise.operators.scorecards import full_scorecards, sample_reviews
 from platewise.operators.term_search import whole_words_by_join
-from platewise.placement import BROADCAST_SETTING, can_broadcast, concurrently, local_table, lookup_join
+from platewise.placement import BROADCAST_SETTING, can_broadcast, concurrently, join_by_popularity, local_table, lookup_join
 from platewise.plans.catalog import QUERIES
 from tests.support import assert_same_rows, physical_plan, recorded_plans, rows_of, table
 
@@ -92,6 +92,15 @@ def test_a_hot_key_of_a_shuffled_lookup_is_spread(spark, settings):
         assert_same_rows(joined, rows.selectExpr("key", "id", "IF(key < 100, -key, NULL)"))
 
 
+def test_popular_keys_stay_in_place_when_the_table_is_too_long_to_broadcast(spark, settings, monkeypatch):
+    monkeypatch.setattr(placement, "POPULAR_KEYS", 2)
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 0 END AS key")
+    with settings(UNAIDED):
+        joined = join_by_popularity(rows, spark.range(100).selectExpr("id AS key", "-id AS value"), "key", "left")
+        assert "SortMergeJoin" in physical_plan(joined) and largest_share(joined) < 0.15
+        assert_same_rows(joined, rows.selectExpr("key", "id", "IF(key < 100, -key, NULL)"))
+
+
 def test_a_hub_word_is_spread_and_keeps_its_values(spark, settings):
     spokes = spark.range(4000).selectExpr("'hub' AS word", "concat('w', id) AS neighbour", "id % 3 + 1 AS weight")
     links = spokes.union(spokes.select("neighbour", "word", "weight"))
