@@ -7,19 +7,26 @@ from platewise.llm import bpe, chat
 from platewise.llm.inner_products import quantize, top_inner_products
 from platewise.llm.jaccard import JaccardJoin
 from platewise.llm.language import fit_language_model
+from platewise.llm.mixing import Mixer
 from platewise.llm.neighbours import nearest_neighbours
 from platewise.llm.packing import cut_into_pieces, pack
+from platewise.llm.periodic_runs import collapse_runs
 from platewise.llm.secret_scan import PATTERNS, fit_secret_scanner, labelled_samples
 from platewise.llm.segments import TOKEN
 from platewise.llm.sharding import shuffle_into_shards
 from platewise.llm.substrings import remove_repeated_passages
-from platewise.placement import spread
+from platewise.llm.trie import ending_digests, prefix_trie
+from platewise.operators.ordering import with_position
+from platewise.placement import keeping_only_result, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = [3, 1, 2]
+MIXER = Mixer(scale=1.5, max_epochs=2)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -53,8 +60,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the runs of 13 words that an earlier document has."""
     cut = remove_repeated_passages(_documents(spark, sf_dir))
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_sha256().alias("kept_sha256"))
 
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,6 +123,40 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@keeping_only_result
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times the corpus, by `SOURCE_WEIGHTS`."""
+    docs = _read(spark, sf_dir, "documents")
+    sources = with_position(docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "position")
+    weight = F.lit(SOURCE_WEIGHTS)[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
+    return MIXER.mix(spread(docs, "doc_id"), sources.withColumn("weight", weight)).documents.drop("source")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs, the one that repeats most often, and what is left once they are collapsed."""
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    found = collapse_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        _words_sha256().alias("collapsed_sha256"),
+    )
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = prefix_trie(turns, conversations)
+    passed_through = trie.nodes.where("ending IS NULL").withColumn("ends_sha256", _sha256(F.lit("")))
+    return passed_through.unionByName(trie.nodes.join(ending_digests(trie.endings), "ending")).drop("ending")
+
+
 def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -127,3 +167,8 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
+def _words_sha256() -> Column:
+    """The digest of the words of `text`, joined by single spaces."""
+    return _sha256(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")))

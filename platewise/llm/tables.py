@@ -40,6 +40,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
+def words() -> Column:
+    """The words of the column `text`: its longest stretches without ASCII white space. Null has none."""
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def id_and_text() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), valid_text()]
 

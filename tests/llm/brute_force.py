@@ -3,7 +3,10 @@
 import re
 import string
 from collections import defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, groupby
+
+from tests.llm.support import digest
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -65,3 +68,51 @@ def roots(links: list[tuple]) -> dict[int, int]:
 def components(rows: list[tuple], length: int = 5, percent: int = 80) -> list[tuple]:
     root = roots(similar_pairs(rows, length, percent))
     return [(doc_id, len(shingles(text, length)), root.get(doc_id, doc_id)) for doc_id, text in rows]
+
+
+def runs(found: list, repeats: int = 4, min_words: int = 6) -> list[tuple]:
+    """The start, length and smallest period of every run, by start and then period."""
+    periods = {}
+    for period in range(1, len(found) // repeats + 1):
+        start = 0
+        for is_same, stretch in groupby(one == other for one, other in zip(found, found[period:])):
+            matched = len(list(stretch))
+            if is_same and matched + period >= max(min_words, repeats * period):
+                periods.setdefault((start, matched + period), period)
+            start += matched
+    return sorted(((*place, period) for place, period in periods.items()), key=lambda run: run[::2])
+
+
+def run_digests(found: list[str]) -> tuple:
+    listed = runs(found)
+    dropped = {place for start, length, period in listed for place in range(start + period, start + length)}
+    best = max(listed, key=lambda run: Fraction(*run[1:]), default=None)
+    return (
+        len(listed),
+        *((*best, 1000 * best[1] // best[2]) if best else [None] * 4),
+        digest("".join(f"{start},{length},{period}\n" for start, length, period in listed)),
+        digest(" ".join(word for place, word in enumerate(found) if place not in dropped)),
+    )
+
+
+def trie_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """The rows of a trie that is built by inserting one conversation after another, the smallest id first."""
+    numbers, nodes = {}, []
+    for conv_id in sorted(conversations):
+        number = None
+        for depth, (role, text) in enumerate([("", ""), *conversations[conv_id]]):
+            parent, number = number, numbers.setdefault((number, role, text), len(nodes))
+            if number == len(nodes):
+                nodes.append(dict(depth=depth, parent=parent, size=len(text), members=[], ends=[], children=[]))
+            nodes[number]["members"].append(conv_id)
+        nodes[number]["ends"].append(str(conv_id))
+    rows = []
+    for node in reversed(nodes):
+        members, below, parent = node["members"], node["children"], node["depth"] and nodes[node["parent"]]
+        leaves = sum(child[0] for child in below) or 1
+        saved = sum(child[1] for child in below) + (len(members) - 1) * node["size"]
+        if parent:
+            parent["children"].append((leaves, saved))
+        place = (members[0], node["depth"], parent["members"][0] if parent else None)
+        rows.append((*place, len(members), len(below), leaves, saved, digest(",".join(node["ends"]))))
+    return rows
