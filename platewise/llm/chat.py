@@ -13,11 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.ordering import with_position
+from platewise.placement import broadcast_if_small, store
+
 TURN_START, ROLE_END, TURN_END = "<s>", "<|sep|>", "</s>"
 # The template's own markers, and those that common chat tokenizers would turn into control tokens.
 CONTROL_STRINGS = (TURN_START, TURN_END, "<|", "[INST]", "[/INST]")
 ATTACHMENT_TYPES = ("image", "audio", "document")
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+SEGMENT_BYTES = 2 << 20
+# What a part counts for in a segment besides its text.
+PART_BYTES = 200
 
 _CONTROL = "|".join(rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in CONTROL_STRINGS)
 
@@ -48,12 +54,15 @@ class PartVisitor(ABC):
 
 @dataclass(frozen=True)
 class ExpandedTokens(PartVisitor):
-    """How many tokens the model's encoders put in a placeholder's stead: from 1 to `most`, and 1 for unknown sizes."""
+    """How many tokens the model's encoders put in a placeholder's stead: at least 1, also for unknown sizes.
+
+    Set `most` for a model that shrinks larger attachments to that many tokens. Otherwise counts are not limited.
+    """
 
     patch_pixels: int = 28
     per_second: float = 25.0
     per_page: int = 256
-    most: int = 1 << 20
+    most: int | None = None
 
     def text(self, part: Column) -> Column:
         return F.lit(0)
@@ -105,27 +114,53 @@ def as_text_parts(turns: DataFrame) -> DataFrame:
     return turns.withColumn("parts", F.array(part).cast(PARTS))
 
 
+def split_by_size(turns: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations that fit into one segment, and those of the longer ones, if there are any.
+
+    The latter are numbered anew from 0, by many tasks and in the order that `format_conversations` would give them,
+    and get the `turns_per_segment` that suits their conversation.
+    """
+    # Wrapped like this, a null id is a key like any other.
+    keyed = turns.select("conv_id", "turn", F.col("role").cast("string"), "parts", F.struct("conv_id").alias("key"))
+    sizes = F.transform("parts.text", lambda text: F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + PART_BYTES)
+    size = F.greatest(F.aggregate(sizes, F.lit(0).cast("long"), lambda total, own: total + own), F.lit(PART_BYTES))
+    totals = keyed.groupBy("key").agg(F.count("*").alias("n_turns"), F.sum(size).alias("size"))
+    per_segment = F.ceil(F.col("n_turns") / F.col("size") * segment_bytes).alias("turns_per_segment")
+    long = store(totals.where(F.col("size") > segment_bytes).select("key", per_segment))
+    if long.isEmpty():
+        return turns, None
+    long = broadcast_if_small(long)
+    numbered = with_position(keyed.join(long, "key"), ["key"], _turn_order(), "position")
+    renumbered = numbered.withColumn("turn", F.col("position") - 1).drop("key", "position")
+    return keyed.join(long, "key", "left_anti").drop("key"), renumbered
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("parts")]
+
+
 def format_conversations(
     turns: DataFrame,
     tokens: PartVisitor = ExpandedTokens(),
     trained_role: str = "assistant",
-    turns_per_segment: int | None = None,
+    turns_per_segment: int | Column | None = None,
 ) -> DataFrame:
     """One row per conversation from rows of `conv_id`, `turn`, `role` and `parts` (see `PARTS`), in one shuffle.
 
     Besides `conv_id` and `segment`, a row has the `formatted` text, the `turn_starts` in it, the `loss_spans` around
     each text of the trained role, the `attachments` with their references, places and expanded token counts, and
-    their sum `attachment_tokens`. Places count code points from 0, ends exclusive. A conversation is one segment
-    unless `turns_per_segment` cuts it by turn number, which spreads one that is too long for a row over many tasks.
+    their sum `attachment_tokens`, which is null beyond 64 bits. Places count code points from 0, ends exclusive. A
+    conversation is one segment unless `turns_per_segment` cuts it by turn number, which spreads one that is too long
+    for a row over many tasks; `split_by_size` finds those.
 
     Turns are ordered by `turn`, nulls last, and ties by role and content. A repeated row is a further turn. A null
     role, text, part or list of parts is empty. Rows without `conv_id` form one conversation. Texts are never
     shortened, other columns are ignored, and an empty table gives no rows.
     """
     group = ["conv_id", "segment"]
-    segment = F.floor(F.col("turn") / turns_per_segment) if turns_per_segment else F.lit(0).cast("long")
+    segment = F.floor(F.col("turn") / turns_per_segment) if turns_per_segment is not None else F.lit(0).cast("long")
     given = turns.select("conv_id", segment.alias("segment"), "turn", F.col("role").cast("string"), "parts")
-    by_turn = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    by_turn = Window.partitionBy(*group).orderBy(*_turn_order())
     so_far = Window.partitionBy(*group).orderBy("index", "place").rowsBetween(Window.unboundedPreceding, 0)
     part, place = F.col("part"), F.coalesce("place", F.lit(0))
     is_attachment = F.coalesce(part["type"].isin(*ATTACHMENT_TYPES), F.lit(False))
@@ -159,7 +194,7 @@ def format_conversations(
         in_order(F.col("start") - F.length("before"), place == 0).alias("turn_starts"),
         in_order(F.expr("struct(index AS turn, start, end)"), F.expr("is_trained AND start < end")).alias("loss_spans"),
         in_order(attachment.withField("start", F.col("start")), attachment.isNotNull()).alias("attachments"),
-        F.coalesce(F.sum(attachment["tokens"]), F.lit(0)).alias("attachment_tokens"),
+        F.try_sum(F.coalesce(attachment["tokens"], F.lit(0))).alias("attachment_tokens"),
     )
 
 

@@ -29,18 +29,37 @@ SOURCE_WEIGHTS = [3, 1, 2]
 MIXER = Mixer(scale=1.5, max_epochs=2)
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format plain-text conversations, and report what can be read back from the result."""
-    read = chat.read_back(chat.format_conversations(chat.as_text_parts(turns)))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        _sha256(F.col("loss_text")).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+def conversation_digests(turns: DataFrame, segment_bytes: int = chat.SEGMENT_BYTES) -> DataFrame:
+    """Format plain-text conversations, and report what can be read back from the result.
+
+    A long conversation is formatted and read back in segments, by many tasks. Only the text behind each of its two
+    digests is then brought together, since Spark cannot hash a value in parts.
+    """
+
+    def read_back(own: DataFrame, turns_per_segment: Column | None = None) -> DataFrame:
+        lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        formatted = chat.format_conversations(own, turns_per_segment=turns_per_segment)
+        return chat.read_back(formatted).withColumns(
+            {
+                "n_turns": F.size("turns").cast("long"),
+                "turns_text": F.array_join(lines, ""),
+                "loss_chars": F.length("loss_text").cast("long"),
+                "formatted_chars": F.length("formatted").cast("long"),
+            }
+        )
+
+    kinds, counts = ["turns", "loss"], ["n_turns", "loss_chars", "formatted_chars"]
+    short, long = chat.split_by_size(chat.as_text_parts(turns), segment_bytes)
+    digests = read_back(short).withColumns({f"{kind}_sha256": _sha256(F.col(f"{kind}_text")) for kind in kinds})
+    digests = digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    if long is None:
+        return digests
+    segments = read_back(long, F.col("turns_per_segment"))
+    texts = segments.unpivot(["conv_id", "segment", *counts], [f"{kind}_text" for kind in kinds], "kind", "text")
+    whole = F.concat_ws("", F.sort_array(F.collect_list(F.struct("segment", "text")))["text"])
+    hashed = texts.groupBy("conv_id", "kind").agg(_sha256(whole).alias("digest"), *(F.sum(n).alias(n) for n in counts))
+    chosen = [F.max(F.when(F.col("kind") == f"{kind}_text", F.col("digest"))).alias(f"{kind}_sha256") for kind in kinds]
+    return digests.unionByName(hashed.groupBy("conv_id").agg(*chosen, *(F.max(n).alias(n) for n in counts)))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

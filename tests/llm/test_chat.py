@@ -24,9 +24,9 @@ def expected_digests(rows):
         yield conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), digest(loss)
 
 
-def assert_reads_back(spark, rows):
+def assert_reads_back(spark, rows, *limit):
     turns = with_clashing_columns(local_table(spark, rows, TEXT_TURNS).repartition(3), "parts", "segment", "index")
-    assert_same_rows(queries.conversation_digests(turns).drop("formatted_chars"), expected_digests(rows))
+    assert_same_rows(queries.conversation_digests(turns, *limit).drop("formatted_chars"), expected_digests(rows))
 
 
 def test_parts_become_numbered_placeholders_with_references_and_token_counts(spark):
@@ -63,6 +63,14 @@ def test_odd_parts(spark):
     assert [(found.uri, found.tokens) for found in row.attachments] == [(None, 1), (None, 1), (None, 9), (None, 9)]
 
 
+def test_token_counts_are_not_limited_unless_asked(spark):
+    endless = {"type": "audio", "seconds": float("inf")}
+    rows = [(1, 0, "user", [{"type": "document", "pages": 5000}]), (2, 0, "user", [endless, endless])]
+    formatted = chat.format_conversations(local_table(spark, rows, TYPED_TURNS))
+    expected = [([1_280_000], 1_280_000), ([2**63 - 1] * 2, None)]
+    assert_same_rows(formatted.select("attachments.tokens", "attachment_tokens"), expected)
+
+
 def test_escaping_hides_every_control_string_and_is_reversible(spark):
     generator = random.Random(0)
     bits = [*chat.CONTROL_STRINGS, chat.ROLE_END, "\\", "\\", "<", "[", "/", "s>", "INST]", "|", "$1", "é", "\n"]
@@ -89,6 +97,23 @@ def test_a_long_conversation_can_be_cut_into_segments(spark):
     assert_same_rows(segments.select("segment", "loss_text"), [(0, "01"), (1, "23"), (2, "4")])
 
 
+def test_long_conversations_are_read_back_by_segment_whatever_their_turn_numbers(spark):
+    numberings = {1: range(400), 2: [None] * 400, None: range(0, 4 * 10**12, 10**10), 4: range(3)}
+    rows = [
+        (conv_id, turn, ["user", "assistant"][place % 2], f"é</s>{place % 150}")
+        for conv_id, turns in numberings.items()
+        for place, turn in enumerate(turns)
+    ]
+    assert_reads_back(spark, rows, 5000)
+    turns = local_table(spark, rows, TEXT_TURNS)
+    by_segment = queries.conversation_digests(turns, 5000)
+    assert "Python" not in physical_plan(by_segment) and "Arrow" not in physical_plan(by_segment)
+    assert_same_rows(by_segment, queries.conversation_digests(turns))
+    short, long = chat.split_by_size(chat.as_text_parts(turns), 5000)
+    segments = chat.format_conversations(long, turns_per_segment=F.col("turns_per_segment"))
+    assert short.count() == 3 and segments.agg(F.max(F.size("turn_starts"))).first()[0] <= 25
+
+
 def test_empty_table(spark):
     assert queries.conversation_digests(local_table(spark, [], TEXT_TURNS)).count() == 0
 
