@@ -3,11 +3,17 @@
 Both steps are votes of one-versus-one linear support vector machines. A machine inside a family is trained on its two
 languages alone, so it spends all its weight on what tells these relatives apart. The features are the relative
 frequencies of hashed runs of two to four bytes in the whole lower-cased text.
+
+Languages whose family is not listed are grouped by how alike those frequencies are. Families are sized so that n
+languages need in the order of n^(4/3) machines, not n^2: some 800 for 150 languages. A machine takes at most 128 kB,
+so the model, which is broadcast, grows with the number of languages but not with the corpus.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.tables import Extras, hash_fraction, share_package, valid_text
-from platewise.llm.texts import from_text, in_chunks, utf8
-from platewise.placement import local_table
+from platewise.llm.texts import chunk_ranges, from_text, in_chunks, utf8
+from platewise.placement import local_table, short_lived_results, store
 
 UNDETERMINED = "und"
-# ISO 639-1 codes of languages that are easily mistaken for one another. All others count as one further family.
+# ISO 639-1 codes of languages that are easily mistaken for one another.
 FAMILIES = {
     "baltic": ["lt", "lv"],
     "celtic": ["br", "cy", "ga", "gd"],
@@ -35,8 +41,11 @@ FAMILIES = {
 
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
-# A machine weighs a quarter of a megabyte, and the model goes to every executor.
-MAX_MACHINES = 1000
+# A language's profile folds the features into this many.
+PROFILE_SIZE = 4096
+# A family may always have this many languages, and more if there are very many.
+FAMILY_ROOM = 12
+TEXT_BYTES_AT_ONCE = 1 << 19
 PENALTY = 10.0
 EPOCHS = 12
 SNIPPET_WORDS = (2, 4, 8)
@@ -45,21 +54,40 @@ MARGIN_SLOPE = 2.0
 _SPACE = 0x20
 _LETTERS_ONLY = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
+# A text's distinct features, and how often each occurs per byte.
+Frequencies = tuple[np.ndarray, np.ndarray]
+# A name, and the languages under it.
+Family = tuple[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Jury:
-    """One machine for each pair of `classes`, in the order of `combinations`. Positive means the first of the two."""
+    """A column of `weights` for each pair of `classes`, in the order of `combinations`. Positive means the first.
 
-    classes: list[str]
-    machines: list[np.ndarray]
+    Only features that some machine uses have a row of their own; `rows` sends the others to one of zeros.
+    """
 
-    def vote(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    classes: list[str]
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, classes: list[str], machines: list[np.ndarray]) -> "Jury":
+        dense = np.array(machines, np.float16).reshape(-1, FEATURES)
+        is_used = dense.any(axis=0)
+        weights = np.vstack([np.zeros((1, len(dense)), np.float16), dense.T[is_used]])
+        return cls(classes, (is_used.cumsum() * is_used).astype(np.int32), weights)
+
+    def margins(self, texts: list[Frequencies]) -> np.ndarray:
+        """A row per machine, with its verdict on each text."""
+        chosen = (self.weights.take(self.rows.take(features), axis=0) for features, _ in texts)
+        return np.array([shares @ weights for (_, shares), weights in zip(texts, chosen)], float).T
+
+    def vote(self, texts: list[Frequencies]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's winning class, and its confidence by the narrowest of its duels."""
         wins = np.zeros((len(self.classes), len(texts)))
         narrowest = np.full(wins.shape, np.inf)
-        features, bounds = _features(texts)
-        for (first, second), weights in zip(combinations(range(len(self.classes)), 2), self.machines):
-            margin = np.add.reduceat(sum(map(weights.take, features)), bounds[:-1], dtype=float) / np.diff(bounds)
+        for (first, second), margin in zip(combinations(range(len(self.classes)), 2), self.margins(texts)):
             for side, lead in ((first, margin), (second, -margin)):
                 wins[side] += lead > 0
                 narrowest[side] = np.minimum(narrowest[side], lead)
@@ -87,17 +115,24 @@ class LanguageModel:
         """
         share_package(docs.sparkSession)
         extras = Extras(docs, "lang_pred", "score")
-        judged = docs.select(*extras.stowed(), from_text(self._judge, "lang_pred string, score double").alias("found"))
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def judge(texts: pa.Array) -> pa.Array:
+            model = shared.value
+            return pa.concat_arrays([model._judge(texts[rows]) for rows in chunk_ranges(texts, TEXT_BYTES_AT_ONCE)])
+
+        judged = docs.select(*extras.stowed(), from_text(judge, "lang_pred string, score double").alias("found"))
         return judged.select(*extras.restored(), "found.*")
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
         if len(rows) and self.within_family:
-            family, scores[rows] = self.between_families.vote(texts.take(rows))
+            counted = dict(zip(rows, frequencies(texts.take(rows))))
+            family, scores[rows] = self.between_families.vote(list(counted.values()))
             for number in np.unique(family):
                 jury, members = self.within_family[number], rows[family == number]
-                winner, confidence = jury.vote(texts.take(members))
+                winner, confidence = jury.vote([counted[row] for row in members])
                 names[members] = np.array(jury.classes, object)[winner]
                 scores[members] *= confidence
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
@@ -110,26 +145,86 @@ def fit_language_model(
 
     Rows without a language or without a letter teach nothing; with no other rows the model knows no language. Each
     text also lends a few short snippets, so that short documents are judged well. One task trains each machine.
+
+    There may be any number of languages. A label such as `en-GB` is looked up in `families` by its first part.
     """
     share_package(labelled.sparkSession)
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    distinct = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
-    counts = dict(distinct.limit(MAX_MACHINES + 2).collect())
-    family_of = {language: family for family, languages in families.items() for language in languages}
-    present: dict[str, list[str]] = {}
-    for language in sorted(counts):
-        present.setdefault(family_of.get(language, "other"), []).append(language)
-    duels = list(combinations(present.values(), 2))
-    duels += [([one], [other]) for languages in present.values() for one, other in combinations(languages, 2)]
-    if len(duels) > MAX_MACHINES:
-        raise ValueError(f"these languages need over {MAX_MACHINES} machines; group them into more even families")
-    machines = iter(_train(_sample(usable, counts, texts_per_language), duels) if duels else [])
+    counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
+    sample = _sample(usable, counts, texts_per_language)
+    examples = sample.mapInArrow(_examples, "lang string, place int, variant int, features binary, values binary")
+    present, unlisted = _listed_families(sorted(counts), families)
+    with short_lived_results(labelled.sparkSession):
+        if unlisted:
+            examples = store(examples)
+            present = _with_learned_families(present, unlisted, _profiles(examples))
+        duels = list(combinations((languages for _, languages in present), 2))
+        duels += [([one], [other]) for _, languages in present for one, other in combinations(languages, 2)]
+        machines = iter(_train(examples, duels, texts_per_language) if duels else [])
 
     def jury(classes: list[str]) -> Jury:
-        return Jury(classes, [next(machines) for _ in combinations(classes, 2)])
+        return Jury.of(classes, [next(machines) for _ in combinations(classes, 2)])
+
+    return LanguageModel(jury([name for name, _ in present]), [jury(languages) for _, languages in present])
+
+
+def _family_count(languages: int) -> int:
+    """The number of equal families for which the fewest machines are needed."""
+    return ceil((languages**2 / 2) ** (1 / 3))
+
 
-    return LanguageModel(jury(list(present)), [jury(languages) for languages in present.values()])
+def _family_room(languages: int) -> int:
+    return max(FAMILY_ROOM, 2 * languages // max(_family_count(languages), 1))
+
+
+def _listed_families(languages: list[str], families: Mapping[str, Sequence[str]]) -> tuple[list[Family], list[str]]:
+    """The listed families that these languages fill, and the other languages. An overfull family is dissolved."""
+    family_of, found = {language: name for name, members in families.items() for language in members}, {}
+    for language in languages:
+        name = family_of.get(language) or family_of.get(re.split("[-_]", language.lower())[0])
+        found.setdefault(name, []).append(language)
+    listed = {name: members for name, members in found.items() if name and len(members) <= _family_room(len(languages))}
+    return list(listed.items()), [language for name in found if name not in listed for language in found[name]]
+
+
+def _profiles(examples: DataFrame) -> dict[str, np.ndarray]:
+    """A vector of length 1 for each language. The product of two is their Bhattacharyya coefficient."""
+
+    def profile(own: pa.Table) -> pa.Table:
+        own = own.sort_by("place")
+        features, shares = (b"".join(own[name].to_numpy()) for name in ("features", "values"))
+        folded = np.frombuffer(features, np.uint32) % PROFILE_SIZE
+        sums = np.bincount(folded, np.frombuffer(shares, np.float32), PROFILE_SIZE)
+        return pa.table({"lang": own["lang"][:1], "profile": [np.sqrt(sums / sums.sum()).tobytes()]})
+
+    profiles = examples.where("variant = 0").groupBy("lang").applyInArrow(profile, "lang string, profile binary")
+    return {language: np.frombuffer(values) for language, values in profiles.collect()}
+
+
+def _with_learned_families(listed: list[Family], unlisted: list[str], profiles: dict[str, np.ndarray]) -> list[Family]:
+    """Merge the two groups that are most alike on average, while they have room and until there are few enough.
+
+    Unlisted languages may join a listed family, but two of those never merge. A new family has its first language's
+    name.
+    """
+    names = [*(name for name, _ in listed), *unlisted]
+    groups = [*(list(languages) for _, languages in listed), *([language] for language in unlisted)]
+    sizes = np.array([len(languages) for languages in groups])
+    sums = np.array([sum(profiles.get(own, np.zeros(PROFILE_SIZE)) for own in languages) for languages in groups])
+    products, room = sums @ sums.T, _family_room(sizes.sum())
+    for _ in range(len(unlisted) - _family_count(len(unlisted))):
+        pairs = np.outer(sizes, sizes)
+        may_merge = np.triu((pairs > 0) & (sizes[:, None] + sizes <= room), 1)
+        may_merge[:, : len(listed)] = False
+        if not may_merge.any():
+            break
+        kept, merged = divmod(np.where(may_merge, products / pairs.clip(1), -1).argmax(), len(groups))
+        groups[kept] += groups[merged]
+        sizes[kept], sizes[merged] = len(groups[kept]), 0
+        products[kept] += products[merged]
+        products[:, kept] += products[:, merged]
+    return [(name, sorted(languages)) for name, languages, size in zip(names, groups, sizes) if size]
 
 
 def _sample(usable: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
@@ -141,18 +236,18 @@ def _sample(usable: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
     return likely.withColumn("place", place).where(F.col("place") <= size)
 
 
-def _train(sample: DataFrame, duels: list[tuple[list[str], list[str]]]) -> list[np.ndarray]:
+def _train(examples: DataFrame, duels: list[tuple[list[str], list[str]]], texts_per_language: int) -> list[np.ndarray]:
+    """A machine per duel. However many languages a side has, they share the texts of two, so a task stays small."""
     sides = [
-        (language, number, sign)
+        (language, number, sign, ceil(2 * texts_per_language / len(languages)))
         for number, duel in enumerate(duels)
         for sign, languages in zip((1, -1), duel)
         for language in languages
     ]
-    examples = sample.mapInArrow(_examples, "lang string, place int, variant int, features binary, values binary")
-    entries = local_table(sample.sparkSession, sides, "lang string, duel int, sign int")
-    entered = examples.join(F.broadcast(entries), "lang")
-    trained = dict(entered.groupBy("duel").applyInArrow(_fit_machine, "duel int, weights binary").collect())
-    return [np.frombuffer(trained[number], np.float32) for number in range(len(duels))]
+    entries = local_table(examples.sparkSession, sides, "lang string, duel int, sign int, last_place int")
+    entered = examples.join(F.broadcast(entries), "lang").where("place <= last_place")
+    trained = entered.groupBy("duel").applyInArrow(_fit_machine, "duel int, weights binary").toArrow().sort_by("duel")
+    return [np.frombuffer(weights.as_buffer(), np.float16) for weights in trained["weights"]]
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,13 +259,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, size in enumerate(SNIPPET_WORDS, 1)
         ]
         for variant, texts in enumerate([chunk["text"], *snippets]):
-            features, bounds = _features(texts)
-            present, shares = [], []
-            for start, end in pairwise(bounds):
-                own = features[:, start:end]
-                distinct, counts = np.unique(own[own < FEATURES], return_counts=True)
-                present.append(distinct.tobytes())
-                shares.append((counts / (end - start)).astype(np.float32).tobytes())
+            present, shares = ([own.tobytes() for own in part] for part in zip(*frequencies(texts)))
             variants = np.full(len(chunk), variant, np.int32)
             names = ["lang", "place", "variant", "features", "values"]
             yield pa.record_batch([chunk["lang"], chunk["place"], variants, present, shares], names)
@@ -185,7 +274,7 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
         for sign, packed in zip(examples["sign"].to_pylist(), examples["values"].to_numpy())
     ]
     squared_norms = np.array([own @ own for own in values])
-    weights, duals = np.zeros(FEATURES + 1, np.float32), np.zeros(len(values))
+    weights, duals = np.zeros(FEATURES, np.float32), np.zeros(len(values))
     generator = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for one in generator.permutation(np.flatnonzero(squared_norms)):
@@ -194,13 +283,23 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
             if step:
                 duals[one] += step
                 weights[features[one]] += step * values[one]
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
+    return pa.table({"duel": examples["duel"][:1], "weights": [weights.astype(np.float16).tobytes()]})
+
+
+def frequencies(texts: pa.Array) -> list[Frequencies]:
+    """The sparse features of each whole text."""
+    features, bounds = _features(texts)
+    found = []
+    for start, end in pairwise(bounds.tolist()):
+        distinct, counts = np.unique(features[:, start:end], return_counts=True)
+        found.append((distinct[:-1], counts[:-1].astype(np.float32) / (end - start)))
+    return found
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For runs of two, three and four bytes, the feature that starts at each byte; and the bounds of the texts.
 
-    Stretches of ASCII that are not letters count as one space. Runs past a text's end get the weightless `FEATURES`.
+    Stretches of ASCII that are not letters count as one space. Runs past a text's end get `FEATURES`, which sorts last.
     """
     data, bounds = utf8(pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", ""))
     data = _LETTERS_ONLY.take(data)

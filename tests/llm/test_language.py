@@ -1,9 +1,15 @@
 """The languages here are made up. Those of one family share most of their syllables."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,8 +53,8 @@ def model(training):
 
 
 def test_there_is_a_machine_for_every_two_families_and_every_two_relatives(model):
-    assert model.between_families.classes == ["north", "south", "other"] and len(model.between_families.machines) == 3
-    assert [len(jury.machines) for jury in model.within_family] == [3, 1, 0]
+    assert model.between_families.classes == ["north", "south", "unlisted"]
+    assert [jury.weights.shape[1] for jury in (model.between_families, *model.within_family)] == [3, 3, 1, 0]
     assert model.languages == list(SYLLABLES)
 
 
@@ -60,7 +66,7 @@ def test_close_relatives_are_told_apart_in_unseen_texts(spark, model):
 
 def test_training_does_not_depend_on_partitioning(training, model):
     again = fit_language_model(training.repartition(7), 80, FAMILIES)
-    assert np.array_equal(again.between_families.machines, model.between_families.machines)
+    assert np.array_equal(again.between_families.weights, model.between_families.weights)
 
 
 def test_odd_texts(spark, model):
@@ -87,10 +93,57 @@ def test_no_language_and_one_language(spark, rows, expected):
     assert model.predict(documents(spark, [])).count() == 0
 
 
-def test_a_model_too_large_to_send_to_executors_is_refused(training, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MACHINES", 6)
-    with pytest.raises(ValueError, match="machines"):
-        fit_language_model(training, families=FAMILIES)
+def plain_features(text: str) -> dict[int, float]:
+    data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    runs = [data[start : start + size] for size in (2, 3, 4) for start in range(len(data) - size + 1)]
+    counts = Counter(int.from_bytes(run, "big") * 0x9E3779B1 % 2**32 >> 16 for run in runs)
+    return {feature: count / len(data) for feature, count in counts.items()}
+
+
+def plain_vote(jury: language.Jury, features: dict[int, float]) -> tuple[int, float]:
+    leads = [[] for _ in jury.classes]
+    for machine, (first, second) in enumerate(combinations(leads, 2)):
+        margin = sum(share * float(jury.weights[jury.rows[feature], machine]) for feature, share in features.items())
+        first.append(margin)
+        second.append(-margin)
+    standings = [(sum(lead > 0 for lead in own), min(own, default=math.inf)) for own in leads]
+    return standings.index(max(standings)), 1 / (1 + math.exp(-2 * max(standings)[1]))
+
+
+def test_features_and_votes_equal_plain_python(spark, model):
+    texts = [*(text for _, text in sentences(4, 4, words=3)), "a", "SKAR, 12 la-mi!\n да"]
+    for text, (features, shares) in zip(texts, language.frequencies(pa.array(texts))):
+        assert dict(zip(features.tolist(), shares.tolist())) == pytest.approx(plain_features(text))
+    expected = []
+    for number, text in enumerate(texts):
+        family, first = plain_vote(model.between_families, plain_features(text))
+        winner, second = plain_vote(model.within_family[family], plain_features(text))
+        expected.append((number, text, model.within_family[family].classes[winner], first * second))
+    assert_same_rows(model.predict(documents(spark, list(enumerate(texts)))), expected, 1e-5)
+
+
+def test_families_are_learned_for_150_unlisted_languages(spark):
+    generator = random.Random(9)
+
+    def syllables(count: int) -> list[str]:
+        return ["".join(generator.choices(ascii_lowercase, k=3)) for _ in range(count)]
+
+    def written(count: int) -> list[tuple]:
+        return [(name, " ".join(generator.choices(own, k=50))) for name, own in spoken.items() for _ in range(count)]
+
+    inherited = [syllables(6) for _ in range(25)]
+    spoken = {f"x{number:03d}": inherited[number % 25] + syllables(3) for number in range(150)}
+    model = fit_language_model(local_table(spark, written(4), LABELLED), texts_per_language=4)
+    juries = [model.between_families, *model.within_family]
+    assert sorted(model.languages) == sorted(spoken) and sum(jury.weights.shape[1] for jury in juries) < 800
+    assert all(set(Counter(int(name[1:]) % 25 for name in jury.classes).values()) == {6} for jury in juries[1:])
+    rows = rows_of(model.predict(local_table(spark, written(2), LABELLED)).select("lang", "lang_pred", "score"))
+    assert np.mean([actual == predicted and score > 0.3 for actual, predicted, score in rows]) >= 0.98
+
+
+def test_regional_labels_find_their_family_unless_they_overfill_it():
+    labels = ["de_AT", "en-US", "eng", *(f"es-{number}" for number in range(20))]
+    assert language._listed_families(labels, language.FAMILIES) == ([("germanic", labels[:2])], labels[2:])
 
 
 def test_query_is_accurate_and_ignores_held_out_labels(spark, medium_dir, tmp_path):
