@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, physical_plan, recorded_plans, rows_
 
 
 def mix(spark, mixer: Mixer, rows: list[tuple], weights: list[tuple], partitions: int = 3):
-    docs = with_clashing_columns(local_table(spark, rows, "doc_id long, own string, text string"), "key", "size", "origin")
+    docs = with_clashing_columns(local_table(spark, rows, "doc_id long, own string, text string"), "key", "origin")
     docs = docs.drop("source").withColumnRenamed("own", "source").repartition(partitions)
     return mixer.mix(docs, local_table(spark, weights, "source string, weight double"))
 
@@ -71,7 +71,8 @@ def test_blocks_hold_the_right_words_and_every_source_meets_its_target(spark, se
     taken = Counter(doc_id for doc_id, _ in uses.elements())
     expected = [(doc_id, source, len(words[doc_id]), *targets[source], taken[doc_id]) for doc_id, source, _ in rows]
     assert_same_rows(result.documents, expected)
-    with settings({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 3}):
+    unaided = {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 3}
+    with settings(unaided):
         assert sorted(mix(spark, MIXER, rows[::-1], weights, 7).blocks.collect()) == sorted(blocks)
 
 

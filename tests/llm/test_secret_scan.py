@@ -1,13 +1,16 @@
 """Every credential here is made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from platewise.llm import queries
-from platewise.llm.secret_scan import KEY_ALPHABETS, fit_secret_scanner, labelled_samples
+from platewise.llm.secret_scan import CHARACTER_CLASSES, KEY_ALPHABETS, fit_secret_scanner, labelled_samples
 from platewise.placement import local_table
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, digest, documents, stored, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -91,3 +94,46 @@ def test_query(spark, medium_dir):
         for _, start, end in (span.split(":") for span in listed if span.startswith("random")):
             assert re.search("[0-9]", text[int(start) : int(end)]), "a word of the corpus was taken for a key"
     assert any(row[0] for row in found.values())
+
+
+def plain_model(values: list[str]):
+    """The log-likelihood of a string under the transitions of these values, blended with those of their classes."""
+
+    def class_of(character: str) -> str:
+        return next((members for members in CHARACTER_CLASSES if character in members), "start")
+
+    pairs = Counter(pair for value in values for pair in pairwise(f" {value}"))
+    classes = Counter((class_of(before), class_of(after)) for before, after in pairs.elements())
+    leaving = Counter(before for before, _ in [*pairs.elements(), *classes.elements()])
+
+    def chance(before: str, after: str) -> float:
+        one, other = class_of(before), class_of(after)
+        coarse = (classes[one, other] + 1) / (leaving[one] + len(CHARACTER_CLASSES)) / len(other)
+        return 0.2 * coarse + 0.8 * (pairs[before, after] + coarse) / (leaving[before] + 1)
+
+    return lambda value: sum(math.log(chance(*pair)) for pair in pairwise(f" {value}"))
+
+
+def test_added_spans_equal_a_plain_likelihood_ratio(spark):
+    samples = rows_of(labelled_samples(documents(spark, []), per_label=400))
+    training, generator = samples[:400], random.Random(2)
+    generated, ordinary = (plain_model([value for value, own in training if own == label]) for label in (True, False))
+    # Keys and identifiers run together, so that many candidates lie near the thresholds.
+    parts = [value[: generator.randrange(4, 25)] + generator.choice(["", "", " ", "é"]) for value, _ in samples[400:]]
+    texts, expected = ["".join(generator.choices(parts, k=12)) for _ in range(200)], []
+    for text in texts:
+        covered = {place for _, start, end in fixed_spans(text) for place in range(start, end)}
+        runs = [run for run in re.finditer("[A-Za-z0-9+/_-]{16,}", text) if re.search("[A-Za-z]", run[0])]
+        likely = [run for run in runs if generated(run[0]) - ordinary(run[0]) >= max(12, 0.4 * len(run[0]))]
+        expected.append([("random", *run.span()) for run in likely if not covered.issuperset(range(*run.span()))])
+    own = fit_secret_scanner(local_table(spark, training, "value string, is_random boolean"))
+    assert [[span for span in spans if span[0] == "random"] for spans in spans_in(spark, own, texts)] == expected
+    assert sum(map(len, expected)) > 100
+
+
+def test_scanning_keeps_repeated_rows_and_clashing_columns(spark, scanner):
+    rows = [(1, RANDOM), (1, RANDOM), (None, None)]
+    result = scanner.scan(with_clashing_columns(documents(spark, rows), "secrets"))
+    expected = [(1, RANDOM, ["random"]), (1, RANDOM, ["random"]), (None, None, [])]
+    assert_same_rows(result.select("doc_id", "text", "secrets.kind"), expected)
+    assert_clashing_columns_kept(result)

@@ -22,7 +22,8 @@ def turns_of(spark, conversations: dict[int, list[tuple]]):
 
 
 def assert_equals_brute_force(spark, conversations: dict[int, list[tuple]]) -> None:
-    result = queries.trie_digests(turns_of(spark, conversations), local_table(spark, zip(conversations), "conv_id long"))
+    listed = local_table(spark, zip(conversations), "conv_id long")
+    result = queries.trie_digests(turns_of(spark, conversations), listed)
     assert_same_rows(result, brute_force.trie_nodes(conversations))
 
 
