@@ -7,7 +7,7 @@ from platewise.sources import formats
 from platewise.sources.outputs import Output
 from platewise.sources.tables import read_table
 from tests import samples
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, deliver, table
 
 
 @pytest.fixture
@@ -51,6 +51,21 @@ def test_reviews_alone_are_enough_for_a_whole_ranking(spark, run, tmp_path):
     assert len(printed("--show", "2")) == 2 and spark.read.parquet(f"{tmp_path}/out/last_answer/current").count() == 31
 
 
+def test_a_missing_word_list_is_refused_until_it_is_named_or_waived(run, sample_dir, tmp_path):
+    folder = deliver(tmp_path / "in", reviews=samples.REVIEWS, lemmas=[])
+    code, shown = run("sketch-reach", source=folder)
+    assert code == 2 and "has no table food_keywords" in shown
+    assert run("sketch-reach", "--starter-lists", source=folder)[0] == 0
+    assert run("sketch-reach", "--tables", f"food_keywords={sample_dir}/food_keywords.parquet", source=folder)[0] == 0
+    assert run("sketch-reach", "--tables", "dishes=elsewhere")[0] == 2
+
+
+def test_one_job_reads_the_table_that_another_has_published(spark, run, tmp_path):
+    assert run("unify-names")[0] == 0
+    assert run("unify-names", "--tables", f"reviews={tmp_path}/out/unified_reviews/current")[0] == 0
+    assert_same_rows(Output(spark, tmp_path / "out").read("renaming_counts"), [(14, 0, 2)])
+
+
 def test_a_named_query_is_published_in_the_chosen_format(spark, run, tmp_path):
     assert run("query", "corpus_summary", "--format", "csv")[0] == 0
     assert list(tmp_path.glob("out/corpus_summary/current/*.csv"))

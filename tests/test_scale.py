@@ -12,7 +12,14 @@ from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.propagation import hub_splitting_join, propagate_valence
 from platewise.operators.scorecards import full_scorecards, sample_reviews
 from platewise.operators.term_search import whole_words_by_join
-from platewise.placement import BROADCAST_SETTING, can_broadcast, concurrently, join_by_popularity, local_table, lookup_join
+from platewise.placement import (
+    BROADCAST_SETTING,
+    can_broadcast,
+    concurrently,
+    join_by_popularity,
+    local_table,
+    lookup_join,
+)
 from platewise.plans.catalog import QUERIES
 from tests.support import assert_same_rows, physical_plan, recorded_plans, rows_of, table
 
