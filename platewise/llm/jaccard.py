@@ -3,11 +3,13 @@
 1. Every shingle is counted over the whole corpus. Two similar sets must share one of their rarest shingles (the
    prefix filter of Chaudhuri, Ganti and Kaushik, 2006), so a document whose rarest shingles are all its own is done.
    In the smaller set, that shingle is even among the *leading* ones, about half as many (Xiao and others, 2008).
-2. Equal sets are replaced by one representative. Representatives that are connected through rare shingles which
-   lead in some set form a neighbourhood; no link leaves one. Pages that share a template but have too much of their
-   own to be similar have no leading shingle in common, so they are never paired.
+2. Equal sets are replaced by one representative. Each rare shingle that leads in some set belongs to one
+   *neighbourhood*, named after its holder with the most rare shingles to share, and a set is seated only in the
+   neighbourhoods of its own rare shingles. Near copies thus gather in one, while texts that merely quote one another
+   are never chained together. Pages that share a template but have too much of their own to be similar have no
+   leading shingle in common, so they are never paired.
 3. A neighbourhood is cut into bands of set size, so that links stay within a band or reach the next, and each band
-   into tiles of bounded weight.
+   into tiles of a bounded weight and number of pairs.
 4. In a tile every set is hashed to a bitmap. The differing bits of two bitmaps bound the overlap from above (Sandes,
    Teodoro and Melo, 2020), and only pairs that pass are intersected as sorted arrays.
 
@@ -38,6 +40,8 @@ BAND = ["neighbourhood", "band"]
 BITS_PER_SHINGLE = 4
 # What a document weighs in a tile besides its shingles, so that a tile of tiny documents is bounded too.
 ROW_WEIGHT = 128
+# A band is cut into parts of the smaller number of sets until it has `EVEN_PARTS`. Then they grow to the larger.
+FEWEST_PART_SETS, MOST_PART_SETS, EVEN_PARTS = 64, 2048, 32
 
 
 class Links(NamedTuple):
@@ -81,7 +85,8 @@ class JaccardJoin:
             members = profiles.join(copies.select("row", "representative"), "row", "left").select(
                 "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
             )
-            return Links(results.store(members), results.store(self._compare(tiles, profiles, every_pair=True)))
+            pairs = self._compare(tiles, profiles, every_pair=True).distinct()
+            return Links(results.store(members), results.store(pairs))
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the smallest id that its links lead to.
@@ -114,14 +119,14 @@ class JaccardJoin:
             routes = blocks.routes
             questions = blocks.apply(lambda block, _: self._count(block, routes), None, MESSAGES)
             profiles = materialize(blocks.apply(self._profile, answer_frequency(questions, routes), PROFILES))
-        candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id", "n_shingles", "n_leading")
+        candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id")
         first = F.min(F.struct("doc_id", "row"))
         firsts = candidates.groupBy("digest").agg(
             first["doc_id"].alias("representative"), first["row"].alias("first_row"), count_members()
         )
         copies = materialize(join_groups(candidates, firsts, "digest").drop("digest"))
-        distinct = copies.where("row = first_row").select("row", "doc_id", "n_shingles", "n_leading")
-        return profiles, copies, materialize(self._seats(_with_neighbourhood(distinct, profiles)))
+        distinct = profiles.where("digest IS NOT NULL").join(copies.where("row = first_row"), "row", "left_semi")
+        return profiles, copies, materialize(self._seats(_in_neighbourhoods(distinct)))
 
     def _shingles(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's sorted distinct shingles, and the sorted distinct pairs of a document and a place among them."""
@@ -175,14 +180,14 @@ class JaccardJoin:
     def _seats(self, members: DataFrame) -> DataFrame:
         """Seat each set in its own band and in the one below, where there is someone to meet.
 
-        A pair meets in the band of its smaller set, the `host`. Only a set that shares a leading shingle can be one,
-        and two guests need never meet.
+        A pair meets in the band of its smaller set, the `host`. Only a set that `leads` in the neighbourhood can be
+        one, and two guests need never meet.
         """
         # Bands are a little wider than the largest ratio of similar sizes, so rounding cannot skip one.
         own_band = F.floor(F.log("n_shingles") / log(100.1 / self.percent))
         seats = members.withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
         seats = seats.withColumn("band", F.when(F.col("home"), own_band).otherwise(own_band - 1))
-        seats = seats.withColumn("host", F.col("home") & (F.col("n_leading") > 0)).drop("home", "n_leading")
+        seats = seats.withColumn("host", F.col("home") & F.col("leads")).drop("home", "leads")
         bands = seats.groupBy(*BAND).agg(
             self._parts(F.lit(True)).alias("parts"), F.bool_or("host").alias("is_inhabited"), count_members()
         )
@@ -190,8 +195,9 @@ class JaccardJoin:
 
     def _parts(self, chosen: Column) -> Column:
         """Into how many parts the chosen sets of a band are cut, so that any two parts make a tile."""
-        weight = F.sum(F.when(chosen, F.col("n_shingles") + ROW_WEIGHT).otherwise(0))
-        return F.least(F.ceil(2 * weight / self.tile_shingles), F.count_if(chosen))
+        sets, weight = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles") + ROW_WEIGHT).otherwise(0))
+        by_sets = F.greatest(F.least(F.ceil(sets / FEWEST_PART_SETS), F.lit(EVEN_PARTS)), F.ceil(sets / MOST_PART_SETS))
+        return F.least(F.greatest(F.ceil(2 * weight / self.tile_shingles), by_sets), sets)
 
     def _grid(self, seats: DataFrame) -> DataFrame:
         """Tiles in which every two sets of a band meet once, unless both are `settled`."""
@@ -214,15 +220,19 @@ class JaccardJoin:
         )
 
 
-def _with_neighbourhood(distinct: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Join each holder of a rare shingle to the first set in which it leads: one link each, never all pairs."""
-    chosen = profiles.where("digest IS NOT NULL").join(distinct, "row", "left_semi")
-    holders = chosen.select("row", "n_leading", F.posexplode("rarest").alias("place", "shingle"))
-    first = F.min(F.when(F.col("place") < F.col("n_leading"), F.col("row"))).alias("first")
-    firsts = holders.groupBy("shingle").agg(first, count_members()).where("members > 1 AND first IS NOT NULL")
-    roots = smallest_reachable(join_groups(holders, firsts, "shingle").select("row", "first"))
-    placed = distinct.join(roots.withColumnRenamed("node", "row"), "row", "left")
-    return materialize(placed.select(*distinct.columns, F.coalesce("root", "row").alias("neighbourhood")))
+def _in_neighbourhoods(profiles: DataFrame) -> DataFrame:
+    """A row for each set and `neighbourhood` of one of its rare shingles, and whether any of those `leads` in it."""
+    own = ["row", "doc_id", "n_shingles"]
+    # One number, so that the greatest is cheap to find. Should two sets draw the same, their neighbourhoods merge.
+    standing = F.expr("shiftleft(least(size(rarest), 1000000L), 43) + shiftrightunsigned(xxhash64(row), 21)")
+    holders = profiles.select(
+        *own, "n_leading", standing.alias("standing"), F.posexplode("rarest").alias("place", "shingle")
+    ).withColumn("leads", F.col("place") < F.col("n_leading"))
+    shingles = holders.groupBy("shingle").agg(
+        F.max("standing").alias("neighbourhood"), F.bool_or("leads").alias("leads"), count_members()
+    )
+    placed = join_groups(holders, shingles.where("leads AND members > 1").drop("leads"), "shingle")
+    return materialize(placed.groupBy(*own, "neighbourhood").agg(F.bool_or("leads").alias("leads")))
 
 
 def _dealt(parts: Column) -> Column:

@@ -6,7 +6,7 @@ import pytest
 
 from platewise.llm import queries, tables
 from platewise.llm.components import smallest_reachable
-from platewise.llm.jaccard import JaccardJoin, bitmap_signatures
+from platewise.llm.jaccard import BAND, JaccardJoin, bitmap_signatures
 from platewise.placement import BROADCAST_SETTING, local_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, altered, documents, prose, stored, with_clashing_columns
@@ -78,6 +78,42 @@ def test_a_few_plainer_pages_find_their_links_in_a_crowd_of_templated_ones(spark
     assert_same_rows(join.links(documents(spark, pages)).pairs, brute_force.similar_pairs(pages, 5, 80))
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of sets in every tile that is compared during the test."""
+    sizes, compare = [], JaccardJoin._compare
+
+    def counting(join, tiles, *rest, **settings):
+        sizes.extend(row["count"] for row in tiles.groupBy(*BAND, "low", "high").count().collect())
+        return compare(join, tiles, *rest, **settings)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    return sizes
+
+
+def quoting(count: int) -> list[tuple]:
+    """Documents of six paragraphs, each of which is in about twelve documents."""
+    generator = random.Random(count)
+    paragraphs = [" ".join(prose(generator, 30)) for _ in range(count // 2)]
+    return [(number, " ".join(generator.sample(paragraphs, 6))) for number in range(count)]
+
+
+def test_texts_that_share_paragraphs_cost_in_proportion_to_their_number(spark, tile_sizes):
+    seated = []
+    for count in (1000, 3000):
+        components = JaccardJoin(tile_shingles=50_000).components(documents(spark, quoting(count)))
+        assert components.where("doc_id != component_id").isEmpty() and max(tile_sizes) < 100
+        seated.append(sum(tile_sizes))
+        tile_sizes.clear()
+    assert seated[1] < 3.3 * seated[0] < 15_000
+
+
+def test_a_large_group_of_short_near_copies_is_spread_over_small_tiles(spark, tile_sizes):
+    pages = templated([1] * 1500)
+    assert_same_rows(JaccardJoin().components(documents(spark, pages)), [(page, 85, 0) for page, _ in pages])
+    assert max(tile_sizes) < 200 and sum(tile_sizes) <= 2 * len(pages)
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
