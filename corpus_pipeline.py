@@ -19,7 +19,7 @@ from platewise.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
 from platewise.llm.secret_scan import fit_secret_scanner, labelled_samples
 from platewise.llm.substrings import remove_repeated_passages
 from platewise.llm.tables import Extras, column
-from platewise.placement import Workspace, spread
+from platewise.placement import Workspace, join_by_popularity, spread, store
 from platewise.session import get_session
 
 # Just above the score of a text for which both the family and the language are a toss-up.
@@ -29,7 +29,9 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, and give the others a `lang` if they lack one.
 
-    Null texts and texts without a letter go. If no document has a language to learn from, only those go.
+    Null texts and texts without a letter go. If no document has a language to learn from, only those go. Texts of
+    any length are judged whole, a tie between languages goes to the larger margin and then the first name, and
+    repeated rows and rows without an id are treated like any other.
     """
     model = fit_language_model(docs)
 
@@ -45,31 +47,50 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of exact and near duplicates, keep the document with the smallest id.
 
-    Of rows that share an id, one stays: that with the first text in code point order. Rows without an id all stay.
+    Of rows that share an id, one stays: that with the first text in code point order. Rows without an id all stay, and
+    so do null, empty and blank texts, which are duplicates of nothing. Texts of any length are compared whole. Unless
+    very many documents go, only the texts of repeated ids are shuffled.
     """
-    firsts = JaccardJoin().components(docs).where("doc_id = component_id").select("doc_id").distinct()
+    rows_by_id = JaccardJoin().components(docs).groupBy("doc_id", "component_id").count()
+    affected = rows_by_id.where("doc_id IS NOT NULL AND (doc_id != component_id OR count > 1)")
+    verdicts = store(affected.selectExpr("doc_id", "doc_id = component_id AS keeps_one"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
 
     def thin(own: DataFrame) -> DataFrame:
-        # Each task sends on one row per id. A semi join would be moved ahead of that, and shuffle them all.
-        one_per_id = own.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1").drop("place")
-        return one_per_id.join(firsts, "doc_id").unionByName(own.where("doc_id IS NULL"))
+        judged = join_by_popularity(own, verdicts, "doc_id", "left")
+        untouched = judged.where("keeps_one IS NULL")
+        if verdicts.where("keeps_one").isEmpty():
+            return untouched
+        return judged.where("keeps_one").withColumn("place", place).where("place = 1").drop("place").union(untouched)
 
     return _with_same_columns(docs, thin)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 13 words that an earlier document has. A document that loses all its words goes."""
+    """Cut out runs of 13 words that a document with a smaller id has. A document that loses all its words goes.
+
+    Null, empty and blank texts have none to lose and stay. Texts of any length are read whole. Rows that share an id
+    do not cut each other, so repeated rows stay repeated, and a row without an id is left alone.
+    """
     return _with_same_columns(docs, lambda own: remove_repeated_passages(own).where("n_removed < greatest(n_words, 1)"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential. All documents stay, and those without one are unchanged."""
+    """Mask every credential, in texts of any length. Spans that overlap get one mask.
+
+    All rows stay, repeated ones and those without an id too. A text without a credential is unchanged, so a null one
+    stays null and an empty one empty.
+    """
     return _with_same_columns(docs, fit_secret_scanner(labelled_samples(docs)).redact)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence of at most 4096 tokens."""
+    """Every piece of every document, with its token ids and its place in a sequence of at most 4096 tokens.
+
+    A null or empty text gives one piece with just the end id, and a long one as many as it needs. A hash of the id
+    decides between pieces of equal length. Repeated rows and rows without an id get places of their own. Columns
+    other than `doc_id` and `text` are ignored.
+    """
     return pack(cut_into_pieces(docs, WORD_TOKENIZER, END_OF_DOCUMENT, by_word=True))
 
 
