@@ -1,6 +1,8 @@
 """The documents and the credential here are made up."""
 
 import random
+from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -89,6 +91,56 @@ def test_a_flood_of_one_id_is_thinned_before_its_texts_are_shuffled(spark, setti
         assert_same_rows(kept, with_sizes([min(flood), others[1]]))
 
 
+def test_no_text_is_shuffled_to_drop_a_few_duplicates(spark, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        docs = local_table(spark, with_sizes([(1, "a b", "en"), (2, "A b", "en"), (3, "c", "en")]), DOCUMENTS)
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "unused")
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+        assert_same_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
+LONG = " ".join(f"{word}{number}" for number, word in enumerate(written("very long", 60_000).split()))
+BLANK = [(1, None, "en"), (2, "", "en"), (3, " \n", None), (4, None, None)]
+REPEATED, WITHOUT_ID = (5, f"{written('twice')} token={SECRET}", "en"), (None, PASSAGE, "en")
+ODD = [*BLANK, REPEATED, REPEATED, WITHOUT_ID, WITHOUT_ID, (6, PASSAGE, "en"), (7, f"{LONG} {PASSAGE}", "en")]
+AFTER_STAGE = {
+    "language_id": ODD[4:],
+    "near_duplicates": [*BLANK, *ODD[5:]],
+    "substring_dedup": [*ODD[:-1], (7, f"{LONG} ", "en")],
+    "secret_scan": [*BLANK, *[(5, f"{written('twice')} token=[REDACTED]", "en")] * 2, *ODD[6:]],
+}
+
+
+@pytest.mark.parametrize("name", AFTER_STAGE)
+def test_a_stage_on_null_empty_long_and_repeated_rows(spark, name):
+    docs = with_clashing_columns(local_table(spark, with_sizes(ODD), DOCUMENTS), "keeps_one", "secrets", "removed")
+    result = Workspace(spark).store(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused"))
+    assert result.columns == docs.columns
+    assert_same_rows(result.select(docs.columns[:4]), with_sizes(AFTER_STAGE[name]))
+    assert_clashing_columns_kept(result)
+
+
+def test_packing_null_empty_long_and_repeated_rows(spark):
+    docs = with_clashing_columns(local_table(spark, with_sizes(ODD), DOCUMENTS), "ids", "length", "offset", "key")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "unused").select("doc_id", "length", "sequence_id", "offset")
+    library, rows = Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER)), rows_of(pieces)
+    sizes = [(doc_id, len(library.encode(text or "", add_special_tokens=False)) + 1) for doc_id, text, _ in ODD]
+    expected = [(doc_id, min(4096, size - start)) for doc_id, size in sizes for start in range(0, size, 4096)]
+    assert_same_rows([row[:2] for row in rows], expected)
+    filled = Counter()
+    for _, length, sequence, offset in sorted(rows, key=lambda row: row[2:]):
+        assert offset == filled[sequence] <= 4096 - length
+        filled[sequence] += length
+
+
+def test_the_first_stage_takes_any_number_of_languages(spark):
+    generator = random.Random(0)
+    spoken = [["".join(generator.choices(ascii_lowercase, k=4)) for _ in range(5)] for _ in range(150)]
+    rows = [(number, " ".join(spoken[number % 150] * (4 + number // 150)), f"x{number % 150}") for number in range(300)]
+    docs = local_table(spark, with_sizes([*rows[:150], *((*row[:2], None) for row in rows[150:])]), DOCUMENTS)
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), with_sizes(rows))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, name, stage):
     damaged = spark.sql(f"SELECT 1L AS doc_id, string(X'61FF62C3') || ' token={SECRET}' AS text, 'en' AS lang")
