@@ -68,6 +68,10 @@ class Corpus:
             self._tables[name] = checked(self._source(name), name)
         return self._tables[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several input tables, checked side by side."""
+        return concurrently(self.spark, self.table, names)
+
     def _source(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
@@ -93,11 +97,10 @@ class Corpus:
     def digests(self, *word_lists: str) -> dict[str, str]:
         """A digest of each word list's entries, whatever their order and wherever they come from."""
 
-        def hashed(name: str) -> DataFrame:
-            entry = F.to_json(F.struct("*"))
-            return self.table(name).select(F.lit(name).alias("list"), F.xxhash64(entry).alias("hash"))
+        def hashed(name: str, entries: DataFrame) -> DataFrame:
+            return entries.select(F.lit(name).alias("list"), F.xxhash64(F.to_json(F.struct("*"))).alias("hash"))
 
-        hashes = reduce(DataFrame.union, concurrently(self.spark, hashed, word_lists))
+        hashes = reduce(DataFrame.union, map(hashed, word_lists, self.tables(*word_lists)))
         sums = dict(hashes.groupBy("list").agg(F.sum(F.col("hash").cast("decimal(28,0)"))).collect())
         return {name: str(sums.get(name, 0)) for name in word_lists}
 
@@ -146,15 +149,15 @@ class Corpus:
 
     @cached_property
     def cleaner(self) -> TextCleaner:
-        return TextCleaner(self.table("stop_words"), self.table("lemmas"))
+        return TextCleaner(*self.tables("stop_words", "lemmas"))
 
     @cached_property
     def valence(self) -> ValenceModel:
-        return ValenceModel(self.table("valence_lexicon"), self.table("rule_words"))
+        return ValenceModel(*self.tables("valence_lexicon", "rule_words"))
 
     @cached_property
     def polarity(self) -> PolarityModel:
-        return PolarityModel(self.table("polarity_lexicon"), self.table("rule_words"))
+        return PolarityModel(*self.tables("polarity_lexicon", "rule_words"))
 
     @cached_property
     def tagger(self) -> FoodTagger:

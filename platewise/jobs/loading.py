@@ -77,4 +77,4 @@ def load_dictionary(corpus: Corpus) -> DataFrame:
 
 def load_word_lists(corpus: Corpus) -> DataFrame:
     """All five word lists as one table. Refuses a missing list, values outside their ranges and unknown roles."""
-    return lexicons.word_properties(*map(corpus.table, (*lexicons.CLEANING_LISTS, *lexicons.SCORING_LISTS)))
+    return lexicons.word_properties(*corpus.tables(*lexicons.CLEANING_LISTS, *lexicons.SCORING_LISTS))

@@ -51,7 +51,7 @@ def valence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def valence_scores_special_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `valence_scores`, but understanding idioms and phrases such as "never so", "at least" and "kind of"."""
     corpus = Corpus(spark, data_dir)
-    model = PhraseValenceModel(*map(corpus.table, ("valence_lexicon", "rule_words", "special_phrases")))
+    model = PhraseValenceModel(*corpus.tables("valence_lexicon", "rule_words", "special_phrases"))
     return model.score(corpus.texts).select("review_id", "valence_score", "valence_label")
 
 
