@@ -76,13 +76,14 @@ class Mixer:
             return span.withField("length", F.least(span["length"], F.col("n_words") - span["offset"]))
 
         spans = F.transform(F.filter("spans", lambda span: span["offset"] < F.col("n_words")), trimmed)
-        blocks = slots.join(self._packed(sized), ["origin", "block"]).select(
+        # Spark judges the slots by the small table that they are made from, and would broadcast any number of them.
+        blocks = slots.hint("merge").join(self._packed(sized), ["origin", "block"]).select(
             "shard", "slot", "source", "epoch", "block", "n_words", spans.alias("spans")
         )
         used = blocks.select("shard", "slot", F.inline("spans"))
         taken = used.groupBy("key").agg(F.sum("length").alias("taken"))
         described = _with_source(sized, sources.select("origin", "source_size", "target"))
-        documents = described.join(taken, "key", "left").fillna(0, "taken")
+        documents = described.join(taken.hint("merge"), "key", "left").fillna(0, "taken")
         columns = ["doc_id", "source", "size", "source_size", "target", "taken"]
         return Mix(documents.select(*columns), blocks, _texts(used, keyed))
 
@@ -242,6 +243,6 @@ def _texts(used: DataFrame, keyed: DataFrame) -> DataFrame:
 
     span = F.expr("struct(shard, slot, offset, int(start) AS start, int(length) AS length)")
     wanted = used.groupBy("key").agg(F.collect_list(span).alias("spans"))
-    pieces = keyed.join(wanted, "key").select(F.inline(bind(words(), cut)))
+    pieces = keyed.join(wanted.hint("merge"), "key").select(F.inline(bind(words(), cut)))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
     return pieces.groupBy("shard", "slot").agg(F.array_join(in_order, "\n").alias("text"))
