@@ -6,65 +6,93 @@ leading coordinates. Their partial sum, plus the Cauchy-Schwarz bound for the re
 others are multiplied in full, in integers.
 """
 
+from fractions import Fraction
+from math import floor
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from platewise.llm.vectors import Leaders, Vectors, search_in_blocks, squared_length
+from platewise.llm.vectors import Leaders, Search, Tiling, Vectors, as_doubles, distinct_vectors
+from platewise.operators.ordering import top_per_group
 
 # The share of a block's squared singular values that the leading coordinates hold.
 LEADING_ENERGY = 0.8
 # Bounds are raised by this share of the two lengths' product, far more than rounding can take from them.
 SAFETY = 1e-9
 MAX_STRIDE = 1024
-MAX_SQUARED_LENGTH = (1 - SAFETY) * 2.0**63
-
-
-def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Turn each component x of `embedding` into floor(scale * x), or null if that is no 64-bit integer."""
-    scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    return embeddings.withColumn("embedding", F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x))))
+# Numbers below this are safe in 64-bit integers. Larger ones are computed in Python's, which have no limit.
+SAFE_INTEGER = 2.0**62
+# Bounds on a vector with a larger component could overflow a double, so it counts as infinitely long.
+SAFE_COMPONENT = 1e100
+# Enough for the inner product of any two vectors of doubles.
+_SCORE_BYTES = 280
 
 
-def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 5, block_rows: int = 16_384) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, items: DataFrame, k: int = 5, block_rows: int = 16_384, scale: int = 1
+) -> DataFrame:
     """Each query's `k` highest integer inner products, as `query_id`, `rank` (from 1), `vec_id` and `score`.
 
-    Both tables have `vec_id` and an integer `embedding`; other columns are ignored. A query never finds its own id.
-    Ties go to the smaller id, and with fewer than `k` candidates all are returned. Vectors meet only those of their
-    own dimension, and rows that share an id count once, with their smallest vector. A row takes no part if its id is
-    null, or if its vector is null, empty, holds a null or is so long that scores could overflow 64 bits. If either
-    table is empty, so is the result.
+    Both tables have `vec_id` and `embedding`, each of whose components x counts as floor(scale * x); other columns are
+    ignored. Ranks are exact for components of any size, but a score that does not fit 64 bits is shown as null.
+
+    A query never finds its own id. Ties go to the smaller id, and with fewer than `k` candidates all are returned.
+    Vectors meet only those of their own dimension, and rows that share an id count once, with their smallest vector. A
+    row takes no part if its id is null, or if its vector is null, empty or holds a null or non-finite component. If
+    either table is empty, so is the result.
     """
+    if k < 1 or scale.bit_count() != 1 or not 0 < scale <= 1 << 32:
+        raise ValueError("k must be at least 1, and the scale a power of two up to 2**32, which scales exactly")
+
+    def usable(table: DataFrame) -> DataFrame:
+        is_integral = isinstance(table.select("embedding").schema[0].dataType.elementType, IntegralType)
+        is_finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < np.inf)
+        return distinct_vectors(table, "long" if is_integral else "double", is_finite)
 
-    def prepare(table: DataFrame) -> DataFrame:
-        integers = table.withColumn("embedding", F.col("embedding").cast("array<long>"))
-        return integers.where(squared_length("embedding") < MAX_SQUARED_LENGTH)
+    def search(block: Vectors) -> Search:
+        index = NormSortedIndex(_quantized(block, scale))
+        return lambda asked: _scores(index.search(_quantized(Vectors.of(asked), scale), k))
 
-    found = search_in_blocks(queries, items, prepare, NormSortedIndex, k, block_rows)
-    return found.select("query_id", "rank", "vec_id", (-F.col("cost")).alias("score"))
+    columns = "query_id long, vec_id long, score long, rough double, beyond binary"
+    found = Tiling(queries, items, block_rows).meet(usable(queries), usable(items), search, columns)
+    is_too_high = F.col("score").isNull() & (F.col("rough") > 0)
+    order = [F.desc("rough"), is_too_high.desc(), F.desc_nulls_last("score"), F.desc("beyond"), "vec_id"]
+    return top_per_group(found, ["query_id"], order, k, "rank").select("query_id", "rank", "vec_id", "score")
 
 
 class NormSortedIndex:
     def __init__(self, items: Vectors):
-        values = items.values.astype(float)
-        order = np.argsort(-np.linalg.norm(values, axis=1), kind="stable")
-        self._items = Vectors(items.ids[order], items.values[order])
+        values, _ = _tamed(items.values)
         # The singular directions of the small Gram matrix are those of the block, and are always a whole basis.
         self._rotation, energy, _ = np.linalg.svd(values.T @ values, hermitian=True)
         self._leading = np.searchsorted(np.cumsum(energy), LEADING_ENERGY * energy.sum()) + 1
-        self._norms, self._heads, self._residuals = self._split(values[order])
+        parts = self._split(items.values)
+        order = np.argsort(-parts[0], kind="stable")
+        self._items = Vectors(items.ids[order], items.values[order])
+        self._norms, self._heads, self._residuals = (part[order] for part in parts)
 
-    def _split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _split(self, integers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's length, its leading rotated coordinates, and the length of the others."""
+        values, is_outsized = _tamed(integers)
         heads, rest = np.hsplit(values @ self._rotation, [self._leading])
-        return np.linalg.norm(values, axis=1), np.ascontiguousarray(heads), np.linalg.norm(rest, axis=1)
+        norms = np.where(is_outsized, np.inf, np.linalg.norm(values, axis=1))
+        return norms, np.ascontiguousarray(heads), np.linalg.norm(rest, axis=1)
 
     def search(self, queries: Vectors, k: int) -> Leaders:
-        leaders = Leaders(queries, self._items, k, lambda one, other: -np.einsum("ij,ij->i", one, other))
-        norms, heads, residuals = self._split(queries.values.astype(float))
+        norms, heads, residuals = self._split(queries.values)
+
+        def reach_from(start: int) -> np.ndarray:
+            """The highest score that each query can have from here on. Zero times any length is zero."""
+            is_positive = (norms > 0) & (self._norms[start] > 0)
+            return np.multiply(norms, self._norms[start], out=np.zeros_like(norms), where=is_positive)
+
+        leaders = Leaders(queries, self._items, k, _costs if reach_from(0).max() < SAFE_INTEGER else _large_costs)
         start = 0
         while start < len(self._norms):
-            reach = norms * self._norms[start]
+            reach = reach_from(start)
             needed = -leaders.worst - SAFETY * reach
             active = np.flatnonzero(reach >= needed)
             if not len(active):
@@ -76,3 +104,36 @@ class NormSortedIndex:
             leaders.offer(active[query], start + item)
             start = stride.stop
         return leaders
+
+
+def _quantized(vectors: Vectors, scale: int) -> Vectors:
+    if np.abs(vectors.values.astype(float)).max() < SAFE_INTEGER / scale:
+        return vectors._replace(values=(vectors.values * scale // 1).astype(np.int64))
+    exactly = np.frompyfunc(lambda value: floor(Fraction(value) * scale), 1, 1)
+    return vectors._replace(values=exactly(vectors.values))
+
+
+def _tamed(integers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as doubles, with zeros for those that are too large for that, and which those are."""
+    values = as_doubles(integers)
+    is_outsized = np.abs(values).max(axis=1) > SAFE_COMPONENT
+    values[is_outsized] = 0
+    return values, is_outsized
+
+
+def _costs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return -np.einsum("ij,ij->i", one, other)
+
+
+def _large_costs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _costs(one.astype(object), other.astype(object))
+
+
+def _scores(leaders: Leaders) -> pa.Table:
+    """Each `score` if it fits, its `rough` size, and otherwise bytes `beyond` that sort as the exact numbers do."""
+    query_ids, ids, costs = leaders.best()
+    scores, offset = (-costs).tolist(), 1 << 8 * _SCORE_BYTES - 1
+    beyond = [None if -(2**63) <= score < 2**63 else (score + offset).to_bytes(_SCORE_BYTES, "big") for score in scores]
+    fitting = pa.array([None if large else score for score, large in zip(scores, beyond)], pa.int64())
+    found = [query_ids, ids, fitting, as_doubles(-costs), pa.array(beyond, pa.binary())]
+    return pa.table(found, ["query_id", "vec_id", "score", "rough", "beyond"])

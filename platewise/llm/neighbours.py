@@ -3,22 +3,36 @@
 Each block of vectors is projected on many lines and kept as one sorted array per line. For a radius, a vector
 collides with a query on a line if it lies in a window around the query's own projection. Vectors within the radius
 collide on most lines and distant ones on fewer, so only those that reach a threshold are measured exactly. Widening
-the windows takes the place of hashing again at a larger radius, and only what they newly cover is counted.
+the windows takes the place of hashing again at a larger radius.
+
+Most blocks hold nothing near a given query, and none can know that by itself. So the blocks first only *scout*: each
+widens the windows until a few vectors reach the threshold, and names them without measuring any. The likeliest of all
+are measured, which gives the query one radius that holds k vectors. Every block is then searched with that radius.
 """
 
 from math import erf, sqrt
+from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.vectors import Leaders, Vectors, search_in_blocks, squared_length
+from platewise.llm.vectors import Leaders, Search, Tiling, Vectors, distinct_vectors
+from platewise.operators.ordering import top_per_group
+from platewise.placement import store
 
-# Half the width of a window, in radii, and the factor by which the radius grows.
+# Half the width of a window, in radii, and the least and the greatest factor by which the radius grows in a step.
 WINDOW = 1.5
-GROWTH = 1.3
+GROWTH = (1.15, 4.0)
 # The first radius, as a share of the median distance from the middle of a block.
-FIRST_RADIUS = 0.25
+FIRST_RADIUS = 1 / 32
+# How many times k scouted vectors are measured to find a query's radius.
+SHORTLIST = 3
+# Windows that cover less than this share of a block are counted by their members, and wider ones by comparing ranks.
+NARROW = 0.1
+# Windows are widened by this share of the query's projections, so that rounding cannot hide an equal vector.
+SAFETY = 1e-12
 
 
 def nearest_neighbours(
@@ -42,59 +56,120 @@ def nearest_neighbours(
     or if its vector is null, empty, zero, holds a null or has no finite length. If either table is empty, so is the
     result.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    is_usable = (4 * _squared_length(F.col("embedding")) < np.inf) & F.exists("embedding", lambda x: x != 0)
+    asking, offered = (store(distinct_vectors(table, "double", is_usable)) for table in (queries, items))
+    tiling = Tiling(asking, offered, block_rows)
+
+    def scout(block: Vectors) -> Search:
+        index = CollisionIndex(block, projections, tolerance, seed)
+        return lambda asked: index.scout(Vectors.of(asked), k)
+
+    def search(block: Vectors) -> Search:
+        index = CollisionIndex(block, projections, tolerance, seed)
+
+        def within_radius(asked: pa.Table) -> pa.Table:
+            leaders = index.search(Vectors.of(asked), k, asked["radius"].to_numpy(), asked["known"].to_numpy())
+            return pa.table(list(leaders.best()), ["query_id", "vec_id", "score"])
+
+        return within_radius
+
+    scouted = tiling.meet(asking, offered, scout, "query_id long, vec_id long, estimate double")
+    by_estimate = ["estimate", F.xxhash64("query_id", "vec_id")]
+    likeliest = top_per_group(scouted, ["query_id"], by_estimate, SHORTLIST * k, "place")
+    with_radius = _with_radius(asking, offered, likeliest, k)
+    found = tiling.meet(with_radius, offered, search, "query_id long, vec_id long, score double")
+    nearest = top_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
+    return nearest.select("query_id", "rank", "vec_id", "score")
 
-    def prepare(table: DataFrame) -> DataFrame:
-        doubles = table.withColumn("embedding", F.col("embedding").cast("array<double>"))
-        return doubles.where((4 * squared_length("embedding") < np.inf) & F.exists("embedding", lambda x: x != 0))
 
-    def build(block: Vectors) -> CollisionIndex:
-        return CollisionIndex(block, projections, tolerance, seed)
+def _with_radius(asking: DataFrame, offered: DataFrame, likeliest: DataFrame, k: int) -> DataFrame:
+    """The queries with the ids of the `k` nearest `known` so far, and the `radius` that holds them.
 
-    return search_in_blocks(queries, items, prepare, build, k, block_rows).withColumnRenamed("cost", "score")
+    Every block names `k` vectors or all it has, so a query that knows fewer than `k` knows all there are.
+    """
+    queries = asking.toDF("query_id", "query").hint("merge")
+    pairs = likeliest.join(offered.hint("merge"), "vec_id").join(queries, "query_id")
+    gaps = F.zip_with("query", "embedding", lambda one, other: one - other)
+    measured = F.collect_list(F.struct(F.sqrt(_squared_length(gaps)).alias("distance"), "vec_id"))
+    nearest = F.slice(F.sort_array(measured), 1, k)
+    return pairs.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.first("query").alias("embedding"),
+        F.array_max(nearest["distance"]).alias("radius"),
+        nearest["vec_id"].alias("known"),
+    )
 
 
 class CollisionIndex:
+    """One block, whose ids must ascend."""
+
     def __init__(self, items: Vectors, projections: int, tolerance: float, seed: int):
-        self._items = items
+        self._items, size = items, len(items.ids)
         self._lines = _lines(items.values.shape[1], projections, seed)
         projected = self._lines @ items.values.T
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._members = order.ravel().astype(np.min_scalar_type(len(items.ids)))
+        self._members = np.argsort(projected, axis=1)
+        self._sorted = np.take_along_axis(projected, self._members, axis=1)
+        self._ranks = np.empty(projected.shape, np.min_scalar_type(size))
+        np.put_along_axis(self._ranks, self._members, np.arange(size), axis=1)
         chance = erf(WINDOW / sqrt(2))
         self._threshold = max(1, int(projections * chance - tolerance * sqrt(projections * chance * (1 - chance))))
+        # For each number of collisions, the distance in radii at which that number is to be expected.
+        shares = (np.arange(projections + 1) + 0.5) / (projections + 1)
+        self._suggested = WINDOW / np.array([NormalDist().inv_cdf((1 + share) / 2) for share in shares])
         from_middle = np.linalg.norm(items.values - np.median(items.values, axis=0), axis=1)
         self._first_radius = FIRST_RADIUS * np.median(from_middle[from_middle > 0]) if from_middle.any() else 1.0
 
-    def search(self, queries: Vectors, k: int) -> Leaders:
-        """Widen each query's windows until `k` measured vectors lie within its radius, or they cover the block."""
-        leaders = Leaders(queries, self._items, k, _distances)
-        lines, size = self._sorted.shape
-        centres = queries.values @ self._lines.T
-        low = self._positions(centres, "left")
-        high = low.copy()
-        collisions = np.zeros((len(centres), size), np.min_scalar_type(lines))
-        radius, active = np.full(len(centres), self._first_radius), np.arange(len(centres))
+    def scout(self, queries: Vectors, k: int) -> pa.Table:
+        """Widen each query's windows until `k` other vectors reach the threshold, and name the likeliest of them.
+
+        A vector's distance is estimated from its collisions at the radius at which it first reached the threshold.
+        """
+        centres, size = queries.values @ self._lines.T, len(self._items.ids)
+        estimates, radii = np.full((len(centres), size), np.inf), np.full(len(centres), self._first_radius)
+        last, active = size - min(k + 1, size), np.arange(len(centres))
         while len(active):
-            reach = WINDOW * radius[active, None]
-            lower = self._positions(centres[active] - reach, "left")
-            higher = self._positions(centres[active] + reach, "right")
-            starts, ends = np.hstack([lower, high[active]]), np.hstack([low[active], higher])
-            was_below = collisions[active] < self._threshold
-            for query, *edges in zip(active, starts.tolist(), ends.tolist()):
-                newly_covered = np.concatenate([self._members[start:end] for start, end in zip(*edges)])
-                collisions[query] += np.bincount(newly_covered, minlength=size).astype(collisions.dtype)
-            query, item = np.nonzero(was_below & (collisions[active] >= self._threshold))
-            leaders.offer(active[query], item)
-            low[active], high[active] = lower, higher
-            active = active[(leaders.worst[active] > radius[active]) & ((higher - lower).sum(axis=1) < lines * size)]
-            radius = np.minimum(GROWTH * radius, leaders.worst)
+            reached = np.zeros(len(centres), int)
+            for query, collisions in zip(active, self._collisions(centres[active], radii[active])):
+                passing = np.flatnonzero(collisions >= self._threshold)
+                new = passing[estimates[query, passing] == np.inf]
+                estimates[query, new] = radii[query] * self._suggested[collisions[new]]
+                reached[query] = np.partition(collisions, last)[last]
+            radii *= np.clip(self._suggested[reached] / self._suggested[self._threshold], *GROWTH)
+            active = active[reached[active] < self._threshold]
+        estimates[queries.ids[:, None] == self._items.ids] = np.inf
+        named = np.argpartition(estimates, min(2 * k, size) - 1, axis=1)[:, : 2 * k]
+        query, place = np.nonzero(np.take_along_axis(estimates, named, axis=1) < np.inf)
+        item = named[query, place]
+        found = [queries.ids[query], self._items.ids[item], estimates[query, item]]
+        return pa.table(found, ["query_id", "vec_id", "estimate"])
+
+    def search(self, queries: Vectors, k: int, radii: np.ndarray, known: np.ndarray) -> Leaders:
+        """Measure the vectors that reach the threshold at each query's radius, and those among its `known` ids."""
+        leaders, ids, chosen = Leaders(queries, self._items, k, _distances), self._items.ids, []
+        for own, collisions in zip(known, self._collisions(queries.values @ self._lines.T, radii)):
+            places = ids.searchsorted(own).clip(max=len(ids) - 1)
+            collisions[places[ids[places] == own]] = self._threshold
+            chosen.append(np.flatnonzero(collisions >= self._threshold))
+        leaders.offer(np.arange(len(chosen)).repeat(list(map(len, chosen))), np.concatenate(chosen))
         return leaders
 
+    def _collisions(self, centres: np.ndarray, radii: np.ndarray):
+        """For each query in turn, on how many lines every vector lies in its window."""
+        reach = (WINDOW * radii + SAFETY * np.abs(centres).max(axis=1))[:, None]
+        for low, high in zip(self._positions(centres - reach, "left"), self._positions(centres + reach, "right")):
+            if (high - low).sum() < NARROW * self._ranks.size:
+                covered = [line[start:end] for line, start, end in zip(self._members, low.tolist(), high.tolist())]
+                yield np.bincount(np.concatenate(covered), minlength=len(self._items.ids))
+            else:
+                # Ranks are unsigned, so those below a window wrap around to above it.
+                inside = self._ranks - low[:, None] < (high - low)[:, None]
+                yield inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low))).astype(np.int32)
+
     def _positions(self, values: np.ndarray, side: str) -> np.ndarray:
-        """Where each query's value falls on each line, with the sorted arrays laid end to end."""
+        """Where each query's value falls on each line."""
         found = [line.searchsorted(own, side) for line, own in zip(self._sorted, values.T)]
-        return np.column_stack(found) + np.arange(len(found)) * self._sorted.shape[1]
+        return np.column_stack(found).astype(self._ranks.dtype)
 
 
 def _lines(dimension: int, count: int, seed: int) -> np.ndarray:
@@ -107,3 +182,8 @@ def _lines(dimension: int, count: int, seed: int) -> np.ndarray:
 def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     gaps = one - other
     return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+
+
+def _squared_length(vector: Column) -> Column:
+    """It is null if a component is, and not below infinity if one is not finite."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)

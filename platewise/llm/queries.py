@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import bpe, chat
-from platewise.llm.inner_products import quantize, top_inner_products
+from platewise.llm.inner_products import top_inner_products
 from platewise.llm.jaccard import JaccardJoin
 from platewise.llm.language import fit_language_model
 from platewise.llm.mixing import Mixer
@@ -99,8 +99,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def highest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantising."""
-    vectors = quantize(_read(spark, sf_dir, "embeddings"))
-    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
+    vectors = _read(spark, sf_dir, "embeddings")
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, scale=256)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _read(spark, sf_dir, "documents")
     sources = with_position(docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "position")
     weight = F.lit(SOURCE_WEIGHTS)[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
-    return MIXER.mix(spread(docs, "doc_id"), sources.withColumn("weight", weight)).documents.drop("source")
+    return MIXER.mix(docs, sources.withColumn("weight", weight)).documents.drop("source")
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

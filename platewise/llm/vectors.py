@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from math import ceil
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from platewise.llm.tables import share_package
 
@@ -15,17 +17,26 @@ QUERIES_PER_TASK = 32_768
 QUERIES_AT_ONCE = 256
 # How many components are gathered at a time when pairs are scored exactly.
 COMPONENTS_AT_ONCE = 1 << 18
+_LARGEST_DOUBLE = int(np.finfo(float).max)
+
+# Given some rows of the queries, returns what one block has for them.
+Search = Callable[[pa.Table], pa.Table]
 
 
 class Vectors(NamedTuple):
     ids: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.Table) -> "Vectors":
+        values = table["embedding"].combine_chunks().flatten().to_numpy()
+        return cls(table["vec_id"].to_numpy(), values.reshape(len(table), -1))
+
 
 class Leaders:
     """For each of some queries, the `k` lowest costs offered so far, ties to the smaller id.
 
-    `worst` is the cost that an offer must not exceed to matter.
+    `worst` is the cost, as a double, that an offer must not exceed to matter.
     """
 
     def __init__(self, queries: Vectors, items: Vectors, k: int, cost: Callable[[np.ndarray, np.ndarray], np.ndarray]):
@@ -41,74 +52,59 @@ class Leaders:
         for first in range(0, len(query), step):
             asking, offered = query[first : first + step], item[first : first + step]
             ids, costs = self._items.ids[offered], self._cost(self._queries.values[asking], self._items.values[offered])
-            matters = (costs <= self.worst[asking]) & (ids != self._queries.ids[asking])
+            matters = (as_doubles(costs) <= self.worst[asking]) & (ids != self._queries.ids[asking])
             found.append((ids[matters], costs[matters], asking[matters]))
         keys = [np.concatenate(parts) for parts in zip(*found)]
         order = np.lexsort(keys)
         ids, costs, asking = (key[order] for key in keys)
         place = np.arange(len(asking)) - np.searchsorted(asking, asking)
-        self.worst[asking[place == self._k - 1]] = costs[place == self._k - 1]
+        self.worst[asking[place == self._k - 1]] = as_doubles(costs[place == self._k - 1])
         self._kept = tuple(key[place < self._k] for key in (ids, costs, asking))
 
-    def table(self) -> pa.Table:
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the queries and of their leaders, and the costs."""
         ids, costs, asking = self._kept
-        return pa.table({"query_id": self._queries.ids[asking], "vec_id": ids, "cost": costs})
+        return self._queries.ids[asking], ids, costs
 
 
-class Index(Protocol):
-    def search(self, queries: Vectors, k: int) -> Leaders: ...
+def as_doubles(numbers: np.ndarray) -> np.ndarray:
+    """The nearest finite doubles, also to Python integers of any size."""
+    return (numbers.clip(-_LARGEST_DOUBLE, _LARGEST_DOUBLE) if numbers.dtype == object else numbers).astype(float)
 
 
-def squared_length(vector: Column | str) -> Column:
-    """In double precision. It is null if a component is, and not below infinity if one is not finite."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+def distinct_vectors(table: DataFrame, component: str, is_usable: Column) -> DataFrame:
+    """The `vec_id` and `embedding` of the rows that can take part. Of those that share an id, the smallest counts."""
+    embedding = F.col("embedding").cast(f"array<{component}>").alias("embedding")
+    named = table.select(F.col("vec_id").cast("long").alias("vec_id"), embedding)
+    usable = named.where("vec_id IS NOT NULL AND size(embedding) > 0").where(is_usable)
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def search_in_blocks(
-    queries: DataFrame,
-    items: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    build: Callable[[Vectors], Index],
-    k: int,
-    block_rows: int,
-) -> DataFrame:
-    """Each query's `k` lowest costs over all blocks, as `query_id`, `rank`, `vec_id` and `cost`.
+class Tiling:
+    """Deals vectors into blocks, and queries into batches, by a hash of their id, so equal vectors spread evenly."""
 
-    `prepare` keeps the rows that can take part. Blocks are dealt by a hash of the id, so equal vectors spread evenly.
-    Vectors meet only those of their own dimension. Rows that share an id count once, with their smallest vector.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    share_package(items.sparkSession)
-    blocks, batches = max(1, ceil(items.count() / block_rows)), max(1, ceil(queries.count() / QUERIES_PER_TASK))
-
-    def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        named = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding"))
-        usable = prepare(named).where("vec_id IS NOT NULL AND size(embedding) > 0")
-        return (
-            usable.groupBy("vec_id")
-            .agg(F.min("embedding").alias("embedding"))
-            .withColumns({"dimension": F.size("embedding"), own: F.pmod(F.hash("vec_id"), F.lit(own_count))})
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        )
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        cost_type = block.schema.field("embedding").type.value_type
-        found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "cost": cost_type}).empty_table()]
-        if len(asked) and len(block):
-            index, asked = build(_vectors(block.sort_by("vec_id"))), asked.sort_by("vec_id")
-            for first in range(0, len(asked), QUERIES_AT_ONCE):
-                found.append(index.search(_vectors(asked.slice(first, QUERIES_AT_ONCE)), k).table())
-        return pa.concat_tables(found)
-
-    tile = ["dimension", "block", "batch"]
-    asking, offered = dealt(queries, "batch", batches, "block", blocks), dealt(items, "block", blocks, "batch", batches)
-    schema = f"query_id long, vec_id long, cost {offered.schema['embedding'].dataType.elementType.simpleString()}"
-    leaders = asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(search, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
-    return leaders.select("query_id", rank.alias("rank"), "vec_id", "cost").where(F.col("rank") <= k)
-
-
-def _vectors(table: pa.Table) -> Vectors:
-    values = table["embedding"].combine_chunks().flatten().to_numpy()
-    return Vectors(table["vec_id"].to_numpy(), values.reshape(len(table), -1))
+    def __init__(self, queries: DataFrame, items: DataFrame, block_rows: int):
+        share_package(items.sparkSession)
+        self._blocks = max(1, ceil(items.count() / block_rows))
+        self._batches = max(1, ceil(queries.count() / QUERIES_PER_TASK))
+
+    def meet(self, queries: DataFrame, items: DataFrame, index: Callable[[Vectors], Search], columns: str) -> DataFrame:
+        """What the `index` of every block has for every query of its dimension."""
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+
+        def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
+            placed = table.withColumns({"dimension": F.size("embedding"), own: F.pmod(F.hash("vec_id"), own_count)})
+            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+            return copied.groupBy("dimension", "block", "batch")
+
+        def search_tile(asked: pa.Table, block: pa.Table) -> pa.Table:
+            found = [schema.empty_table()]
+            if len(asked) and len(block):
+                search, asked = index(Vectors.of(block.sort_by("vec_id"))), asked.sort_by("vec_id")
+                for first in range(0, len(asked), QUERIES_AT_ONCE):
+                    found.append(search(asked.slice(first, QUERIES_AT_ONCE)).cast(schema))
+            return pa.concat_tables(found)
+
+        asking = dealt(queries, "batch", self._batches, "block", self._blocks)
+        offered = dealt(items, "block", self._blocks, "batch", self._batches)
+        return asking.cogroup(offered).applyInArrow(search_tile, columns)
