@@ -81,20 +81,16 @@ def keeping_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFr
 
     @wraps(query)
     def run(spark: SparkSession, *arguments, **settings) -> DataFrame:
-        results = _workspace(spark)
         with short_lived_results(spark):
-            return results.store(query(spark, *arguments, **settings))
+            # Unlike a folder of Parquet files, a checkpoint keeps the rows in their order.
+            return query(spark, *arguments, **settings).checkpoint()
 
     return run
 
 
-def _workspace(spark: SparkSession) -> Workspace:
-    return _short_lived.get() or Workspace(spark)
-
-
 def store(table: DataFrame) -> DataFrame:
     """Like `materialize`, but always as Parquet: for large tables, of which later steps read only some columns."""
-    return _workspace(table.sparkSession).store(table)
+    return (_short_lived.get() or Workspace(table.sparkSession)).store(table)
 
 
 def materialize(table: DataFrame) -> DataFrame:

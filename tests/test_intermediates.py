@@ -47,7 +47,7 @@ def test_a_job_leaves_only_what_it_publishes(spark, sample_dir, tmp_path, left_b
 def test_a_query_that_trains_leaves_only_its_result(spark, sample_dir, left_behind, query):
     result = query(spark, sample_dir)
     (kept,) = left_behind()
-    assert result.count() and all(kept.name in path for path in result.inputFiles())
+    assert kept.name.startswith("rdd-") and result.collect()
 
 
 def test_a_job_neither_removes_nor_spoils_the_features_of_its_caller(spark, sample_dir, tmp_path):
