@@ -17,7 +17,7 @@ from platewise.llm.sharding import shuffle_into_shards
 from platewise.llm.substrings import remove_repeated_passages
 from platewise.llm.trie import ending_digests, prefix_trie
 from platewise.operators.ordering import with_position
-from platewise.placement import keeping_only_result, spread
+from platewise.placement import Workspace, short_lived_results, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -142,13 +142,13 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-@keeping_only_result
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document go into a mix of one and a half times the corpus, by `SOURCE_WEIGHTS`."""
-    docs = _read(spark, sf_dir, "documents")
-    sources = with_position(docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "position")
+    docs, results = _read(spark, sf_dir, "documents"), Workspace(spark)
     weight = F.lit(SOURCE_WEIGHTS)[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
-    return MIXER.mix(docs, sources.withColumn("weight", weight)).documents.drop("source")
+    with short_lived_results(spark):
+        sources = with_position(docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "position")
+        return results.store(MIXER.mix(docs, sources.withColumn("weight", weight)).documents.drop("source"))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:
