@@ -3,20 +3,25 @@
 Under a uniformly random permutation, the numbers of rows that go from each partition to each shard follow a
 multivariate hypergeometric law. So that small matrix is drawn first. Each partition permutes its own rows and deals
 them out by its row of the matrix, and each shard permutes what it receives. Rows meet only built-in Spark functions.
+
+A partition's permutation is the order of a hash, its rows' *draw*. So dealing comes down to the draws at which one
+shard's share ends and the next begins, and those are found from the keys alone. The other columns move only once.
 """
 
 from math import isqrt
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import constant
-from platewise.llm.tables import Extras, Numbering, column, content_hash, with_distinct_keys
+from platewise.llm.tables import Extras, Numbering, column, with_distinct_keys
+from platewise.placement import store
 
 MAX_PARTITIONS = 64
 # The matrix is drawn in one place and broadcast, so its size is fixed beforehand.
 MAX_CELLS = 100_000
+SIGN_BIT = -1 << 63
 
 
 def shuffle_into_shards(table: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
@@ -35,32 +40,21 @@ def shuffle_into_shards(table: DataFrame, shards: int, key: str = "doc_id", seed
     extras = Extras(table, "shard", "slot")
     held = [0] * min(MAX_PARTITIONS, MAX_CELLS // shards)
     keyed = table.select(F.xxhash64(F.lit(seed), column(key)).alias("key"), *extras.stowed())
-    keyed = with_distinct_keys(keyed).withColumn("partition", F.pmod("key", F.lit(len(held))))
+    # A replaced key may by chance equal another. Distinct keys give distinct draws, as the hash of a long is one to one.
+    while (rekeyed := with_distinct_keys(keyed)) is not keyed:
+        keyed = rekeyed
+    keyed = keyed.withColumns({"partition": F.pmod("key", F.lit(len(held))), "draw": F.xxhash64("key")})
     for partition, count in keyed.groupBy("partition").count().collect():
         held[partition] = count
     sizes = [(sum(held) + shards - 1 - shard) // shards for shard in range(shards)]
     matrix = communication_matrix(held, sizes, np.random.default_rng(seed))
 
-    # A cell is listed under every stretch of ranks that it touches, so a row looks at only a few cells.
-    stretch = sum(held) // matrix.size + 1
-    cells = table.sparkSession.range(1).select(
-        F.posexplode(constant(matrix.cumsum(axis=1).tolist(), "array<array<long>>")).alias("partition", "ends")
-    )
-    cells = (
-        cells.select("*", F.posexplode("ends").alias("shard", "end"))
-        .selectExpr("partition", "shard", "coalesce(get(ends, shard - 1), 0) AS start", "end")
-        .where("start < end")
-        .withColumn("stretch", F.expr(f"explode(sequence(start DIV {stretch}, (end - 1) DIV {stretch}))"))
-    )
-    in_partition = Numbering(keyed, "partition", held, F.xxhash64("key"))
-
-    def dealt(*tie_breaks: Column) -> DataFrame:
-        ranked = in_partition.apply(keyed, "rank", *tie_breaks).withColumn("stretch", F.expr(f"rank DIV {stretch}"))
-        return ranked.join(F.broadcast(cells), ["partition", "stretch"]).where("start <= rank AND rank < end")
-
-    # Counting does not care which of two rows with colliding hashes is first, so it reads nothing but the key.
-    in_shard = Numbering(dealt(), "shard", sizes, F.xxhash64("key", "rank"))
-    placed = in_shard.apply(dealt(content_hash(keyed)), "slot")
+    # Shares are listed by zone of the draws, so a row looks at only a few. That makes at most three rows per cell.
+    keyed = keyed.withColumn("zone", F.shiftright("draw", 64 - shards.bit_length()))
+    shares = F.broadcast(store(_shares(keyed.select("partition", "zone", "draw"), matrix)))
+    dealt = keyed.join(shares, ["partition", "zone"]).where("draw BETWEEN first_draw AND last_draw")
+    dealt = dealt.select("key", "shard", *extras.names)
+    placed = Numbering(dealt, "shard", sizes, F.xxhash64("key", "shard")).apply(dealt, "slot", "key")
     return placed.select(*extras.restored(), "shard", "slot")
 
 
@@ -83,6 +77,31 @@ def communication_matrix(held: list[int], sizes: list[int], generator: np.random
     return matrix
 
 
+def _shares(draws: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """The `first_draw` and `last_draw` that go to each shard from each zone of a partition."""
+    held = matrix.sum(axis=1).tolist()
+    # A cell is listed under every stretch of ranks that it touches, so a draw looks at only a few cells.
+    stretch = sum(held) // matrix.size + 1
+    cells = draws.sparkSession.range(1).select(
+        F.posexplode(constant(matrix.cumsum(axis=1).tolist(), "array<array<long>>")).alias("partition", "ends")
+    )
+    cells = (
+        cells.select("*", F.posexplode("ends").alias("shard", "end"))
+        .selectExpr("partition", "shard", "coalesce(get(ends, shard - 1), 0) AS start", "end")
+        .where("start < end")
+        .withColumn("stretch", F.expr(f"explode(sequence(start DIV {stretch}, (end - 1) DIV {stretch}))"))
+    )
+    # Numbering reads its hash as unsigned. With the sign flipped, that is the order in which draws compare.
+    ranked = Numbering(draws, "partition", held, F.col("draw").bitwiseXOR(SIGN_BIT)).apply(draws, "rank", "draw")
+    return (
+        ranked.withColumn("stretch", F.expr(f"rank DIV {stretch}"))
+        .join(F.broadcast(cells), ["partition", "stretch"])
+        .where("start <= rank AND rank < end")
+        .groupBy("partition", "zone", "shard")
+        .agg(F.min("draw").alias("first_draw"), F.max("draw").alias("last_draw"))
+    )
+
+
 def _hypergeometric(marked: int, others: int, draws: int, generator: np.random.Generator) -> int:
     """How many of the draws are marked, by inverting the distribution. NumPy's sampler ends at a billion items.
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from math import comb
 from zlib import crc32
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.llm import queries, tables
-from platewise.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
+from platewise.llm.sharding import MAX_PARTITIONS, communication_matrix, shuffle_into_shards, write_shards
 from platewise.llm.tables import Numbering, with_distinct_keys
 from platewise.placement import BROADCAST_SETTING
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, stored, with_clashing_columns
@@ -61,6 +62,31 @@ def test_rows_with_the_same_key_keep_their_places_under_any_partitioning(spark):
     assert_same_rows(*(shuffle_into_shards(documents(spark, rows, partitions), 4) for partitions in (1, 5)))
 
 
+@pytest.mark.parametrize("shards", [1, 7, 64])
+def test_places_equal_those_of_permuting_dealing_and_permuting_in_plain_python(spark, shards):
+    ids = spark.range(5000).withColumnRenamed("id", "doc_id")
+    hashes = ids.selectExpr("doc_id", "xxhash64(3, doc_id) AS key").selectExpr(
+        "doc_id", "key", "xxhash64(key)", f"transform(sequence(0, {shards - 1}), shard -> xxhash64(key, shard))"
+    )
+    partitions, received = [[] for _ in range(MAX_PARTITIONS)], [[] for _ in range(shards)]
+    for doc_id, key, _, orders in sorted(hashes.collect(), key=lambda row: row[2]):
+        partitions[key % MAX_PARTITIONS].append((doc_id, orders))
+    sizes = [len(range(shard, 5000, shards)) for shard in range(shards)]
+    matrix = communication_matrix([len(rows) for rows in partitions], sizes, np.random.default_rng(3))
+    for rows, sent in zip(partitions, matrix):
+        for (doc_id, orders), shard in zip(rows, np.repeat(range(shards), sent), strict=True):
+            received[shard].append((orders[shard] % 2**64, doc_id))
+    expected = [(row[1], shard, slot) for shard, rows in enumerate(received) for slot, row in enumerate(sorted(rows))]
+    assert_same_rows(shuffle_into_shards(ids, shards, seed=3), expected)
+
+
+def test_only_one_exchange_carries_the_payload(spark, capsys):
+    docs = spark.range(500).selectExpr("id AS doc_id", "repeat(string(id), 50) AS text")
+    shuffle_into_shards(docs, 4).explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("extra_1" in columns for columns in exchanged) == 1
+
+
 def test_a_flood_of_one_row_is_spread_evenly_over_the_shards(spark):
     flooded = spark.range(12_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
     sharded = shuffle_into_shards(flooded, 8)
