@@ -13,19 +13,21 @@ weighs about as much as a block. The answers are the same either way.
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import count
 from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise.llm.tables import share_package
 from platewise.llm.texts import Words, binaries, bounds_of, in_chunks
-from platewise.placement import Workspace, shuffle_partitions
+from platewise.placement import Workspace
 
 # `places` tells a relay which bucket of its region each key is for.
 MESSAGES = "block long, bucket long, keys binary, values binary, places binary"
@@ -34,6 +36,8 @@ ANSWERS = "block long, bucket long, values binary, hits long"
 KEY_BYTES = 4
 # With blocks of 4 MB, this is reached at about 200 GB of text, where a row is down to twenty fingerprints.
 MAX_DIRECT_BUCKETS = 1 << 15
+# After so many blocks an input split begins another file, so that an oversized one is shared by several tasks.
+FILE_BLOCKS = 64
 
 # Given the bytes of all keys and values that a bucket received, returns a byte for each key.
 Rule = Callable[[bytes, bytes], np.ndarray]
@@ -58,19 +62,45 @@ class Routes(NamedTuple):
         return self.regions * self.width
 
 
+class Shelves(NamedTuple):
+    """The `total` parts of the stored table, each read by one task. Every input split fills `per_split` of them."""
+
+    total: int
+    per_split: int
+
+    @classmethod
+    def to_hold(cls, docs: DataFrame) -> "Shelves":
+        """A shelf, and so a file, for each input split; more only where cores would be left idle."""
+        spark, splits = docs.sparkSession, max(docs.rdd.getNumPartitions(), 1)
+        per_split = ceil(spark.sparkContext.defaultParallelism / splits)
+        return cls(min(splits * per_split, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), per_split)
+
+    def block_names(self, split: int) -> Iterator[int]:
+        """Numbers that no other split uses, and that a table bucketed by them puts on this split's shelves."""
+        name = split << 33
+        for number in count():
+            shelf = (split * self.per_split + number % self.per_split + number // FILE_BLOCKS) % self.total
+            while not (fits := bucketing_hash(name + np.arange(self.total)) % self.total == shelf).any():
+                name += self.total
+            name += int(fits.argmax()) + 1
+            yield name - 1
+
+
 class Blocks:
     """Stored documents. `rows` has the given columns, a unique `row`, the `block` and `n_words`."""
 
     def __init__(self, docs: DataFrame, workspace: Workspace, block_bytes: int):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, block_bytes):
-                named = chunk.append_column("block", pa.repeat(chunk["row"][0], len(chunk)))
+            names = shelves.block_names(TaskContext.get().partitionId())
+            for chunk, name in zip(in_chunks(batches, block_bytes), names):
+                named = chunk.append_column("block", pa.repeat(name, len(chunk)))
                 yield named.append_column("n_words", pa.array(Words(chunk["text"]).counts))
 
         share_package(docs.sparkSession)
+        shelves = Shelves.to_hold(docs)
         numbered = docs.withColumn("row", F.monotonically_increasing_id())
         schema = StructType([*numbered.schema, *StructType.fromDDL("block long, n_words long")])
-        self.rows = _store_by_block(numbered.mapInArrow(cut, schema), workspace)
+        self.rows = _store_by_block(numbered.mapInArrow(cut, schema), workspace, shelves.total)
         words = self.rows.agg(F.sum("n_words")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.routes = Routes.to(max(cores, ceil(words * KEY_BYTES / block_bytes)))
@@ -153,6 +183,19 @@ def joined(pieces: pa.ChunkedArray) -> bytes:
     return b"".join(pieces.to_numpy())
 
 
+def bucketing_hash(numbers: np.ndarray) -> np.ndarray:
+    """SQL's `hash` of longs, which is MurmurHash3 with seed 42. It steers the layout of files, never a result."""
+    state = np.full(len(numbers), 42, np.uint32)
+    for half in (numbers, numbers >> 32):
+        word = half.astype(np.uint32) * 0xCC9E2D51
+        state ^= (word << 15 | word >> 17) * 0x1B873593
+        state = (state << 13 | state >> 19) * 5 + 0xE6546B64
+    state ^= 8
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor
+    return state.view(np.int32)
+
+
 def _packed(
     sender: int, bucket: np.ndarray, keys: np.ndarray, values: np.ndarray, places: np.ndarray | None = None
 ) -> pa.Table:
@@ -206,11 +249,10 @@ def _hand_back(answers: pa.Table) -> pa.Table:
     return _addressed(replies, senders, pc.binary_length(senders["places"]).to_numpy() // _PLACE.itemsize)
 
 
-def _store_by_block(rows: DataFrame, workspace: Workspace) -> DataFrame:
+def _store_by_block(rows: DataFrame, workspace: Workspace, shelves: int) -> DataFrame:
     """Store rows bucketed, so that grouping them by `block` needs no shuffle."""
     spark, name = rows.sparkSession, f"platewise_{uuid.uuid4().hex}"
-    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    rows.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=workspace.new_path(), compression="zstd")
+    rows.write.bucketBy(shelves, "block").saveAsTable(name, "parquet", path=workspace.new_path(), compression="zstd")
     try:
         return spark.table(name).select("*")
     finally:
