@@ -97,7 +97,7 @@ class Blocks:
                 yield named.append_column("n_words", pa.array(Words(chunk["text"]).counts))
 
         share_package(docs.sparkSession)
-        shelves = Shelves.to_hold(docs)
+        self._shelves = shelves = Shelves.to_hold(docs)
         numbered = docs.withColumn("row", F.monotonically_increasing_id())
         schema = StructType([*numbered.schema, *StructType.fromDDL("block long, n_words long")])
         self.rows = _store_by_block(numbered.mapInArrow(cut, schema), workspace, shelves.total)
@@ -120,6 +120,21 @@ class Blocks:
             lambda docs, replies: work(docs.sort_by("row"), replies.sort_by("bucket")), schema
         )
 
+    def shelve(self, results: DataFrame, workspace: Workspace) -> DataFrame:
+        """Store results of `apply` that name their `block` and `row` in the documents' layout, ready for `fetch`."""
+        return _store_by_block(results, workspace, self._shelves.total)
+
+
+def fetch(wanted: DataFrame, shelved: DataFrame, name: str) -> DataFrame:
+    """Add a shelved column to rows that name a `block` and a `row`. They go to the values, which are not shuffled."""
+
+    def look_up(held: pa.Table, asked: pa.Table) -> pa.Table:
+        return asked.append_column(name, held[name].take(pc.index_in(asked["row"], held["row"].combine_chunks())))
+
+    values = shelved.select("block", "row", name).where(F.col(name).isNotNull())
+    schema = StructType([*wanted.schema, shelved.schema[name]])
+    return values.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(look_up, schema)
+
 
 def ask(docs: pa.Table, routes: Routes, distinct: np.ndarray, key_type: type, values: np.ndarray) -> pa.Table:
     """A block's messages about its sorted distinct fingerprints, with the region as their `bucket`.

@@ -9,7 +9,7 @@
    are never chained together. Pages that share a template but have too much of their own to be similar have no
    leading shingle in common, so they are never paired.
 3. A neighbourhood is cut into bands of set size, so that links stay within a band or reach the next, and each band
-   into tiles of a bounded weight and number of pairs.
+   into tiles of a bounded weight and number of pairs. Only now do the seated sets move, straight to their tiles.
 4. In a tile every set is hashed to a bitmap. The differing bits of two bitmaps bound the overlap from above (Sandes,
    Teodoro and Melo, 2020), and only pairs that pass are intersected as sorted arrays.
 
@@ -28,13 +28,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.blocks import MESSAGES, Blocks, Routes, answer_frequency, ask_frequency, joined
+from platewise.llm.blocks import MESSAGES, Blocks, Routes, answer_frequency, ask_frequency, fetch, joined
 from platewise.llm.components import smallest_reachable
 from platewise.llm.tables import count_members, id_and_text, join_groups
 from platewise.llm.texts import CHUNK_BYTES, Words, bounds_of, fingerprints
 from platewise.placement import Workspace, materialize, short_lived_results
 
-PROFILES = "row long, doc_id long, n_shingles long, digest binary, rarest array<long>, n_leading long, shingles binary"
+PROFILES = (
+    "block long, row long, doc_id long, n_shingles long, "
+    "digest binary, rarest array<long>, n_leading long, shingles binary"
+)
 LINKS = "doc_a long, doc_b long, n_common long, n_either long"
 BAND = ["neighbourhood", "band"]
 BITS_PER_SHINGLE = 4
@@ -79,8 +82,8 @@ class JaccardJoin:
     def links(self, docs: DataFrame) -> Links:
         """The whole join. Copies are listed as members of their representative instead of being paired."""
         results = Workspace(docs.sparkSession)
-        with short_lived_results(docs.sparkSession):
-            profiles, copies, seats = self._prepare(docs)
+        with short_lived_results(docs.sparkSession), Workspace(docs.sparkSession) as workspace:
+            profiles, copies, seats = self._prepare(docs, workspace)
             tiles = self._grid(seats.withColumn("settled", ~F.col("host")))
             members = profiles.join(copies.select("row", "representative"), "row", "left").select(
                 "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
@@ -96,8 +99,8 @@ class JaccardJoin:
         outside its largest component still have to meet all the others.
         """
         results = Workspace(docs.sparkSession)
-        with short_lived_results(docs.sparkSession):
-            profiles, copies, seats = self._prepare(docs)
+        with short_lived_results(docs.sparkSession), Workspace(docs.sparkSession) as workspace:
+            profiles, copies, seats = self._prepare(docs, workspace)
 
             def connect(known: DataFrame, tiles: DataFrame) -> DataFrame:
                 found = self._compare(tiles, profiles, every_pair=False).select("doc_a", "doc_b")
@@ -112,13 +115,14 @@ class JaccardJoin:
                 labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
             )
 
-    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _prepare(self, docs: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All rows' profiles, the representative of each row that may have a link, and the seats in the bands."""
         with Workspace(docs.sparkSession) as passing:
             blocks = Blocks(docs.select(*id_and_text()), passing, self.block_bytes)
             routes = blocks.routes
             questions = blocks.apply(lambda block, _: self._count(block, routes), None, MESSAGES)
-            profiles = materialize(blocks.apply(self._profile, answer_frequency(questions, routes), PROFILES))
+            answers = answer_frequency(questions, routes)
+            profiles = blocks.shelve(blocks.apply(self._profile, answers, PROFILES), workspace)
         candidates = profiles.where("digest IS NOT NULL").select("digest", "row", "doc_id")
         first = F.min(F.struct("doc_id", "row"))
         firsts = candidates.groupBy("digest").agg(
@@ -167,6 +171,7 @@ class JaccardJoin:
             rarest[doc] = values[np.argsort(frequency[own], kind="stable")[unshared[doc] : prefix[doc]]].view(np.int64)
         return pa.table(
             {
+                "block": docs["block"],
                 "row": docs["row"],
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
@@ -213,8 +218,9 @@ class JaccardJoin:
         )
 
     def _compare(self, tiles: DataFrame, profiles: DataFrame, every_pair: bool) -> DataFrame:
-        places = tiles.select("row", "doc_id", *BAND, "low", "high", "part", "host")
-        filled = places.join(profiles.where("shingles IS NOT NULL").select("row", "shingles"), "row")
+        places = F.collect_list(F.struct(*BAND, "low", "high", "part", "host")).alias("places")
+        seated = fetch(tiles.groupBy("block", "row", "doc_id").agg(places), profiles, "shingles")
+        filled = seated.select("row", "doc_id", "shingles", F.inline("places"))
         return filled.groupBy(*BAND, "low", "high").applyInArrow(
             lambda tile: _links_in_tile(tile, self.percent, every_pair), LINKS
         )
@@ -222,7 +228,7 @@ class JaccardJoin:
 
 def _in_neighbourhoods(profiles: DataFrame) -> DataFrame:
     """A row for each set and `neighbourhood` of one of its rare shingles, and whether any of those `leads` in it."""
-    own = ["row", "doc_id", "n_shingles"]
+    own = ["block", "row", "doc_id", "n_shingles"]
     # One number, so that the greatest is cheap to find. Should two sets draw the same, their neighbourhoods merge.
     standing = F.expr("shiftleft(least(size(rarest), 1000000L), 43) + shiftrightunsigned(xxhash64(row), 21)")
     holders = profiles.select(

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -6,8 +7,8 @@ import pytest
 
 from platewise.llm import queries, tables
 from platewise.llm.components import smallest_reachable
-from platewise.llm.jaccard import BAND, JaccardJoin, bitmap_signatures
-from platewise.placement import BROADCAST_SETTING, local_table
+from platewise.llm.jaccard import BAND, JaccardJoin, _chain, bitmap_signatures
+from platewise.placement import BROADCAST_SETTING, Workspace, local_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, altered, documents, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows
@@ -66,7 +67,7 @@ def templated(own_words: list[int]) -> list[tuple]:
 def test_templated_pages_just_below_the_threshold_are_never_paired(spark):
     pages = templated([11] * 500)
     assert brute_force.similar_pairs(pages[:2], 5, 79) and not brute_force.similar_pairs(pages[:2], 5, 80)
-    *_, seats = JaccardJoin()._prepare(documents(spark, pages))
+    *_, seats = JaccardJoin()._prepare(documents(spark, pages), Workspace(spark))
     assert seats.isEmpty()
 
 
@@ -114,6 +115,18 @@ def test_a_large_group_of_short_near_copies_is_spread_over_small_tiles(spark, ti
     assert max(tile_sizes) < 200 and sum(tile_sizes) <= 2 * len(pages)
 
 
+def test_sets_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, settings, capsys):
+    join = JaccardJoin()
+    with Workspace(spark) as workspace:
+        profiles, _, seats = join._prepare(documents(spark, templated([1, 1, 40])), workspace)
+        with settings({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: 0}):
+            pairs = join._compare(_chain(seats), profiles, every_pair=True)
+            pairs.explain("formatted")
+            shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+            assert sum(bool(re.search(r"\bshingles#", columns)) for columns in shuffled) == 1
+            assert_same_rows(pairs, [(0, 1, 84, 86)])
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
