@@ -77,10 +77,17 @@ class SecretScanner:
     min_evidence: float = 12.0
     min_density: float = 0.4
 
-    def scan(self, docs: DataFrame) -> DataFrame:
-        """Add `secrets`: spans in code points, end exclusive, ordered by start and then as in `KINDS`."""
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
+        """Add `secrets`: spans in code points, end exclusive, ordered by start and then as in `KINDS`.
+
+        An assignment's span is its value. With `whole_matches` it begins at the keyword instead.
+        """
+
+        def spans(texts: pa.Array) -> pa.Array:
+            return pa.array(self._spans(texts, whole_matches), _SPANS)
+
         share_package(docs.sparkSession)
-        return docs.withColumn("secrets", from_text(lambda texts: pa.array(self._spans(texts), _SPANS), SPANS))
+        return docs.withColumn("secrets", from_text(spans, SPANS))
 
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         """Replace every secret in `text` by the mask, overlapping ones by a single mask. Null stays null."""
@@ -93,12 +100,12 @@ class SecretScanner:
         share_package(docs.sparkSession)
         return docs.withColumn("text", from_text(masked, "string"))
 
-    def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        found = [[] for _ in range(len(texts))]
+    def _spans(self, texts: pa.Array, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
+        found, group = [[] for _ in range(len(texts))], 0 if whole_matches else 1
         for kind, (pattern, shortest) in PATTERNS.items():
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
                 matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-                found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= shortest]
+                found[row] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= shortest]
         data, bounds = utf8(texts)
         starts, ends = self._random_runs(data, bounds)
         first_run = np.searchsorted(starts, bounds)

@@ -34,9 +34,9 @@ def spans_in(spark, scanner, texts):
     return [[tuple(span.values()) for span in found[number]] for number in range(len(texts))]
 
 
-def fixed_spans(text):
+def fixed_spans(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -85,7 +85,7 @@ def test_empty_table(spark):
 def test_query(spark, medium_dir):
     found = {row[0]: row[1:] for row in rows_of(queries.secret_spans(spark, medium_dir))}
     for doc_id, text in stored(medium_dir, "documents", "doc_id", "text"):
-        spans = fixed_spans(text)
+        spans = fixed_spans(text, group=0)
         written = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert found[doc_id][:4] == (*counts, digest(",".join(written)))
@@ -96,6 +96,14 @@ def test_query(spark, medium_dir):
     assert any(row[0] for row in found.values())
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, f'é ToKeN = "{HEX}"'), (2, "passwd=abcde apikey:abcdef"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 1, 0, 1, "assign:2:35,hex:11:35"), (2, 1, 0, 0, "assign:13:26"), (3, 0, 0, 0, "")]
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert_same_rows(found, [(*counts, digest(spans), spans) for *counts, spans in expected])
+
+
 def plain_model(values: list[str]):
     """The log-likelihood of a string under the transitions of these values, blended with those of their classes."""
 
