@@ -2,22 +2,31 @@
 
 A join of users and rankings on the dish would have a row for every user and every restaurant that serves anything
 they like, most of them under a few popular dishes. Instead, equal histories are answered once, and batches of them
-meet blocks of restaurants in tasks of bounded size. A task adds up the scores in an array and returns only its best.
+meet blocks of restaurants in tasks of bounded size. A task returns only its best.
+
+It tries the restaurants that serve a history's rarest dish first, and goes on to the next dish only while a restaurant
+without the earlier ones could still win a place (MaxScore, after Turtle and Flood 1995). So the result is exact.
 """
 
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.batches import sent_whole
 from platewise.functions.scores import DECIMALS
 from platewise.operators.ordering import top_per_group
 from platewise.placement import join_by_popularity, materialize
 
 # About how many rows of the ranking, and how many dishes of histories, one task holds.
-TILE_ROWS = 200_000
+TILE_ROWS = 1_000_000
+# A block's table of restaurants by dishes has at most this many cells for each of those rows.
+CELLS_PER_ROW = 12
+# How much a task works on at a time: cells of histories by dishes, and the two sides of one matrix product.
+HISTORY_CELLS, HISTORIES_AT_A_TIME, RESTAURANTS_AT_A_TIME = 1 << 22, 32, 2048
 _UNITS = 10**DECIMALS
 
 
@@ -36,10 +45,12 @@ def best_matches(demand: DataFrame, ranking: DataFrame, places: int = 3, tile_ro
     """
     wishes = F.sort_array(F.collect_list(F.struct("food", "queries"))).alias("wishes")
     users = materialize(demand.groupBy("user_id").agg(wishes).withColumn("history", F.sha2(F.to_json("wishes"), 256)))
-    histories = users.select("history", "wishes").distinct()
+    histories = materialize(users.select("history", "wishes").distinct())
+    menus = ranking.groupBy("restaurant").agg(F.collect_list(F.struct("food", "combined_score")).alias("menu"))
+    rows, dishes, restaurants = ranking.agg(F.count("*"), *map(F.approx_count_distinct, ["food", "restaurant"])).first()
     cores = demand.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, ceil(ranking.count() / tile_rows))
-    batches = max(ceil(cores / blocks), ceil((users.agg(F.sum(F.size("wishes"))).first()[0] or 0) / tile_rows))
+    blocks = max(1, ceil(max(rows, dishes * restaurants / CELLS_PER_ROW) / tile_rows))
+    batches = max(ceil(cores / blocks), ceil((histories.agg(F.sum(F.size("wishes"))).first()[0] or 0) / tile_rows))
 
     def dealt(key: str, parts: int) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(parts))
@@ -48,7 +59,7 @@ def best_matches(demand: DataFrame, ranking: DataFrame, places: int = 3, tile_ro
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
     asking = histories.withColumn("batch", dealt("history", batches)).withColumn("block", each_of(blocks))
-    offers = ranking.select("food", "restaurant", "combined_score", dealt("restaurant", blocks).alias("block"))
+    offers = menus.withColumn("block", dealt("restaurant", blocks))
     tiles = asking.groupBy("batch", "block").cogroup(
         offers.withColumn("batch", each_of(batches)).groupBy("batch", "block")
     )
@@ -72,27 +83,110 @@ def _matcher(places: int):
 
     def match(asking: pa.Table, offers: pa.Table) -> pa.Table:
         """Each history's best restaurants in a block. Its first row also says how many candidates the block has."""
-        names, number = np.unique(offers["restaurant"].to_numpy(), return_inverse=True)
-        # Sums of whole numbers are exact, so restaurants that are equally good do tie.
-        units = np.rint(offers["combined_score"].to_numpy() * _UNITS)
-        rows_of = offers.select(["food"]).to_pandas().groupby("food").indices
-        finalists = []
-        for history, wishes in zip(asking["history"].to_pylist(), asking["wishes"].to_pylist()):
-            served = [(rows_of[wish["food"]], wish["queries"]) for wish in wishes if wish["food"] in rows_of]
-            if not served:
-                continue
-            owners = np.concatenate([number[rows] for rows, _ in served])
-            sums = np.bincount(owners, np.concatenate([queries * units[rows] for rows, queries in served]))
-            foods_served = np.bincount(owners)
-            candidates = np.flatnonzero(foods_served)
-            scores = np.floor(sums[candidates] / sum(wish["queries"] for wish in wishes) + 0.5) / _UNITS
-            for place in range(min(places, len(candidates))):
-                best = scores.argmax()
-                winner, in_block = candidates[best], 0 if place else len(candidates)
-                finalists.append((history, names[winner], scores[best], foods_served[winner], in_block))
-                scores[best] = -np.inf
         types = dict(history=pa.string(), restaurant=pa.string(), match_score=pa.float64())
-        row_type = pa.struct(types | dict(foods_served=pa.int64(), in_block=pa.int64()))
-        return pa.Table.from_struct_array(pa.array(finalists, row_type))
+        schema = pa.schema(types | dict(foods_served=pa.int64(), in_block=pa.int64()))
+        if not len(asking) or not len(offers):
+            return schema.empty_table()
+        block, finalists = _Block(offers), []
+        for batch in _slices(asking, max(1, HISTORY_CELLS // (len(block.foods) + 1))):
+            wishes = batch["wishes"].combine_chunks()
+            queries, asked = np.zeros((len(batch), len(block.foods) + 1)), wishes.flatten()
+            cells = wishes.value_parent_indices().to_numpy(), block.dish_numbers(asked.field("food"))
+            np.add.at(queries, cells, asked.field("queries").to_numpy().astype(float))
+            winners, scores = block.best(queries, places)
+            own, place = np.nonzero(scores > -np.inf)
+            winners, scores = winners[own, place], scores[own, place] / _UNITS
+            served = (block.serves[winners] & (queries > 0)[own]).sum(axis=1)
+            in_block = np.where(place == 0, block.candidates(queries)[own], 0)
+            columns = [batch["history"].take(own), block.names.take(winners), scores, served, in_block]
+            finalists.append(pa.table(columns, schema=schema))
+        return pa.concat_tables(finalists)
 
     return match
+
+
+@sent_whole
+class _Block:
+    """Some restaurants, numbered in the order of their `names`, with their scores by dish.
+
+    One more dish after their `foods` stands for all that none of them serves. Histories are rows of `queries` by dish.
+    """
+
+    def __init__(self, offers: pa.Table):
+        offers = offers.sort_by("restaurant")
+        self.names, menus = offers["restaurant"], offers["menu"].combine_chunks()
+        foods, scores = map(menus.flatten().field, ["food", "combined_score"])
+        self.foods = foods.unique()
+        cells = menus.value_parent_indices().to_numpy(), self.dish_numbers(foods)
+        shape = ceil(len(self.names) / 64) * 64, len(self.foods) + 1
+        self.units, self.serves = np.zeros(shape), np.zeros(shape, bool)
+        # Sums of whole numbers are exact, so restaurants that are equally good do tie.
+        self.units[cells], self.serves[cells] = np.rint(scores.to_numpy() * _UNITS), True
+        self._serving, self._highest = [np.flatnonzero(own) for own in self.serves.T], self.units.max(axis=0, initial=0)
+        self._bits = np.ascontiguousarray(np.packbits(self.serves.T, axis=1)).view(np.uint64)
+
+    def dish_numbers(self, foods: pa.Array) -> np.ndarray:
+        return pc.index_in(foods, self.foods).fill_null(len(self.foods)).to_numpy()
+
+    def candidates(self, queries: np.ndarray) -> np.ndarray:
+        """How many restaurants serve any dish of each history, counted 64 at a time."""
+        sizes, counts = np.count_nonzero(queries, axis=1), np.zeros(len(queries), np.int64)
+        for size in np.unique(sizes):
+            for own in _slices(np.flatnonzero(sizes == size), HISTORIES_AT_A_TIME):
+                union = np.zeros((len(own), self._bits.shape[1]), np.uint64)
+                for dishes in np.nonzero(queries[own])[1].reshape(len(own), size).T:
+                    union |= self._bits[dishes]
+                counts[own] = np.bitwise_count(union).sum(axis=1)
+        return counts
+
+    def best(self, queries: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+        """The winners of each history and their scores in units. A place that stays empty scores minus infinity."""
+        winners, scores = np.zeros((len(queries), places), np.int64), np.full((len(queries), places), -np.inf)
+        totals, attainable = queries.sum(axis=1), queries @ self._highest
+        for dish in np.argsort([len(own) for own in self._serving]):
+            askers = np.flatnonzero(queries[:, dish])
+            to_beat = scores[askers].min(axis=1, initial=np.inf)
+            own = askers[_means(attainable[askers], totals[askers]) >= to_beat]
+            for tried in _slices(self._serving[dish], RESTAURANTS_AT_A_TIME) if len(own) else ():
+                found = self._best_among(tried, queries[own], places)
+                winners[own], scores[own] = _merged((winners[own], scores[own]), found, places)
+            attainable[askers] -= queries[askers, dish] * self._highest[dish]
+        return winners, scores
+
+    def _best_among(self, tried: np.ndarray, queries: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+        wanted = queries.any(axis=0)
+        units, queries = np.ascontiguousarray(self.units[tried].T[wanted]), queries[:, wanted]
+        winners, scores = np.zeros((len(queries), places), np.int64), np.zeros((len(queries), places))
+        for own in _slices(np.arange(len(queries)), HISTORIES_AT_A_TIME):
+            weights, rows = queries[own], np.arange(len(own))
+            dishes = np.flatnonzero(weights.any(axis=0))
+            means = _means(weights[:, dishes] @ units[dishes], weights.sum(axis=1, keepdims=True))
+            for place in range(places):
+                best = means.argmax(axis=1)
+                winners[own, place], scores[own, place] = tried[best], means[rows, best]
+                means[rows, best] = -np.inf
+        return winners, scores
+
+
+@sent_whole
+def _means(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Turn sums into whole-numbered means, in place."""
+    sums /= counts
+    sums += 0.5
+    return np.floor(sums, out=sums)
+
+
+@sent_whole
+def _merged(one: tuple, other: tuple, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best of two results of winners and scores, row by row. A restaurant that is in both counts once."""
+    winners, scores = map(np.hstack, zip(one, other))
+    rows, order = np.arange(len(scores))[:, None], np.lexsort((winners, -scores))
+    winners, scores = winners[rows, order], scores[rows, order]
+    scores[:, 1:][winners[:, 1:] == winners[:, :-1]] = -np.inf
+    order = np.argsort(-scores, kind="stable")[:, :places]
+    return winners[rows, order], scores[rows, order]
+
+
+@sent_whole
+def _slices(rows: np.ndarray | pa.Table, size: int) -> list:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
