@@ -9,6 +9,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.arrays import with_columns_once
 from platewise.operators.cleaning import TextCleaner
 from platewise.operators.features import MAX_TERMS, Vocabulary
 from platewise.operators.labelling import SEED, fold_column, labelled, split_column, with_true_label
@@ -207,7 +208,8 @@ class Corpus:
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add the scores and labels of both lexicon models to any table or stream with a `review` column."""
         self.prepare("valence", "polarity")
-        return self.polarity.score(self.valence.score(reviews))
+        read = with_columns_once(reviews, {"_sum": self.valence.reading(), "_means": self.polarity.reading()})
+        return self.polarity.conclude(self.valence.conclude(read, "_sum"), "_means")
 
     def tagger_for(self, food: str | None) -> FoodTagger:
         """A tagger that looks for one dish only."""

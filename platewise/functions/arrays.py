@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,14 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add several costly columns, each `once`. Those that are computed in Python share one worker per task."""
+    found = rows.withColumns({f"_new_{name}": value for name, value in columns.items()})
+    together = once(F.struct(*(F.col(f"_new_{name}").alias(name) for name in columns)))
+    unpacked = found.withColumn("_together", together).withColumns({name: F.col("_together")[name] for name in columns})
+    return unpacked.drop("_together", *(f"_new_{name}" for name in columns))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, sent to the JVM in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
@@ -35,11 +43,6 @@ def indices_where(items: Column, condition: Callable[[Column, Column], Column])
     return F.array_compact(F.transform(items, lambda item, index: F.when(condition(item, index), index)))
 
 
-def between(items: Column, start: Column, stop: Column) -> Column:
-    """The elements from index `start` up to but excluding `stop`, counted from 0."""
-    return F.slice(items, start + 1, stop - start)
-
-
 def adjacent(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """`combine` applied to each element and the one after it."""
     return F.array_compact(F.transform(items, lambda item, i: F.when(i > 0, combine(F.get(items, i - 1), item))))

@@ -47,11 +47,6 @@ def is_blank(text: Column) -> Column:
     return ~or_empty(text).rlike(_VISIBLE)
 
 
-def is_upper_case(token: Column) -> Column:
-    """Whether a token has a capital and no small letter."""
-    return ~token.rlike(r"\p{Ll}") & token.rlike(r"\p{Lu}")
-
-
 def count_mark(text: Column, mark: str) -> Column:
     """How often one ASCII character occurs."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))

@@ -1,10 +1,14 @@
 """Reducing reviews to the words that the classifier learns from."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.batches import Tokens, has_field, sent_whole
 from platewise.functions.text import alphabetic_tokens
-from platewise.operators.lookup import ENTRIES, TOKENS, WordLookup
+from platewise.operators.lookup import WordLookup
 
 
 class TextCleaner:
@@ -16,13 +20,23 @@ class TextCleaner:
 
     def words(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `words`, in order and with repeats. Stop words are tested first, so a lemma may be one."""
-        kept_words = F.array_compact(F.zip_with(TOKENS, ENTRIES, _base_form))
-        return self._lookup.apply(reviews, "words", alphabetic_tokens(F.col(text)), kept_words)
+        kept_words = self._lookup.apply(alphabetic_tokens(F.col(text)), _base_forms, "array<string>")
+        return reviews.withColumn("words", kept_words)
 
     def clean(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `clean_review`: the words joined by spaces, or the empty string if there are none."""
-        return self.words(reviews, text).withColumn("clean_review", F.array_join("words", " ")).drop("words")
+        joined = self._lookup.apply(alphabetic_tokens(F.col(text)), _joined_base_forms, "string")
+        return reviews.withColumn("clean_review", joined)
 
 
-def _base_form(token: Column, entry: Column) -> Column:
-    return F.when(entry.isNull(), token).when(entry["is_stop"].isNull(), entry["lemma"])
+@sent_whole
+def _base_forms(tokens: Tokens, entries: pa.Array) -> pa.Array:
+    forms = pc.if_else(entries.is_valid(), pc.struct_field(entries, "lemma").cast(pa.string()), tokens.spellings)
+    is_kept = forms.is_valid().to_numpy(zero_copy_only=False) & ~has_field(entries, "is_stop")
+    kept = np.flatnonzero(is_kept[tokens.which])
+    return tokens.lists(kept, forms.take(tokens.which[kept]))
+
+
+@sent_whole
+def _joined_base_forms(tokens: Tokens, entries: pa.Array) -> pa.Array:
+    return pc.binary_join(_base_forms(tokens, entries), " ")

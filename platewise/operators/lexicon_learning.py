@@ -5,11 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.arrays import once
+from platewise.functions.batches import Tokens, field, structs
 from platewise.functions.labels import label_id
 from platewise.functions.text import pieces
-from platewise.operators.lookup import ENTRIES, WordLookup
 from platewise.operators.ridge import fit_ridge
-from platewise.operators.valence import ValenceModel
+from platewise.operators.valence import ValenceModel, contributions
 from platewise.placement import fetch_word_list
 
 MAX_VALENCE = 4.0
@@ -42,13 +43,15 @@ def learn_valences(
     def with_column(name: str, values: np.ndarray) -> DataFrame:
         return spark.createDataFrame(words.append_column(name, pa.array(values)))
 
-    found = ValenceModel(with_column("valence", np.ones(len(words))), rule_words).with_words(training)
-    numbers = WordLookup(with_column("number", np.arange(len(words), dtype=np.int32)).drop("n"))
-    rows = numbers.apply(found.where(F.size("words") > 0), "indices", F.col("words.word"), F.col(ENTRIES)["number"])
-    exposures = rows.select(
-        (MAX_VALENCE * (label_id(F.col("true_label")) - 1)).alias("target"),
-        "indices",
-        F.transform("words.contribution", lambda own: own / F.sqrt(F.size("indices"))).alias("values"),
-    )
+    def exposed(tokens: Tokens, entries: pa.Array) -> pa.Array:
+        at, values = contributions(tokens, entries)
+        numbers, damping = field(entries, "number", 0)[tokens.which[at]], np.sqrt(tokens.sums(at))[tokens.row[at]]
+        return structs(indices=tokens.lists(at, numbers), values=tokens.lists(at, values / damping))
+
+    numbered = with_column("number", np.arange(len(words), dtype=np.int32)).drop("n")
+    model = ValenceModel(numbered.withColumn("valence", F.lit(1.0)), rule_words, numbered)
+    found = training.withColumn("found", once(model.apply(exposed, "indices array<int>, values array<double>")))
+    target = (MAX_VALENCE * (label_id(F.col("true_label")) - 1)).alias("target")
+    exposures = found.select(target, "found.*").where(F.size("indices") > 0)
     weights = fit_ridge(exposures, len(words), penalty)
     return with_column("valence", weights.clip(-MAX_VALENCE, MAX_VALENCE).round(DECIMALS))

@@ -1,24 +1,24 @@
 """Looking up every token of a text in a word list, keeping the tokens together and in order."""
 
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import once
+from platewise.functions.batches import Tokens
 from platewise.placement import fetch_word_list
 
-# What a rule may read: the tokens, the entry of each or null, and the indices of those that have one.
-TOKENS, ENTRIES, LISTED = "_tokens", "_found.entries", "_found.listed"
+# Given a batch's tokens and the entry of each of their spellings, or null, returns one value per row.
+Rule = Callable[[Tokens, pa.Array], pa.Array]
 
 
 class WordLookup:
     """One or more tables keyed by `word`. Their other columns together form a word's entry.
 
     A join would have to take each text apart and shuffle it together again, and Spark searches a map key by key.
-    So the list is broadcast, and a small Arrow function swaps a row's tokens for their entries where the row is
+    So the list is broadcast, and a small Arrow function finds the entries of a row's tokens where the row is
     read. Tables and streams take this same path.
     """
 
@@ -29,24 +29,22 @@ class WordLookup:
         merged = words.coalesce(1).groupBy("word").agg(F.struct(*fields).alias("entry"))
         rows = fetch_word_list(merged)
         numbers = {word: number for number, word in enumerate(rows["word"].to_numpy())}
-        shared = words.sparkSession.sparkContext.broadcast((numbers, rows["entry"].combine_chunks()))
-
-        def look_up(tokens: pa.Array) -> pa.Array:
-            numbers, entries = shared.value
-            distinct = tokens.flatten().dictionary_encode()
-            spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-            found = pa.array(map(numbers.get, map(str.lower, spellings) if ignore_case else spellings), pa.int32())
-            found, offsets = found.take(distinct.indices), tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
-            listed = np.flatnonzero(found.is_valid()).astype(np.int32)
-            first_listed = listed.searchsorted(offsets).astype(np.int32)
-            in_row = pa.ListArray.from_arrays(first_listed, listed - offsets[:-1].repeat(np.diff(first_listed)))
-            by_token = pa.ListArray.from_arrays(offsets, entries.take(found))
-            return pa.StructArray.from_arrays([by_token, in_row], ["entries", "listed"])
-
-        entry = merged.schema["entry"].dataType.simpleString()
-        self._look_up = F.arrow_udf(look_up, f"entries array<{entry}>, listed array<int>")
-
-    def apply(self, rows: DataFrame, output: str, tokens: Column, rule: Column) -> DataFrame:
-        """Add the column `rule`, an expression over `TOKENS`, `ENTRIES` and `LISTED`."""
-        found = rows.withColumn(TOKENS, tokens).withColumn("_found", self._look_up(TOKENS))
-        return found.withColumn(output, once(rule)).drop(TOKENS, "_found")
+        self._shared = words.sparkSession.sparkContext.broadcast((numbers, rows["entry"].combine_chunks()))
+        self._ignore_case = ignore_case
+
+    def apply(self, tokens: Column, rule: Rule, data_type: str) -> Column:
+        """What `rule` makes of an array of tokens.
+
+        Such columns share one Python worker per task as long as only plain projections lie between them. Anything
+        else, such as `once` or a filter, costs every task another worker.
+        """
+        shared, ignore_case = self._shared, self._ignore_case
+
+        @F.arrow_udf(data_type)
+        def look_up(rows: pa.Array) -> pa.Array:
+            (numbers, entries), batch = shared.value, Tokens(rows)
+            spellings = batch.spellings.to_numpy(zero_copy_only=False)
+            found = list(map(numbers.get, map(str.lower, spellings) if ignore_case else spellings))
+            return rule(batch, entries.take(pa.array(found, pa.int32())))
+
+        return look_up(tokens)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.functions.arrays import once
 from platewise.functions.display import snippet
 from platewise.operators.ordering import with_position
 from platewise.operators.term_search import TermSearch
@@ -22,13 +23,15 @@ class FoodTagger:
         self._search = TermSearch(self.terms)
 
     def with_foods(self, reviews: DataFrame, text: str = "review") -> DataFrame:
-        """Add `foods`, an array of the dishes mentioned."""
-        found = self._search.find(reviews, "_hits", F.col(text), self.whole_words)
-        return found.withColumn("foods", F.array_distinct("_hits.food")).drop("_hits")
+        """Add `foods`, an array of the dishes mentioned. To filter on it, use `mentioning`."""
+        return reviews.withColumn("foods", self._foods(text))
 
     def mentioning(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """The rows that mention a dish, with their `foods`. Score them first, then apply `per_food`."""
-        return self.with_foods(reviews, text).where(F.size("foods") > 0)
+        return reviews.withColumn("foods", once(self._foods(text))).where(F.size("foods") > 0)
+
+    def _foods(self, text: str) -> Column:
+        return F.array_distinct(self._search.hits(F.col(text), self.whole_words)["food"])
 
     def tag(self, reviews: DataFrame) -> DataFrame:
         """One row per review and `food` it mentions, with the number of that food's `terms_found`."""

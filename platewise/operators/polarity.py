@@ -4,17 +4,20 @@ A phrase is a run of lexicon words in which all but the last are modifiers ("rea
 last word's polarity and subjectivity, scaled by the word before; a text takes the mean of its phrases.
 """
 
-from collections.abc import Callable
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import between, bind, indices_where, total
+from platewise.functions.arrays import once, with_columns_once
+from platewise.functions.batches import Tokens, field, has_field, sent_whole, structs
 from platewise.functions.labels import polarity_label
-from platewise.functions.scores import ratio_or_zero, rounded
+from platewise.functions.scores import rounded
 from platewise.functions.text import tokenize
-from platewise.operators.lookup import ENTRIES, LISTED, TOKENS, WordLookup
-from platewise.placement import side_by_side
+from platewise.operators.lookup import WordLookup
 from platewise.sources.lexicons import NEGATOR, mean_senses
 
 # The model's factors on a phrase's polarity.
@@ -22,6 +25,10 @@ EXCLAMATION = 1.25
 NEGATION = -0.5
 
 MEASURES = ("polarity", "subjectivity")
+_PHRASES = (
+    "array<struct<position: int, phrase: string, word: string, is_modifier: boolean, negated: boolean, "
+    "polarity: double, subjectivity: double>>"
+)
 
 
 class PolarityModel:
@@ -29,133 +36,87 @@ class PolarityModel:
 
     def __init__(self, polarity_lexicon: DataFrame, rule_words: DataFrame):
         negators = rule_words.where(F.col("role") == NEGATOR).select("word", F.lit(True).alias("is_negator"))
-        self._lookup, self._phrases = side_by_side(
-            rule_words.sparkSession,
-            lambda: WordLookup(mean_senses(polarity_lexicon), negators),
-            lambda: _phrases(F.col(TOKENS), F.col(ENTRIES)),
-        )
+        self._lookup = WordLookup(mean_senses(polarity_lexicon), negators)
 
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per phrase of each text: `position`, `phrase`, `negated`, `polarity` and `subjectivity`."""
-
-        def described(phrase: Column) -> Column:
-            return F.struct(
-                (phrase["start"] + 1).alias("position"),
-                F.array_join(between(F.col(TOKENS), phrase["start"], phrase["last"] + 1), " ").alias("phrase"),
-                phrase["negated"].alias("negated"),
-                *(rounded(phrase[name]).alias(name) for name in MEASURES),
-            )
-
-        return self._per_phrase(reviews, text, described)
+        return self._per_phrase(reviews, text, "position", "phrase", "negated", *MEASURES)
 
     def last_words(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per phrase: its last `word`, whether that `is_modifier`, and its `negated` and `polarity`."""
+        return self._per_phrase(reviews, text, "word", "is_modifier", "negated", "polarity")
 
-        def described(phrase: Column) -> Column:
-            return F.struct(
-                F.get(TOKENS, phrase["last"]).alias("word"),
-                F.get(ENTRIES, phrase["last"])["is_modifier"].alias("is_modifier"),
-                phrase["negated"].alias("negated"),
-                rounded(phrase["polarity"]).alias("polarity"),
-            )
-
-        return self._per_phrase(reviews, text, described)
-
-    def _per_phrase(self, reviews: DataFrame, text: str, described: Callable[[Column], Column]) -> DataFrame:
-        phrases = F.transform(self._phrases, described)
-        explained = self._lookup.apply(reviews, "_phrases", tokenize(F.col(text)), phrases)
-        return explained.select(*reviews.columns, F.inline("_phrases"))
+    def _per_phrase(self, reviews: DataFrame, text: str, *names: str) -> DataFrame:
+        phrases, phrase = self._lookup.apply(tokenize(F.col(text)), _listed_phrases, _PHRASES), F.col("_phrase")
+        described = [(rounded(phrase[name]) if name in MEASURES else phrase[name]).alias(name) for name in names]
+        return reviews.withColumn("_phrase", F.explode(phrases)).select(*reviews.columns, *described)
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `polarity`, `subjectivity` and `polarity_label`. A text without phrases scores 0 on both."""
-
-        def means(phrases: Column) -> Column:
-            return F.struct(*(rounded(ratio_or_zero(total(phrases[m]), F.size(phrases))).alias(m) for m in MEASURES))
-
-        return (
-            self._lookup.apply(reviews, "_means", tokenize(F.col(text)), bind(self._phrases, means))
-            .withColumns({name: F.col("_means")[name] for name in MEASURES})
-            .withColumn("polarity_label", polarity_label(F.col("polarity")))
-            .drop("_means")
-        )
-
-
-def _phrases(tokens: Column, entries: Column) -> Column:
-    """An array of (start, last, negated, polarity, subjectivity); the first two are indices of tokens."""
-
-    def starts_phrase(index: Column) -> Column:
-        return entries[index]["polarity"].isNotNull() & ~F.get(entries, index - 1)["is_modifier"].eqNullSafe(True)
-
-    def from_starts(starts: Column) -> Column:
-        def outline(long_token: Column, number: Column) -> Column:
-            start, stop = F.get(starts, number), F.coalesce(F.get(starts, number + 1), F.size(tokens))
-            return F.struct(
-                start.alias("start"),
-                _last_word(entries, start, stop).alias("last"),
-                F.get(entries, long_token)["is_negator"].isNotNull().alias("negated"),
-                _count(start + 1, stop, lambda index: F.get(tokens, index) == "!").alias("marks"),
-            )
-
-        outlines = F.transform(_long_tokens_before(tokens, starts), outline)
-        return F.transform(outlines, lambda phrase: _valued(entries, phrase))
-
-    return bind(F.filter(LISTED, starts_phrase), from_starts)
-
-
-def _last_word(entries: Column, start: Column, stop: Column) -> Column:
-    """The index where a phrase ends. Every lexicon word before the next phrase belongs to this one."""
-    followers = _count(start + 1, stop, lambda index: F.get(entries, index)["polarity"].isNotNull())
-    return F.when(F.get(entries, start)["is_modifier"], start + followers).otherwise(start)
-
-
-def _long_tokens_before(tokens: Column, starts: Column) -> Column:
-    """For each start, the index of the nearest earlier token of several characters; negative if there is none."""
-
-    def is_short(index: Column) -> Column:
-        return F.length(F.get(tokens, index)).eqNullSafe(1)
-
-    def nearby(start: Column) -> Column:
-        return F.coalesce(*(F.when(~is_short(start - back), start - back) for back in (1, 2, 3)))
-
-    def for_every_index(long: Column) -> Column:
-        def until_next(index: Column, number: Column) -> Column:
-            return F.array_repeat(index, F.coalesce(F.get(long, number + 1), F.size(tokens)) - index)
-
-        return F.flatten(F.transform(long, until_next))
-
-    # A glance back nearly always finds it. Failing that, one pass gives the answer for all positions at once.
-    long_tokens = F.array_prepend(indices_where(tokens, lambda token, _: F.length(token) > 1), -1)
-    anywhere = bind(bind(long_tokens, for_every_index), lambda table: F.transform(starts, lambda start: table[start]))
-    return bind(
-        F.transform(starts, nearby),
-        lambda found: F.when(F.exists(found, lambda index: index.isNull()), anywhere).otherwise(found),
-    )
-
-
-def _valued(entries: Column, phrase: Column) -> Column:
-    start, last, negated = phrase["start"], phrase["last"], phrase["negated"]
-    word, intensity = F.get(entries, last), F.get(entries, last - 1)["intensity"]
-
-    def modified(value: Column) -> Column:
+        return self.conclude(reviews.withColumn("_means", once(self.reading(text))), "_means")
+
+    def reading(self, text: str = "review") -> Column:
+        """The costly half of `score`: the unrounded means of the phrases' `MEASURES`."""
+        return self._lookup.apply(tokenize(F.col(text)), _means, "polarity double, subjectivity double")
+
+    def conclude(self, reviews: DataFrame, reading: str) -> DataFrame:
+        """The other half of `score`: its columns take the place of the one that holds the `reading`."""
+        scored = with_columns_once(reviews, {name: rounded(F.col(reading)[name]) for name in MEASURES})
+        return scored.withColumn("polarity_label", polarity_label(F.col("polarity"))).drop(reading)
+
+
+@sent_whole
+def _phrases(tokens: Tokens, entries: pa.Array) -> SimpleNamespace:
+    """Each phrase's `start` and `last` token, `negated` and the `MEASURES`; and the places of all their `words`."""
+    words = np.flatnonzero(has_field(entries, "polarity")[tokens.which])
+    follows_modifier = np.append(False, field(entries, "is_modifier", False)[tokens.which])
+    follows_modifier[tokens.bounds] = False
+    start = words[~follows_modifier[words]]
+    row = tokens.row[start]
+    stop = np.minimum(np.append(start, len(tokens.which))[1:], tokens.bounds[row + 1])
+    last = words[words.searchsorted(stop) - 1]
+
+    long_tokens = np.append(-1, np.flatnonzero(pc.utf8_length(tokens.spellings).to_numpy()[tokens.which] > 1))
+    before = long_tokens[long_tokens.searchsorted(start) - 1]
+    negated = (before >= tokens.bounds[row]) & has_field(entries, "is_negator")[tokens.which[before]]
+    intensity = np.where(last > start, field(entries, "intensity", 1.0)[tokens.which[last - 1]], 1.0)
+
+    def modified(measure: str) -> np.ndarray:
+        value = field(entries, measure, 0.0)[tokens.which[last]]
         # "Not very good" is milder than "not good", so negation turns the modifier around.
-        scaled = F.when(negated & (last == start + 1), value / intensity).otherwise(value * intensity)
-        return F.when(last == start, value).otherwise(_clamped(scaled))
-
-    marks = F.array_repeat(F.lit(EXCLAMATION), phrase["marks"])
-    stressed = F.aggregate(marks, modified(word["polarity"]), lambda value, factor: _clamped(value * factor))
-    return F.struct(
-        start.alias("start"),
-        last.alias("last"),
-        negated.alias("negated"),
-        (stressed * F.when(negated, NEGATION).otherwise(1.0)).alias("polarity"),
-        modified(word["subjectivity"]).alias("subjectivity"),
+        scaled = np.where(negated & (last == start + 1), value / intensity, value * intensity)
+        return np.where(last == start, value, scaled.clip(-1, 1))
+
+    marks = np.flatnonzero(pc.equal(tokens.spellings, "!").to_numpy(zero_copy_only=False)[tokens.which])
+    polarity, marks_left = modified("polarity"), marks.searchsorted(stop) - marks.searchsorted(start + 1)
+    growing = np.flatnonzero(marks_left)
+    while len(growing):
+        calmer = polarity[growing]
+        polarity[growing] = (calmer * EXCLAMATION).clip(-1, 1)
+        marks_left[growing] -= 1
+        growing = growing[(marks_left[growing] > 0) & (abs(polarity[growing] - calmer) > 0)]
+    measures = dict(polarity=polarity * np.where(negated, NEGATION, 1.0), subjectivity=modified("subjectivity"))
+    return SimpleNamespace(start=start, last=last, negated=negated, words=words, **measures)
+
+
+@sent_whole
+def _listed_phrases(tokens: Tokens, entries: pa.Array) -> pa.Array:
+    found = _phrases(tokens, entries)
+    bounds = np.append(found.words.searchsorted(found.start), len(found.words)).astype(np.int32)
+    described = structs(
+        position=(found.start - tokens.bounds[tokens.row[found.start]] + 1).astype(np.int32),
+        phrase=pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.spellings.take(tokens.which[found.words])), " "),
+        word=tokens.spellings.take(tokens.which[found.last]),
+        is_modifier=pc.struct_field(entries, "is_modifier").take(tokens.which[found.last]),
+        negated=found.negated,
+        polarity=found.polarity,
+        subjectivity=found.subjectivity,
     )
+    return tokens.lists(found.start, described)
 
 
-def _count(start: Column, stop: Column, condition: Callable[[Column], Column]) -> Column:
-    """How many indices from `start` up to but excluding `stop` satisfy the condition."""
-    return F.when(start < stop, F.size(F.filter(F.sequence(start, stop - 1, F.lit(1)), condition))).otherwise(0)
-
-
-def _clamped(value: Column) -> Column:
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
+@sent_whole
+def _means(tokens: Tokens, entries: pa.Array) -> pa.Array:
+    found = _phrases(tokens, entries)
+    counts = np.maximum(tokens.sums(found.start), 1)
+    return structs(**{name: tokens.sums(found.start, getattr(found, name)) / counts for name in MEASURES})

@@ -39,10 +39,14 @@ class TermSearch:
 
         With `whole_words`, an occurrence counts only if no letter, mark or number touches it.
         """
+        return rows.withColumn(output, once(self.hits(text, whole_words)))
+
+    def hits(self, text: Column, whole_words: bool = False) -> Column:
+        """The array that `find` adds. It can share a Python worker with other columns, but a filter would repeat it."""
         lowered = F.lower(or_empty(text))
         if self._rows.num_rows <= (0 if whole_words else FEW_TERMS):
-            return rows.withColumn(output, once(bind(lowered, self._test_each)))
-        return rows.withColumn(output, self._scanner(whole_words)(lowered))
+            return bind(lowered, self._test_each)
+        return self._scanner(whole_words)(lowered)
 
     def _test_each(self, text: Column) -> Column:
         entries = constant(self._rows.to_pylist(), ArrayType(self._terms.schema).simpleString())
@@ -69,8 +73,7 @@ class TermSearch:
                 offsets.append(len(found))
             return pa.ListArray.from_arrays(offsets, entries.take(pa.array(found, pa.int32())))
 
-        # The flag only stops the optimizer from running the search a second time for a filter on its result.
-        return F.arrow_udf(find_terms, ArrayType(self._terms.schema)).asNondeterministic()
+        return F.arrow_udf(find_terms, ArrayType(self._terms.schema))
 
 
 def whole_words_by_join(reviews: DataFrame, terms: DataFrame, output: str) -> DataFrame:

@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import bind, total
+from platewise.functions.arrays import once
+from platewise.functions.batches import Tokens, field, has_field, sent_whole, structs
 from platewise.functions.labels import valence_label
 from platewise.functions.scores import rounded
-from platewise.functions.text import count_mark, is_upper_case, or_empty, pieces
-from platewise.operators.lookup import ENTRIES, LISTED, TOKENS, WordLookup
-from platewise.placement import fetch_word_list, side_by_side
+from platewise.functions.text import count_mark, or_empty, pieces
+from platewise.operators.lookup import Rule, WordLookup
+from platewise.placement import fetch_word_list
 from platewise.sources.lexicons import BOOSTER, CONTRAST, DAMPENER, HEDGE, IDIOM, MULTIPLIER, NEGATOR
 
 # The model's published constants.
@@ -30,16 +31,19 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 SQUEEZE = 15
 
+# A token is calm if it has a small letter, or a word without any capital.
+_CALM = r"\p{Ll}|(^| )[^\p{Lu} ]*( |$)"
+_WORDS = "array<struct<position: int, word: string, contribution: double>>"
+
 
 class ValenceModel:
-    """Scores raw text from `valence_lexicon (word, valence)` and `rule_words (word, role)`."""
+    """Scores raw text from `valence_lexicon (word, valence)` and `rule_words (word, role)`.
 
-    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame):
-        self._lookup, self._words = side_by_side(
-            rule_words.sparkSession,
-            lambda: WordLookup(*self._word_lists(valence_lexicon, rule_words), ignore_case=True),
-            lambda: self._contributions(F.col(TOKENS), F.col(ENTRIES)),
-        )
+    `more` word lists change no score. Their columns are there for the rules given to `apply`.
+    """
+
+    def __init__(self, valence_lexicon: DataFrame, rule_words: DataFrame, *more: DataFrame):
+        self._lookup = WordLookup(*self._word_lists(valence_lexicon, rule_words), *more, ignore_case=True)
 
     def explain(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """One row per lexicon word of each text, with its `position`, `word` and `contribution`."""
@@ -47,14 +51,27 @@ class ValenceModel:
 
     def with_words(self, reviews: DataFrame, text: str = "review", output: str = "words") -> DataFrame:
         """Add the array of what `explain` lists."""
-        return self._apply(reviews, output, text, self._words)
+        return reviews.withColumn(output, once(self.apply(_listed_contributions, _WORDS, text)))
+
+    def apply(self, rule: Rule, data_type: str, text: str = "review") -> Column:
+        """What `rule` makes of the model's tokens and their entries, from which it can get their `contributions`."""
+        return self._lookup.apply(self._tokens(F.col(text)), rule, data_type)
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `valence_score`, with four decimals, and `valence_label`. A null text scores 0."""
-        summed = rounded(total(self._words["contribution"]))
-        stressed = bind(summed, lambda s: s + F.signum(s) * _emphasis(or_empty(F.col(text))))
-        squeezed = F.round(bind(stressed, lambda s: s / F.sqrt(s * s + SQUEEZE)), 4)
-        scored = self._apply(reviews, "valence_score", text, squeezed)
+        return self.conclude(reviews.withColumn("_sum", once(self.reading(text))), "_sum", text)
+
+    def reading(self, text: str = "review") -> Column:
+        """The costly half of `score`: the sum of the words' contributions."""
+        return self.apply(_summed_contributions, "double", text)
+
+    def conclude(self, reviews: DataFrame, reading: str, text: str = "review") -> DataFrame:
+        """The other half of `score`: its columns take the place of the one that holds the `reading`."""
+        summed = F.col(reading)
+        stressed = summed + F.signum(summed) * _emphasis(or_empty(F.col(text)))
+        squeezed = F.round(summed / F.sqrt(summed * summed + SQUEEZE), 4)
+        scored = reviews.withColumn(reading, rounded(summed)).withColumn(reading, stressed)
+        scored = scored.withColumn("valence_score", once(squeezed)).drop(reading)
         return scored.withColumn("valence_label", valence_label(F.col("valence_score")))
 
     def _word_lists(self, valence_lexicon: DataFrame, rule_words: DataFrame) -> list[DataFrame]:
@@ -70,50 +87,6 @@ class ValenceModel:
     def _tokens(self, text: Column) -> Column:
         return pieces(text)
 
-    def _apply(self, reviews: DataFrame, output: str, text: str, rule: Column) -> DataFrame:
-        return self._lookup.apply(reviews, output, self._tokens(F.col(text)), rule)
-
-    def _is_upper_case(self, token: Column) -> Column:
-        return is_upper_case(token)
-
-    def _contributions(self, tokens: Column, entries: Column) -> Column:
-        """An array of (position, word, contribution) for the lexicon words among the tokens."""
-        whole_text = F.struct(
-            F.exists(tokens, lambda token: ~self._is_upper_case(token)).alias("has_calm_token"),
-            F.array_position(entries["is_contrast"], True).alias("contrast"),
-        )
-
-        def of_word(index: Column, text: Column) -> Column:
-            def shout(at: Column) -> Column:
-                return F.when(text["has_calm_token"] & self._is_upper_case(F.get(tokens, at)), SHOUT).otherwise(0.0)
-
-            def look_back(value: Column, at: Column) -> Column:
-                entry, gap = F.get(entries, at), index - 1 - at
-                unlisted = F.when(F.lower(F.get(tokens, at)).contains("n't"), value * NEGATION).otherwise(value)
-                boost = (entry["boost"] + shout(at)) * F.get(F.lit(BOOST_BY_DISTANCE), gap)
-                return (
-                    F.when(entry.isNull(), unlisted)
-                    .when(entry["valence"].isNotNull(), value)
-                    .when(entry["boost"].isNotNull(), _raised(value, boost))
-                    .when(entry["factors"].isNotNull(), value * F.get(entry["factors"], gap))
-                    .otherwise(unlisted)
-                )
-
-            own = _raised(F.get(entries, index)["valence"], shout(index))
-            in_context = F.aggregate(F.array(index - 1, index - 2, index - 3), own, look_back)
-            position, contrast = index + 1, text["contrast"]
-            side = F.when(position < contrast, BEFORE_CONTRAST).when(contrast.between(1, index), AFTER_CONTRAST)
-            return F.struct(
-                position.alias("position"),
-                F.lower(F.get(tokens, index)).alias("word"),
-                (in_context * side.otherwise(1.0)).alias("contribution"),
-            )
-
-        def is_scored(index: Column) -> Column:
-            return entries[index]["valence"].isNotNull() & entries[index]["boost"].isNull()
-
-        return bind(whole_text, lambda text: F.transform(F.filter(LISTED, is_scored), lambda i: of_word(i, text)))
-
 
 class PhraseValenceModel(ValenceModel):
     """The valence model with a table of `special_phrases (phrase, kind, value)`.
@@ -142,9 +115,6 @@ class PhraseValenceModel(ValenceModel):
     def _tokens(self, text: Column) -> Column:
         return self._join_phrases(pieces(text))
 
-    def _is_upper_case(self, token: Column) -> Column:
-        return is_upper_case(token) & F.forall(F.split(token, " "), is_upper_case)
-
 
 def _phrase_joiner(special_phrases: DataFrame) -> Callable[[Column], Column]:
     """A function that joins the tokens of each phrase in an array by spaces. It stops only where a phrase may begin."""
@@ -173,14 +143,55 @@ def _phrase_joiner(special_phrases: DataFrame) -> Callable[[Column], Column]:
     return join_phrases
 
 
-def _raised(value: Column, amount: Column) -> Column:
-    """Move a value away from zero."""
-    return F.when(value < 0, value - amount).otherwise(value + amount)
+@sent_whole
+def contributions(tokens: Tokens, entries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the lexicon words among the tokens, and what each of them contributes."""
+    has_valence, has_boost = has_field(entries, "valence"), has_field(entries, "boost")
+    at = np.flatnonzero((has_valence & ~has_boost)[tokens.which])
+    row = tokens.row[at]
+    is_calm = pc.match_substring_regex(tokens.spellings, _CALM).to_numpy(zero_copy_only=False)[tokens.which]
+    has_calm_token = tokens.sums(np.flatnonzero(is_calm)) > 0
+    shouts = np.where(has_calm_token[tokens.row] & ~is_calm, SHOUT, 0.0)
+
+    boosts, factors = field(entries, "boost", 0.0), np.ones((len(entries), len(BOOST_BY_DISTANCE)))
+    factors[pc.match_substring_regex(tokens.spellings, "[nN]'[tT]").to_numpy(zero_copy_only=False)] = NEGATION
+    listed_factors = pc.struct_field(entries, "factors").flatten().to_numpy()
+    factors[has_field(entries, "factors")] = listed_factors.reshape(-1, len(BOOST_BY_DISTANCE))
+
+    values = _raised(field(entries, "valence", 0.0)[tokens.which[at]], shouts[at])
+    for gap, strength in enumerate(BOOST_BY_DISTANCE):
+        back = np.maximum(at - 1 - gap, 0)
+        word = tokens.which[back]
+        acts = (at - gap > tokens.bounds[row]) & ~has_valence[word]
+        boosted = _raised(values, (boosts[word] + shouts[back]) * strength)
+        values = np.where(acts, np.where(has_boost[word], boosted, values * factors[word, gap]), values)
+
+    contrasts = np.flatnonzero(np.append(field(entries, "is_contrast", False)[tokens.which], True))
+    contrast = contrasts[contrasts.searchsorted(tokens.bounds)][row]
+    sides = [contrast >= tokens.bounds[row + 1], at < contrast, at > contrast]
+    return at, values * np.select(sides, [1.0, BEFORE_CONTRAST, AFTER_CONTRAST], 1.0)
+
+
+@sent_whole
+def _listed_contributions(tokens: Tokens, entries: pa.Array) -> pa.Array:
+    at, values = contributions(tokens, entries)
+    positions = (at - tokens.bounds[tokens.row[at]] + 1).astype(np.int32)
+    words = pa.array([spelling.lower() for spelling in tokens.spellings.to_numpy(zero_copy_only=False)], pa.string())
+    return tokens.lists(at, structs(position=positions, word=words.take(tokens.which[at]), contribution=values))
+
+
+@sent_whole
+def _summed_contributions(tokens: Tokens, entries: pa.Array) -> pa.Array:
+    return pa.array(tokens.sums(*contributions(tokens, entries)))
+
+
+@sent_whole
+def _raised(values: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Move values away from zero."""
+    return np.where(values < 0, values - amounts, values + amounts)
 
 
 def _emphasis(text: Column) -> Column:
     exclamations = F.least(count_mark(text, "!"), F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION
-    questions = bind(
-        count_mark(text, "?"), lambda n: F.when(n > 3, MANY_QUESTIONS).when(n > 1, n * PER_QUESTION).otherwise(0.0)
-    )
-    return exclamations + questions
+    asked = count_mark(text, "?")
+    return exclamations + F.when(asked <= 1, 0.0).when(asked > 3, MANY_QUESTIONS).otherwise(asked * PER_QUESTION)

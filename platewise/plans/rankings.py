@@ -7,10 +7,11 @@ from platewise.functions.scores import BlendWeights
 from platewise.jobs import backtest, maintenance, recommendation, refreshing
 from platewise.jobs.annotation import judged_mentions
 from platewise.operators import ranking, scorecards
+from platewise.operators.classifier import PROBABILITIES
 from platewise.operators.effects import fit_effects
 from platewise.operators.mentions import FoodTagger, per_food
 from platewise.operators.opinions import commonest_opinions
-from platewise.placement import concurrently, keeping_only_result
+from platewise.placement import concurrently, keeping_only_result, store
 from platewise.sources.folders import scratch_folder
 from platewise.sources.starter_lists import WORD_LISTS, starter_list
 
@@ -74,7 +75,7 @@ def rank_by_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(foods: str) -> DataFrame:
         return ranking.blended_ranking(scorecards.full_scorecards(per_food(judged, foods)))
 
-    judged = judged_mentions(corpus, tag_both_ways)
+    judged = store(judged_mentions(corpus, tag_both_ways).drop("clean_review", *PROBABILITIES))
     return ranking.beside_substring_ranking(*concurrently(spark, rank, ["whole_foods", "foods"]))
 
 

@@ -213,6 +213,7 @@ def test_a_huge_text_is_read_whole_and_in_linear_time(spark, sample, unit):
 
 def test_scoring_needs_no_shuffle_and_reads_and_looks_up_each_text_once_per_model(sample):
     plan = physical_plan(sample.score(sample.reviews).where("valence_label != polarity_label AND rating > 3"))
-    assert "Exchange" not in plan and plan.count("EvalPython") == plan.count("ArrowEvalPython") == 2
+    assert "Exchange" not in plan and plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
+    assert plan.count("look_up(") == 2
     assert plan.count("regexp_extract_all") == 2
     assert "GreaterThan(rating,3)" in plan
