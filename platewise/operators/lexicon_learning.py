@@ -11,7 +11,7 @@ from platewise.functions.labels import label_id
 from platewise.functions.text import pieces
 from platewise.operators.ridge import fit_ridge
 from platewise.operators.valence import ValenceModel, contributions
-from platewise.placement import fetch_word_list
+from platewise.placement import fetch_word_list, materialize
 
 MAX_VALENCE = 4.0
 MIN_REVIEWS = 5
@@ -38,7 +38,7 @@ def learn_valences(
     reserved = stop_words.select("word").union(rule_words.select("word"))
     eligible = frequent.where(~F.col("word").contains("n't")).join(reserved, "word", "left_anti")
     # The result is a lexicon, and like every lexicon it must fit into one machine.
-    words = fetch_word_list(eligible).sort_by("word")
+    words = fetch_word_list(materialize(eligible)).sort_by("word")
 
     def with_column(name: str, values: np.ndarray) -> DataFrame:
         return spark.createDataFrame(words.append_column(name, pa.array(values)))

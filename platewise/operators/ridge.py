@@ -3,6 +3,9 @@
 Each step is one pass over the stored rows, and only vectors of one number per feature reach the driver. The normal
 equations are never formed, so a row of many features costs their number, not its square. Unlike MLlib's solvers this
 one proves its accuracy: no weight is further from the exact one than the residual's length over the penalty.
+
+Common features that go together would take more steps the more rows there are, as the penalty does ever less to tell
+them apart. So the corner of the equations that belongs to a bounded number of them is solved directly in every step.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +17,12 @@ from pyspark.sql import DataFrame
 from platewise.placement import for_iterating, store
 
 MAX_STEPS = 1000
+ROWS_PER_BLOCK = 32
+BLOCKS_AT_A_TIME = 256
+# The corner is worth its own pass once a feature's squares add up to this many times the penalty. Neither that limit
+# nor the number of common features affects the accuracy.
+WEAK_PENALTY_RATIO, COMMON_FEATURES = 100, 1024
+_PACKED = {"targets": np.float64, "sizes": np.int32, "indices": np.int32, "values": np.float64}
 
 
 def fit_ridge(rows: DataFrame, features: int, penalty: float, tolerance: float = 0.002) -> np.ndarray:
@@ -24,8 +33,8 @@ def fit_ridge(rows: DataFrame, features: int, penalty: float, tolerance: float =
     """
     if penalty <= 0:
         raise ValueError("the penalty must be above 0")
-    stored = store(rows.select("target", "indices", "values"))
-    stored = for_iterating(stored, stored.count())
+    stored = store(_packed(rows))
+    stored = for_iterating(stored, stored.count() * ROWS_PER_BLOCK)
 
     def times_normal_matrix(vector: np.ndarray) -> np.ndarray:
         shared = rows.sparkSession.sparkContext.broadcast(vector)
@@ -37,35 +46,96 @@ def fit_ridge(rows: DataFrame, features: int, penalty: float, tolerance: float =
         shared.destroy()
         return product + penalty * vector
 
-    diagonal = _feature_sums(stored, features, lambda targets, row, index, value: value) + penalty
+    roughly_solved = _preconditioner(stored, features, penalty)
     residual = _feature_sums(stored, features, lambda targets, row, index, value: targets[row])
-    weights, direction = np.zeros(features), residual / diagonal
+    weights, direction = np.zeros(features), roughly_solved(residual)
     for _ in range(MAX_STEPS):
         if np.linalg.norm(residual) <= tolerance * penalty:
             return weights
-        bent, size = times_normal_matrix(direction), residual @ (residual / diagonal)
+        bent, size = times_normal_matrix(direction), residual @ roughly_solved(residual)
         step = size / (direction @ bent)
         weights, residual = weights + step * direction, residual - step * bent
-        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
+        direction = roughly_solved(residual) + residual @ roughly_solved(residual) / size * direction
     raise ArithmeticError(f"no fit within {tolerance} after {MAX_STEPS} passes; raise the penalty or the tolerance")
 
 
-def _feature_sums(rows: DataFrame, features: int, factor: Callable[..., np.ndarray]) -> np.ndarray:
+def _packed(rows: DataFrame) -> DataFrame:
+    """Blocks of rows as raw bytes, which Spark hands to a task without touching each number."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, cuts = batch["indices"].value_lengths(), np.arange(ROWS_PER_BLOCK, len(batch), ROWS_PER_BLOCK)
+            entry_cuts = np.cumsum(sizes.to_numpy())[cuts - 1]
+            parts = [np.split(own.to_numpy(), cuts) for own in (batch["target"], sizes)]
+            parts += [np.split(batch[name].flatten().to_numpy(), entry_cuts) for name in ("indices", "values")]
+            blocks = [[block.astype(kind).tobytes() for block in own] for own, kind in zip(parts, _PACKED.values())]
+            yield pa.record_batch(dict(zip(_PACKED, blocks)))
+
+    return rows.select("target", "indices", "values").mapInArrow(pack, ", ".join(f"{name} binary" for name in _PACKED))
+
+
+def _preconditioner(blocks: DataFrame, features: int, penalty: float) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that solves the normal equations as if only the common features ever shared a row."""
+    diagonal = _feature_sums(blocks, features, lambda targets, row, index, value: value) + penalty
+    if diagonal.max(initial=0) < WEAK_PENALTY_RATIO * penalty:
+        return lambda residual: residual / diagonal
+    common = np.argsort(-diagonal, kind="stable")[:COMMON_FEATURES]
+    strengths, axes = np.linalg.eigh(_products(blocks, features, common), UPLO="U")
+    inverse = axes / (strengths.clip(0) + penalty) @ axes.T
+
+    def solved(residual: np.ndarray) -> np.ndarray:
+        result = residual / diagonal
+        result[common] = inverse @ residual[common]
+        return result
+
+    return solved
+
+
+def _products(blocks: DataFrame, features: int, chosen: np.ndarray) -> np.ndarray:
+    """For every two of the chosen features, the sum of their products in a row, as an upper triangle."""
+    size = len(chosen)
+
+    def add_pairs(sums: np.ndarray, _: np.ndarray, row: np.ndarray, index: np.ndarray, value: np.ndarray) -> None:
+        places = np.full(features, -1, np.int32)
+        places[chosen] = np.arange(size)
+        place = places[index]
+        cells, cell = np.unique((row * size + place)[place >= 0], return_inverse=True)
+        (row, place), value = np.divmod(cells, size), np.bincount(cell, value[place >= 0])
+        first, row_end, gap = np.arange(len(cells)), row.searchsorted(row, "right"), 0
+        while len(first := first[first + gap < row_end[first]]):
+            np.add.at(sums, place[first] * size + place[first + gap], value[first] * value[first + gap])
+            gap += 1
+
+    return _sums(blocks, size * size, add_pairs).reshape(size, size)
+
+
+def _feature_sums(blocks: DataFrame, features: int, factor: Callable[..., np.ndarray]) -> np.ndarray:
     """For each feature, the sum of its values, each times a factor.
 
-    `factor` is given a batch's targets and, for every entry in the batch, its row, its index and its value.
+    `factor` is given some rows' targets and, for every entry of those rows, its row, its index and its value.
     """
 
+    def add(sums: np.ndarray, targets: np.ndarray, row: np.ndarray, index: np.ndarray, value: np.ndarray) -> None:
+        np.add.at(sums, index, value * factor(targets, row, index, value))
+
+    return _sums(blocks, features, add)
+
+
+def _sums(blocks: DataFrame, size: int, add: Callable[..., None]) -> np.ndarray:
+    """One pass over the blocks: each task lets `add` fill an array, and Spark adds the arrays up."""
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(features)
+        sums = np.zeros(size)
         for batch in batches:
-            index, value = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-            row = batch["indices"].value_parent_indices().to_numpy()
-            np.add.at(sums, index, value * factor(batch["target"].to_numpy(), row, index, value))
+            for start in range(0, len(batch), BLOCKS_AT_A_TIME):
+                some = batch.slice(start, BLOCKS_AT_A_TIME)
+                raw = (b"".join(some[name].to_numpy(zero_copy_only=False)) for name in _PACKED)
+                targets, sizes, index, value = map(np.frombuffer, raw, _PACKED.values())
+                add(sums, targets, np.arange(len(sizes)).repeat(sizes), index.astype(np.intp), value)
         touched = np.flatnonzero(sums)
         yield pa.record_batch({"index": touched, "part": sums[touched]})
 
-    totals = rows.mapInArrow(add_up, "index long, part double").groupBy("index").sum("part").toArrow()
-    result = np.zeros(features)
+    totals = blocks.mapInArrow(add_up, "index long, part double").groupBy("index").sum("part").toArrow()
+    result = np.zeros(size)
     result[totals[0].to_numpy()] = totals[1].to_numpy()
     return result

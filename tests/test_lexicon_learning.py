@@ -9,6 +9,7 @@ import pytest
 from platewise.corpus import Corpus
 from platewise.jobs import loading
 from platewise.jobs.lexicon import CONFUSIONS, LEXICON, WORDS, learn_lexicon
+from platewise.operators import ridge
 from platewise.operators.ridge import fit_ridge
 from platewise.placement import local_table
 from tests import brute_force
@@ -61,3 +62,16 @@ def test_ridge_regression_adds_up_repeated_features_and_takes_empty_rows(spark):
     assert fit_ridge(table, 3, penalty=1.0, tolerance=1e-9) == pytest.approx([8 / 5, 0, -2])
     with pytest.raises(ValueError, match="penalty"):
         fit_ridge(table, 3, penalty=0.0)
+
+
+def test_features_that_go_together_cost_ridge_regression_few_passes(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    indices, values = draw.integers(0, 54, (30_000, 1)) + np.array([0, 1, 2, 3, 4, 5, 5]), np.ones((30_000, 7))
+    targets, dense = draw.normal(size=30_000), np.zeros((30_000, 60))
+    np.add.at(dense, (np.arange(30_000)[:, None], indices), values)
+    rows = zip(targets.tolist(), indices.tolist(), values.tolist())
+    passes, sums = [], ridge._feature_sums
+    monkeypatch.setattr(ridge, "_feature_sums", lambda *arguments: passes.append(1) or sums(*arguments))
+    weights = fit_ridge(local_table(spark, rows, "target double, indices array<int>, values array<double>"), 60, 1.0)
+    assert weights == pytest.approx(np.linalg.solve(dense.T @ dense + np.eye(60), dense.T @ targets), abs=0.002)
+    assert len(passes) <= 5
