@@ -105,8 +105,7 @@ def recommend_unlisted(corpus: Corpus, output_dir: str, weights: BlendWeights =
         # Unlike a dictionary, these terms grow with the number of searches.
         if not can_broadcast(terms):
             return whole_words_by_join(reviews, terms, "foods")
-        found = TermSearch(terms).find(reviews, "foods", F.col("review"), whole_words=True)
-        return found.withColumn("foods", F.col("foods.term"))
+        return reviews.withColumn("foods", TermSearch(terms).hits(F.col("review"), whole_words=True)["term"])
 
     ranking = blended_ranking(full_scorecards(per_food(judged_mentions(corpus, tag))), weights)
     ranking = ranking.withColumnRenamed("food", "normalized")
