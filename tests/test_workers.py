@@ -8,6 +8,7 @@ from tests.support import recorded_plans
 READING_REVIEWS = [
     "rank_by_whole_words",
     "recommend_unlisted_foods",
+    "rank_restaurants",
 ]
 
 
