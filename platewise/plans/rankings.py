@@ -83,7 +83,8 @@ def rank_by_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_with_recency(spark: SparkSession, data_dir: str, half_life_days: float = 180) -> DataFrame:
     """The three-model ranking with old reviews fading, so that a restaurant that has declined loses its place."""
     corpus = Corpus(spark, data_dir)
-    mentions = per_food(judged_mentions(corpus, corpus.tagger.with_foods))
+    judged = judged_mentions(corpus, corpus.tagger.with_foods)
+    mentions = per_food(store(judged.drop("clean_review", "snippet", *PROBABILITIES)))
     fading = scorecards.fading_scorecards(mentions, half_life_days)
     plain = scorecards.judged_scorecards(scorecards.judged_totals(mentions))
     return ranking.beside_plain_ranking(*concurrently(spark, ranking.blended_ranking, [fading, plain]))

@@ -9,6 +9,7 @@ READING_REVIEWS = [
     "rank_by_whole_words",
     "recommend_unlisted_foods",
     "rank_restaurants",
+    "rank_with_recency",
 ]
 
 
