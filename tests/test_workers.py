@@ -10,6 +10,7 @@ READING_REVIEWS = [
     "recommend_unlisted_foods",
     "rank_restaurants",
     "rank_with_recency",
+    "blend_sensitivity",
 ]
 
 
