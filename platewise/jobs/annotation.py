@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus, Describe, self_cleaning
 from platewise.jobs.training import fit_on_split, model_tables
-from platewise.operators.classifier import Classifier
+from platewise.operators.classifier import Classifier, with_verdict
 from platewise.operators.mentions import shortened
 from platewise.placement import local_table
 from platewise.sources.lexicons import CLEANING_LISTS, SCORING_LISTS
@@ -83,9 +83,9 @@ def judged_mentions(corpus: Corpus, tag: Describe, fit: Fit = fit_on_split) -> D
         return reviews.withColumn("review", F.when(counts, F.col("review")))
 
     corpus = corpus.tagged(tag).carrying(describe)
-    classifier = fit(corpus)
-    vectors = classifier.vocabulary.vectorize(corpus.cleaned.where(counts))
-    return classifier.predict(shortened(corpus.score(vectors))).drop("features")
+    margins = fit(corpus).margins()
+    scored = shortened(corpus.score(corpus.cleaned.where(counts).withColumn("_by_label", margins)))
+    return with_verdict(scored, F.col("_by_label")).drop("_by_label")
 
 
 def _settings(corpus: Corpus) -> dict[str, str]:

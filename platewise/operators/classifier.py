@@ -1,14 +1,15 @@
 """The sentiment classifier: multinomial logistic regression from TF-IDF vectors to star labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import constant, once, total
+from platewise.functions.arrays import constant, once
 from platewise.functions.labels import LABELS, label_name
 from platewise.operators.features import Vocabulary, sparse_parts
 from platewise.placement import for_iterating, local_table
@@ -17,7 +18,7 @@ INTERCEPT = "(intercept)"
 PROBABILITIES = [f"p_{label.lower()}" for label in LABELS]
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-4
-_MODEL = "array<array<double>>"
+_MARGINS = "array<double>"
 
 
 @dataclass(frozen=True)
@@ -74,14 +75,24 @@ class Classifier:
 
     def classify(self, cleaned: DataFrame) -> DataFrame:
         """Like `predict`, for a table or stream that has `clean_review` instead of `features`."""
-        return self.predict(self.vocabulary.vectorize(cleaned)).drop("features")
+        return with_verdict(cleaned, self.margins())
+
+    def margins(self) -> Column:
+        """The costly half of `classify`: how much a row's `clean_review` speaks for each of the `LABELS`."""
+        vectors_of, margins_of = self.vocabulary.vectorizer(), _margin_function([self])
+
+        @F.arrow_udf(_MARGINS)
+        def text_margins(texts: pa.Array) -> pa.Array:
+            return margins_of(vectors_of(texts), pa.repeat(0, len(texts)))
+
+        return text_margins("clean_review")
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Add `classifier_label` and the `PROBABILITIES`.
 
         A label that was not seen in training gets 0, unless none was seen. Ties go to the more negative label.
         """
-        return _predict(vectors, constant(self._rows(), _MODEL))
+        return predict_by(vectors, [self], F.lit(0))
 
     def explain(self, vectors: DataFrame, terms: int = 3) -> DataFrame:
         """For each row, the few terms that speak most for its `classifier_label`, by `position`.
@@ -117,16 +128,37 @@ class Classifier:
 
 def predict_by(vectors: DataFrame, models: Sequence[Classifier], choice: Column) -> DataFrame:
     """Like `Classifier.predict`, in one pass, with the model that `choice` picks for each row, counting from 0."""
-    return _predict(vectors, constant([model._rows() for model in models], f"array<{_MODEL}>")[choice])
+    margins = F.arrow_udf(_margin_function(models), _MARGINS)
+    return with_verdict(vectors, margins(F.unwrap_udt("features"), choice))
 
 
-def _predict(vectors: DataFrame, model: Column) -> DataFrame:
-    def margin(weights: Column) -> Column:
-        products = F.zip_with(*sparse_parts(F.col("features")), lambda index, value: value * F.get(weights, index))
-        return F.coalesce(total(products) + F.element_at(weights, -1), F.lit(float("-inf")))
-
-    margins = vectors.withColumn("_margins", once(F.transform(model, margin)))
+def with_verdict(rows: DataFrame, by_label: Column) -> DataFrame:
+    """Add `classifier_label` and the `PROBABILITIES`, from an array of margins in the order of `LABELS`."""
+    margins = rows.withColumn("_margins", once(by_label))
     odds = [F.exp(F.col("_margins")[i] - F.array_max("_margins")) for i in range(len(LABELS))]
     chances = {name: own / sum(odds) for name, own in zip(PROBABILITIES, odds)}
     best = F.array_position("_margins", F.array_max("_margins")) - 1
     return margins.withColumns(chances | {"classifier_label": label_name(best.cast("int"))}).drop("_margins")
+
+
+def _margin_function(models: Sequence[Classifier]) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A function from sparse vectors, and the number of a model for each, to their margins; null without a number."""
+    tables = [model._rows() for model in models]
+    terms = max(len(model.vocabulary.terms) for model in models)
+    weights = np.zeros((len(LABELS), len(models), terms + 1))
+    intercepts = np.full((len(models), len(LABELS)), -np.inf)
+    for number, table in enumerate(tables):
+        for label, own in enumerate(table):
+            if own is not None:
+                weights[label, number, : len(own) - 1], intercepts[number, label] = own[:-1], own[-1]
+
+    def margins(vectors: pa.Array, choices: pa.Array) -> pa.Array:
+        indices, choice = vectors.field("indices"), choices.fill_null(0).to_numpy()
+        row = np.arange(len(vectors)).repeat(indices.value_lengths().fill_null(0).to_numpy())
+        cell, values = choice[row] * (terms + 1) + indices.flatten().to_numpy(), vectors.field("values").flatten()
+        sums = [np.bincount(row, values.to_numpy() * own.take(cell), len(vectors)) for own in weights]
+        bounds = np.arange(len(vectors) + 1, dtype=np.int32) * len(weights)
+        flat = (np.column_stack(sums) + intercepts[choice]).ravel()
+        return pa.ListArray.from_arrays(bounds, flat, mask=choices.is_null())
+
+    return margins

@@ -1,17 +1,18 @@
 """TF-IDF features over the words and word pairs of `clean_review`."""
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
 from math import log
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.arrays import bind, constant, indices_where, once
+from platewise.functions.arrays import bind, constant, indices_where
+from platewise.functions.batches import Tokens, sent_whole, structs
 from platewise.functions.scores import rounded
 from platewise.functions.text import words_and_pairs
 from platewise.operators.ordering import top_per_group
@@ -64,8 +65,27 @@ class Vocabulary:
 
     def vectorize(self, cleaned: DataFrame) -> DataFrame:
         """Add `features`: a sparse vector of length 1, or of zeros if the review has no vocabulary term."""
-        terms = cleaned.withColumn("_terms", words_and_pairs(F.col("clean_review")))
-        return self._stages.transform(terms).drop("_terms", "_counts", "_products")
+        return cleaned.withColumn("features", F.arrow_udf(self.vectorizer(), VectorUDT())("clean_review"))
+
+    def vectorizer(self) -> Callable[[pa.Array], pa.Array]:
+        """What `vectorize` does inside a task: a function from cleaned texts to the fields of their sparse vectors."""
+        # MLlib needs at least one dimension; no text has the empty term.
+        terms, idf = pa.array(self.terms or [""]), np.array([entry.idf for entry in self.entries] or [1.0])
+
+        def tfidf(texts: pa.Array) -> pa.Array:
+            spellings, which, row = _occurrences(texts)
+            index = pc.index_in(spellings, terms).fill_null(-1).to_numpy()[which]
+            cells, counts = np.unique((row * len(idf) + index)[index >= 0], return_counts=True)
+            row, index = np.divmod(cells, len(idf))
+            products, bounds = counts * idf[index], row.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+            return structs(
+                type=np.zeros(len(texts), np.int8),
+                size=np.full(len(texts), len(idf), np.int32),
+                indices=pa.ListArray.from_arrays(bounds, index.astype(np.int32)),
+                values=pa.ListArray.from_arrays(bounds, products / np.sqrt(np.bincount(row, products**2))[row]),
+            )
+
+        return tfidf
 
     def weights(self, vectors: DataFrame) -> DataFrame:
         """One row with `term` and `weight` for every entry of `features`."""
@@ -73,18 +93,18 @@ class Vocabulary:
         term = constant(self.terms, "array<string>")[F.col("_at")]
         return entries.select(*vectors.drop("features").columns, term.alias("term"), "weight")
 
-    @cached_property
-    def _stages(self) -> PipelineModel:
-        # MLlib needs at least one dimension; no text has the empty term.
-        entries = self.entries or [Term("", 0, 0, 1.0)]
-        idf = Vectors.dense([entry.idf for entry in entries])
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary([entry.term for entry in entries], "_terms", "_counts"),
-                ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_products"),
-                Normalizer(inputCol="_products", outputCol="features"),
-            ]
-        )
+
+@sent_whole
+def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct `words_and_pairs` of some cleaned texts and, for each occurrence, which it is and in what row."""
+    tokens = Tokens(pc.split_pattern(texts.fill_null(""), " "))
+    words, is_long = tokens.spellings, pc.utf8_length(tokens.spellings).to_numpy()[tokens.which] > 1
+    which, row = tokens.which[is_long].astype(np.int64), tokens.row[is_long]
+    paired = np.flatnonzero(row[1:] == row[:-1])
+    pairs = pa.array(which[paired] << 32 | which[paired + 1]).dictionary_encode()
+    first, second = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+    spellings = pa.concat_arrays([words, pc.binary_join_element_wise(words.take(first), words.take(second), " ")])
+    return spellings, np.append(which, pairs.indices.to_numpy() + len(words)), np.append(row, row[paired])
 
 
 def sparse_parts(vector: Column) -> tuple[Column, Column]:
@@ -112,13 +132,24 @@ def term_counts(cleaned: DataFrame) -> DataFrame:
 
 
 def term_totals(cleaned: DataFrame, *by: str) -> DataFrame:
-    """Each term's `total_count` of occurrences and the `review_count` of reviews that have it."""
-    reviews = cleaned.select(*by, once(F.sort_array(words_and_pairs(F.col("clean_review")))).alias("terms"))
-    with_previous = F.inline(F.arrays_zip("terms", F.array_prepend("terms", ""))).alias("term", "previous")
-    occurrences = reviews.select(*by, with_previous).where(F.col("term").isNotNull())
-    return occurrences.groupBy("term", *by).agg(
-        F.count("*").alias("total_count"), F.count_if(F.col("term") != F.col("previous")).alias("review_count")
-    )
+    """Each term's `total_count` of occurrences and the `review_count` of reviews that have it.
+
+    Every batch of reviews is counted where it is read, so Spark adds up a row per distinct term, not per occurrence.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spellings, which, row = _occurrences(batch["clean_review"])
+            cells, counts = np.unique(row << 32 | which, return_counts=True)
+            row, which = np.divmod(cells, 1 << 32)
+            found = pa.table({"term": which, "n": counts} | {name: batch[name].take(row) for name in by})
+            sums = found.group_by(["term", *by], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+            named = sums.select([*by, "n_sum", "n_count"]).append_column("term", spellings.take(sums["term"]))
+            yield from named.to_batches()
+
+    columns = cleaned.selectExpr(*by, "0L AS n_sum", "0L AS n_count", "'' AS term").schema.toNullable()
+    parts = cleaned.select(*by, "clean_review").mapInArrow(count, columns)
+    return parts.groupBy("term", *by).agg(F.sum("n_sum").alias("total_count"), F.sum("n_count").alias("review_count"))
 
 
 def heaviest_terms(vectors: DataFrame, vocabulary: Vocabulary, group: str, k: int = 10) -> DataFrame:
