@@ -11,6 +11,7 @@ READING_REVIEWS = [
     "rank_restaurants",
     "rank_with_recency",
     "blend_sensitivity",
+    "recommend_with_starter_lists",
 ]
 
 
