@@ -12,6 +12,7 @@ READING_REVIEWS = [
     "rank_with_recency",
     "blend_sensitivity",
     "recommend_with_starter_lists",
+    "compare_models_paired",
 ]
 
 
