@@ -13,6 +13,7 @@ READING_REVIEWS = [
     "blend_sensitivity",
     "recommend_with_starter_lists",
     "compare_models_paired",
+    "refresh_scorecards",
 ]
 
 
