@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from platewise.functions.arrays import constant, once
 from platewise.functions.labels import LABELS, label_name
 from platewise.operators.features import Vocabulary, sparse_parts
-from platewise.placement import for_iterating, local_table
+from platewise.placement import for_iterating, local_table, room_in_cache
 
 INTERCEPT = "(intercept)"
 PROBABILITIES = [f"p_{label.lower()}" for label in LABELS]
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-4
+# About what MLlib caches of a review with a dozen terms. It decides only how many fits run at once.
+CACHED_BYTES_PER_ROW = 160
 _MARGINS = "array<double>"
 
 
@@ -56,14 +58,16 @@ class Classifier:
         row_weights = [rows / (len(labels) * sizes[label]) if balanced else 1.0 for label in labels]
         training = vectors.select("features", code.alias("label"), F.lit(row_weights)[code].alias("weight"))
         # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-        model = LogisticRegression(
+        regression = LogisticRegression(
             family="multinomial",
             regParam=1 / (c * rows),
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
             weightCol="weight",
-        ).fit(for_iterating(training, rows))
+        )
+        with room_in_cache(vectors.sparkSession, rows * CACHED_BYTES_PER_ROW):
+            model = regression.fit(for_iterating(training, rows))
 
         matrix = np.column_stack([model.coefficientMatrix.toArray()[:, :terms], model.interceptVector.toArray()])
         centred = matrix - matrix.mean(axis=0)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 from math import ceil
+from threading import Condition
 from typing import TypeVar
 
 import numpy as np
@@ -206,6 +207,33 @@ def for_iterating(table: DataFrame, rows: int) -> DataFrame:
     return table.coalesce(max(MIN_ITERATING_TASKS, ceil(rows / ROWS_PER_ITERATING_TASK)))
 
 
+_reservations: list[int] = []
+_reservations_changed = Condition()
+
+
+@contextmanager
+def room_in_cache(spark: SparkSession, size: int) -> Iterator[None]:
+    """Wait until the executors can cache `size` bytes beside those of other such blocks, or until there is no other.
+
+    Fits that run `concurrently` would otherwise push each other's rows to disk, and read them back in every iteration.
+    """
+    with _reservations_changed:
+        _reservations_changed.wait_for(lambda: not _reservations or sum(_reservations) + size <= cache_size(spark))
+        _reservations.append(size)
+    try:
+        yield
+    finally:
+        with _reservations_changed:
+            _reservations.remove(size)
+            _reservations_changed.notify_all()
+
+
+def cache_size(spark: SparkSession) -> int:
+    """How many bytes the application can cache in memory."""
+    machines = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().values().toIndexedSeq()
+    return sum(machines.apply(number)._1() for number in range(machines.size()))
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark work side by side, so that one job's pauses do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
