@@ -1,7 +1,8 @@
 """The sentiment classifier: multinomial logistic regression from TF-IDF vectors to star labels."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import constant, once
-from platewise.functions.labels import LABELS, label_name
+from platewise.functions.labels import LABELS, label_id, label_name
 from platewise.operators.features import Vocabulary, sparse_parts
-from platewise.placement import for_iterating, local_table, room_in_cache
+from platewise.operators.softmax import MAX_FEATURES, Problem, fit_softmax
+from platewise.placement import concurrently, for_iterating, local_table, materialize, room_in_cache
 
 INTERCEPT = "(intercept)"
 PROBABILITIES = [f"p_{label.lower()}" for label in LABELS]
@@ -20,9 +22,36 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-4
 # About what MLlib caches of a review with a dozen terms. It decides only how many fits run at once.
 CACHED_BYTES_PER_ROW = 160
+# Up to this many rows a fit is left to MLlib. Both solvers minimise the same function over all rows.
+MAX_CACHED_ROWS = 200_000
 _MARGINS = "array<double>"
 
 
+class Training(NamedTuple):
+    """One of several fits: the `parts` of a table that it learns from, and the arguments of `Classifier.fit`."""
+
+    parts: Collection[int]
+    sizes: Mapping[str, int]
+    c: float = 1.0
+    balanced: bool = False
+
+    @property
+    def labels(self) -> list[str]:
+        return [label for label in LABELS if label in self.sizes]
+
+    @property
+    def rows(self) -> int:
+        return sum(self.sizes.values())
+
+    @property
+    def label_weights(self) -> list[float]:
+        return [self.rows / (len(self.labels) * self.sizes[label]) if self.balanced else 1.0 for label in self.labels]
+
+    @property
+    def problem(self) -> Problem:
+        return Problem(self.parts, dict(zip(map(LABELS.index, self.labels), self.label_weights)), 1 / self.c, self.rows)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model. `weights` has one row per label seen in training: a weight per term, then the intercept."""
@@ -48,30 +77,40 @@ class Classifier:
         """
         if sizes is None:
             sizes = dict(vectors.groupBy("true_label").count().collect())
-        labels = [label for label in LABELS if label in sizes]
-        rows = sum(sizes.values())
-        terms = len(vocabulary.terms)
-        if len(labels) < 2:
-            return cls(vocabulary, {label: [0.0] * (terms + 1) for label in labels}, rows, 0)
-
-        code = F.array_position(F.lit(labels), F.col("true_label")) - 1
-        row_weights = [rows / (len(labels) * sizes[label]) if balanced else 1.0 for label in labels]
-        training = vectors.select("features", code.alias("label"), F.lit(row_weights)[code].alias("weight"))
-        # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-        regression = LogisticRegression(
-            family="multinomial",
-            regParam=1 / (c * rows),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-            weightCol="weight",
-        )
-        with room_in_cache(vectors.sparkSession, rows * CACHED_BYTES_PER_ROW):
-            model = regression.fit(for_iterating(training, rows))
+        return cls.fit_each(vectors, vocabulary, F.lit(0), [Training([0], sizes, c, balanced)])[0]
+
+    @classmethod
+    def fit_each(
+        cls, reviews: DataFrame, vocabulary: Vocabulary, part: Column, trainings: Sequence[Training]
+    ) -> list["Classifier"]:
+        """`fit` several models, each on the reviews whose `part` is one of its own.
 
-        matrix = np.column_stack([model.coefficientMatrix.toArray()[:, :terms], model.interceptVector.toArray()])
-        centred = matrix - matrix.mean(axis=0)
-        return cls(vocabulary, dict(zip(labels, centred.tolist())), rows, model.summary.totalIterations)
+        The reviews have `true_label`, and `features` or else `clean_review`. On a large table all models share their
+        passes over one copy of it. A small one is left to MLlib, whose more numerous passes start sooner.
+        """
+        terms, spark = len(vocabulary.terms), reviews.sparkSession
+        wanted = [training for training in trainings if len(training.labels) > 1]
+        used = reviews.where(part.isin(sorted({own for training in wanted for own in training.parts})))
+        has_vectors = "features" in reviews.columns
+        if not wanted:
+            fits = []
+        elif max(training.rows for training in wanted) > MAX_CACHED_ROWS and terms <= MAX_FEATURES:
+            given = F.unwrap_udt("features") if has_vectors else F.col("clean_review")
+            rows = used.select(part.alias("part"), label_id(F.col("true_label")).alias("label"), given.alias("input"))
+            vectors_of = (lambda vectors: vectors) if has_vectors else vocabulary.vectorizer()
+            fits = fit_softmax(rows, vectors_of, terms, [own.problem for own in wanted], TOLERANCE, MAX_ITERATIONS)
+        else:
+            rows = used.withColumn("_part", part)
+            if not has_vectors:
+                rows = materialize(vocabulary.vectorize(rows).select("features", "true_label", "_part"))
+            fits = concurrently(spark, lambda training: _fit_in_cache(rows, terms, training), wanted)
+
+        def model(training: Training) -> "Classifier":
+            labels = training.labels
+            matrix, iterations = fits.pop(0) if len(labels) > 1 else (np.zeros((len(labels), terms + 1)), 0)
+            return cls(vocabulary, dict(zip(labels, matrix.tolist())), training.rows, iterations)
+
+        return [model(training) for training in trainings]
 
     @property
     def converged(self) -> bool:
@@ -130,6 +169,27 @@ class Classifier:
         return local_table(spark, rows, "label string, term string, weight double")
 
 
+def _fit_in_cache(vectors: DataFrame, terms: int, training: Training) -> tuple[np.ndarray, int]:
+    """The centred weights that MLlib finds, and its number of iterations."""
+    code = F.array_position(F.lit(training.labels), F.col("true_label")) - 1
+    own = vectors.where(F.col("_part").isin(list(training.parts)))
+    rows = own.select("features", code.alias("label"), F.lit(training.label_weights)[code].alias("weight"))
+    # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
+    regression = LogisticRegression(
+        family="multinomial",
+        regParam=1 / (training.c * training.rows),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        weightCol="weight",
+    )
+    with room_in_cache(vectors.sparkSession, training.rows * CACHED_BYTES_PER_ROW):
+        model = regression.fit(for_iterating(rows, training.rows))
+
+    matrix = np.column_stack([model.coefficientMatrix.toArray()[:, :terms], model.interceptVector.toArray()])
+    return matrix - matrix.mean(axis=0), model.summary.totalIterations
+
+
 def predict_by(vectors: DataFrame, models: Sequence[Classifier], choice: Column) -> DataFrame:
     """Like `Classifier.predict`, in one pass, with the model that `choice` picks for each row, counting from 0."""
     margins = F.arrow_udf(_margin_function(models), _MARGINS)

@@ -1,7 +1,7 @@
 """Measuring and tuning the classifier on reviews that it was not trained on.
 
-`vectors` always means labelled reviews with `features` and a `fold` from 1 to `FOLDS`. Independent fits run
-side by side. Experiments that need one held-out set use the last fold.
+`vectors` always means labelled reviews with `features` and a `fold` from 1 to `FOLDS`. Fits on the same vectors
+share their passes. Experiments that need one held-out set use the last fold.
 """
 
 from collections import Counter
@@ -18,7 +18,7 @@ from platewise.functions.display import MAX_STARS
 from platewise.functions.labels import POSITIVE, label_counts, label_id
 from platewise.functions.scores import ratio_or_zero, to_unit
 from platewise.operators import metrics
-from platewise.operators.classifier import PROBABILITIES, Classifier, predict_by
+from platewise.operators.classifier import PROBABILITIES, Classifier, Training, predict_by
 from platewise.operators.features import MAX_TERMS, Vocabulary, term_totals
 from platewise.operators.labelling import FOLDS
 from platewise.placement import concurrently, local_table, materialize
@@ -37,15 +37,17 @@ class LabelCounts:
     def where(self, condition: Callable[[Row], bool]) -> Counter:
         return sum((Counter({row.true_label: row.n}) for row in self._rows if condition(row)), Counter())
 
+    def training_on(self, folds: Iterable[int], c: float = 1.0) -> Training:
+        """A fit on these folds."""
+        used = set(folds)
+        return Training(used, self.where(lambda part: part.fold in used), c)
+
 
 def out_of_fold(vectors: DataFrame, vocabulary: Vocabulary, counts: LabelCounts | None = None) -> DataFrame:
     """Every review with the prediction of a classifier fitted on the other folds."""
     counts = counts or LabelCounts(vectors, "fold")
-
-    def fit_without(fold: int) -> Classifier:
-        return Classifier.fit(_sides(vectors, fold)[0], vocabulary, sizes=counts.where(lambda part: part.fold != fold))
-
-    models = concurrently(vectors.sparkSession, fit_without, _ALL_FOLDS)
+    trainings = [counts.training_on(set(_ALL_FOLDS) - {fold}) for fold in _ALL_FOLDS]
+    models = Classifier.fit_each(vectors, vocabulary, F.col("fold"), trainings)
     return predict_by(vectors, models, F.col("fold") - 1).drop("features")
 
 
