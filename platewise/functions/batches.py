@@ -30,6 +30,14 @@ class Tokens:
         self.rows, self.bounds = len(rows), rows.offsets.to_numpy() - rows.offsets[0].as_py()
         self.row = np.arange(self.rows).repeat(np.diff(self.bounds))
 
+    def chain(self, order: np.ndarray, bounds: np.ndarray) -> None:
+        """Make new rows of the old. Row `i` gets the tokens of the rows `order[bounds[i]:bounds[i + 1]]`."""
+        sizes = np.diff(self.bounds)[order]
+        starts = np.append(0, sizes.cumsum())
+        self.which = self.which[np.arange(starts[-1]) + (self.bounds[order] - starts[:-1]).repeat(sizes)]
+        self.rows, self.bounds = len(bounds) - 1, starts[bounds]
+        self.row = np.arange(self.rows).repeat(np.diff(self.bounds))
+
     def lists(self, at: np.ndarray, values: pa.Array) -> pa.Array:
         """The `values` of the tokens `at` some ascending places, as one list per row."""
         return pa.ListArray.from_arrays(at.searchsorted(self.bounds).astype(np.int32), values)

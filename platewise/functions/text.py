@@ -21,6 +21,8 @@ _LETTERS = rf"\p{{L}}(?:(?!{_CLITIC})\p{{L}})*+(?:(?={_CLITIC})|(?!{_JOINER}?{WO
 _PLAIN_WORD = r"[a-z]++(?=[ ,!?]|\. )"
 _TOKEN = f"({_PLAIN_WORD}|[.,!?]|{_ANY_TOKEN}) ?"
 _ALPHABETIC_TOKEN = f"(?:({_PLAIN_WORD}|{_LETTERS})|{_ANY_TOKEN})[ .,!?]*+"
+# The same tokens for Python's `re`, within lower-case ASCII text that has no white space.
+ASCII_TOKEN = f"{_WORD.removesuffix('+')}|(?<=[a-z0-9])'[a-z0-9]+|.".replace(WORD_CHARACTER, "[a-z0-9]")
 
 _MARK = r"\p{Punct}"
 _CORE = rf"[^{_MARK}{_SPACE}]"

@@ -20,12 +20,12 @@ class TextCleaner:
 
     def words(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `words`, in order and with repeats. Stop words are tested first, so a lemma may be one."""
-        kept_words = self._lookup.apply(alphabetic_tokens(F.col(text)), _base_forms, "array<string>")
+        kept_words = self._lookup.apply(F.col(text), alphabetic_tokens, _base_forms, "array<string>")
         return reviews.withColumn("words", kept_words)
 
     def clean(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `clean_review`: the words joined by spaces, or the empty string if there are none."""
-        joined = self._lookup.apply(alphabetic_tokens(F.col(text)), _joined_base_forms, "string")
+        joined = self._lookup.apply(F.col(text), alphabetic_tokens, _joined_base_forms, "string")
         return reviews.withColumn("clean_review", joined)
 
 

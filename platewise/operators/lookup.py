@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.batches import Tokens
+from platewise.functions.splitting import Tokenizer, split_in_batches
 from platewise.placement import fetch_word_list
 
 # Given a batch's tokens and the entry of each of their spellings, or null, returns one value per row.
@@ -32,19 +33,20 @@ class WordLookup:
         self._shared = words.sparkSession.sparkContext.broadcast((numbers, rows["entry"].combine_chunks()))
         self._ignore_case = ignore_case
 
-    def apply(self, tokens: Column, rule: Rule, data_type: str) -> Column:
-        """What `rule` makes of an array of tokens.
+    def apply(self, text: Column, tokenizer: Tokenizer, rule: Rule, data_type: str) -> Column:
+        """What `rule` makes of the tokens of a text.
 
         Such columns share one Python worker per task as long as only plain projections lie between them. Anything
         else, such as `once` or a filter, costs every task another worker.
         """
         shared, ignore_case = self._shared, self._ignore_case
+        inputs, tokens_of = split_in_batches(text, tokenizer)
 
         @F.arrow_udf(data_type)
-        def look_up(rows: pa.Array) -> pa.Array:
-            (numbers, entries), batch = shared.value, Tokens(rows)
+        def look_up(*columns: pa.Array) -> pa.Array:
+            (numbers, entries), batch = shared.value, tokens_of(*columns)
             spellings = batch.spellings.to_numpy(zero_copy_only=False)
             found = list(map(numbers.get, map(str.lower, spellings) if ignore_case else spellings))
             return rule(batch, entries.take(pa.array(found, pa.int32())))
 
-        return look_up(tokens)
+        return look_up(*inputs)

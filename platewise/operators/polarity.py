@@ -47,7 +47,7 @@ class PolarityModel:
         return self._per_phrase(reviews, text, "word", "is_modifier", "negated", "polarity")
 
     def _per_phrase(self, reviews: DataFrame, text: str, *names: str) -> DataFrame:
-        phrases, phrase = self._lookup.apply(tokenize(F.col(text)), _listed_phrases, _PHRASES), F.col("_phrase")
+        phrases, phrase = self._lookup.apply(F.col(text), tokenize, _listed_phrases, _PHRASES), F.col("_phrase")
         described = [(rounded(phrase[name]) if name in MEASURES else phrase[name]).alias(name) for name in names]
         return reviews.withColumn("_phrase", F.explode(phrases)).select(*reviews.columns, *described)
 
@@ -57,7 +57,7 @@ class PolarityModel:
 
     def reading(self, text: str = "review") -> Column:
         """The costly half of `score`: the unrounded means of the phrases' `MEASURES`."""
-        return self._lookup.apply(tokenize(F.col(text)), _means, "polarity double, subjectivity double")
+        return self._lookup.apply(F.col(text), tokenize, _means, "polarity double, subjectivity double")
 
     def conclude(self, reviews: DataFrame, reading: str) -> DataFrame:
         """The other half of `score`: its columns take the place of the one that holds the `reading`."""

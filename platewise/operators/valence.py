@@ -16,6 +16,7 @@ from platewise.functions.arrays import once
 from platewise.functions.batches import Tokens, field, has_field, sent_whole, structs
 from platewise.functions.labels import valence_label
 from platewise.functions.scores import rounded
+from platewise.functions.splitting import Tokenizer
 from platewise.functions.text import count_mark, or_empty, pieces
 from platewise.operators.lookup import Rule, WordLookup
 from platewise.placement import fetch_word_list
@@ -55,7 +56,7 @@ class ValenceModel:
 
     def apply(self, rule: Rule, data_type: str, text: str = "review") -> Column:
         """What `rule` makes of the model's tokens and their entries, from which it can get their `contributions`."""
-        return self._lookup.apply(self._tokens(F.col(text)), rule, data_type)
+        return self._lookup.apply(F.col(text), self._tokenizer(), rule, data_type)
 
     def score(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Add `valence_score`, with four decimals, and `valence_label`. A null text scores 0."""
@@ -84,8 +85,8 @@ class ValenceModel:
         )
         return [valence_lexicon.select("word", "valence"), rules]
 
-    def _tokens(self, text: Column) -> Column:
-        return pieces(text)
+    def _tokenizer(self) -> Tokenizer:
+        return pieces
 
 
 class PhraseValenceModel(ValenceModel):
@@ -112,8 +113,8 @@ class PhraseValenceModel(ValenceModel):
         ordinary = super()._word_lists(valence_lexicon, rule_words)
         return [*(words.join(phrases, "word", "left_anti") for words in ordinary), phrases]
 
-    def _tokens(self, text: Column) -> Column:
-        return self._join_phrases(pieces(text))
+    def _tokenizer(self) -> Tokenizer:
+        return lambda text: self._join_phrases(pieces(text))
 
 
 def _phrase_joiner(special_phrases: DataFrame) -> Callable[[Column], Column]:
