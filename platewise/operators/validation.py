@@ -37,6 +37,9 @@ class LabelCounts:
     def where(self, condition: Callable[[Row], bool]) -> Counter:
         return sum((Counter({row.true_label: row.n}) for row in self._rows if condition(row)), Counter())
 
+    def by(self, part: str) -> Counter:
+        return sum((Counter({row[part]: row.n}) for row in self._rows), Counter())
+
     def training_on(self, folds: Iterable[int], c: float = 1.0) -> Training:
         """A fit on these folds."""
         used = set(folds)
@@ -74,24 +77,27 @@ def leak_free_accuracies(cleaned: DataFrame, max_terms: int = MAX_TERMS) -> Data
     `cleaned` holds all reviews, with a null `fold` where unrated. Terms are counted once, by fold, and each
     vocabulary adds up the folds it may see. `terms_changed` counts its terms that the overall one lacks.
     """
-    totals = materialize(term_totals(cleaned, "fold"))
-    sizes = dict(cleaned.groupBy("fold").count().collect())
+    labels = LabelCounts(cleaned, "fold")
+    sizes = labels.by("fold")
     folds = sorted(fold for fold in sizes if fold is not None)
+    sides = {"all": F.lit(True)} | {f"without_{fold}": F.col("fold") != fold for fold in folds}
+    counts = ("total_count", "review_count")
+    sums = [F.sum(F.when(sides[side], F.col(name))).alias(f"{side}_{name}") for side, name in product(sides, counts)]
+    totals = materialize(term_totals(cleaned, "fold").groupBy("term").agg(*sums))
 
-    def vocabulary_of(counts: DataFrame, reviews: int) -> Vocabulary:
-        sums = [F.sum(name).alias(name) for name in ("total_count", "review_count")]
-        return Vocabulary.from_counts(counts.groupBy("term").agg(*sums), reviews, max_terms)
+    def vocabulary_of(side: str, reviews: int) -> Vocabulary:
+        seen = totals.select("term", *(F.col(f"{side}_{name}").alias(name) for name in counts))
+        return Vocabulary.from_counts(seen.where("total_count > 0"), reviews, max_terms)
 
-    overall = set(vocabulary_of(totals, sum(sizes.values())).terms)
+    overall = set(vocabulary_of("all", sum(sizes.values())).terms)
 
     def measure(fold: int) -> tuple:
-        n_train = sum(sizes[other] for other in folds if other != fold)
-        vocabulary = vocabulary_of(_sides(totals, fold)[0], n_train)
-        vectors = vocabulary.vectorize(cleaned.where("fold IS NOT NULL")).select("features", "true_label", "fold")
-        training, held_out = _sides(materialize(vectors), fold)
-        accuracy = Classifier.fit(training, vocabulary).predict(held_out).agg(_accuracy()).first()[0]
+        training = labels.training_on(set(folds) - {fold})
+        vocabulary = vocabulary_of(f"without_{fold}", training.rows)
+        (model,) = Classifier.fit_each(cleaned.drop("features"), vocabulary, F.col("fold"), [training])
+        accuracy = model.classify(_sides(cleaned, fold)[1]).agg(_accuracy()).first()[0]
         idf_sum = sum(entry.idf for entry in vocabulary.entries)
-        return fold, n_train, sizes[fold], len(set(vocabulary.terms) - overall), idf_sum, accuracy
+        return fold, training.rows, sizes[fold], len(set(vocabulary.terms) - overall), idf_sum, accuracy
 
     columns = "fold int, n_train bigint, n_test bigint, terms_changed int, idf_sum double, accuracy double"
     return local_table(cleaned.sparkSession, concurrently(cleaned.sparkSession, measure, folds), columns)

@@ -77,3 +77,15 @@ def test_fits_that_share_passes_keep_their_own_penalty_weights_and_labels(data):
     errors = 1 / (1 + np.exp(-2 * x @ weights)) - (data.y[data.y != 1] == 2)
     assert np.abs(0.1 * errors @ x + np.append(weights[:-1], 0)).max() < 0.01
     assert np.allclose(two.weights["Negative"], -weights)
+
+
+def test_leak_free_folds_are_packed_straight_from_their_texts(data, work):
+    result = validation.leak_free_accuracies(data.cleaned, 60).collect()
+    assert [dict(table.dtypes)["input"] for table in work.tables] == ["string"] * 5
+    assert [(row.fold, row.n_train, row.n_test) for row in result] == [(fold, 1200, 300) for fold in range(1, 6)]
+    for row in result:
+        vocabulary, own = Vocabulary.fit(data.cleaned.where(F.col("fold") != row.fold), 60), data.fold == row.fold
+        x = dense(data.cleaned, vocabulary)
+        is_right = ExactFit(x[~own], data.y[~own]).predict(x[own]) == data.y[own]
+        assert row.idf_sum == sum(entry.idf for entry in vocabulary.entries)
+        assert row.accuracy == pytest.approx(is_right.mean(), abs=0.005)
