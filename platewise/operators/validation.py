@@ -162,10 +162,13 @@ def learning_curve(vectors: DataFrame, vocabulary: Vocabulary, valence_labels: D
     is_held_out = F.col("fold") == FOLDS
     majority = F.try_divide(F.greatest(*label_counts(F.col("true_label"))), F.count("*"))
     baselines = valence_labels.where(is_held_out).agg(_accuracy("valence_label"), majority).first()
+    counts = LabelCounts(vectors, "fold")
+    trainings = [counts.training_on(_ALL_FOLDS[:folds_used]) for folds_used in range(1, FOLDS)]
+    models = Classifier.fit_each(vectors, vocabulary, F.col("fold"), trainings)
 
     def measure(folds_used: int) -> tuple:
         is_used = F.col("fold") <= folds_used
-        predictions = Classifier.fit(vectors.where(is_used), vocabulary).predict(vectors.where(is_used | is_held_out))
+        predictions = models[folds_used - 1].predict(vectors.where(is_used | is_held_out))
         sizes = [F.count_if(side) for side in (is_used, is_held_out)]
         accuracies = [_accuracy(among=side) for side in (is_used, is_held_out)]
         return folds_used, *predictions.agg(*sizes, *accuracies).first(), *baselines

@@ -89,3 +89,14 @@ def test_leak_free_folds_are_packed_straight_from_their_texts(data, work):
         is_right = ExactFit(x[~own], data.y[~own]).predict(x[own]) == data.y[own]
         assert row.idf_sum == sum(entry.idf for entry in vocabulary.entries)
         assert row.accuracy == pytest.approx(is_right.mean(), abs=0.005)
+
+
+def test_the_fits_of_a_learning_curve_share_their_passes(data, work):
+    valence_labels = data.cleaned.withColumn("valence_label", F.lit("Positive"))
+    curve = validation.learning_curve(data.vectors, data.vocabulary, valence_labels).collect()
+    assert len(work.tables) == 1 and work.passes[0] == len(curve) == 4
+    for row in curve:
+        used = data.fold <= row.folds_used
+        is_right = ExactFit(data.x[used], data.y[used]).predict(data.x) == data.y
+        expected = (used.sum(), is_right[used].mean(), is_right[data.fold == 5].mean())
+        assert (row.n_train, row.train_accuracy, row.test_accuracy) == pytest.approx(expected, abs=0.005)
