@@ -129,20 +129,21 @@ def tune(
     """
     spark = cleaned.sparkSession
     largest = Vocabulary.fit(cleaned, max(sizes))
-    rated = cleaned.where("fold IS NOT NULL")
+    training, held_out = _sides(cleaned.drop("features"), FOLDS)
+    counts = LabelCounts(training, "fold")
+    trainings = [counts.training_on(counts.by("fold"), c) for c in strengths]
 
-    def vectors_of(size: int) -> DataFrame:
-        return materialize(largest.top(size).vectorize(rated).select("features", "true_label", "fold"))
+    def models_of(size: int) -> dict[float, Classifier]:
+        return dict(zip(strengths, Classifier.fit_each(training, largest.top(size), F.col("fold"), trainings)))
 
-    vectors = dict(zip(sizes, concurrently(spark, vectors_of, sizes)))
+    models = dict(zip(sizes, concurrently(spark, models_of, sizes)))
     true_chance = F.array(*PROBABILITIES)[label_id(F.col("true_label"))]
     log_loss = F.avg(F.when(true_chance > 0, -F.log(true_chance)).otherwise(float("inf")))
 
     def try_out(setting: tuple[int, float]) -> tuple:
         size, c = setting
-        training, held_out = _sides(vectors[size], FOLDS)
-        model = Classifier.fit(training, largest.top(size), c)
-        return model, model.predict(held_out).agg(F.count("*"), _accuracy().alias("accuracy"), log_loss).first()
+        model = models[size][c]
+        return model, model.classify(held_out).agg(F.count("*"), _accuracy().alias("accuracy"), log_loss).first()
 
     settings = sorted(product(sizes, strengths))
     trials = dict(zip(settings, concurrently(spark, try_out, settings)))

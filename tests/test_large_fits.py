@@ -100,3 +100,14 @@ def test_the_fits_of_a_learning_curve_share_their_passes(data, work):
         is_right = ExactFit(data.x[used], data.y[used]).predict(data.x) == data.y
         expected = (used.sum(), is_right[used].mean(), is_right[data.fold == 5].mean())
         assert (row.n_train, row.train_accuracy, row.test_accuracy) == pytest.approx(expected, abs=0.005)
+
+
+def test_all_strengths_of_a_vocabulary_share_their_passes(data, work):
+    trials = validation.tune(data.cleaned, sizes=(20, 800))[0].collect()
+    assert len(work.tables) == 2 and work.passes[0] == 3 and len(trials) == 6
+    features = {size: dense(data.cleaned, Vocabulary.fit(data.cleaned, size)) for size in (20, 800)}
+    for row in trials:
+        x, used = features[row.max_terms], data.fold < 5
+        chances = ExactFit(x[used], data.y[used], row.c).probabilities(x[~used])
+        assert row.accuracy == pytest.approx((chances.argmax(axis=1) == data.y[~used]).mean(), abs=0.005)
+        assert row.log_loss == pytest.approx(-np.log(chances[np.arange(300), data.y[~used]]).mean(), abs=0.001)
