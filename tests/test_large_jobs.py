@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, rows_of
 TRAINING_JOBS = [
     "refresh_rankings",
     "recommend_for_one_query",
+    "export_report_tables",
 ]
 
 
