@@ -138,6 +138,10 @@ class Corpus:
         concurrently(self.spark, lambda part: getattr(self, part), parts)
         return self
 
+    def has_built(self, part: str) -> bool:
+        """Whether a part is there already, so that using it costs nothing more."""
+        return part in vars(self)
+
     @cached_property
     def reviews(self) -> DataFrame:
         """The reviews with their `true_label`."""

@@ -39,6 +39,14 @@ def rounded(value: Column) -> Column:
     return F.round(value, DECIMALS).cast("double")
 
 
+def rounded_double(value: Column, decimals: int = DECIMALS) -> Column:
+    """What `F.round` makes of a double. Its slow way through the decimal digits is taken only next to a half."""
+    scaled = value * 10.0**decimals
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding 0 turns a negative zero into the plain one that `F.round` gives.
+    return F.when(is_clear, F.rint(scaled) / 10.0**decimals + 0.0).otherwise(F.round(value, decimals))
+
+
 def to_unit(score: Column) -> Column:
     """Move a score from [-1, 1] to [0, 1]."""
     return (score + 1) / 2

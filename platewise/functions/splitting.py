@@ -1,24 +1,30 @@
 """Splitting a whole batch of texts into the tokens that `platewise.functions.text` defines.
 
 No token reaches across white space, so each distinct stretch between spaces has to be split only once per batch.
-That is done for ASCII texts. All others are split by Spark, so that only one version of Unicode says what a letter is.
+Spark lowers the texts and says which characters are letters, so that only one version of Unicode counts. It also
+splits the texts that are not valid UTF-8, which Python cannot read.
 """
 
 import re
+import sys
+import zlib
 from collections.abc import Callable
+from functools import cache
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.batches import Tokens, sent_whole
-from platewise.functions.text import ASCII_TOKEN, alphabetic_tokens, pieces, tokenize
+from platewise.functions.text import ASCII_STAND_INS, ASCII_TOKEN, alphabetic_tokens, or_empty, pieces, tokenize
 
 Tokenizer = Callable[[Column], Column]
 _TOKEN = re.compile(ASCII_TOKEN)
+_VISIBLE_RUN = re.compile("[^ ]+")
+_SURROGATES = range(0xD800, 0xE000)
 
 
 def split_in_batches(text: Column, tokenizer: Tokenizer) -> tuple[list[Column], Callable[..., Tokens]]:
@@ -26,29 +32,55 @@ def split_in_batches(text: Column, tokenizer: Tokenizer) -> tuple[list[Column],
     split = {tokenize: _tokenize, alphabetic_tokens: _alphabetic_tokens, pieces: _pieces}.get(tokenizer)
     if split is None:
         return [tokenizer(text)], Tokens
+    compressed = _compressed_stand_ins()
 
-    def tokens_of(ascii_texts: pa.Array, other_tokens: pa.Array) -> Tokens:
-        stretches, kind = Tokens(pc.ascii_split_whitespace(ascii_texts.fill_null(""))), pa.list_(pa.string())
-        found = pa.array(list(map(split, stretches.spellings.to_numpy(zero_copy_only=False))), kind)
+    def tokens_of(texts: pa.Array, other_tokens: pa.Array) -> Tokens:
+        valid_texts = pc.if_else(pc.equal(other_tokens.value_lengths(), 0), texts.fill_null(""), "")
+        stretches, kind = Tokens(pc.ascii_split_whitespace(valid_texts)), pa.list_(pa.string())
+        distinct, stand_ins = stretches.spellings.to_numpy(zero_copy_only=False), zlib.decompress(compressed)
+        found = pa.array([split(stretch, stand_ins) for stretch in distinct], kind)
         tokens, rows = Tokens(pa.concat_arrays([found, other_tokens.cast(kind)])), np.arange(stretches.rows + 1)
         tokens.chain(np.insert(stretches.which, stretches.bounds[1:], len(found) + rows[:-1]), stretches.bounds + rows)
         return tokens
 
-    is_ascii = (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
-    return [F.when(is_ascii, text), tokenizer(F.when(~is_ascii, text))], tokens_of
+    is_valid = F.is_valid_utf8(text)
+    # Spark sends equal arguments once, so all the functions of a pass share one lowered text, which is always valid.
+    cased = F.when(is_valid, text) if tokenizer is pieces else F.lower(or_empty(text))
+    # Long runs of null arrays take Spark far longer to send than empty ones.
+    return [cased, F.when(is_valid, F.array()).otherwise(tokenizer(text))], tokens_of
+
+
+@cache
+def _compressed_stand_ins() -> bytes:
+    """A table for `str.translate` that turns each character into an ASCII one which Spark's patterns treat alike."""
+    codes = np.r_[128 : _SURROGATES.start, _SURROGATES.stop : sys.maxunicode + 1].astype("<u4")
+    everything = SparkSession.active().createDataFrame(pa.table({"text": [codes.tobytes().decode("utf-32-le")]}))
+    kinds = [F.regexp_replace("text", f"[^{kind}]++", "") for kind in ASCII_STAND_INS.values()]
+    table = np.append(np.arange(128), np.full(sys.maxunicode + 1 - 128, ord("#"))).astype(np.uint8)
+    for stand_in, members in zip(ASCII_STAND_INS, everything.select(*kinds).first()):
+        table[np.frombuffer(members.encode("utf-32-le"), "<u4")] = ord(stand_in)
+    return zlib.compress(table.tobytes())
 
 
 @sent_whole
-def _tokenize(stretch: str) -> list[str]:
-    return [stretch.lower()] if stretch.isalnum() else _TOKEN.findall(stretch.lower())
+def _tokenize(stretch: str, stand_ins: bytes) -> list[str]:
+    if stretch.isascii():
+        return [stretch] if stretch.isalnum() else _TOKEN.findall(stretch)
+    return [stretch[slice(*token.span())] for token in _TOKEN.finditer(stretch.translate(stand_ins)) if token[0] != " "]
 
 
 @sent_whole
-def _alphabetic_tokens(stretch: str) -> list[str]:
-    return [stretch.lower()] if stretch.isalpha() else [token for token in _tokenize(stretch) if token.isalpha()]
+def _alphabetic_tokens(stretch: str, stand_ins: bytes) -> list[str]:
+    if stretch.isascii():
+        return [stretch] if stretch.isalpha() else list(filter(str.isalpha, _TOKEN.findall(stretch)))
+    tokens = _TOKEN.finditer(stretch.translate(stand_ins))
+    return [stretch[slice(*token.span())] for token in tokens if token[0].isalpha()]
 
 
 @sent_whole
-def _pieces(stretch: str) -> list[str]:
+def _pieces(stretch: str, stand_ins: bytes) -> list[str]:
+    if not stretch.isascii() and " " in (plain := stretch.translate(stand_ins)):
+        runs = (stretch[slice(*run.span())] for run in _VISIBLE_RUN.finditer(plain))
+        return [piece for run in runs for piece in _pieces(run, stand_ins)]
     core = stretch.strip(punctuation)
     return [core] if len(core) > 1 else [stretch] if len(stretch) > 1 else []

@@ -23,6 +23,8 @@ _TOKEN = f"({_PLAIN_WORD}|[.,!?]|{_ANY_TOKEN}) ?"
 _ALPHABETIC_TOKEN = f"(?:({_PLAIN_WORD}|{_LETTERS})|{_ANY_TOKEN})[ .,!?]*+"
 # The same tokens for Python's `re`, within lower-case ASCII text that has no white space.
 ASCII_TOKEN = f"{_WORD.removesuffix('+')}|(?<=[a-z0-9])'[a-z0-9]+|.".replace(WORD_CHARACTER, "[a-z0-9]")
+# The kinds of characters beyond ASCII that these rules tell apart, each under an ASCII one that they treat alike.
+ASCII_STAND_INS = {"x": r"\p{L}", "0": r"\p{M}\p{N}", " ": _SPACE}
 
 _MARK = r"\p{Punct}"
 _CORE = rf"[^{_MARK}{_SPACE}]"

@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from platewise.corpus import Corpus, self_cleaning
 from platewise.functions.labels import LABELS
 from platewise.operators import validation
-from platewise.operators.classifier import INTERCEPT, Classifier
+from platewise.operators.classifier import INTERCEPT, Classifier, is_packed_fit
 from platewise.operators.features import Vocabulary
-from platewise.operators.labelling import TRAIN, labelled
+from platewise.operators.labelling import TRAIN
 from platewise.placement import local_table
 from platewise.sources.outputs import Output
 
@@ -49,13 +50,22 @@ def tune(corpus: Corpus, output_dir: str) -> Output:
 
 def fit_on_split(corpus: Corpus, sizes: Mapping[str, int] | None = None) -> Classifier:
     """The classifier of the reviews on the train side of the split, whose `sizes` by label may be known."""
-    corpus.prepare("vectors", "split")
-    return Classifier.fit(corpus.vectors.where(corpus.split == TRAIN), corpus.vocabulary, sizes=sizes)
+    corpus.prepare("vocabulary", "split")
+    return _fit_where(corpus, corpus.split == TRAIN, sizes)
 
 
 def fit_on_all(corpus: Corpus) -> Classifier:
     """The classifier of all labelled reviews."""
-    return Classifier.fit(labelled(corpus.vectors), corpus.vocabulary)
+    return _fit_where(corpus, F.col("true_label").isNotNull())
+
+
+def _fit_where(corpus: Corpus, is_used: Column, sizes: Mapping[str, int] | None = None) -> Classifier:
+    """A large fit makes its vectors from the cleaned texts as it packs them, unless they are stored already."""
+    if sizes is None:
+        sizes = dict(corpus.cleaned.where(is_used).groupBy("true_label").count().collect())
+    from_texts = is_packed_fit(sum(sizes.values()), corpus.vocabulary) and not corpus.has_built("vectors")
+    rows = corpus.cleaned if from_texts else corpus.vectors
+    return Classifier.fit(rows.where(is_used), corpus.vocabulary, sizes=sizes)
 
 
 def predict_out_of_fold(corpus: Corpus) -> DataFrame:

@@ -94,7 +94,7 @@ class Classifier:
         has_vectors = "features" in reviews.columns
         if not wanted:
             fits = []
-        elif max(training.rows for training in wanted) > MAX_CACHED_ROWS and terms <= MAX_FEATURES:
+        elif is_packed_fit(max(training.rows for training in wanted), vocabulary):
             given = F.unwrap_udt("features") if has_vectors else F.col("clean_review")
             rows = used.select(part.alias("part"), label_id(F.col("true_label")).alias("label"), given.alias("input"))
             vectors_of = (lambda vectors: vectors) if has_vectors else vocabulary.vectorizer()
@@ -169,6 +169,11 @@ class Classifier:
         return local_table(spark, rows, "label string, term string, weight double")
 
 
+def is_packed_fit(rows: int, vocabulary: Vocabulary) -> bool:
+    """Whether a fit on this many rows packs a copy of their vectors, so that they need not be stored for it."""
+    return rows > MAX_CACHED_ROWS and len(vocabulary.terms) <= MAX_FEATURES
+
+
 def _fit_in_cache(vectors: DataFrame, terms: int, training: Training) -> tuple[np.ndarray, int]:
     """The centred weights that MLlib finds, and its number of iterations."""
     code = F.array_position(F.lit(training.labels), F.col("true_label")) - 1

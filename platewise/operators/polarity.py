@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.functions.arrays import once, with_columns_once
 from platewise.functions.batches import Tokens, field, has_field, sent_whole, structs
 from platewise.functions.labels import polarity_label
-from platewise.functions.scores import rounded
+from platewise.functions.scores import rounded, rounded_double
 from platewise.functions.text import tokenize
 from platewise.operators.lookup import WordLookup
 from platewise.sources.lexicons import NEGATOR, mean_senses
@@ -61,7 +61,7 @@ class PolarityModel:
 
     def conclude(self, reviews: DataFrame, reading: str) -> DataFrame:
         """The other half of `score`: its columns take the place of the one that holds the `reading`."""
-        scored = with_columns_once(reviews, {name: rounded(F.col(reading)[name]) for name in MEASURES})
+        scored = with_columns_once(reviews, {name: rounded_double(F.col(reading)[name]) for name in MEASURES})
         return scored.withColumn("polarity_label", polarity_label(F.col("polarity"))).drop(reading)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.functions.arrays import once
 from platewise.functions.batches import Tokens, field, has_field, sent_whole, structs
 from platewise.functions.labels import valence_label
-from platewise.functions.scores import rounded
+from platewise.functions.scores import rounded_double
 from platewise.functions.splitting import Tokenizer
 from platewise.functions.text import count_mark, or_empty, pieces
 from platewise.operators.lookup import Rule, WordLookup
@@ -70,8 +70,8 @@ class ValenceModel:
         """The other half of `score`: its columns take the place of the one that holds the `reading`."""
         summed = F.col(reading)
         stressed = summed + F.signum(summed) * _emphasis(or_empty(F.col(text)))
-        squeezed = F.round(summed / F.sqrt(summed * summed + SQUEEZE), 4)
-        scored = reviews.withColumn(reading, rounded(summed)).withColumn(reading, stressed)
+        squeezed = rounded_double(summed / F.sqrt(summed * summed + SQUEEZE), 4)
+        scored = reviews.withColumn(reading, rounded_double(summed)).withColumn(reading, stressed)
         scored = scored.withColumn("valence_score", once(squeezed)).drop(reading)
         return scored.withColumn("valence_label", valence_label(F.col("valence_score")))
 

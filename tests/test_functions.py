@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.functions import display, labels, times
+from platewise.functions import display, labels, scores, times
 from platewise.placement import local_table
 from tests.support import utc
 
@@ -29,3 +29,12 @@ CASES = [
 def test_boundaries(spark, function, data_type, expected):
     values = local_table(spark, [(value,) for value in expected], f"value {data_type}")
     assert [row[0] for row in values.select(function(F.col("value"))).collect()] == list(expected.values())
+
+
+@pytest.mark.parametrize("decimals", [4, 9])
+def test_doubles_are_rounded_as_spark_rounds_them_to_the_last_bit(spark, decimals):
+    odd = "double('nan'), double('inf'), -double('inf'), double('-0.0'), NULL, 1e300, -1e-300"
+    halves = f"(id + 0.5D) / 1e{decimals}, (id + 0.4999999D) / 1e{decimals}, id + 0.5D / 1e{decimals}"
+    values = spark.range(-5000, 5000).selectExpr(f"explode(array({odd}, {halves}, sin(id), sinh(id / 150))) AS value")
+    both = values.select(scores.rounded_double(F.col("value"), decimals), F.round("value", decimals)).toArrow()
+    assert list(map(repr, both[0].to_pylist())) == list(map(repr, both[1].to_pylist()))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from platewise.operators import classifier
+from platewise.placement import Workspace
 from platewise.plans.catalog import QUERIES
 from tests.support import assert_same_rows, rows_of
 
@@ -21,3 +22,12 @@ def test_a_job_on_a_large_table_trains_without_caching_its_rows(spark, sample_di
     monkeypatch.setattr(LogisticRegression, "fit", None)
     assert expected
     assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["refresh_rankings"])
+def test_a_single_large_fit_stores_its_vectors_only_as_packed_blocks(spark, sample_dir, monkeypatch, name):
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda self, rows: stored.extend(rows.columns) or store(self, rows))
+    monkeypatch.setattr(classifier, "MAX_CACHED_ROWS", 0)
+    assert QUERIES[name](spark, sample_dir).count()
+    assert stored.count("indices") == 1 and "features" not in stored

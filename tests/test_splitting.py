@@ -26,3 +26,20 @@ def test_ascii_texts_skip_the_general_rules_and_keep_their_tokens(spark, tokeniz
         tokens = tokens_of(batch["ascii"], batch["other"])
         found = tokens.lists(np.arange(len(tokens.which)), tokens.spellings.take(tokens.which))
         assert found.to_pylist() == batch["expected"].to_pylist()
+
+
+@pytest.mark.parametrize("tokenizer", [tokenize, alphabetic_tokens, pieces])
+def test_texts_in_any_script_skip_the_general_rules_and_keep_their_tokens(spark, tokenizer):
+    draw = random.Random(4)
+    odd = "éİΣßǅ’…²٣борщ寿👍\u0301\u00a0\u0085\u2028\u3000\u200b\x1c\u212a\u0870\U00010400\U0001d7ce\U00031350"
+    scraps = [*SCRAPS * 2, *odd]
+    texts = ["".join(draw.choices(scraps, k=draw.randrange(16))) for _ in range(20_000)]
+    codes = [*range(128, 0x3400), *range(0xE000, 0x110000, 97)]
+    texts += [f"a{char}b {char}'s !{char}{char}. isn't{char}" for char in map(chr, codes)]
+    inputs, tokens_of = split_in_batches(F.col("review"), tokenizer)
+    rows = local_table(spark, zip(texts), "review string").select(tokenizer(F.col("review")), *inputs)
+    for batch in rows.toDF("expected", "valid", "other").toArrow().to_batches():
+        assert not any(batch["other"].to_pylist())
+        tokens = tokens_of(batch["valid"], batch["other"])
+        found = tokens.lists(np.arange(len(tokens.which)), tokens.spellings.take(tokens.which))
+        assert found.to_pylist() == batch["expected"].to_pylist()
