@@ -27,16 +27,7 @@ def named_sentences(reviews: DataFrame) -> DataFrame:
 
 def scorecard_totals(mentions: DataFrame, *more: Column) -> DataFrame:
     """The sums behind a scorecard. Unlike means they can be added and subtracted as reviews change."""
-    return mentions.groupBy(*KEY).agg(
-        F.count("*").alias("reviews_found"),
-        F.count("rating").alias("rated"),
-        F.sum(F.coalesce("rating", F.lit(0))).alias("rating_sum"),
-        F.sum(exact_valence(F.col("valence_score"))).alias("valence_sum"),
-        F.sum(exact_polarity(F.col("polarity"))).alias("polarity_sum"),
-        *_verdicts("valence"),
-        *_verdicts("polarity"),
-        *more,
-    )
+    return mentions.groupBy(*KEY).agg(*_sums(), *more)
 
 
 def scorecards(totals: DataFrame, *more: Column | str) -> DataFrame:
@@ -68,7 +59,8 @@ def judged_scorecards(totals: DataFrame, *more: Column | str) -> DataFrame:
 
 def sampled_totals(mentions: DataFrame) -> DataFrame:
     """`judged_totals` with a sample review's `snippet`, from one aggregation."""
-    return judged_totals(mentions, _sample_review()).withColumn("snippet", F.col("sample.snippet")).drop("sample")
+    totals = _with_sample(mentions, *_sums(), *_verdicts("classifier"))
+    return totals.withColumn("snippet", F.col("sample.snippet")).drop("sample")
 
 
 def full_scorecards(mentions: DataFrame) -> DataFrame:
@@ -121,8 +113,7 @@ def valence_marks(mentions: DataFrame) -> DataFrame:
 
 def sample_reviews(mentions: DataFrame) -> DataFrame:
     """For each dish and restaurant, the first review with positive valence, or else the first of all."""
-    chosen = mentions.groupBy(*KEY).agg(_sample_review())
-    return chosen.select(*KEY, "sample.review_id", "sample.valence_label", "sample.snippet")
+    return _with_sample(mentions).select(*KEY, "sample.review_id", "sample.valence_label", "sample.snippet")
 
 
 def sentence_scorecards(reviews: DataFrame, tagger: FoodTagger, valence: ValenceModel) -> DataFrame:
@@ -144,11 +135,29 @@ def mean_valence() -> Column:
     return F.sum(exact_valence(F.col("valence_score"))) / F.count("*")
 
 
+def _sums() -> list[Column]:
+    return [
+        F.count("*").alias("reviews_found"),
+        F.count("rating").alias("rated"),
+        F.sum(F.coalesce("rating", F.lit(0))).alias("rating_sum"),
+        F.sum(exact_valence(F.col("valence_score"))).alias("valence_sum"),
+        F.sum(exact_polarity(F.col("polarity"))).alias("polarity_sum"),
+        *_verdicts("valence"),
+        *_verdicts("polarity"),
+    ]
+
+
 def _verdicts(model: str) -> list[Column]:
     label = F.col(f"{model}_label")
     return [F.count_if(label == POSITIVE).alias(f"{model}_pos"), F.count_if(label == NEGATIVE).alias(f"{model}_neg")]
 
 
-def _sample_review() -> Column:
+def _with_sample(mentions: DataFrame, *aggregates: Column) -> DataFrame:
+    """The aggregates of each dish and restaurant, and its `sample` review.
+
+    Spark sorts the mentions to choose a sample, and is quick only where the first eight bytes of two keys differ.
+    Those of a dish's name are the same in all its mentions, so a hash of the whole key goes first.
+    """
     preference = (F.col("valence_label") != POSITIVE).alias("is_second_choice")
-    return F.min(F.struct(preference, "review_id", "valence_label", "snippet")).alias("sample")
+    sample = F.min(F.struct(preference, "review_id", "valence_label", "snippet")).alias("sample")
+    return mentions.withColumn("_hash", F.xxhash64(*KEY)).groupBy("_hash", *KEY).agg(*aggregates, sample).drop("_hash")

@@ -24,7 +24,7 @@ def test_a_job_on_a_large_table_trains_without_caching_its_rows(spark, sample_di
     assert_same_rows(QUERIES[name](spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["refresh_rankings"])
+@pytest.mark.parametrize("name", ["refresh_rankings", "recommend_for_one_query"])
 def test_a_single_large_fit_stores_its_vectors_only_as_packed_blocks(spark, sample_dir, monkeypatch, name):
     stored, store = [], Workspace.store
     monkeypatch.setattr(Workspace, "store", lambda self, rows: stored.extend(rows.columns) or store(self, rows))

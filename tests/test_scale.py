@@ -1,5 +1,6 @@
 """What must hold on large data: size limits change no result, and hot keys and long texts stay out of the way."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -126,6 +127,13 @@ def test_no_sort_carries_a_raw_text(sample, summarize):
     assert "Sort" in above_explode and "review#" not in above_explode
 
 
+@pytest.mark.parametrize("summarize", [full_scorecards, sample_reviews])
+def test_mentions_are_sorted_by_a_number_before_their_names(sample, summarize):
+    judged = sample.score(sample.tagger.mentioning(sample.reviews)).withColumn("classifier_label", F.lit("Positive"))
+    orders = re.findall(r"Sort \[(.*?)\]", physical_plan(summarize(per_food(judged))))
+    assert {tuple(re.findall(r"(\w+)#", order)) for order in orders} == {("_hash", "food", "restaurant")}
+
+
 @pytest.mark.parametrize(
     "name", ["annotate_reviews", "evaluate_sentiment_models", "fit_blend_weights", "rank_restaurants"]
 )
