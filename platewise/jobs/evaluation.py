@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from platewise.corpus import Corpus, self_cleaning
 from platewise.jobs.training import fit_on_split
 from platewise.operators import metrics, summaries, validation
-from platewise.operators.labelling import TEST, TRAIN, labelled
+from platewise.operators.classifier import Classifier
+from platewise.operators.labelling import TEST, labelled
 from platewise.operators.lexicon_checks import lexicon_tallies
 from platewise.placement import concurrently, local_table, materialize, side_by_side, store
 from platewise.sources.formats import require_format
@@ -31,19 +32,18 @@ class Evaluation(NamedTuple):
         """Judge the lexicon models on all labelled reviews, and the classifier only on reviews it has not seen."""
         corpus.prepare("vectors", "split", "fold", "valence", "polarity")
         parts = labelled(corpus.vectors).withColumns({"split": corpus.split, "fold": corpus.fold})
-        counts = validation.LabelCounts(parts, "split", "fold")
+
+        def validate() -> list[DataFrame]:
+            predictions, classifier = validation.out_of_fold_and_split(parts, corpus.vocabulary)
+            results = [_tally_on_test_side(corpus, classifier), validation.fold_accuracies(predictions)]
+            return concurrently(corpus.spark, materialize, results)
 
         def score() -> tuple[DataFrame, DataFrame]:
             scored = store(summaries.without_text(corpus.score(corpus.texts)))
             return scored, materialize(lexicon_tallies(scored))
 
         # The fits leave cores idle between their iterations, and the scoring uses them.
-        held_out, folds, (scores, by_lexicons) = side_by_side(
-            corpus.spark,
-            lambda: materialize(held_out_tally(corpus, counts.where(lambda part: part.split == TRAIN))),
-            lambda: materialize(validation.fold_accuracies(validation.out_of_fold(parts, corpus.vocabulary, counts))),
-            score,
-        )
+        (held_out, folds), (scores, by_lexicons) = side_by_side(corpus.spark, validate, score)
         return cls(scores, by_lexicons.unionByName(held_out), folds)
 
     def comparison(self) -> DataFrame:
@@ -63,7 +63,10 @@ def with_lexicon_scores(corpus: Corpus) -> Corpus:
 
 def held_out_tally(corpus: Corpus, training_sizes: Mapping[str, int] | None = None) -> DataFrame:
     """The classifier's tally on the test side of the split."""
-    classifier = fit_on_split(corpus, training_sizes)
+    return _tally_on_test_side(corpus, fit_on_split(corpus.prepare("vectors", "split"), training_sizes))
+
+
+def _tally_on_test_side(corpus: Corpus, classifier: Classifier) -> DataFrame:
     return metrics.tally(classifier.predict(corpus.vectors.where(corpus.split == TEST)), ["classifier"])
 
 

@@ -20,7 +20,7 @@ from platewise.functions.scores import ratio_or_zero, to_unit
 from platewise.operators import metrics
 from platewise.operators.classifier import PROBABILITIES, Classifier, Training, predict_by
 from platewise.operators.features import MAX_TERMS, Vocabulary, term_totals
-from platewise.operators.labelling import FOLDS
+from platewise.operators.labelling import FOLDS, TRAIN
 from platewise.placement import concurrently, local_table, materialize
 
 _ALL_FOLDS = range(1, FOLDS + 1)
@@ -54,6 +54,18 @@ def out_of_fold(vectors: DataFrame, vocabulary: Vocabulary, counts: LabelCounts
     return predict_by(vectors, models, F.col("fold") - 1).drop("features")
 
 
+def out_of_fold_and_split(vectors: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, Classifier]:
+    """What `out_of_fold` gives, and the classifier of the train side of the vectors' `split`, from the same passes."""
+    counts = LabelCounts(vectors, "split", "fold")
+    # A fold is two parts: its number on the train side, and the negative of that on the test side.
+    part = F.when(F.col("split") == TRAIN, F.col("fold")).otherwise(-F.col("fold"))
+    by_fold = [counts.training_on(set(_ALL_FOLDS) - {fold}) for fold in _ALL_FOLDS]
+    trainings = [own._replace(parts={*own.parts, *(-fold for fold in own.parts)}) for own in by_fold]
+    trainings.append(Training(set(_ALL_FOLDS), counts.where(lambda own: own.split == TRAIN)))
+    *models, on_split = Classifier.fit_each(vectors, vocabulary, part, trainings)
+    return predict_by(vectors, models, F.col("fold") - 1).drop("features"), on_split
+
+
 def fold_accuracies(predictions: DataFrame) -> DataFrame:
     """The accuracy of each fold, with their mean and a band of one population standard deviation around it."""
     folds = predictions.groupBy("fold").agg(F.count("*").alias("n_test"), _accuracy().alias("accuracy"))

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from platewise.operators import classifier
+from platewise.corpus import Corpus
+from platewise.jobs import evaluation, training
+from platewise.operators import classifier, softmax, validation
 from platewise.placement import Workspace
 from platewise.plans.catalog import QUERIES
 from tests.support import assert_same_rows, rows_of
@@ -31,3 +33,13 @@ def test_a_single_large_fit_stores_its_vectors_only_as_packed_blocks(spark, samp
     monkeypatch.setattr(classifier, "MAX_CACHED_ROWS", 0)
     assert QUERIES[name](spark, sample_dir).count()
     assert stored.count("indices") == 1 and "features" not in stored
+
+
+def test_the_six_fits_of_an_evaluation_share_one_packed_table_and_keep_their_results(spark, sample_dir, monkeypatch):
+    tables, packed, corpus = [], softmax._packed, Corpus(spark, sample_dir)
+    monkeypatch.setattr(classifier, "MAX_CACHED_ROWS", 0)
+    monkeypatch.setattr(softmax, "_packed", lambda *given: tables.append(given[0]) or packed(*given))
+    together = evaluation.Evaluation.of(corpus)
+    assert len(tables) == 1
+    assert_same_rows(together.tallies.where("model = 'classifier'"), evaluation.held_out_tally(corpus))
+    assert_same_rows(together.folds, validation.fold_accuracies(training.predict_out_of_fold(corpus)))
