@@ -1,6 +1,7 @@
 """The tokens of a batch of rows as flat arrays, for rules that run inside a task."""
 
 import inspect
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 Code = TypeVar("Code")
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+# Taking texts apart needs many times their size, and Spark sends up to 64 MB of them at once.
+MAX_SLICE_BYTES = 2 << 20
 
 
 def sent_whole(code: Code) -> Code:
@@ -17,6 +21,23 @@ def sent_whole(code: Code) -> Code:
     return code
 
 
+@sent_whole
+def slices(*columns: Rows) -> Iterator[tuple[Rows, ...]]:
+    """All rows of some columns, in order, in slices of at most `MAX_SLICE_BYTES`. A longer row stays whole, alone."""
+    half = len(columns[0]) // 2
+    if half and sum(column.nbytes for column in columns) > MAX_SLICE_BYTES:
+        yield from slices(*(column[:half] for column in columns))
+        yield from slices(*(column[half:] for column in columns))
+    else:
+        yield columns
+
+
+@sent_whole
+def by_slices(per_row: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply a function that gives one value per row to each of the `slices`, and join its results."""
+    return pa.concat_arrays([per_row(*some) for some in slices(*columns)])
+
+
 @sent_whole
 class Tokens:
     """The tokens of some rows, numbered through. Row `i` has those from `bounds[i]` up to `bounds[i + 1]`.

@@ -1,6 +1,7 @@
 """TF-IDF features over the words and word pairs of `clean_review`."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from math import log
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.arrays import bind, constant, indices_where
-from platewise.functions.batches import Tokens, sent_whole, structs
+from platewise.functions.batches import Tokens, by_slices, sent_whole, slices, structs
 from platewise.functions.scores import rounded
 from platewise.functions.text import words_and_pairs
 from platewise.operators.ordering import top_per_group
@@ -72,7 +73,7 @@ class Vocabulary:
         # MLlib needs at least one dimension; no text has the empty term.
         terms, idf = pa.array(self.terms or [""]), np.array([entry.idf for entry in self.entries] or [1.0])
 
-        def tfidf(texts: pa.Array) -> pa.Array:
+        def in_slice(texts: pa.Array) -> pa.Array:
             spellings, which, row = _occurrences(texts)
             index = pc.index_in(spellings, terms).fill_null(-1).to_numpy()[which]
             cells, counts = np.unique((row * len(idf) + index)[index >= 0], return_counts=True)
@@ -85,6 +86,9 @@ class Vocabulary:
                 values=pa.ListArray.from_arrays(bounds, products / np.sqrt(np.bincount(row, products**2))[row]),
             )
 
+        def tfidf(texts: pa.Array) -> pa.Array:
+            return by_slices(in_slice, texts)
+
         return tfidf
 
     def weights(self, vectors: DataFrame) -> DataFrame:
@@ -138,7 +142,7 @@ def term_totals(cleaned: DataFrame, *by: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for (batch,) in chain.from_iterable(map(slices, batches)):
             spellings, which, row = _occurrences(batch["clean_review"])
             cells, counts = np.unique(row << 32 | which, return_counts=True)
             row, which = np.divmod(cells, 1 << 32)

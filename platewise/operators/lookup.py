@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.batches import Tokens
+from platewise.functions.batches import Tokens, by_slices
 from platewise.functions.splitting import Tokenizer, split_in_batches
 from platewise.placement import fetch_word_list
 
@@ -42,11 +42,14 @@ class WordLookup:
         shared, ignore_case = self._shared, self._ignore_case
         inputs, tokens_of = split_in_batches(text, tokenizer)
 
-        @F.arrow_udf(data_type)
-        def look_up(*columns: pa.Array) -> pa.Array:
+        def in_slice(*columns: pa.Array) -> pa.Array:
             (numbers, entries), batch = shared.value, tokens_of(*columns)
             spellings = batch.spellings.to_numpy(zero_copy_only=False)
             found = list(map(numbers.get, map(str.lower, spellings) if ignore_case else spellings))
             return rule(batch, entries.take(pa.array(found, pa.int32())))
 
+        @F.arrow_udf(data_type)
+        def look_up(*columns: pa.Array) -> pa.Array:
+            return by_slices(in_slice, *columns)
+
         return look_up(*inputs)

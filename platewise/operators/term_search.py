@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from platewise.functions.arrays import bind, constant, once
+from platewise.functions.batches import by_slices
 from platewise.functions.text import or_empty
 from platewise.placement import fetch_word_list, salted_join, store
 
@@ -61,10 +62,10 @@ class TermSearch:
         entries = self._rows.to_struct_array().combine_chunks()
         shared, stands_alone = self._terms.sparkSession.sparkContext.broadcast((automaton, entries)), _boundary_test()
 
-        def find_terms(texts: pa.Array) -> pa.Array:
+        def in_slice(texts: pa.Array) -> pa.Array:
             automaton, entries = shared.value
             offsets, found = [0], []
-            for text in texts.to_pylist():
+            for text in texts.to_numpy(zero_copy_only=False):
                 in_text = set()
                 for last, (length, numbers) in automaton.iter(text):
                     if not whole_words or stands_alone(text, last + 1 - length, last + 1):
@@ -73,6 +74,9 @@ class TermSearch:
                 offsets.append(len(found))
             return pa.ListArray.from_arrays(offsets, entries.take(pa.array(found, pa.int32())))
 
+        def find_terms(texts: pa.Array) -> pa.Array:
+            return by_slices(in_slice, texts)
+
         return F.arrow_udf(find_terms, ArrayType(self._terms.schema))
 
 
