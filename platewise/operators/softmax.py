@@ -21,7 +21,8 @@ from platewise.placement import Workspace, for_iterating
 MAX_FEATURES = 2500
 # After a few rough passes the whole curvature is measured, unless it is too large. That affects only the speed.
 ROUGH_PASSES, MAX_WEIGHTS_MEASURED = 4, 1500
-ROWS_PER_BLOCK, BLOCKS_AT_A_TIME = 32, 128
+# Spark sends a worker 10,000 blocks at once. At six bytes an entry that is about 8 MB, however many rows a task has.
+ENTRIES_PER_BLOCK, BLOCKS_AT_A_TIME = 128, 400
 REMEMBERED_STEPS = 20
 SUFFICIENT_DECREASE = 1e-4
 _PACKED = {"labels": np.uint8, "sizes": np.uint16, "indices": np.uint16, "values": np.float32}
@@ -134,8 +135,7 @@ def _packed(rows: DataFrame, vectors_of: Callable[[pa.Array], pa.Array], feature
                 sizes = vectors.field("indices").value_lengths().to_numpy()
                 indices = np.insert(vectors.field("indices").flatten().to_numpy(), sizes.cumsum(), features)
                 values = np.insert(vectors.field("values").flatten().to_numpy(), sizes.cumsum(), 1)
-                row_cuts = np.append(np.arange(0, len(sizes), ROWS_PER_BLOCK), len(sizes))
-                entry_cuts = np.append(0, np.cumsum(sizes + 1))[row_cuts]
+                row_cuts, entry_cuts = _block_cuts(sizes + 1)
                 contents = [(labels, row_cuts), (sizes + 1, row_cuts), (indices, entry_cuts), (values, entry_cuts)]
                 columns = {"part": np.full(len(row_cuts) - 1, part, np.int32)}
                 for (name, kind), (numbers, cuts) in zip(_PACKED.items(), contents):
@@ -147,6 +147,14 @@ def _packed(rows: DataFrame, vectors_of: Callable[[pa.Array], pa.Array], feature
     return rows.select("part", "label", "input").mapInArrow(pack, columns)
 
 
+@sent_whole
+def _block_cuts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds, in rows and in entries, of blocks of about `ENTRIES_PER_BLOCK` entries. Every row stays whole."""
+    starts = np.append(0, sizes.cumsum())
+    row_cuts = np.append(np.flatnonzero(np.diff(starts[:-1] // ENTRIES_PER_BLOCK, prepend=-1)), len(sizes))
+    return row_cuts, starts[row_cuts]
+
+
 @sent_whole
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """A few thousand rows at a time: their part, their labels and sizes, and the index and value of each entry."""
